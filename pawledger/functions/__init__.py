@@ -1,40 +1 @@
-"""Scalar expressions, as Spark SQL text.
-
-Each function takes and returns SQL fragments made of built-in functions, so all of them run inside
-Spark's generated code. Text rather than ``Column`` trees keeps a 52-column projection one cheap call.
-"""
-
-from collections.abc import Iterable
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def exprs(*fragments: str) -> list[Column]:
-    """Columns from SQL fragments, for methods such as ``agg`` that take no text."""
-    return [F.expr(fragment) for fragment in fragments]
-
-
-def identifier(name: str) -> str:
-    """A column name, safe whatever characters it holds."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def literal(text: str) -> str:
-    """A string constant, safe whatever characters it holds."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def literal_array(texts: Iterable[str]) -> str:
-    """An array of string constants."""
-    return f"array({', '.join(map(literal, texts))})"
-
-
-def struct_of(fields: Iterable[str]) -> str:
-    """A struct. Structs compare field by field, with nulls lowest and equal to each other."""
-    return f"struct({', '.join(fields)})"
-
-
-def rows_of(field_lists: Iterable[str]) -> str:
-    """A generator that turns each input row into one output row per field list, in a single pass."""
-    return f"inline(array({', '.join(f'struct({fields})' for fields in field_lists)}))"
+"""Column expressions. All are made of Spark's built-in functions, so no row ever leaves the JVM."""

@@ -1,25 +1,44 @@
 """Calendar arithmetic in UTC, whatever the session's time zone."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, time
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def day_literal(day: date) -> str:
-    """A date constant."""
-    return f"DATE'{day.isoformat()}'"
+from pawledger.functions.core import ColumnOrName
 
+_SECONDS_PER_HOUR = 3600
+_SECONDS_PER_DAY = 24 * _SECONDS_PER_HOUR
 
-def instant_literal(moment: date | datetime) -> str:
+
+def instant(moment: date | datetime) -> Column:
     """A timestamp constant. A date means its midnight, and a time without a zone is UTC."""
     if not isinstance(moment, datetime):
-        moment = datetime(moment.year, moment.month, moment.day)
-    return f"TIMESTAMP'{moment.replace(tzinfo=moment.tzinfo or UTC).isoformat()}'"
+        moment = datetime.combine(moment, time.min)
+    return F.lit(moment.replace(tzinfo=moment.tzinfo or UTC))
 
 
-def utc_day(timestamp: str) -> str:
+def utc_day(timestamp: ColumnOrName) -> Column:
     """The UTC day in which a timestamp lies."""
-    return f"date_from_unix_date(CAST(floor(unix_seconds({timestamp}) / 86400) AS int))"
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))
+
+
+def hour_number(timestamp: ColumnOrName) -> Column:
+    """The hour in which a timestamp lies, counted from the start of 1970."""
+    return F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_HOUR)
+
+
+def month_number(day: ColumnOrName) -> Column:
+    """The month in which a date lies, counted so that consecutive months differ by 1."""
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def month_end(number: Column) -> Column:
+    """The last day of a :func:`month_number`."""
+    return F.last_day(F.make_date(F.floor(number / 12).cast("int"), number % 12 + 1, F.lit(1)))
 
 
-def utc_text(timestamp: str) -> str:
+def utc_text(timestamp: ColumnOrName) -> Column:
     """A timestamp as ``yyyy-MM-dd HH:mm:ss`` in UTC."""
-    return f"CAST(timestampadd(SECOND, unix_seconds({timestamp}), TIMESTAMP_NTZ'1970-01-01') AS string)"
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("SECOND", F.unix_seconds(timestamp), epoch).cast("string")

@@ -2,26 +2,33 @@
 
 from collections.abc import Iterable
 
-from pawledger.functions import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from pawledger.functions.core import ColumnOrName
+
+# UTF-8 never uses these two bytes, so no text can imitate a separator or a null.
+_SEPARATOR, _NULL_MARK = b"\xff", b"\xfe"
 
 _SAMPLE_RESOLUTION = 10**12
 
 
-def joined_hash(texts: Iterable[str]) -> str:
+def joined_hash(texts: Iterable[ColumnOrName]) -> Column:
     """Hex SHA-256 of texts joined by ``||``, nulls skipped.
 
     Easy to recompute in any tool, but ``(a, null)`` and ``(null, a)`` hash alike, so it serves as a
     checksum only. Use :func:`content_hash` to tell records apart.
     """
-    return f"sha2(concat_ws('||', {', '.join(texts)}), 256)"
+    return F.sha2(F.concat_ws("||", *texts), 256)
 
 
-def content_hash(texts: Iterable[str]) -> str:
-    """Hex SHA-256 of the texts as a JSON array, so the place of every null and separator counts."""
-    return f"sha2(to_json(array({', '.join(texts)})), 256)"
+def content_hash(texts: Iterable[ColumnOrName]) -> Column:
+    """Hex SHA-256 of texts, in which the place of every null and every boundary between two texts counts."""
+    marks = [F.lit(mark).cast("string") for mark in (_SEPARATOR, _NULL_MARK)]
+    return F.sha2(F.call_function("array_join", F.array(*texts), *marks), 256)
 
 
-def in_sample(keys: Iterable[str], rate: float, seed: int, label: str) -> str:
+def in_sample(keys: Iterable[ColumnOrName], rate: float, seed: int, label: str) -> Column:
     """Whether a row belongs to a random sample of about ``rate`` of all rows.
 
     The draw depends on the row's keys alone, never on partitioning or task retries. Samples with
@@ -29,5 +36,5 @@ def in_sample(keys: Iterable[str], rate: float, seed: int, label: str) -> str:
     """
     if not 0 <= rate <= 1:
         raise ValueError(f"A sampling rate lies from 0 to 1, not at {rate}")
-    draw = f"pmod(xxhash64({seed:d}L, {literal(label)}, {', '.join(keys)}), {_SAMPLE_RESOLUTION})"
-    return f"({draw} < {round(rate * _SAMPLE_RESOLUTION)})"
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.lit(label), *keys), F.lit(_SAMPLE_RESOLUTION))
+    return draw < round(rate * _SAMPLE_RESOLUTION)

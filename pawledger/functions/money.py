@@ -2,22 +2,29 @@
 
 from decimal import Decimal
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from pawledger.functions.core import ColumnOrName, as_column
+
 TAX_RATE = Decimal("0.18")
 
-# What an invoice asks of the owner: tax comes on top of the amount, and a missing part counts as 0.
-NET_AMOUNT = "(invoice_amount + coalesce(tax_amount, 0) - coalesce(discount_amount, 0))"
+
+def net_amount() -> Column:
+    """What an invoice asks of the owner: tax comes on top of the amount, and a missing part counts as 0."""
+    return F.col("invoice_amount") + F.zeroifnull("tax_amount") - F.zeroifnull("discount_amount")
 
 
-def tax_on(amount: str, rate: Decimal = TAX_RATE) -> str:
+def tax_on(amount: ColumnOrName, rate: Decimal = TAX_RATE) -> Column:
     """The tax due on an amount, to the cent, halves away from zero."""
-    return f"CAST({amount} * {rate}BD AS decimal(10,2))"
+    return (as_column(amount) * rate).cast("decimal(10,2)")
 
 
-def money(amount: str, digits: int = 18) -> str:
+def money(amount: ColumnOrName, digits: int = 18) -> Column:
     """An amount as a report shows it: two places, and 0 rather than null."""
-    return f"CAST(coalesce({amount}, 0) AS decimal({digits},2))"
+    return F.zeroifnull(amount).cast(f"decimal({digits},2)")
 
 
-def total(amount: str, where: str | None = None, digits: int = 18) -> str:
+def total(amount: ColumnOrName, where: Column | None = None, digits: int = 18) -> Column:
     """The sum of an amount, optionally over some rows only, as :func:`money`."""
-    return money(f"sum({amount})" + (f" FILTER (WHERE {where})" if where else ""), digits)
+    return money(F.sum(amount if where is None else F.when(where, as_column(amount))), digits)

@@ -4,6 +4,11 @@ Spark's casts are generous: ``2024`` is a date to them and ``1e3`` an amount. He
 the one agreed shape, apart from outer spaces. Anything else is unreadable and becomes null.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from pawledger.functions.core import ColumnOrName, as_column
+
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"
 _SHAPES = {
@@ -16,37 +21,37 @@ _SHAPES = {
 }
 
 
-def empty_to_null(text: str) -> str:
+def empty_to_null(text: ColumnOrName) -> Column:
     """Null for an empty text. A text of spaces is a value and stays."""
-    return f"IF({text} = '', NULL, {text})"
+    text = as_column(text)
+    return F.when(text != "", text)
 
 
-def is_written_as(text: str, data_type: str) -> str:
+def is_written_as(text: ColumnOrName, data_type: str) -> Column:
     """Whether a text has the shape of a type. It may still be too large, or a day that never was."""
     family = data_type.partition("(")[0]
     if family not in _SHAPES:
         raise ValueError(f"Text cannot be read as {data_type!r}; choose from {sorted(_SHAPES)}")
-    return rf"({text} RLIKE r'\A *{_SHAPES[family]} *\z')"
+    return as_column(text).rlike(rf"\A *{_SHAPES[family]} *\z")
 
 
-def read_as(text: str, data_type: str) -> str:
+def read_as(text: ColumnOrName, data_type: str) -> Column:
     """A text as a typed value, null if unreadable. Timestamps are UTC; decimals round half away from 0."""
-    if data_type == "string":
-        return text
-    castable = f"concat(trim({text}), 'Z')" if data_type == "timestamp" else text
-    return f"IF({is_written_as(text, data_type)}, try_cast({castable} AS {data_type}), NULL)"
+    text = as_column(text)
+    castable = F.concat(F.trim(text), F.lit("Z")) if data_type == "timestamp" else text
+    return F.when(is_written_as(text, data_type), castable.try_cast(data_type))
 
 
-def full_name(first_name: str, last_name: str) -> str:
+def full_name(first_name: ColumnOrName, last_name: ColumnOrName) -> Column:
     """Both names with a space between, either one alone, or null if there is neither."""
-    return f"coalesce(concat({first_name}, ' ', {last_name}), {first_name}, {last_name})"
+    return F.coalesce(F.concat(first_name, F.lit(" "), last_name), first_name, last_name)
 
 
-def folded(text: str) -> str:
+def folded(text: ColumnOrName) -> Column:
     """A text without outer spaces and in lower case, for comparisons that should ignore both."""
-    return f"lower(trim({text}))"
+    return F.lower(F.trim(text))
 
 
-def sorted_list(array: str, separator: str = ",") -> str:
+def sorted_list(texts: Column, separator: str = ",") -> Column:
     """An array's texts joined in code point order, null for an empty array."""
-    return f"IF(size({array}) > 0, array_join(sort_array({array}), '{separator}'), NULL)"
+    return F.when(F.size(texts) > 0, F.array_join(F.sort_array(texts), separator))

@@ -6,9 +6,10 @@ All of these are projections. None shuffles, and all work on streams.
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pawledger.functions import identifier, literal, rows_of
+from pawledger.functions.core import ColumnOrName, one_row_each, quoted, row_of
 from pawledger.functions.values import read_as
 
 
@@ -17,8 +18,10 @@ def rename_columns(rows: DataFrame, column_map: Mapping[str, str]) -> DataFrame:
     places: dict[str, int] = {}
     for place, name in enumerate(rows.columns):
         places.setdefault(column_map.get(name, name), place)
-    by_place = rows.toDF(*(f"c{place}" for place in range(len(rows.columns))))
-    return by_place.selectExpr(*(f"c{place} AS {identifier(name)}" for name, place in places.items()))
+    if len(places) < len(rows.columns):
+        by_place = rows.toDF(*(f"c{place}" for place in range(len(rows.columns))))
+        rows = by_place.select(*(f"c{place}" for place in places.values()))
+    return rows.toDF(*places)
 
 
 def drop_duplicate_columns(rows: DataFrame) -> DataFrame:
@@ -31,6 +34,11 @@ def to_dialect(rows: DataFrame, column_map: Mapping[str, str]) -> DataFrame:
     return rename_columns(rows, {agreed: own for own, agreed in column_map.items()})
 
 
+def lead_with(rows: DataFrame, *names: str) -> DataFrame:
+    """The same columns, the named ones first."""
+    return rows.select(*names, *(name for name in rows.columns if name not in names))
+
+
 def conform(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Exactly the given ``{name: type}`` columns, in order.
 
@@ -39,14 +47,16 @@ def conform(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """
     present = dict(rows.dtypes)
 
-    def value(name: str, data_type: str) -> str:
+    def conformed(name: str, data_type: str) -> ColumnOrName:
         if name not in present:
-            return f"CAST(NULL AS {data_type})"
+            return F.lit(None).cast(data_type).alias(name)
+        if present[name] == data_type:
+            return quoted(name)
         if present[name] == "string":
-            return read_as(identifier(name), data_type)
-        return f"try_cast({identifier(name)} AS {data_type})"
+            return read_as(quoted(name), data_type).alias(name)
+        return F.col(quoted(name)).try_cast(data_type).alias(name)
 
-    return rows.selectExpr(*(f"{value(*field)} AS {identifier(field[0])}" for field in fields.items()))
+    return rows.select(*(conformed(name, data_type) for name, data_type in fields.items()))
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
@@ -65,10 +75,9 @@ def unpivot_roles(
     ``roles`` maps a role's tag to its ``{output column: input column}``. An output column that only
     other roles have is null. The ``keep`` columns are repeated for every role.
     """
-    outputs = list(dict.fromkeys(name for columns in roles.values() for name in columns))
+    nulls = dict.fromkeys((name for columns in roles.values() for name in columns), F.lit(None))
 
-    def role_fields(tag: str, columns: Mapping[str, str]) -> str:
-        values = [f"{identifier(columns[name]) if name in columns else 'NULL'} AS {name}" for name in outputs]
-        return ", ".join([f"{literal(tag)} AS {role_column}", *values])
+    def role_row(tag: str, columns: Mapping[str, str]) -> Column:
+        return row_of(**{role_column: F.lit(tag), **nulls, **columns})
 
-    return rows.selectExpr(rows_of(role_fields(*role) for role in roles.items()), *keep)
+    return rows.select(one_row_each(role_row(tag, columns) for tag, columns in roles.items()), *keep)

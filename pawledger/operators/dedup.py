@@ -1,7 +1,6 @@
 """Dropping keyless and repeated rows.
 
-Each operator thins repeats out before its shuffle, so a record with millions of copies costs one row
-per task.
+Repeats are thinned out before the shuffle, so a record with millions of copies costs one row per task.
 """
 
 from collections.abc import Sequence
@@ -9,19 +8,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def has_keys(keys: Sequence[str]) -> str:
-    """The condition that no key is null. It is true for an empty list."""
-    return " AND ".join(f"{key} IS NOT NULL" for key in keys) or "true"
+from pawledger.functions.core import none_null
 
 
 def require_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows in which no key is null. Keys need not be unique."""
-    return rows.where(has_keys(keys))
+    return rows.where(none_null(keys))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """The first row of each key, nulls equal, in ascending order of ``order_by``."""
+    """The first row of each key, nulls equal, in ascending order of ``order_by``.
+
+    Spark runs a filter on the first row number as a partial group limit in each task before it shuffles.
+    """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
@@ -43,5 +42,5 @@ def validate(rows: DataFrame, keys: Sequence[str], ignoring: Sequence[str] = ())
 
 def not_in(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that no stored row equals in the given columns, nulls equal."""
-    known = stored.selectExpr(*(f"{name} AS _stored_{name}" for name in columns))
-    return rows.join(known, F.expr(" AND ".join(f"{name} <=> _stored_{name}" for name in columns)), "left_anti")
+    values = F.struct(*columns)
+    return rows.join(stored.select(values.alias("_stored")), values == F.col("_stored"), "left_anti")

@@ -3,10 +3,10 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pawledger.functions import literal, rows_of
+from pawledger.functions.core import all_of, row_of
 from pawledger.operators.columns import union_by_name
 from pawledger.storage import materialize
 
@@ -19,28 +19,25 @@ class Rule:
     condition: str
 
     @property
-    def holds(self) -> str:
+    def holds(self) -> Column:
         """The condition, never null."""
-        return f"(({self.condition}) IS TRUE)"
+        return F.expr(f"({self.condition}) IS TRUE")
 
 
-def all_hold(rules: Iterable[Rule]) -> str:
-    """The condition that a row breaks none of the rules."""
-    return f"({' AND '.join(rule.holds for rule in rules) or 'true'})"
+def all_hold(rules: Iterable[Rule]) -> Column:
+    """Whether a row breaks none of the rules."""
+    return all_of(rule.holds for rule in rules)
 
 
-def broken_rules(rules: Iterable[Rule]) -> str:
+def broken_rules(rules: Iterable[Rule]) -> Column:
     """The names of the rules that a row breaks, alphabetical and comma-separated; empty if none."""
-    names = [f"IF({rule.holds}, NULL, {literal(rule.name)})" for rule in sorted(rules)]
-    return f"concat_ws({', '.join([literal(','), *names])})"
+    return F.concat_ws(",", *(F.when(~rule.holds, rule.name) for rule in sorted(rules)))
 
 
 def failing_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that break a rule, with ``failed_rules`` and ``failed_count``."""
-    failed_count = " + ".join(f"IF({rule.holds}, 0, 1)" for rule in rules) or "0"
-    return rows.where(f"NOT {all_hold(rules)}").selectExpr(
-        "*", f"{broken_rules(rules)} AS failed_rules", f"{failed_count} AS failed_count"
-    )
+    failed_count = sum(((~rule.holds).cast("int") for rule in rules), F.lit(0))
+    return rows.where(~all_hold(rules)).withColumns({"failed_rules": broken_rules(rules), "failed_count": failed_count})
 
 
 @dataclass(frozen=True)
@@ -56,9 +53,9 @@ class ExistenceRule:
     scope: str | None = None
 
     @property
-    def entry(self) -> str:
+    def entry(self) -> Column:
         """What is looked up, as one value in which nulls compare equal."""
-        return f"struct({literal(self.name)} AS rule, {self.scope or literal('')} AS scope, {self.column} AS value)"
+        return row_of(rule_name=F.lit(self.name), scope=self.scope or F.lit(""), missing_value=self.column)
 
 
 def unlisted_values(rows: DataFrame, rules: Sequence[ExistenceRule], keep: Sequence[str]) -> DataFrame:
@@ -67,11 +64,7 @@ def unlisted_values(rows: DataFrame, rules: Sequence[ExistenceRule], keep: Seque
     A null value is never listed. Only distinct values meet the registers; the rows themselves are
     matched against the missing ones, which are usually few enough to spare them a shuffle.
     """
-    entries = rows.selectExpr(*keep, rows_of(f"{rule.entry} AS entry" for rule in rules))
-    listed = union_by_name(
-        rule.register.dropna(subset=[rule.column]).select(F.expr(rule.entry).alias("entry")) for rule in rules
-    )
+    entries = rows.select(*keep, F.explode(F.array(*(rule.entry for rule in rules))).alias("entry"))
+    listed = union_by_name(rule.register.dropna(subset=rule.column).select(rule.entry.alias("entry")) for rule in rules)
     missing = materialize(entries.select("entry").distinct().join(listed.distinct(), "entry", "left_anti"))
-    return entries.join(missing, "entry", "left_semi").selectExpr(
-        *keep, "entry.rule AS rule_name", "entry.value AS missing_value"
-    )
+    return entries.join(missing, "entry", "left_semi").select(*keep, "entry.rule_name", "entry.missing_value")

@@ -20,13 +20,15 @@ class Defect:
 
 def plant_defects(rows: DataFrame, keys: Sequence[str], defects: Sequence[Defect], rate: float, seed: int) -> DataFrame:
     """Spoil an independent sample of about ``rate`` of the rows per defect, and add each defect's flag."""
-    flagged = rows.selectExpr("*", *(f"{in_sample(keys, rate, seed, each.flag)} AS {each.flag}" for each in defects))
-    return flagged.withColumns(
-        {each.column: F.expr(f"IF({each.flag}, {each.spoiled}, {each.column})") for each in defects}
-    )
+    flags = {defect.flag: in_sample(keys, rate, seed, defect.flag) for defect in defects}
+    values = {
+        defect.column: F.when(F.col(defect.flag), F.expr(defect.spoiled)).otherwise(F.col(defect.column))
+        for defect in defects
+    }
+    return rows.withColumns(flags).withColumns(values)
 
 
 def plant_copies(rows: DataFrame, keys: Sequence[str], rate: float, seed: int) -> DataFrame:
     """All rows, and about ``rate`` of them a second time, in one pass."""
-    times = f"IF({in_sample(keys, rate, seed, 'copy')}, 2, 1)"
-    return rows.selectExpr("*", f"explode(array_repeat(0, {times})) AS _copy").drop("_copy")
+    times = F.when(in_sample(keys, rate, seed, "copy"), 2).otherwise(1)
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), times))).drop("_copy")

@@ -3,10 +3,10 @@
 Each pass is stored in the shared folder, so plans stay short and a lost executor costs one pass at most.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pawledger.functions import exprs, rows_of
+from pawledger.functions.core import one_row_each, row_of
 from pawledger.operators.joins import look_up
 from pawledger.storage import materialize
 
@@ -19,36 +19,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
     lists a node's neighbours in one place, and the number of edges never grows.
     """
     pairs = edges.toDF("a", "b").where("a <> b")
-    links = materialize(pairs.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+    links = materialize(pairs.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct())
     while not _is_star_forest(links):
         links = materialize(_small_star(_large_star(links)))
     return links.toDF("node", "component")
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr(rows_of(["high AS node, low AS neighbour", "low AS node, high AS neighbour"]))
-
-
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node with a lower neighbour has no other neighbour."""
-    unsettled = _both_ways(links).groupBy("node").agg(*exprs("count(*) > 1 AND any(neighbour < node) AS open"))
-    return unsettled.where("open").isEmpty()
+    ends = [row_of(node="high", leads_down=F.lit(True)), row_of(node="low", leads_down=F.lit(False))]
+    is_unsettled = (F.count("*") > 1) & F.bool_or("leads_down")
+    nodes = links.select(one_row_each(ends)).groupBy("node").agg(is_unsettled.alias("is_unsettled"))
+    return nodes.where("is_unsettled").isEmpty()
 
 
-def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
-    return links.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
+def _with_lowest_neighbour(links: DataFrame, node: str) -> DataFrame:
+    lowest = links.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
+    return look_up(links, lowest, [node])
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest one."""
-    handed_over = look_up(links, _lowest_neighbours(links, "low"), ["low"])
-    return handed_over.selectExpr("high", "coalesce(lowest, low) AS low").distinct()
+    return _with_lowest_neighbour(links, "low").select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and its other lower neighbours, to its lowest one."""
-    gathered = look_up(links, _lowest_neighbours(links, "high"), ["high"])
-    return gathered.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
+    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
+    return _with_lowest_neighbour(links, "high").select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -56,16 +54,9 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
 
     Each pass joins the paths found so far to themselves, which doubles the length covered.
     """
-    paths, count = _store_and_count(edges.toDF("start", "end").dropna().distinct())
-    while True:
+    paths = materialize(edges.toDF("start", "end").dropna().distinct())
+    known_count = 0
+    while (path_count := paths.count()) > known_count:
         longer = paths.toDF("start", "via").join(paths.toDF("via", "end"), "via").select("start", "end")
-        paths, grown = _store_and_count(paths.union(longer).distinct())
-        if grown == count:
-            return paths
-        count = grown
-
-
-def _store_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    seen = Observation()
-    stored = materialize(rows.observe(seen, F.count("*").alias("rows")))
-    return stored, seen.get["rows"]
+        paths, known_count = materialize(paths.union(longer).distinct()), path_count
+    return paths

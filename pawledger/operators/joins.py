@@ -3,16 +3,21 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join many rows per key to a table with few, whatever the size of either.
+    """Join many rows per key to a table with few, whatever the size of either. Keys must have equal types.
 
     Nothing is broadcast on trust. Adaptive execution measures ``table`` and broadcasts it if it is
     small; otherwise it splits the partitions of hot keys over many tasks. It can only split when both
     sides come straight from a shuffle that nothing else relies on, which fails as soon as a side was
     just grouped by the join key. Joining on the key's hash as well gives the join its own shuffles.
     """
-    key_hash = f"xxhash64({', '.join(on)}) AS _key_hash"
-    joined = rows.selectExpr("*", key_hash).join(table.selectExpr("*", key_hash), ["_key_hash", *on], how)
-    return joined.drop("_key_hash")
+    key_hash = F.xxhash64(*on).alias("_key_hash")
+    return rows.select("*", key_hash).join(table.select("*", key_hash), ["_key_hash", *on], how).drop("_key_hash")
+
+
+def with_keys_of(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs among the ``others``. Keys may be hot on both sides."""
+    return look_up(rows, others.select(*on).distinct(), on, "left_semi")

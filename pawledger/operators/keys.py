@@ -6,50 +6,58 @@ the smallest, keeps it; the others are *displaced* to a second, negative hash. O
 looking up.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pawledger.functions import exprs, literal, rows_of
+from pawledger.functions.core import ColumnOrName, one_row_each, row_of
 from pawledger.storage import materialize
 
 KEY_BITS = 63
 
 _NATURAL_KEY = ["source_system", "natural_id"]
+_HOME = ["home_key", "entity"]
 
 
 class KeyCollisionError(RuntimeError):
     """Two displaced ids also share their second hash."""
 
 
-def _home_key(columns: Sequence[str], bits: int) -> str:
-    return f"shiftrightunsigned(xxhash64({', '.join(columns)}), {64 - bits})"
+def _home_key(columns: Sequence[str], bits: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*columns), 64 - bits)
 
 
-def _spare_key(columns: Sequence[str]) -> str:
-    return f"(-1 - shiftrightunsigned(xxhash64('spare', {', '.join(columns)}), 1))"
+def _spare_key(columns: Sequence[str]) -> Column:
+    return -1 - F.shiftrightunsigned(F.xxhash64(F.lit("spare"), *columns), 1)
 
 
 def with_unique_key(rows: DataFrame, grain: Sequence[str], name: str, bits: int = KEY_BITS) -> DataFrame:
     """Add a key to rows that are unique by the non-null ``grain`` and have no earlier keys to honour."""
-    place = f"row_number() OVER (PARTITION BY {name} ORDER BY {', '.join(grain)})"
-    homed = rows.selectExpr(f"{_home_key(grain, bits)} AS {name}", "*")
-    return homed.withColumn(name, F.expr(f"IF({place} = 1, {name}, {_spare_key(grain)})"))
+    is_first = F.row_number().over(Window.partitionBy(name).orderBy(*grain)) == 1
+    homed = rows.withColumn(name, _home_key(grain, bits))
+    return homed.withColumn(name, F.when(is_first, F.col(name)).otherwise(_spare_key(grain)))
 
 
-def natural_ids(rows: DataFrame, entities: Sequence[str], with_keys: bool = False) -> DataFrame:
-    """The non-null ``<entity>_id`` values as ``entity``, ``source_system`` and ``natural_id``.
+def natural_ids(rows: DataFrame, ids: Mapping[str, ColumnOrName]) -> DataFrame:
+    """The non-null values of ``{entity: id}`` as ``natural_id``, ``entity`` and ``source_system``."""
+    each_id = one_row_each(row_of(natural_id=value, entity=F.lit(entity)) for entity, value in ids.items())
+    return rows.select(each_id, "source_system").where("natural_id IS NOT NULL")
 
-    ``with_keys`` adds the ``<entity>_key`` beside each id as ``surrogate_key``.
-    """
-    fields = [
-        f"{literal(entity)} AS entity, {entity}_id AS natural_id"
-        + (f", {entity}_key AS surrogate_key" if with_keys else "")
-        for entity in entities
-    ]
-    return rows.selectExpr("source_system", rows_of(fields)).where("natural_id IS NOT NULL")
+
+def issue_keys(ids: DataFrame, issued: DataFrame | None = None, bits: int = KEY_BITS) -> DataFrame:
+    """Each of the :func:`natural_ids` that was not ``issued`` a key before, once, with its ``surrogate_key``."""
+    home_key = _home_key(_NATURAL_KEY, bits)
+    claims = ids.distinct().withColumns({"home_key": home_key, "surrogate_key": F.lit(None).cast("bigint")})
+    if issued is not None:
+        holders = issued.withColumn("home_key", home_key).join(claims, _HOME, "left_semi")
+        claims = claims.union(holders.select(claims.columns))
+    by_seniority = Window.partitionBy(_HOME).orderBy(F.desc_nulls_last("surrogate_key"), *_NATURAL_KEY)
+    key = F.when(F.row_number().over(by_seniority) == 1, F.col("home_key")).otherwise(_spare_key(_NATURAL_KEY))
+    is_new = F.count("surrogate_key").over(Window.partitionBy(*_HOME, *_NATURAL_KEY)) == 0
+    keyed = claims.select("entity", *_NATURAL_KEY, key.alias("surrogate_key"), is_new.alias("is_new"))
+    return (keyed if issued is None else keyed.where("is_new")).drop("is_new")
 
 
 @dataclass(frozen=True)
@@ -61,56 +69,32 @@ class KeyPlan:
 
     @classmethod
     def of_issued(cls, issued: DataFrame, bits: int = KEY_BITS) -> "KeyPlan":
-        """The plan that gives known ids the keys they were issued."""
-        displaced = issued.where("surrogate_key < 0").select("entity", *_NATURAL_KEY, "surrogate_key")
-        return cls(displaced.distinct(), bits)
+        """The plan that gives ids the stored keys that :func:`issue_keys` gave them."""
+        displaced = issued.where("surrogate_key < 0")
+        if displaced.isEmpty():
+            return cls(bits=bits)
+        displaced = materialize(displaced)
+        if clash := displaced.groupBy("entity", "surrogate_key").count().where("count > 1").first():
+            raise KeyCollisionError(f"Several {clash.entity} ids would get the key {clash.surrogate_key}")
+        return cls(displaced, bits)
+
+    @classmethod
+    def of_ids(cls, ids: DataFrame, bits: int = KEY_BITS) -> "KeyPlan":
+        """The plan for :func:`natural_ids` without earlier keys. It shuffles two hashes per id, not the ids."""
+        homed = ids.withColumns({"home_key": _home_key(_NATURAL_KEY, bits), "spare_key": _spare_key(_NATURAL_KEY)})
+        is_shared = F.min("spare_key") != F.max("spare_key")
+        contested = homed.groupBy(_HOME).agg(is_shared.alias("is_shared")).where("is_shared")
+        if contested.isEmpty():
+            return cls(bits=bits)
+        rivals = homed.join(materialize(contested), _HOME, "left_semi").select(ids.columns)
+        return cls.of_issued(materialize(issue_keys(rivals, bits=bits)), bits)
 
     def add_key(self, rows: DataFrame, entity: str) -> DataFrame:
         """Add ``<entity>_key`` for the rows' ``source_system`` and ``<entity>_id``."""
-        return self._add(rows, literal(entity), f"{entity}_id", f"{entity}_key")
-
-    def key_ids(self, ids: DataFrame) -> DataFrame:
-        """Add ``surrogate_key`` to :func:`natural_ids`."""
-        return self._add(ids, "entity", "natural_id", "surrogate_key")
-
-    def _add(self, rows: DataFrame, entity: str, id_column: str, name: str) -> DataFrame:
-        home = _home_key(["source_system", id_column], self.bits)
+        natural_key, name = ["source_system", f"{entity}_id"], f"{entity}_key"
+        home_key = _home_key(natural_key, self.bits)
         if self.displaced is None:
-            return rows.withColumn(name, F.expr(home))
-        moved = self.displaced.toDF("_entity", "_source", "_id", "_key")
-        same_id = F.expr(f"_entity = {entity} AND _source = source_system AND _id = {id_column}")
-        keyed = rows.join(moved, same_id, "left").withColumn(name, F.expr(f"coalesce(_key, {home})"))
-        return keyed.drop(*moved.columns)
-
-
-def plan_keys(ids: DataFrame, issued: DataFrame | None = None, bits: int = KEY_BITS) -> KeyPlan:
-    """Settle the keys of :func:`natural_ids`, honouring those ``issued`` before. Ids may repeat.
-
-    The usual cost is one aggregation over pairs of hashes that finds no collision.
-    """
-    claims = ids.selectExpr("entity", *_NATURAL_KEY, "CAST(NULL AS bigint) AS surrogate_key")
-    if issued is not None:
-        claims = claims.unionByName(issued.select(claims.columns))
-    claims = claims.selectExpr(
-        "*", f"{_home_key(_NATURAL_KEY, bits)} AS home", f"{_spare_key(_NATURAL_KEY)} AS spare"
-    )
-    contested = (
-        claims.groupBy("home", "entity")
-        .agg(*exprs("min(spare) <> max(spare) OR min(surrogate_key) < 0 AS is_contested"))
-        .where("is_contested")
-    )
-    if contested.isEmpty():
-        return KeyPlan(bits=bits)
-
-    seniority = "PARTITION BY home, entity ORDER BY held DESC NULLS LAST, source_system, natural_id"
-    displaced = materialize(
-        claims.join(materialize(contested), ["home", "entity"], "left_semi")
-        .groupBy("entity", *_NATURAL_KEY, "home", "spare")
-        .agg(F.max("surrogate_key").alias("held"))
-        .selectExpr("*", f"row_number() OVER ({seniority}) AS place")
-        .where("place > 1 OR held < 0")
-        .select("entity", *_NATURAL_KEY, "spare")
-    )
-    if clash := displaced.groupBy("entity", "spare").count().where("count > 1").first():
-        raise KeyCollisionError(f"Several {clash.entity} ids would get the key {clash.spare}")
-    return KeyPlan(displaced, bits)
+            return rows.withColumn(name, home_key)
+        moved = self.displaced.where(F.col("entity") == entity).select(*_NATURAL_KEY, "surrogate_key")
+        matched = rows.join(moved.toDF(*natural_key, name), natural_key, "left")
+        return matched.withColumn(name, F.coalesce(name, home_key))

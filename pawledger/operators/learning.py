@@ -1,7 +1,7 @@
 """Fitting MLlib models at a cost that hardly depends on the number of rows.
 
-Rows with the same features are first counted into one weighted *cell*; numeric features are rounded for
-that. Every row takes part, yet the data is read once, and the optimizer's many passes see only cells.
+Rows with the same features are first counted into one weighted *cell*; numeric features are put on a grid
+for that. Every row takes part, yet the data is read once, and the optimizer's many passes see only cells.
 """
 
 from collections.abc import Sequence
@@ -12,33 +12,43 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pawledger.functions import exprs
+from pawledger.functions.core import ColumnOrName
 from pawledger.session import run_together
 from pawledger.storage import materialize
 
 _FIT = {"featuresCol": "_features", "labelCol": "_label", "weightCol": "count", "regParam": 1e-3, "tol": 1e-5}
 
-# The order in which tasks add floats varies. Predictions are rounded well above that noise.
+# The order in which tasks add floats varies. Predictions are cut off well above that noise.
 _PREDICTION_DIGITS = 6
 
+_FEATURE_STEPS_PER_UNIT = 5
+# Points that lie in a few tight clumps need one of the finer grids to give every cluster some cells.
+_CLUSTER_STEPS_PER_UNIT = (10, 10**3, 10**6, 10**12)
 _CELLS_PER_CLUSTER = 20
 
 
+def _on_grid(value: Column, steps_per_unit: int) -> Column:
+    return F.rint(value * steps_per_unit) / steps_per_unit
+
+
+def _cell_columns(rows: DataFrame, features: Sequence[str]) -> list[ColumnOrName]:
+    types = dict(rows.dtypes)
+    return [
+        _on_grid(F.col(name), _FEATURE_STEPS_PER_UNIT).alias(name) if types[name] == "double" else name
+        for name in features
+    ]
+
+
 def _fit_and_score(
     estimator: Estimator, cells: DataFrame, cases: DataFrame, features: Sequence[str], slots: int, name: str
 ) -> DataFrame:
     """Hashing the features into ``slots`` needs no list of categories, and accepts null and unseen ones."""
     hasher = FeatureHasher(inputCols=list(features), outputCol="_features", numFeatures=slots)
     scored = estimator.fit(hasher.transform(cells)).transform(hasher.transform(cases))
-    return scored.selectExpr(*cases.columns, f"round(prediction, {_PREDICTION_DIGITS}) AS {name}")
-
-
-def _cell_columns(rows: DataFrame, features: Sequence[str]) -> list[str]:
-    types = dict(rows.dtypes)
-    return [f"rint({name} * 5) / 5 AS {name}" if types[name] == "double" else name for name in features]
+    return scored.select(*cases.columns, F.round("prediction", _PREDICTION_DIGITS).alias(name))
 
 
 def predict_probability(
@@ -49,50 +59,48 @@ def predict_probability(
     Text features are categories, and double features should be on a log-like scale. Without examples
     of both outcomes, every case gets the smoothed share of true ones.
     """
-    cells = examples.selectExpr(*_cell_columns(examples, features), f"double({label}) AS _label")
-    cells = materialize(cells.groupBy(cells.columns).count())
-    true, seen = cells.selectExpr("coalesce(sum(_label * count), 0)", "coalesce(sum(count), 0)").first()
+    outcome = F.col(label).cast("double").alias("_label")
+    cells = materialize(examples.groupBy(*_cell_columns(examples, features), outcome).count())
+    true, seen = cells.agg(F.sum(F.col("_label") * F.col("count")), F.sum("count")).fillna(0).first()
     if true in (0, seen):
         return cases.withColumn(name, F.lit((true + 1) / (seen + 2)))
     return _fit_and_score(GeneralizedLinearRegression(family="binomial", **_FIT), cells, cases, features, slots, name)
 
 
 def predict_value(
-    examples: DataFrame, cases: DataFrame, features: Sequence[str], label: str, name: str, slots: int = 2**13
+    examples: DataFrame, cases: DataFrame, features: Sequence[str], label: ColumnOrName, name: str, slots: int = 2**13
 ) -> DataFrame:
     """Add to ``cases`` the expected numeric ``label``, by ridge regression on ``examples``; 0 without any."""
-    cells = examples.selectExpr(*_cell_columns(examples, features), f"{label} AS _label")
-    cells = materialize(cells.groupBy(*features).agg(*exprs("avg(_label) AS _label", "count(*) AS count")))
-    least, greatest = cells.selectExpr("coalesce(min(_label), 0)", "coalesce(max(_label), 0)").first()
+    by_cell = examples.groupBy(_cell_columns(examples, features))
+    cells = materialize(by_cell.agg(F.avg(label).alias("_label"), F.count("*").alias("count")))
+    least, greatest = cells.agg(F.min("_label"), F.max("_label")).fillna(0).first()
     if least == greatest:
         return cases.withColumn(name, F.lit(least))
     return _fit_and_score(LinearRegression(**_FIT), cells, cases, features, slots, name)
 
 
-def cluster(rows: DataFrame, features: Sequence[str], k: int, name: str, restarts: int = 3) -> DataFrame:
-    """Add a k-means cluster from 0 to ``k - 1``, on non-null numeric expressions scaled to variance 1.
+def _standardized(rows: DataFrame, features: Sequence[Column]) -> list[Column]:
+    moments = rows.agg(*(F.array(F.avg(feature), F.stddev_pop(feature)) for feature in features)).first()
+    return [(feature - mean) / spread if spread else F.lit(0.0) for feature, (mean, spread) in zip(features, moments)]
+
+
+def cluster(rows: DataFrame, features: Sequence[Column], k: int, name: str, restarts: int = 3) -> DataFrame:
+    """Add a k-means cluster from 0 to ``k - 1``, on non-null numeric features scaled to variance 1.
 
     The best of several starts is kept, since one start can get stuck on an outlier. ``rows`` is read
     three times.
     """
-    moments = rows.selectExpr(*(f"array(avg({each}), stddev_pop({each}))" for each in features)).first()
-    scaled = [
-        f"({feature} - {mean!r}D) / {spread!r}D" if spread else "0D" for feature, (mean, spread) in zip(features, moments)
-    ]
-    # Points that lie in a few tight clumps need a finer grid to give every cluster some cells.
-    for steps_per_unit in (10, 10**3, 10**6, 10**12):
-        on_grid = ", ".join(f"rint({value} * {steps_per_unit}) / {steps_per_unit}" for value in scaled)
-        placed = rows.selectExpr("*", f"array({on_grid}) AS _point")
+    scaled = _standardized(rows, features)
+    for steps_per_unit in _CLUSTER_STEPS_PER_UNIT:
+        placed = rows.withColumn("_point", F.array(*(_on_grid(value, steps_per_unit) for value in scaled)))
         cells = materialize(placed.groupBy("_point").count())
         if (cell_count := cells.count()) >= k * _CELLS_PER_CLUSTER:
             break
     if cell_count < 2:
         return rows.withColumn(name, F.lit(0))
 
-    def with_vector(points: DataFrame) -> DataFrame:
-        return points.withColumn("features", array_to_vector(F.col("_point")))
-
+    vector = array_to_vector(F.col("_point"))
     starts = [KMeans(k=k, seed=seed, weightCol="count", predictionCol=name, tol=0.01) for seed in range(restarts)]
-    models = run_together(rows.sparkSession, [partial(start.fit, with_vector(cells)) for start in starts])
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(with_vector(placed)).select(*rows.columns, name)
+    fits = [partial(start.fit, cells.withColumn("features", vector)) for start in starts]
+    best = min(run_together(rows.sparkSession, fits), key=lambda model: model.summary.trainingCost)
+    return best.transform(placed.withColumn("features", vector)).select(*rows.columns, name)

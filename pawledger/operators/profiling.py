@@ -2,81 +2,93 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pawledger.functions import exprs, literal, rows_of
+from pawledger.functions.core import one_row_each, row_of
 from pawledger.functions.values import is_written_as, read_as
 
 # 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
+_NARROWEST_FIRST = ("bigint", "double", "date", "timestamp", "boolean")
+_NUMBER_TYPES = ("bigint", "double")
 
-def distinct_sketch(*columns: str) -> str:
-    """A mergeable HyperLogLog sketch of the distinct combinations in which the first column is not null."""
-    return f"hll_sketch_agg(IF({columns[0]} IS NULL, NULL, xxhash64({', '.join(columns)})), {SKETCH_PRECISION})"
+
+def distinct_sketch(value: str, *qualifiers: str) -> Column:
+    """A mergeable HyperLogLog sketch of the distinct non-null values, told apart also by their qualifiers."""
+    return F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value, *qualifiers)), SKETCH_PRECISION)
 
 
 def profile_columns(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group and text column: rows, nulls, least and greatest length, and estimated distinct values."""
-    measures = [
-        f"""struct({literal(name)} AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_count,
-                   min(length({name})) AS min_length, max(length({name})) AS max_length,
-                   hll_sketch_estimate({distinct_sketch(name)}) AS approx_distinct)"""
-        for name in columns
-    ]
-    profiles = rows.groupBy(*by).agg(*exprs(f"array({', '.join(measures)}) AS profiles"))
-    return profiles.selectExpr(*by, "inline(profiles)")
+    return (
+        rows.select(*by, F.posexplode(F.array(*columns)).alias("column_no", "value"))
+        .withColumn("length", F.length("value"))
+        .groupBy(*by, "column_no")
+        .agg(
+            F.get(F.lit(list(columns)), "column_no").alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull("value")).alias("null_count"),
+            F.min("length").alias("min_length"),
+            F.max("length").alias("max_length"),
+            F.hll_sketch_estimate(distinct_sketch("value")).alias("approx_distinct"),
+        )
+        .drop("column_no")
+    )
 
 
-def cast_failures(rows: DataFrame, by: Sequence[str], column_types: Mapping[str, str]) -> DataFrame:
-    """Per group and text column: the values that are null, readable as its type, too large, or malformed."""
+def _counted(condition: Column) -> Column:
+    """The sum of ``count`` over the pre-counted rows that meet a condition."""
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
-    def judged(name: str, data_type: str) -> str:
-        overflows = is_written_as(name, data_type) if data_type.startswith("decimal") else "false"
-        outcome = f"""CASE WHEN {name} IS NULL THEN 'null' WHEN {read_as(name, data_type)} IS NOT NULL THEN 'typed'
-                           WHEN {overflows} THEN 'overflow' ELSE 'malformed' END"""
-        return f"{literal(name)} AS column_name, {name} AS text, {outcome} AS outcome"
 
-    counts = [
-        f"sum(IF(outcome = '{outcome}', count, 0)) AS {outcome}_count"
-        for outcome in ("null", "typed", "overflow", "malformed")
-    ]
+def _cast_outcome(name: str, data_type: str) -> Column:
+    outcome = F.when(F.isnull(name), "null").when(read_as(name, data_type).isNotNull(), "typed")
+    if data_type.startswith("decimal"):
+        outcome = outcome.when(is_written_as(name, data_type), "overflow")
+    return outcome.otherwise("malformed")
+
+
+def cast_failures(rows: DataFrame, by: Sequence[str], column_types: Mapping[str, str]) -> DataFrame:
+    """Per group and text column: the values that are null, readable as its type, too large, or malformed."""
+    judged = one_row_each(
+        row_of(column_name=F.lit(name), text=name, outcome=_cast_outcome(name, data_type))
+        for name, data_type in column_types.items()
+    )
+    outcome = F.col("outcome")
+    counts = [_counted(outcome == kind).alias(f"{kind}_count") for kind in ("null", "typed", "overflow", "malformed")]
     # Taking the least of texts makes Spark sort, so the values are first counted down to the few bad ones.
     return (
-        rows.selectExpr(*by, rows_of(judged(*column) for column in column_types.items()))
-        .selectExpr(*by, "column_name", "outcome", "IF(outcome = 'typed', NULL, text) AS lost_text")
-        .groupBy(*by, "column_name", "outcome", "lost_text")
+        rows.select(*by, judged)
+        .groupBy(*by, "column_name", "outcome", F.when(outcome != "typed", F.col("text")).alias("lost_text"))
         .count()
         .groupBy(*by, "column_name")
-        .agg(*exprs(*counts, "min(lost_text) AS example_value"))
+        .agg(*counts, F.min("lost_text").alias("example_value"))
     )
 
 
 def infer_types(values: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Per group, the narrowest type that fits all non-null texts, and whether it would drop leading zeros."""
-    kind = f"""CASE WHEN {value} IS NULL THEN NULL
-                    WHEN {is_written_as(value, "double")}
-                        THEN IF(contains({value}, '.') OR try_cast({value} AS bigint) IS NULL, 'double', 'bigint')
-                    WHEN {read_as(value, "date")} IS NOT NULL THEN 'date'
-                    WHEN {read_as(value, "timestamp")} IS NOT NULL THEN 'timestamp'
-                    WHEN {is_written_as(value, "boolean")} THEN 'boolean'
-                    ELSE 'string' END"""
-    zero_padded = f"startswith(ltrim({value}), '0') AND substring(ltrim({value}), 2, 1) BETWEEN '0' AND '9'"
-    inferred = """CASE WHEN min(kind) = max(kind) THEN min(kind)
-                       WHEN every(kind IN ('bigint', 'double')) THEN 'double' ELSE 'string' END"""
+    narrowest = F.when(F.isnull(value), None)
+    for data_type in _NARROWEST_FIRST:
+        narrowest = narrowest.when(read_as(value, data_type).isNotNull(), data_type)
+    kind = F.col("kind")
+    is_number = kind.isin(*_NUMBER_TYPES)
+    inferred = (
+        F.when(F.min(kind) == F.max(kind), F.min(kind)).when(F.bool_and(is_number), "double").otherwise("string")
+    )
     return (
-        values.selectExpr(*by, f"{kind} AS kind", f"{zero_padded} AS zero_padded")
-        .groupBy(*by, "kind", "zero_padded")
+        values.withColumn("kind", narrowest.otherwise("string"))
+        .groupBy(*by, "kind", (is_number & F.col(value).rlike(r"\A *0[0-9]")).alias("is_zero_padded"))
         .count()
         .groupBy(*by)
         .agg(
-            *exprs(
-                f"{inferred} AS inferred_type",
-                "sum(IF(kind IS NULL, 0, count)) AS value_count",
-                "sum(IF(kind IN ('bigint', 'double'), count, 0)) AS number_count",
-                "sum(IF(kind = 'date', count, 0)) AS date_count",
-                "sum(IF(kind = 'timestamp', count, 0)) AS timestamp_count",
-                f"{inferred} IN ('bigint', 'double') AND any(zero_padded) AS loses_zeros",
-            )
+            inferred.alias("inferred_type"),
+            _counted(kind.isNotNull()).alias("value_count"),
+            _counted(is_number).alias("number_count"),
+            _counted(kind == "date").alias("date_count"),
+            _counted(kind == "timestamp").alias("timestamp_count"),
+            (inferred.isin(*_NUMBER_TYPES) & F.bool_or("is_zero_padded")).alias("loses_zeros"),
         )
     )

@@ -6,48 +6,55 @@ work inside the blocks in parallel, and send only one summary row per block thro
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from pawledger.functions import exprs
+from pawledger.functions.core import ColumnOrName
 from pawledger.operators.joins import look_up
 
 # Values within a factor of e are spread over this many blocks, so all numbers need under 400,000.
 _BLOCKS_PER_MAGNITUDE = 256
 
 
-def over(partition_by: Sequence[str], order_by: Sequence[str], frame: str = "") -> str:
-    """The ``OVER`` clause of a window."""
-    partition = f"PARTITION BY {', '.join(partition_by)} " if partition_by else ""
-    return f"OVER ({partition}ORDER BY {', '.join(order_by)} {frame})"
+def so_far(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows up to and including the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-SO_FAR = "ROWS UNBOUNDED PRECEDING"
-EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+def earlier(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows before the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], block: str, order_by: Sequence[str], totals: Mapping[str, str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    block: str,
+    order_by: Sequence[ColumnOrName],
+    totals: Mapping[str, ColumnOrName],
 ) -> DataFrame:
     """Add ``{name: amount}`` sums over each key's rows up to and including the row.
 
     Rows are ordered by the ``block`` column, then ``order_by``; keys, block and amounts are not null.
     ``previous_block`` is added too: the block of the row before, null for a key's first row.
     """
-    inside = [*keys, block]
+    across_blocks = Window.partitionBy(*keys).orderBy(block)
+    in_block = Window.partitionBy(*keys, block).orderBy(*order_by)
     carried = (
-        rows.groupBy(*inside)
-        .agg(*exprs(*(f"sum({amount}) AS {name}" for name, amount in totals.items())))
-        .selectExpr(
-            *inside,
-            f"lag({block}) {over(keys, [block])} AS _block_before",
-            *(f"sum({name}) {over(keys, [block], EARLIER)} AS _{name}_before" for name in totals),
+        rows.groupBy(*keys, block)
+        .agg(*(F.sum(amount).alias(name) for name, amount in totals.items()))
+        .select(
+            *keys,
+            block,
+            F.lag(block).over(across_blocks).alias("_block_before"),
+            *(F.sum(name).over(earlier(across_blocks)).alias(f"_{name}_before") for name in totals),
         )
     )
-    return rows.join(carried, inside, "left").selectExpr(
+    return rows.join(carried, [*keys, block], "left").select(
         *rows.columns,
-        f"coalesce(lag({block}) {over(inside, order_by)}, _block_before) AS previous_block",
+        F.coalesce(F.lag(block).over(in_block), "_block_before").alias("previous_block"),
         *(
-            f"sum({amount}) {over(inside, order_by, SO_FAR)} + coalesce(_{name}_before, 0) AS {name}"
+            (F.sum(amount).over(so_far(in_block)) + F.zeroifnull(f"_{name}_before")).alias(name)
             for name, amount in totals.items()
         ),
     )
@@ -62,26 +69,31 @@ def rank_descending(
     blocks of similar magnitude. ``rows`` is read twice.
     """
     level = [*within, value]
-    block = f"-floor(signum({value}) * log1p(abs({value})) * {_BLOCKS_PER_MAGNITUDE}) AS _block"
-    levels = rows.groupBy(level).count().selectExpr(*level, block, f"{1 if dense else 'count'} AS _places")
-    ranks = running_totals(levels, within, "_block", [f"{value} DESC"], {"_taken": "_places"})
-    ranked = look_up(rows, ranks.selectExpr(*level, f"_taken - _places + 1 AS {name}"), level)
-    return ranked.selectExpr(*rows.columns, name)
+    magnitude = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BLOCKS_PER_MAGNITUDE)
+    places = F.lit(1) if dense else F.count("*")
+    levels = rows.groupBy(level).agg(places.alias("_places")).withColumn("_block", -magnitude)
+    ranks = running_totals(levels, within, "_block", [F.desc(value)], {"_taken": "_places"})
+    rank = F.col("_taken") - F.col("_places") + 1
+    return look_up(rows, ranks.select(*level, rank.alias(name)), level).select(*rows.columns, name)
 
 
-def fill_gaps(rows: DataFrame, keys: Sequence[str], step: str, first: str, last: str) -> DataFrame:
+def fill_gaps(rows: DataFrame, keys: Sequence[str], step: str, first: Column, last: Column) -> DataFrame:
     """Give every key a row for each day or whole number from ``first`` to ``last``.
 
     ``rows`` has at most one row per key and ``step``, all in that range. Its other columns are
     measures, which are 0 in the added rows.
     """
     measures = [name for name in rows.columns if name not in (*keys, step)]
-    in_order = over(keys, [step])
-    spans = rows.selectExpr(
-        "*",
-        f"IF(row_number() {in_order} = 1, {first}, {step}) AS _from",
-        f"coalesce(lead({step}) {in_order} - 1, {last}) AS _to",
+    in_order = Window.partitionBy(*keys).orderBy(step)
+    spans = rows.withColumns(
+        {
+            "_from": F.when(F.row_number().over(in_order) == 1, first).otherwise(F.col(step)),
+            "_to": F.coalesce(F.lead(step).over(in_order) - 1, last),
+        }
     )
-    return spans.selectExpr("*", "explode(sequence(_from, _to)) AS _step").selectExpr(
-        *keys, f"_step AS {step}", *(f"IF(_step = {step}, {name}, 0) AS {name}" for name in measures)
+    is_given = F.col("_step") == F.col(step)
+    return spans.withColumn("_step", F.explode(F.sequence("_from", "_to"))).select(
+        *keys,
+        F.col("_step").alias(step),
+        *(F.when(is_given, F.col(name)).otherwise(0).alias(name) for name in measures),
     )

@@ -6,10 +6,11 @@ in everything outside two segments. This extends the partition filter of Li et a
 No pair is missed, and every candidate is verified.
 """
 
+import json
 from collections.abc import Sequence
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.operators.joins import look_up
@@ -22,40 +23,36 @@ _FEW_SEGMENTS = 3
 _MANY_SEGMENTS = 6
 
 
-def _damage_patterns(segments: int, with_growth: bool) -> str:
+def _damage_patterns(segments: int, with_growth: bool) -> Column:
     """Every choice of two damaged segments, and of how each grew in a text that is no shorter."""
     steps = range(-MAX_EDITS, MAX_EDITS + 1) if with_growth else [0]
-    growths = [(a, b) for a, b in product(steps, steps) if abs(a) + abs(b) <= MAX_EDITS and a + b >= 0]
     patterns = [
-        f"array({segments}, {first}, {second}, {first_growth}, {second_growth})"
+        {"segments": segments, "first": first, "second": second, "middle_shift": one, "tail_shift": one + other}
         for first, second in combinations(range(segments), 2)
-        for first_growth, second_growth in growths
+        for one, other in product(steps, steps)
+        if abs(one) + abs(other) <= MAX_EDITS and one + other >= 0
     ]
-    return f"array({', '.join(patterns)})"
+    schema = "array<struct<segments int, first int, second int, middle_shift int, tail_shift int>>"
+    return F.from_json(F.lit(json.dumps(patterns)), schema)
 
 
 def _signatures(texts: DataFrame, block: Sequence[str], text: str, with_growth: bool) -> DataFrame:
     """Hashes of what is left of each text outside each pair of damaged segments."""
     few, many = (_damage_patterns(segments, with_growth) for segments in (_FEW_SEGMENTS, _MANY_SEGMENTS))
-    patterns = texts.selectExpr(*block, text, f"explode(IF(is_crowded, {many}, {few})) AS pattern").selectExpr(
-        *block,
-        text,
-        "pattern[0] AS segments",
-        "pattern[1] AS first",
-        "pattern[2] AS second",
-        "pattern[3] AS middle_shift",
-        "pattern[3] + pattern[4] AS tail_shift",
-        f"length({text}) - pattern[3] - pattern[4] AS base_length",
-    )
+    first, second = F.col("first"), F.col("second")
+    undamaged_length = F.length(text) - F.col("tail_shift")
 
-    def edge(segment: str) -> str:
-        return f"CAST(({segment}) * base_length DIV segments AS int)"
+    def start_of(segment: Column) -> Column:
+        return F.floor(segment * undamaged_length / F.col("segments")).cast("int")
 
-    head = f"left({text}, {edge('first')})"
-    middle = f"substring({text}, {edge('first + 1')} + middle_shift + 1, {edge('second')} - {edge('first + 1')})"
-    tail = f"substring({text}, {edge('second + 1')} + tail_shift + 1)"
-    signature = f"xxhash64(base_length, first, second, {head}, {middle}, {tail}) AS signature"
-    return patterns.where("base_length >= 0").selectExpr(signature, *block, text)
+    head = F.left(text, start_of(first))
+    middle = F.substr(text, start_of(first + 1) + F.col("middle_shift") + 1, start_of(second) - start_of(first + 1))
+    tail = F.substr(text, start_of(second + 1) + F.col("tail_shift") + 1)
+    return (
+        texts.select(*block, text, F.inline(F.when(F.col("is_crowded"), many).otherwise(few)))
+        .where(undamaged_length >= 0)
+        .select(F.xxhash64(undamaged_length, first, second, head, middle, tail).alias("signature"), *block, text)
+    )
 
 
 def close_texts(rows: DataFrame, block: Sequence[str], text: str, crowded_above: int = 200) -> DataFrame:
@@ -67,13 +64,13 @@ def close_texts(rows: DataFrame, block: Sequence[str], text: str, crowded_above:
     """
     distinct = rows.select(*block, text).dropna().distinct()
     sizes = distinct.groupBy(*block).count().where("count > 1")
-    texts = materialize(
-        look_up(distinct, sizes.selectExpr(*block, f"count > {crowded_above} AS is_crowded"), block, "inner")
-    )
+    shared_blocks = sizes.select(*block, (F.col("count") > crowded_above).alias("is_crowded"))
+    texts = materialize(look_up(distinct, shared_blocks, block, "inner"))
     shorter = _signatures(texts, block, text, with_growth=False).withColumnRenamed(text, "left_text")
     longer = _signatures(texts, block, text, with_growth=True).withColumnRenamed(text, "right_text")
+    # Spark's size estimates do not count the signatures per text, so it must not broadcast on their word.
     return (
-        shorter.join(longer, ["signature", *block])
+        shorter.join(longer.hint("merge"), ["signature", *block])
         .where("length(left_text) < length(right_text) OR left_text < right_text")
         .withColumn("edit_distance", F.levenshtein("left_text", "right_text", MAX_EDITS))
         .where("edit_distance > 0")

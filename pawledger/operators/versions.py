@@ -3,8 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-
-from pawledger.functions import exprs, struct_of
+from pyspark.sql import functions as F
 
 
 def latest(
@@ -17,8 +16,9 @@ def latest(
     with later versions by the same call. Each ``earliest`` column takes its least value over all
     versions. A hot key shrinks to one row per task before the shuffle.
     """
-    measures = [f"max({struct_of(ranked_by)}) AS _winner", *(f"min({name}) AS {name}" for name in earliest)]
-    return versions.groupBy(*keys).agg(*exprs(*measures)).selectExpr(*keys, "_winner.*", *earliest)
+    winner = F.max(F.struct(*ranked_by)).alias("_winner")
+    least_values = [F.min(name).alias(name) for name in earliest]
+    return versions.groupBy(*keys).agg(winner, *least_values).select(*keys, "_winner.*", *earliest)
 
 
 def merge_latest(
@@ -30,9 +30,9 @@ def merge_latest(
 ) -> DataFrame:
     """The rows to upsert into a table of :func:`latest` rows: one for each key that ``changes`` has."""
     columns = [*keys, *ranked_by, *earliest]
-    contenders = changes.selectExpr(*columns)
+    contenders = changes.select(columns)
     if stored is not None:
-        touched = stored.selectExpr(*columns).join(changes.select(*keys).distinct(), list(keys), "left_semi")
+        touched = stored.select(columns).join(changes.select(*keys).distinct(), list(keys), "left_semi")
         contenders = contenders.unionByName(touched)
     return latest(contenders, keys, ranked_by, earliest)
 
@@ -42,6 +42,6 @@ def compare(before: DataFrame, after: DataFrame, keys: Sequence[str], columns: S
 
     ``old`` is null for an added key and ``new`` for a removed one.
     """
-    old = before.selectExpr(*keys, f"{struct_of(columns)} AS old")
-    new = after.selectExpr(*keys, f"{struct_of(columns)} AS new")
+    values = F.struct(*columns)
+    old, new = before.select(*keys, values.alias("old")), after.select(*keys, values.alias("new"))
     return old.join(new, list(keys), "full").where("old IS DISTINCT FROM new")

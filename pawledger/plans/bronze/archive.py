@@ -1,13 +1,15 @@
 """Lineage, and the raw archive from which every later table can be rebuilt."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.functions.clock import utc_day, utc_text
 from pawledger.functions.hashing import joined_hash
 from pawledger.operators.columns import conform
 from pawledger.sources.dialects import CANONICAL_COLUMNS
-from pawledger.storage import FeedTable, Lakehouse
+from pawledger.storage import AppendTable, FeedTable, Lakehouse
+
+DELIVERY_FIELDS = {"source_system": "string", "file_path": "string", "landed_at": "timestamp"}
 
 LINEAGE_FIELDS = {
     "source_system": "string",
@@ -17,14 +19,22 @@ LINEAGE_FIELDS = {
     "record_hash": "string",
 }
 
-ARCHIVE_FIELDS = {
-    **dict.fromkeys(CANONICAL_COLUMNS, "string"),
+# What reading a record out of a CSV file adds to it. Null for feeds that arrive already split.
+_CSV_FIELDS = {
     "extra_columns": "map<string,string>",
-    "file_path": "string",
-    "landed_at": "timestamp",
-    **LINEAGE_FIELDS,
+    "filled_values": "int",
+    "value_chars": "int",
+    "defect": "string",
+    "raw_line": "string",
 }
 
+ARCHIVE_FIELDS = {**dict.fromkeys(CANONICAL_COLUMNS, "string"), **DELIVERY_FIELDS, **LINEAGE_FIELDS, **_CSV_FIELDS}
+
+
+def file_name() -> Column:
+    """The last part of ``file_path``."""
+    return F.substring_index("file_path", "/", -1)
+
 
 def with_lineage(exports: DataFrame) -> DataFrame:
     """Stamp export rows with their file's name, their time of ingest and a checksum of the delivery.
@@ -33,21 +43,38 @@ def with_lineage(exports: DataFrame) -> DataFrame:
     gives the very same rows.
     """
     stamped = exports.withColumns(
-        {
-            "file_name": F.expr("substring_index(file_path, '/', -1)"),
-            "ingest_timestamp": F.expr("landed_at"),
-            "ingest_date": F.expr(utc_day("landed_at")),
-        }
+        {"file_name": file_name(), "ingest_timestamp": F.col("landed_at"), "ingest_date": utc_day("landed_at")}
     )
-    lineage = ["source_system", "file_name", utc_text("ingest_timestamp"), "string(ingest_date)"]
-    return stamped.withColumn("record_hash", F.expr(joined_hash([*CANONICAL_COLUMNS, *lineage])))
+    lineage = ["source_system", "file_name", utc_text("ingest_timestamp"), F.col("ingest_date").cast("string")]
+    return stamped.withColumn("record_hash", joined_hash([*CANONICAL_COLUMNS, *lineage]))
 
 
-def raw_archive(lakehouse: Lakehouse) -> FeedTable:
-    """The table of all export rows ever received: untyped, with copies, and never changed."""
+def _archive(lakehouse: Lakehouse) -> FeedTable:
     return lakehouse.feed_table("raw_export_archive", ARCHIVE_FIELDS)
 
 
-def archive_rows(lakehouse: Lakehouse, feed: str, exports: DataFrame, batch_id: int | None = None) -> None:
-    """Append export rows to the raw archive as one batch of a feed."""
-    raw_archive(lakehouse).feed(feed).append(conform(with_lineage(exports), ARCHIVE_FIELDS), batch_id)
+def archive_rows(lakehouse: Lakehouse, feed: str, received: DataFrame, batch_id: int | None = None) -> DataFrame:
+    """Append received records, malformed ones included, as one batch of a feed. Returns the batch as stored."""
+    table = _archive(lakehouse).feed(feed)
+    return table.read([table.append(conform(with_lineage(received), ARCHIVE_FIELDS), batch_id)])
+
+
+def read_archive(lakehouse: Lakehouse) -> DataFrame:
+    """All export rows ever received, with lineage: untyped, with copies, and never changed."""
+    return _archive(lakehouse).read().where("defect IS NULL")
+
+
+def stream_archive(lakehouse: Lakehouse) -> DataFrame:
+    """The archived export rows as a stream. After a failed load some can come twice."""
+    return _archive(lakehouse).stream().where("defect IS NULL")
+
+
+def withdrawn_deliveries(lakehouse: Lakehouse) -> AppendTable:
+    """The deliveries that were declared faulty. Their rows stay in the archive."""
+    return lakehouse.append_table("withdrawn_deliveries", DELIVERY_FIELDS)
+
+
+def without_withdrawn(lakehouse: Lakehouse, rows: DataFrame) -> DataFrame:
+    """The rows that did not come in a withdrawn delivery."""
+    withdrawn = withdrawn_deliveries(lakehouse)
+    return rows.join(withdrawn.read(), list(DELIVERY_FIELDS), "left_anti") if withdrawn.batch_ids() else rows

@@ -3,50 +3,72 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pawledger.functions import exprs, literal, rows_of
+from pawledger.functions.core import filled_count, none_null, one_row_each, row_of
 from pawledger.functions.money import total
 from pawledger.operators.columns import union_by_name
-from pawledger.operators.dedup import has_keys
 from pawledger.plans.bronze.entities import entities_named
-from pawledger.sources.exports import RECORD_FINGERPRINT
+from pawledger.sources.dialects import CANONICAL_COLUMNS
+from pawledger.sources.exports import record_fingerprint
 
 
 def table_census(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, distinct keys, files and filled values per table and source, for ``{entity name: rows}``."""
-    slim = []
-    for entity in entities_named(tables):
-        filled = " + ".join(f"int({name} IS NOT NULL)" for name in entity.own_fields)
-        slim.append(
-            tables[entity.name].selectExpr(
-                f"{literal(entity.table_name)} AS table_name",
-                "source_system",
-                "file_name",
-                f"{entity.key} AS key",
-                f"{filled} AS filled",
-            )
+    rows = union_by_name(
+        tables[entity.name].select(
+            F.lit(entity.table_name).alias("table_name"),
+            "source_system",
+            "file_name",
+            F.col(entity.key).alias("key"),
+            filled_count(entity.own_fields).alias("filled"),
         )
-    counts = exprs(
-        "count(*) AS row_count",
-        "count(DISTINCT key) AS key_count",
-        "count(DISTINCT file_name) AS file_count",
-        "sum(filled) AS filled_values",
+        for entity in entities_named(tables)
+    )
+    return rows.groupBy("table_name", "source_system").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("key").alias("key_count"),
+        F.count_distinct("file_name").alias("file_count"),
+        F.sum("filled").alias("filled_values"),
     )
-    return union_by_name(slim).groupBy("table_name", "source_system").agg(*counts)
 
 
 def file_totals(visits: DataFrame, invoices: DataFrame) -> DataFrame:
     """Per source and file name: its rows in bronze_visit and bronze_invoice, and the invoiced total."""
     file = ["source_system", "file_name"]
-    both = union_by_name(
-        [visits.selectExpr(*file, "true AS is_visit"), invoices.selectExpr(*file, "false AS is_visit", "invoice_amount")]
+    both = union_by_name([visits.select(*file, "visit_id"), invoices.select(*file, "invoice_id", "invoice_amount")])
+    return both.groupBy(file).agg(
+        F.count("visit_id").alias("visit_rows"),
+        F.count("invoice_id").alias("invoice_rows"),
+        total("invoice_amount", digits=28).alias("invoice_total"),
     )
-    return both.groupBy(*file).agg(
-        *exprs(
-            "count_if(is_visit) AS visit_rows",
-            "count_if(NOT is_visit) AS invoice_rows",
-            f"{total('invoice_amount', digits=28)} AS invoice_total",
-        )
+
+
+def column_census(logged_files: DataFrame, archive: DataFrame) -> DataFrame:
+    """Each column that a source ever sent: the ``first_batch`` with it, and how the archive fills it."""
+    column = ["source_system", "column_name"]
+    sent = (
+        logged_files.where("record_count > 0")
+        .withColumn("column_name", F.explode("column_names"))
+        .groupBy(column)
+        .agg(F.min("batch_id").alias("first_batch"))
+    )
+    measures = [
+        row_of(column_name=F.lit(name), filled_count=F.count(name), least_value=F.min(name))
+        for name in CANONICAL_COLUMNS
+    ]
+    agreed = archive.groupBy("source_system").agg(F.array(*measures).alias("all")).select(column[0], F.inline("all"))
+    extra = (
+        archive.select("source_system", F.explode("extra_columns").alias("column_name", "value"))
+        .groupBy(column)
+        .agg(F.count("value").alias("filled_count"), F.min("value").alias("least_value"))
+    )
+    records = logged_files.groupBy("source_system").agg(F.sum("record_count").alias("records"))
+    null_count = F.col("records") - F.col("filled_count")
+    return (
+        sent.join(agreed.unionByName(extra), column)
+        .join(records, "source_system")
+        .select(*column, "first_batch", "filled_count", null_count.alias("null_count"), "least_value")
     )
 
 
@@ -55,28 +77,21 @@ def validation_losses(stamped: DataFrame, key_lists: Mapping[str, Sequence[str]]
 
     Repeats are counted once, on a hash of the row, and every key list is judged from those counts.
     """
-    outcomes = [
-        f"{literal(name)} AS key_list, has_keys_{place} AS has_keys, {'1L' if keys else 'count'} AS survivors"
+    key_checks = F.array(*(none_null(keys) for keys in key_lists.values())).alias("key_checks")
+    copies, has_keys = F.col("count"), F.col("has_keys")
+    per_key_list = one_row_each(
+        row_of(key_list=F.lit(name), has_keys=F.get("key_checks", place), survivors=F.lit(1) if keys else copies)
         for place, (name, keys) in enumerate(key_lists.items())
-    ]
-    slim = stamped.selectExpr(
-        f"{RECORD_FINGERPRINT} AS fingerprint",
-        "source_system",
-        "file_name",
-        "ingest_date",
-        *(f"{has_keys(keys)} AS has_keys_{place}" for place, keys in enumerate(key_lists.values())),
     )
     return (
-        slim.groupBy(slim.columns)
+        stamped.groupBy(F.unhex(record_fingerprint()), "source_system", "file_name", "ingest_date", key_checks)
         .count()
-        .selectExpr("source_system", "count", rows_of(outcomes))
+        .select("source_system", copies, per_key_list)
         .groupBy("key_list", "source_system")
         .agg(
-            *exprs(
-                "sum(count) AS rows_in",
-                "sum(IF(has_keys, 0, count)) AS null_key_rows",
-                "sum(IF(has_keys, count - survivors, 0)) AS repeated_rows",
-                "sum(IF(has_keys, survivors, 0)) AS rows_out",
-            )
+            F.sum(copies).alias("rows_in"),
+            F.sum(F.when(has_keys, 0).otherwise(copies)).alias("null_key_rows"),
+            F.sum(F.when(has_keys, copies - F.col("survivors")).otherwise(0)).alias("repeated_rows"),
+            F.sum(F.when(has_keys, F.col("survivors")).otherwise(0)).alias("rows_out"),
         )
     )

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pawledger.operators.columns import conform, unpivot_roles
 from pawledger.operators.dedup import validate
@@ -33,10 +34,12 @@ class Entity:
 
     @property
     def table_name(self) -> str:
+        """What the stored table is called."""
         return f"bronze_{self.name}"
 
     @property
     def key(self) -> str:
+        """The column without which a row is dropped."""
         return self.columns.split()[0]
 
     @property
@@ -46,12 +49,13 @@ class Entity:
 
     @property
     def fields(self) -> dict[str, str]:
+        """All columns of the stored table and their types."""
         return {**self.own_fields, **LINEAGE_FIELDS}
 
     def project(self, stamped: DataFrame) -> DataFrame:
         """The entity's typed columns from export rows with lineage. Works on streams."""
         if self.optional and "extra_columns" in stamped.columns:
-            stamped = stamped.selectExpr("*", *(f"extra_columns['{name}'] AS {name}" for name in self.optional))
+            stamped = stamped.withColumns({name: F.col("extra_columns")[name] for name in self.optional})
         return conform(self.reshape(stamped) if self.reshape else stamped, self.fields)
 
     def validate(self, projected: DataFrame) -> DataFrame:

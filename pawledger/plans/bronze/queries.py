@@ -11,7 +11,7 @@ from pawledger.plans.bronze.archive import LINEAGE_FIELDS, with_lineage
 from pawledger.plans.bronze.census import table_census, validation_losses
 from pawledger.plans.bronze.entities import ENTITIES, IGNORED_IN_REPEATS, extract_entity, people
 from pawledger.sources.dialects import CANONICAL_COLUMNS
-from pawledger.sources.exports import RECORD_FINGERPRINT, read_exports
+from pawledger.sources.exports import read_exports, record_fingerprint
 
 KEY_LISTS = {"single": ["visit_id"], "composite": ["visit_id", "pet_id", "owner_id"], "none": []}
 
@@ -34,7 +34,7 @@ def ingest_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export row's two hashes: that of this delivery of it, and that which all its copies share."""
-    return _stamped(spark, data_dir).selectExpr(*_ROW_IDS, "record_hash", f"{RECORD_FINGERPRINT} AS content_hash")
+    return _stamped(spark, data_dir).select(*_ROW_IDS, "record_hash", record_fingerprint().alias("content_hash"))
 
 
 def unpivot_roles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def require_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export rows with their lineage, without those repeated within one file name and day."""
-    rows = _stamped(spark, data_dir).selectExpr(*CANONICAL_COLUMNS, *LINEAGE_FIELDS)
+    rows = _stamped(spark, data_dir).select(*CANONICAL_COLUMNS, *LINEAGE_FIELDS)
     return dedup.drop_repeats(rows, IGNORED_IN_REPEATS)
 
 

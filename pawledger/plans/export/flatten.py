@@ -1,6 +1,7 @@
 """Flattening the hospitals' normalized records into the 52-column export row."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pawledger.functions.money import tax_on
 from pawledger.sources.dialects import CANONICAL_COLUMNS
@@ -21,12 +22,12 @@ _ID_PARTS = {
 def _in_role(people: DataFrame, role: str, *further: str) -> DataFrame:
     """People under a role's column names, with phones and addresses in their export form."""
     unchanged = ("first_name", "last_name", "gender", "dob", "email", "city", "state", *further)
-    return people.selectExpr(
-        f"person_no AS {role}_no",
-        f"person_no AS found_{role}",
-        f"left(phone, {PHONE_LENGTH}) AS {role}_phone",
-        rf"replace(address, '\n', ', ') AS {role}_address",
-        *(f"{name} AS {role}_{name}" for name in unchanged),
+    return people.select(
+        F.col("person_no").alias(f"{role}_no"),
+        F.col("person_no").alias(f"found_{role}"),
+        F.substring("phone", 1, PHONE_LENGTH).alias(f"{role}_phone"),
+        F.replace("address", F.lit("\n"), F.lit(", ")).alias(f"{role}_address"),
+        *(F.col(name).alias(f"{role}_{name}") for name in unchanged),
     )
 
 
@@ -37,12 +38,12 @@ def flatten_visits(visits: DataFrame, pets: DataFrame, people: DataFrame, sites:
     joined to pets first, which is the smaller join. All sides come from plain scans, so adaptive
     execution is free to broadcast a small one or to split a hot key.
     """
-    owned_pets = pets.selectExpr("*", "pet_no AS found_pet").join(_in_role(people, "owner"), "owner_no", "left")
-    derived = {name: f"concat(hospital_id, '_{letter}', {number})" for name, (letter, number) in _ID_PARTS.items()}
-    derived["tax_amount"] = tax_on("invoice_amount")
+    owned_pets = pets.withColumn("found_pet", F.col("pet_no")).join(_in_role(people, "owner"), "owner_no", "left")
+    ids = {name: F.concat("hospital_id", F.lit(f"_{letter}"), number) for name, (letter, number) in _ID_PARTS.items()}
     return (
         visits.join(_in_role(people, "doctor", "specialization"), "doctor_no", "left")
         .join(owned_pets, "pet_no", "left")
         .join(sites, "site_no")
-        .selectExpr("source_system", *(f"{derived.get(name, name)} AS {name}" for name in CANONICAL_COLUMNS))
+        .withColumns({**ids, "tax_amount": tax_on("invoice_amount")})
+        .select("source_system", *CANONICAL_COLUMNS)
     )

@@ -3,10 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pawledger.operators.columns import to_dialect
 from pawledger.operators.faults import plant_copies, plant_defects
-from pawledger.plans.export.delivery import EXPORT_DEFECTS, FAULT_RATE, FAULT_SEED, ROW_KEY, deliver, delivery_receipt
+from pawledger.plans.export import delivery
+from pawledger.plans.export.delivery import EXPORT_DEFECTS, FAULT_RATE, FAULT_SEED, ROW_KEY
 from pawledger.plans.export.flatten import flatten_visits
 from pawledger.sources.dialects import COLUMN_MAPS
 from pawledger.sources.registers import read_table
@@ -34,13 +36,19 @@ def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inject_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export with a share of its rows copied: each row's ids, and how often it is now present."""
+    """The export with a share of its rows copied: each distinct row's ids, and how often it is now present."""
     enlarged = plant_copies(denormalize_export(spark, data_dir), ROW_KEY, FAULT_RATE, FAULT_SEED)
-    shown = [*ROW_KEY, "pet_id", "invoice_id", "invoice_amount"]
-    return enlarged.groupBy(shown).count().selectExpr(*shown, "int(count) AS times_present")
+    counted = enlarged.groupBy(enlarged.columns).agg(F.count("*").cast("int").alias("times_present"))
+    return counted.select(*ROW_KEY, "pet_id", "invoice_id", "invoice_amount", "times_present")
+
+
+def write_landing_csv(spark: SparkSession, data_dir: str, day: date = EXPORT_DAY) -> DataFrame:
+    """Deliver the export as CSV files in a fresh folder, and return the records as their receiver reads them."""
+    root = scratch_folder(spark, "landing")
+    return delivery.read_delivery(spark, root, delivery.deliver(denormalize_export(spark, data_dir), root, day))
 
 
 def export_to_landing(spark: SparkSession, data_dir: str, day: date = EXPORT_DAY) -> DataFrame:
     """Deliver the export as CSV files in a fresh folder, and return control figures read back from them."""
     root = scratch_folder(spark, "landing")
-    return delivery_receipt(spark, root, deliver(denormalize_export(spark, data_dir), root, day))
+    return delivery.delivery_receipt(spark, root, delivery.deliver(denormalize_export(spark, data_dir), root, day))

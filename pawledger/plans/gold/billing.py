@@ -1,38 +1,49 @@
 """Visits with what they were billed: the base of every revenue figure."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pawledger.functions import exprs
-from pawledger.functions.money import NET_AMOUNT
+from pawledger.functions.money import net_amount
 from pawledger.plans.silver.derived import Silver
 from pawledger.plans.silver.model import INVOICES, VISITS
 
-IS_PAID = "payment_status = 'Paid'"
-IS_OPEN = "payment_status IN ('Pending', 'Failed')"
-
 HOSPITAL = ["source_system", "hospital_id"]
 AMOUNTS = ["invoice_amount", "tax_amount", "discount_amount"]
 
 
+def is_paid() -> Column:
+    """Whether an invoice has been paid."""
+    return F.col("payment_status") == "Paid"
+
+
+def is_open() -> Column:
+    """Whether an invoice's money is still owed. One with an unknown status is neither paid nor open."""
+    return F.col("payment_status").isin("Pending", "Failed")
+
+
+def is_emergency() -> Column:
+    """Whether a visit was an emergency, never null."""
+    return F.col("appointment_type").eqNullSafe("Emergency")
+
+
 def billed_visits(silver: Silver, *visit_columns: str, keep_unbilled: bool = False) -> DataFrame:
     """One row per invoiced visit, with sums over its invoices; they are null for kept unbilled visits.
 
     Invoices are summed before they meet their visit. So the join is one to one and cannot be skewed,
     and counting its rows counts visits without a second, distinct aggregation.
     """
+    net = net_amount()
     bills = (
         silver.read(INVOICES, "visit_id", *AMOUNTS, "payment_status")
         .groupBy(VISITS.natural_key)
         .agg(
-            *exprs(
-                "count(*) AS invoices",
-                f"count_if({IS_PAID}) AS paid_invoices",
-                "sum(invoice_amount) AS revenue",
-                "sum(tax_amount) AS tax",
-                "sum(discount_amount) AS discount",
-                f"sum({NET_AMOUNT}) AS net",
-                f"sum({NET_AMOUNT}) FILTER (WHERE {IS_OPEN}) AS open_net",
-            )
+            F.count("*").alias("invoices"),
+            F.count_if(is_paid()).alias("paid_invoices"),
+            F.sum("invoice_amount").alias("revenue"),
+            F.sum("tax_amount").alias("tax"),
+            F.sum("discount_amount").alias("discount"),
+            F.sum(net).alias("net"),
+            F.sum(F.when(is_open(), net)).alias("open_net"),
         )
     )
     return silver.read(VISITS, *visit_columns).join(bills, VISITS.natural_key, "left" if keep_unbilled else "inner")

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pawledger.plans.gold import clinical, operations, patients, revenue
+from pawledger.operators.columns import lead_with
+from pawledger.plans.gold import clinical, enrichment, operations, patients, retention, revenue
 from pawledger.plans.gold.refresh import control_totals, refresh_gold
 from pawledger.plans.periods import LAST_HALF_YEAR, REPORTING_DATE, REPORTING_START
 from pawledger.plans.silver.derived import read_silver
@@ -60,12 +61,12 @@ def active_pet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_active_pets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hospital's active patient base month by month, with gains and losses."""
-    return patients.monthly_active(read_silver(spark, data_dir), REPORTING_START, REPORTING_DATE)
+    return retention.monthly_active(read_silver(spark, data_dir), REPORTING_START, REPORTING_DATE)
 
 
 def pet_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pets of each first-visit month come back in each later month."""
-    return patients.retention_cohorts(read_silver(spark, data_dir), REPORTING_DATE)
+    return retention.cohorts(read_silver(spark, data_dir), REPORTING_DATE)
 
 
 def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +107,8 @@ def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_pets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each hospital's pets per month, and estimate distinct pets at every level from those."""
     sketches = operations.pet_sketches(read_silver(spark, data_dir))
-    return operations.distinct_pet_totals(Lakehouse.fresh(spark).snapshot_table("pet_sketches").publish(sketches))
+    stored = Lakehouse.fresh(spark).publish("pet_sketches", sketches, "Pets per hospital and month", quality="gold")
+    return operations.distinct_pet_totals(stored)
 
 
 def top_treatment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,14 +119,14 @@ def top_treatment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each treatment with its category, frequency, visit reason and owner's zip code from the code lists."""
-    return clinical.labelled_treatments(read_silver(spark, data_dir), read_table(spark, data_dir, "lookup_codes"))
+    return enrichment.labelled_treatments(read_silver(spark, data_dir), read_table(spark, data_dir, "lookup_codes"))
 
 
 def holiday_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit marked with the holiday calendar."""
     visits = read_silver(spark, data_dir).read(VISITS, "hospital_id", "visit_date")
     calendar = read_table(spark, data_dir, "holiday_calendar")
-    return clinical.with_holidays(visits.selectExpr("source_system", "* EXCEPT (source_system)"), calendar, "visit_date")
+    return enrichment.with_holidays(lead_with(visits, "source_system"), calendar, "visit_date")
 
 
 def diagnosis_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

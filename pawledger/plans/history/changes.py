@@ -1,47 +1,48 @@
 """What loads did to the silver tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from pawledger.functions import exprs, struct_of
 from pawledger.functions.clock import utc_day
+from pawledger.functions.core import row_of
 from pawledger.operators.columns import union_by_name
-from pawledger.operators.sequences import EARLIER, SO_FAR, over
+from pawledger.operators.sequences import earlier, so_far
 from pawledger.operators.versions import compare
 from pawledger.plans.silver.model import INVOICES, SilverTable, typed_rows
 
 
 def merge_actions(before: DataFrame, after: DataFrame, table: SilverTable) -> DataFrame:
     """A table after a merge, each row marked inserted, updated or unchanged. New timestamps alone are no update."""
-    values = struct_of(table.attributes)
-    action = f"CASE WHEN old IS NULL THEN 'inserted' WHEN old = {values} THEN 'unchanged' ELSE 'updated' END"
-    matched = after.join(before.selectExpr(*table.natural_key, f"{values} AS old"), table.natural_key, "left")
-    return matched.selectExpr(
-        "source_system", table.id, *table.attributes, "created_at", "updated_at", f"{action} AS merge_action"
+    values = F.struct(*table.attributes)
+    action = F.when(F.isnull("old"), "inserted").when(F.col("old") == values, "unchanged").otherwise("updated")
+    matched = after.join(before.select(*table.natural_key, values.alias("old")), table.natural_key, "left")
+    return matched.select(
+        "source_system", table.id, *table.attributes, "created_at", "updated_at", action.alias("merge_action")
     )
 
 
-def _invoice_differences(differences: DataFrame, change_type: str) -> DataFrame:
-    return differences.selectExpr(
+def _invoice_differences(differences: DataFrame, change_type: Column) -> DataFrame:
+    return differences.select(
         "source_system",
         "invoice_id",
-        f"{change_type} AS change_type",
-        "old.invoice_amount AS old_amount",
-        "new.invoice_amount AS new_amount",
-        "old.payment_status AS old_status",
-        "new.payment_status AS new_status",
+        change_type.alias("change_type"),
+        F.col("old.invoice_amount").alias("old_amount"),
+        F.col("new.invoice_amount").alias("new_amount"),
+        F.col("old.payment_status").alias("old_status"),
+        F.col("new.payment_status").alias("new_status"),
     )
 
 
 def loaded_invoices(before: DataFrame, after: DataFrame) -> DataFrame:
     """The invoices that loads inserted or updated between two states, with amount and status in both."""
     differences = compare(before, after, INVOICES.natural_key, INVOICES.attributes)
-    return _invoice_differences(differences, "IF(old IS NULL, 'inserted', 'updated')")
+    return _invoice_differences(differences, F.when(F.isnull("old"), "inserted").otherwise("updated"))
 
 
 def repaired_invoices(before: DataFrame, after: DataFrame) -> DataFrame:
     """The invoices that a repair removed or reverted, with amount and status before and after."""
     differences = compare(before, after, INVOICES.natural_key, [*INVOICES.attributes, "created_at"])
-    return _invoice_differences(differences, "IF(new IS NULL, 'removed', 'reverted')")
+    return _invoice_differences(differences, F.when(F.isnull("new"), "removed").otherwise("reverted"))
 
 
 def daily_table_history(exports: DataFrame, table: SilverTable) -> DataFrame:
@@ -51,24 +52,25 @@ def daily_table_history(exports: DataFrame, table: SilverTable) -> DataFrame:
     earlier days, so the windows hold one row per landing day, however often a record was sent.
     """
     day = ["source_system", "landing_date"]
-    rows = typed_rows(exports).selectExpr("*", f"{utc_day('landed_at')} AS landing_date")
+    rows = typed_rows(exports).withColumn("landing_date", utc_day("landed_at"))
+    earlier_days = earlier(Window.partitionBy(table.natural_key).orderBy("landing_date"))
     effects = (
         rows.where(table.accepts)
         .groupBy(table.id, *day)
-        .agg(*exprs(f"max(struct(updated_at, {struct_of(table.attributes)} AS state)) AS best"))
-        .selectExpr(*day, "best", f"max(best) {over(table.natural_key, ['landing_date'], EARLIER)} AS standing")
+        .agg(F.max(row_of(updated_at="updated_at", state=F.struct(*table.attributes))).alias("best"))
+        .withColumn("standing", F.max("best").over(earlier_days))
         .selectExpr(*day, "standing IS NULL AS inserts", "best > standing AND best.state <> standing.state AS updates")
     )
-    in_order = over(["source_system"], ["landing_date"], SO_FAR)
+    days_so_far = so_far(Window.partitionBy("source_system").orderBy("landing_date"))
     return (
         union_by_name([effects, rows.select(day)])
         .groupBy(day)
-        .agg(*exprs("count_if(inserts) AS inserted_count", "count_if(updates) AS updated_count"))
-        .selectExpr(
+        .agg(F.count_if("inserts").alias("inserted_count"), F.count_if("updates").alias("updated_count"))
+        .select(
             *day,
-            f"row_number() {in_order} AS version_no",
+            F.row_number().over(days_so_far).alias("version_no"),
             "inserted_count",
             "updated_count",
-            f"sum(inserted_count) {in_order} AS total_rows",
+            F.sum("inserted_count").over(days_so_far).alias("total_rows"),
         )
     )

@@ -3,25 +3,21 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pawledger.functions.clock import instant_literal
 from pawledger.plans.bronze.archive import archive_rows
 from pawledger.plans.history import changes, owners
 from pawledger.plans.history.withdrawal import withdraw_deliveries
 from pawledger.plans.periods import LAST_HALF_YEAR
-from pawledger.plans.silver.derived import DerivedSilver
+from pawledger.plans.silver.derived import read_silver
 from pawledger.plans.silver.model import INVOICES, PETS, SilverTable
 from pawledger.plans.silver.store import SilverStore
 from pawledger.session import run_together
-from pawledger.sources.exports import landing_periods, read_exports
+from pawledger.sources.exports import landed_within, landing_periods, read_exports
 from pawledger.storage import KeyedTable, Lakehouse
 
 SNAPSHOT_MOMENT = date(2025, 4, 1)
-
-FAULTY_DELIVERIES = (
-    f"source_system = 'hospital_b' AND landed_at >= {instant_literal(date(2025, 3, 1))}"
-    f" AND landed_at < {instant_literal(date(2025, 4, 1))}"
-)
+FAULTY_PERIOD = (date(2025, 3, 1), date(2025, 4, 1))
 
 
 def _load_twice(spark: SparkSession, data_dir: str, table: SilverTable, cutoff: date) -> KeyedTable:
@@ -32,10 +28,6 @@ def _load_twice(spark: SparkSession, data_dir: str, table: SilverTable, cutoff:
     return store.stored(table)
 
 
-def _stored_history(exports: DataFrame) -> DataFrame:
-    return Lakehouse.fresh(exports.sparkSession).snapshot_table("owner_history").publish(owners.owner_history(exports))
-
-
 def scd1_upsert(spark: SparkSession, data_dir: str, cutoff: date = LAST_HALF_YEAR) -> DataFrame:
     """Merge the rows landed since a cutoff into the stored pet master, and tell what that did to each pet."""
     pets = _load_twice(spark, data_dir, PETS, cutoff)
@@ -44,7 +36,7 @@ def scd1_upsert(spark: SparkSession, data_dir: str, cutoff: date = LAST_HALF_YEA
 
 def scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of each owner, with the interval in which it was valid."""
-    return _stored_history(read_exports(spark, data_dir))
+    return owners.rebuild_history(Lakehouse.fresh(spark), read_exports(spark, data_dir))
 
 
 def scd2_late_merge(spark: SparkSession, data_dir: str, cutoff: date = LAST_HALF_YEAR) -> DataFrame:
@@ -57,18 +49,21 @@ def scd2_late_merge(spark: SparkSession, data_dir: str, cutoff: date = LAST_HALF
 
 def as_of_snapshot(spark: SparkSession, data_dir: str, moment: date = SNAPSHOT_MOMENT) -> DataFrame:
     """Every owner's details as they stood at a past moment."""
-    return owners.owners_at(_stored_history(read_exports(spark, data_dir)), moment)
+    return owners.owners_at(scd2_history(spark, data_dir), moment)
 
 
 def as_of_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit with the owner's contact details that were valid when it was recorded."""
-    exports = read_exports(spark, data_dir)
-    return owners.visits_with_contact(DerivedSilver(exports), _stored_history(exports))
+    visits, history = run_together(
+        spark, [lambda: owners.recorded_visits(read_silver(spark, data_dir)), lambda: scd2_history(spark, data_dir)]
+    )
+    return owners.with_contact_of_the_time(visits, history)
 
 
 def invoice_time_travel(spark: SparkSession, data_dir: str, cutoff: date = LAST_HALF_YEAR) -> DataFrame:
     """Read the invoice table as it stood after the load up to a cutoff, and list what has changed since."""
-    return changes.loaded_invoices(*_load_twice(spark, data_dir, INVOICES, cutoff).last_write())
+    invoices = _load_twice(spark, data_dir, INVOICES, cutoff)
+    return changes.loaded_invoices(invoices.read(as_of=0), invoices.read())
 
 
 def invoice_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,11 +71,13 @@ def invoice_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.daily_table_history(read_exports(spark, data_dir), INVOICES)
 
 
-def replay_without_bad_delivery(spark: SparkSession, data_dir: str, faulty: str = FAULTY_DELIVERIES) -> DataFrame:
-    """Load the invoices, withdraw the faulty deliveries, and list the invoices that the repair changed."""
+def replay_without_bad_delivery(
+    spark: SparkSession, data_dir: str, source: str = "hospital_b", period: tuple[date, date] = FAULTY_PERIOD
+) -> DataFrame:
+    """Load the invoices, withdraw one source's deliveries of a period, and list the invoices that this changed."""
     lakehouse = Lakehouse.fresh(spark)
     exports = read_exports(spark, data_dir)
     store = SilverStore(lakehouse, [INVOICES])
     run_together(spark, [lambda: archive_rows(lakehouse, "exports", exports), lambda: store.merge(exports, 0)])
-    withdraw_deliveries(store, faulty)
+    withdraw_deliveries(store, (F.col("source_system") == source) & landed_within(*period))
     return changes.repaired_invoices(*store.stored(INVOICES).last_write())

@@ -2,22 +2,18 @@
 
 from pyspark.sql import Column
 
-from pawledger.plans.bronze.archive import raw_archive
+from pawledger.plans.bronze.archive import DELIVERY_FIELDS, read_archive, withdrawn_deliveries, without_withdrawn
 from pawledger.plans.silver.store import SilverStore
 
-_DELIVERY = ["source_system", "file_path", "landed_at"]
-
 
 def withdraw_deliveries(store: SilverStore, faulty: Column | str) -> None:
     """Repair the store's tables as if the ``faulty`` deliveries had never landed.
 
     ``faulty`` is a condition on ``source_system``, ``file_path`` and ``landed_at``. The archive stays
     intact; the deliveries are noted in ``withdrawn_deliveries``, so that a later repair does not bring
-    them back. A copy of a withdrawn record that came in another delivery still counts. Run this when
-    silver has caught up with the archive.
+    them back. A copy of a withdrawn record still counts if it came, or comes, in another delivery. Run
+    this when silver has caught up with the archive.
     """
-    archive = raw_archive(store.lakehouse).read()
-    withdrawn = store.lakehouse.append_table("withdrawn_deliveries")
-    withdrawn.append(archive.select(_DELIVERY).where(faulty).distinct())
-    trusted = archive.join(withdrawn.read(), _DELIVERY, "left_anti")
-    store.rebuild_records(archive.where(faulty), trusted)
+    archive = read_archive(store.lakehouse)
+    withdrawn_deliveries(store.lakehouse).append(archive.select(*DELIVERY_FIELDS).where(faulty).distinct())
+    store.rebuild_records(suspect=archive.where(faulty), trusted=without_withdrawn(store.lakehouse, archive))

@@ -3,10 +3,10 @@
 Sets of sources are gathered per group here; they are as small as the list of source systems.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pawledger.functions import exprs
-from pawledger.functions.values import folded, read_as
+from pawledger.functions.values import empty_to_null, folded, read_as
 from pawledger.operators.graph import connected_components
 from pawledger.operators.joins import look_up
 from pawledger.operators.similarity import close_texts
@@ -16,42 +16,42 @@ from pawledger.storage import materialize
 
 MIN_PHONE_DIGITS = 7
 
-_OWNER = "struct(source_system, owner_id) AS owner"
+
+def _owner_details(exports: DataFrame, *columns: str) -> DataFrame:
+    """The distinct values that each ``owner``, a struct of source and id, ever had in some columns."""
+    distinct = exports.where("owner_id IS NOT NULL").select("source_system", "owner_id", *columns).distinct()
+    return distinct.select(F.struct("source_system", "owner_id").alias("owner"), *columns)
+
+
+def _linking_contacts() -> Column:
+    """An owner's email and phone in comparable form; null if invalid or a placeholder of one repeated digit."""
+    digits = F.regexp_replace("owner_phone", "[^0-9]", "")
+    is_real_phone = (F.length(digits) >= MIN_PHONE_DIGITS) & (F.replace(digits, F.substring(digits, 1, 1)) != "")
+    return F.array(F.when(F.col("owner_email").contains("@"), folded("owner_email")), F.when(is_real_phone, digits))
 
 
 def households(exports: DataFrame) -> DataFrame:
     """Each owner's cluster: all owners that a chain of shared emails or phones connects, in any version.
 
     The owners of a contact are each linked to the least of them and not to one another, so a phone that
-    a million owners share makes a million links. Placeholder phones of one repeated digit link nobody.
+    a million owners share makes a million links.
     """
-    email = f"IF(contains(owner_email, '@'), {folded('owner_email')}, NULL)"
-    phone = f"IF(length(digits) >= {MIN_PHONE_DIGITS} AND replace(digits, left(digits, 1)) <> '', digits, NULL)"
-    details = materialize(
-        exports.where("owner_id IS NOT NULL")
-        .select("source_system", "owner_id", "owner_email", "owner_phone")
-        .distinct()
-        .selectExpr("*", "regexp_replace(owner_phone, '[^0-9]', '') AS digits")
-        .selectExpr(_OWNER, f"array({email}, {phone}) AS contacts")
-    )
-    contacts = details.selectExpr("owner", "explode(contacts) AS contact").where("contact IS NOT NULL")
-    hubs = contacts.groupBy("contact").agg(*exprs("min(owner) AS hub", "max(owner) AS last")).where("hub <> last")
-    linked = connected_components(look_up(contacts, hubs, ["contact"], "inner").select("owner", "hub"))
-
-    members = (
-        details.select("owner")
-        .distinct()
-        .join(linked.withColumnRenamed("node", "owner"), "owner", "left")
-        .selectExpr("owner", "coalesce(component, owner) AS component")
-    )
-    sources = "array_union(collect_set(node.source_system), array(component.source_system))"
-    clusters = linked.groupBy("component").agg(*exprs("count(*) + 1 AS owners", f"size({sources}) AS sources"))
-    return look_up(members, clusters, ["component"]).selectExpr(
+    details = _owner_details(exports, "owner_email", "owner_phone")
+    details = materialize(details.select("owner", _linking_contacts().alias("contacts")))
+    contacts = details.select("owner", F.explode("contacts").alias("contact")).where("contact IS NOT NULL")
+    hubs = contacts.groupBy("contact").agg(F.min("owner").alias("hub"), F.max("owner").alias("last"))
+    links = look_up(contacts, hubs.where("hub <> last"), ["contact"], "inner").select("owner", "hub")
+    linked = connected_components(links).toDF("owner", "head")
+
+    sources = F.array_union(F.collect_set("owner.source_system"), F.array("head.source_system"))
+    clusters = linked.groupBy("head").agg(F.count("*").alias("others"), F.size(sources).alias("sources"))
+    members = details.select("owner").distinct().join(linked, "owner", "left")
+    return look_up(members.withColumn("head", F.coalesce("head", "owner")), clusters, ["head"]).select(
         "owner.*",
-        "component.source_system AS cluster_source_system",
-        "component.owner_id AS cluster_owner_id",
-        "coalesce(owners, 1) AS cluster_size",
-        "coalesce(sources, 1L) AS source_count",
+        F.col("head.source_system").alias("cluster_source_system"),
+        F.col("head.owner_id").alias("cluster_owner_id"),
+        (F.zeroifnull("others") + 1).alias("cluster_size"),
+        F.coalesce("sources", F.lit(1)).cast("bigint").alias("source_count"),
     )
 
 
@@ -61,20 +61,12 @@ def similar_owners(exports: DataFrame) -> DataFrame:
     The search runs on distinct spellings; owners are attached only to the spellings that match.
     """
     block = ["born", "owner_state"]
-    first, last = "trim(owner_first_name)", "trim(owner_last_name)"
+    first_name, last_name = (empty_to_null(F.trim(name)) for name in ("owner_first_name", "owner_last_name"))
+    name = F.lower(F.concat(first_name, F.lit(" "), last_name))
     spellings = materialize(
-        exports.select("source_system", "owner_id", "owner_first_name", "owner_last_name", "owner_dob", "owner_state")
-        .where(f"owner_id IS NOT NULL AND {first} <> '' AND {last} <> ''")
-        .selectExpr(
-            "source_system",
-            "owner_id",
-            f"{read_as('owner_dob', 'date')} AS born",
-            "owner_state",
-            f"lower(concat({first}, ' ', {last})) AS name",
-        )
-        .distinct()
+        _owner_details(exports, "owner_first_name", "owner_last_name", "owner_dob", "owner_state")
+        .select("owner", read_as("owner_dob", "date").alias("born"), "owner_state", name.alias("name"))
         .dropna()
-        .selectExpr(_OWNER, *block, "name")
     )
     namesakes = (
         spellings.groupBy(*block, "name")
@@ -88,10 +80,9 @@ def similar_owners(exports: DataFrame) -> DataFrame:
         .transform(look_up, spellings.toDF("one", *block, "left_text"), [*block, "left_text"], "inner")
         .transform(look_up, spellings.toDF("other", *block, "right_text"), [*block, "right_text"], "inner")
         .where("one < other OR (one > other AND edit_distance > 0)")
-        .selectExpr("least(one, other) AS low", "greatest(one, other) AS high", "edit_distance")
-        .groupBy("low", "high")
-        .agg(*exprs("min(edit_distance) AS edit_distance"))
-        .selectExpr("low.*", "high.*", "edit_distance")
+        .groupBy(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high"))
+        .agg(F.min("edit_distance").alias("edit_distance"))
+        .select("low.*", "high.*", "edit_distance")
         .toDF("left_source_system", "left_owner_id", "right_source_system", "right_owner_id", "edit_distance")
     )
 
@@ -103,26 +94,24 @@ def pets_sharing_a_chip(silver: Silver) -> DataFrame:
     """
     chipped = (
         silver.read(PETS, "microchip_number", "created_at")
-        .where("microchip_number RLIKE '[0-9]'")
-        .selectExpr(*PETS.natural_key, "created_at", f"{folded('microchip_number')} AS chip")
+        .where(F.col("microchip_number").rlike("[0-9]"))
+        .select(*PETS.natural_key, "created_at", folded("microchip_number").alias("chip"))
     )
-    visits = silver.read(VISITS, "pet_id").groupBy(PETS.natural_key).count()
+    visits = silver.read(VISITS, "pet_id").groupBy(PETS.natural_key).agg(F.count("*").alias("visits"))
     pets = materialize(chipped.join(visits, PETS.natural_key, "left"))
     animals = pets.groupBy("chip").agg(
-        *exprs(
-            "count(*) AS id_count",
-            "bigint(size(collect_set(source_system))) AS source_count",
-            "min(struct(created_at IS NULL, created_at, source_system, pet_id)) AS main",
-            "coalesce(sum(count), 0) AS combined_visits",
-        )
+        F.count("*").alias("id_count"),
+        F.size(F.collect_set("source_system")).cast("bigint").alias("source_count"),
+        F.min(F.struct(F.isnull("created_at"), "created_at", "source_system", "pet_id")).alias("main"),
+        F.zeroifnull(F.sum("visits")).alias("combined_visits"),
     )
-    return look_up(pets, animals.where("id_count > 1"), ["chip"], "inner").selectExpr(
+    return look_up(pets, animals.where("id_count > 1"), ["chip"], "inner").select(
         "source_system",
         "pet_id",
         "chip",
         "id_count",
         "source_count",
-        "main.source_system AS main_source_system",
-        "main.pet_id AS main_pet_id",
+        F.col("main.source_system").alias("main_source_system"),
+        F.col("main.pet_id").alias("main_pet_id"),
         "combined_visits",
     )

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawledger.operators.profiling import infer_types
 from pawledger.plans.landing import inspection
+from pawledger.sources.csv_files import chunk_records, stored_chunks, stored_headers
 from pawledger.sources.dialects import DIALECTS
-from pawledger.sources.landing import chunk_records, stored_chunks, stored_headers
 from pawledger.sources.registers import read_table
 from pawledger.storage import Lakehouse
 
@@ -18,7 +17,7 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 def malformed_record_rescue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lines that do not fit their header, so that none is lost or loaded shifted."""
     malformed = inspection.malformed_lines(chunk_records(stored_chunks(_files(spark, data_dir))))
-    return Lakehouse.fresh(spark).snapshot_table("malformed_records").publish(malformed)
+    return Lakehouse.fresh(spark).publish("malformed_records", malformed, "Lines that were not loaded", quality="audit")
 
 
 def harmonize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +37,7 @@ def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that fits all values of each source's columns, and where typing would drop leading zeros."""
-    values = inspection.column_values(stored_chunks(_files(spark, data_dir)))
-    return infer_types(values, ["source_system", "column_name"], "value")
+    return inspection.column_types(stored_chunks(_files(spark, data_dir)))
 
 
 def older_export_doctors(spark: SparkSession, data_dir: str) -> DataFrame:

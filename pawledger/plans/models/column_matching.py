@@ -5,18 +5,18 @@ new columns' histograms with those of the mapped sources. That leaves one score
 table as small as the two schemas, in which names are weighed in and the matches are picked.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from difflib import SequenceMatcher
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from pawledger.functions import exprs, identifier, literal
-from pawledger.operators.columns import union_by_name
+from pawledger.functions.core import quoted
 from pawledger.sources.exports import ColumnMaps
 from pawledger.storage import materialize
 
-_TRAITS = ("left(value, 3)", "right(value, 3)", "mask(left(value, 8), NULL, 'x', '9')", "octet_length(value)")
 _BUCKETS_PER_TRAIT = 1024
 
 _NAME_WEIGHT = 0.5
@@ -24,31 +24,41 @@ _SUBJECT_WEIGHT = 0.3
 # The lead in score that makes one candidate e times as likely as another.
 _TEMPERATURE = 0.05
 
+_SUGGESTION = pa.schema({"source_column": pa.string(), "suggested_column": pa.string(), "confidence": pa.float64()})
 
-def _histograms(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+
+def _traits(value: Column) -> list[Column]:
+    """How a value begins and ends, its pattern of capitals, small letters and digits, and its length."""
+    pattern = F.mask(value, F.lit(None).cast("string"), F.lit("x"), F.lit("9"))
+    return [F.substring(value, 1, 3), F.substring(value, -3, 3), pattern, F.octet_length(value)]
+
+
+def _histograms(rows: DataFrame, columns: Sequence[str], side: str) -> DataFrame:
     """Per column number and bucket of a trait: the share of the column's traits that fall into it."""
-    buckets = ", ".join(
-        f"{place * _BUCKETS_PER_TRAIT} + pmod(hash({trait}), {_BUCKETS_PER_TRAIT})" for place, trait in enumerate(_TRAITS)
-    )
+    buckets = [
+        place * _BUCKETS_PER_TRAIT + F.pmod(F.hash(trait), F.lit(_BUCKETS_PER_TRAIT))
+        for place, trait in enumerate(_traits(F.col("value")))
+    ]
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("column_no"))
     return (
-        rows.selectExpr(f"posexplode(array({', '.join(map(identifier, columns))})) AS (column_no, value)")
+        rows.select(F.posexplode(F.array(*map(quoted, columns))).alias("column_no", "value"))
         .where("value <> ''")
-        .selectExpr("column_no", f"explode(array({buckets})) AS bucket")
+        .select("column_no", F.explode(F.array(*buckets)).alias("bucket"))
         .groupBy("column_no", "bucket")
         .count()
-        .selectExpr("column_no", "bucket", "count / sum(count) OVER (PARTITION BY column_no) AS share")
+        .select("column_no", "bucket", share.alias("share"), F.lit(side).alias("side"))
     )
 
 
 def _value_likeness(new: DataFrame, columns: Sequence[str], known: DataFrame, targets: Sequence[str]) -> np.ndarray:
     """The overlap (Bhattacharyya coefficient) of each new column's histograms with each target's."""
-    sides = [_histograms(new, columns).selectExpr("*", "true AS is_new"), _histograms(known, targets)]
-    both = materialize(union_by_name(sides))
+    both = materialize(_histograms(new, columns, "new").union(_histograms(known, targets, "known")))
+    of_targets = both.where("side = 'known'").drop("side").toDF("target_no", "bucket", "target_share")
     overlaps = (
-        both.where("is_new")
-        .join(both.where("is_new IS NULL").selectExpr("bucket", "column_no AS target_no", "share AS known"), "bucket")
+        both.where("side = 'new'")
+        .join(of_targets, "bucket")
         .groupBy("column_no", "target_no")
-        .agg(*exprs("round(sum(sqrt(share * known)), 9)"))
+        .agg(F.round(F.sum(F.sqrt(F.col("share") * F.col("target_share"))), 9))
     )
     likeness = np.zeros((len(columns), len(targets)))
     for column_no, target_no, overlap in overlaps.collect():
@@ -100,9 +110,17 @@ def suggest_map(new_rows: DataFrame, known_rows: DataFrame, known_maps: ColumnMa
     scores = _value_likeness(new_rows, columns, known_rows, targets) + _NAME_WEIGHT * _name_likeness(columns, aliases)
     scores += _SUBJECT_WEIGHT * _subject_agreement(scores, columns, targets)
     confidence = _probabilities(scores)
-    suggestions = []
+    suggestions = [
+        dict(zip(_SUGGESTION.names, (columns[column], targets[target], confidence[column, target])))
+        for column, target in _best_pairs(scores)
+    ]
+    return new_rows.sparkSession.createDataFrame(pa.Table.from_pylist(suggestions, _SUGGESTION))
+
+
+def _best_pairs(scores: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The row and column of the highest score, then of the highest in the other rows and columns, and so on."""
+    remaining = scores.copy()
     for _ in range(min(scores.shape)):
-        column, target = np.unravel_index(scores.argmax(), scores.shape)
-        suggestions.append(f"({literal(columns[column])}, {literal(targets[target])}, {confidence[column, target]:f}D)")
-        scores[column, :] = scores[:, target] = -np.inf
-    return new_rows.sparkSession.sql(f"VALUES {', '.join(suggestions)}").toDF("source_column", "suggested_column", "confidence")
+        row, column = np.unravel_index(remaining.argmax(), remaining.shape)
+        remaining[row, :] = remaining[:, column] = -np.inf
+        yield row, column

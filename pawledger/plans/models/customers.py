@@ -3,10 +3,10 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pawledger.functions import exprs
-from pawledger.functions.clock import day_literal
 from pawledger.functions.money import total
+from pawledger.operators.columns import lead_with
 from pawledger.operators.learning import cluster, predict_probability
 from pawledger.plans.gold.billing import billed_visits
 from pawledger.plans.gold.patients import ACTIVE_WINDOW_DAYS
@@ -24,47 +24,46 @@ def return_scores(silver: Silver, cutoff: date, window_days: int = ACTIVE_WINDOW
 
     The model learns from the same question asked one window earlier, whose answers are known by the cutoff.
     """
-    now, earlier = day_literal(cutoff), day_literal(cutoff - timedelta(days=window_days))
-    pets = materialize(
+    earlier_cutoff = cutoff - timedelta(days=window_days)
+    age = F.datediff("cutoff", "visit_date")
+    habits = materialize(
         silver.read(VISITS, "visit_date", "pet_id")
-        .selectExpr("*", f"explode(array({earlier}, {now})) AS cutoff")
-        .selectExpr(*PETS.natural_key, "cutoff", "datediff(cutoff, visit_date) AS age")
+        .withColumn("cutoff", F.explode(F.lit([earlier_cutoff, cutoff])))
         .groupBy(*PETS.natural_key, "cutoff")
         .agg(
-            *exprs(
-                "count_if(age >= 0) AS prior_visits",
-                f"count_if(age BETWEEN 0 AND {window_days:d}) AS recent_visits",
-                "min(age) FILTER (WHERE age >= 0) AS days_since_last_visit",
-                "max(age) AS days_since_first_visit",
-                f"any(-age BETWEEN 1 AND {window_days:d}) AS did_return",
-            )
+            F.count_if(age >= 0).alias("prior_visits"),
+            F.count_if(age.between(0, window_days)).alias("recent_visits"),
+            F.min(F.when(age >= 0, age)).alias("days_since_last_visit"),
+            F.max(age).alias("days_since_first_visit"),
+            F.bool_or(age.between(-window_days, -1)).alias("did_return"),
         )
         .where("prior_visits > 0")
-    ).selectExpr("*", *(f"log1p({name}) AS log_{name}" for name in _HABITS))
-    examples, cases = pets.where(f"cutoff = {earlier}"), pets.where(f"cutoff = {now}")
-    scored = predict_probability(examples, cases, [f"log_{name}" for name in _HABITS], "did_return", "return_score")
-    return scored.select("source_system", "pet_id", "prior_visits", "days_since_last_visit", "did_return", "return_score")
+    )
+    features = {f"log_{name}": F.log1p(name) for name in _HABITS}
+    pets = habits.withColumns(features)
+    examples, cases = pets.where(F.col("cutoff") == earlier_cutoff), pets.where(F.col("cutoff") == cutoff)
+    return predict_probability(examples, cases, list(features), "did_return", "return_score").select(
+        "source_system", "pet_id", "prior_visits", "days_since_last_visit", "did_return", "return_score"
+    )
 
 
 def owner_segments(silver: Silver, as_of: date, segments: int = SEGMENT_COUNT) -> DataFrame:
     """The owners with a visit, clustered by how recently, how often and for how much they visit."""
-    day = day_literal(as_of)
-    owners = (
+    per_pet = (
         billed_visits(silver, "visit_date", "pet_id", keep_unbilled=True)
-        .where(f"visit_date <= {day}")
+        .where(F.col("visit_date") <= as_of)
         .groupBy(PETS.natural_key)
-        .agg(*exprs("max(visit_date) AS last_visit", "count(*) AS visits", "sum(revenue) AS revenue"))
-        .join(silver.read(PETS, "owner_id"), PETS.natural_key)
+        .agg(F.max("visit_date").alias("last_visit"), F.count("*").alias("visits"), F.sum("revenue").alias("revenue"))
+    )
+    owners = (
+        per_pet.join(silver.read(PETS, "owner_id"), PETS.natural_key)
         .groupBy(OWNERS.natural_key)
         .agg(
-            *exprs(
-                f"datediff({day}, max(last_visit)) AS recency_days",
-                "sum(visits) AS visit_count",
-                f"{total('revenue')} AS total_amount",
-            )
+            F.datediff(F.lit(as_of), F.max("last_visit")).alias("recency_days"),
+            F.sum("visits").alias("visit_count"),
+            total("revenue").alias("total_amount"),
         )
-        .join(silver.read(OWNERS), OWNERS.natural_key, "left_semi")
-        .selectExpr("source_system", "* EXCEPT (source_system)")
+        .join(silver.read(OWNERS), OWNERS.natural_key)
     )
-    features = [f"log1p({name})" for name in ("recency_days", "visit_count", "total_amount")]
-    return cluster(materialize(owners), features, segments, "segment")
+    features = [F.log1p(name) for name in ("recency_days", "visit_count", "total_amount")]
+    return cluster(materialize(lead_with(owners, "source_system")), features, segments, "segment")

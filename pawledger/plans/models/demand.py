@@ -4,15 +4,14 @@ One hospital's days are too noisy to show a season or the effect of a holiday. S
 forecasts the visits of the whole group, and each hospital gets its recent share of them.
 """
 
+import math
 from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pawledger.functions import exprs
-from pawledger.functions.clock import day_literal
 from pawledger.operators.sequences import fill_gaps
 from pawledger.plans.gold.billing import HOSPITAL
 from pawledger.plans.silver.derived import Silver
@@ -23,6 +22,7 @@ HORIZON_DAYS = 28
 
 # A day counts half as much as one that is this many days more recent.
 _HALF_LIFE_DAYS = 180
+_DAYS_PER_YEAR = 365.25
 
 
 def forecast_visits(
@@ -32,52 +32,51 @@ def forecast_visits(
 
     The real count and a baseline, the same weekday of the period's last week, stand beside each forecast.
     """
-    first, last = day_literal(first_day), day_literal(last_day)
-    end = day_literal(last_day + timedelta(days=horizon_days))
-    recency = f"pow(0.5, datediff({last}, day) / {_HALF_LIFE_DAYS})"
+    first_forecast, last_forecast = (F.lit(last_day + timedelta(days=ahead)) for ahead in (1, horizon_days))
+    age = F.datediff(F.lit(last_day), "day")
     daily = materialize(
         silver.read(VISITS, "visit_date", "hospital_id")
-        .where(f"visit_date BETWEEN {first} AND {end}")
+        .where(F.col("visit_date").between(first_day, last_forecast))
         .groupBy(*HOSPITAL, F.col("visit_date").alias("day"))
-        .agg(*exprs("count(*) AS visits"))
+        .agg(F.count("*").alias("visits"))
     )
-    past = daily.where(f"day <= {last}").selectExpr("*", f"visits * {recency} AS weight")
+    past = daily.where(age >= 0)
+    recent_visits = F.sum(F.col("visits") * _weight(age))
+    last_week = F.array(*(F.sum(F.when(age == back, F.col("visits")).otherwise(0)) for back in range(7)))
     hospitals = past.groupBy(HOSPITAL).agg(
-        (F.sum("weight") / past.agg(F.sum("weight")).scalar()).alias("share"),
-        F.array(*exprs(*(f"sum(IF(day = {last} - {back}, visits, 0))" for back in range(7)))).alias("last_week"),
+        (recent_visits / past.agg(recent_visits).scalar()).alias("share"), last_week.alias("last_week")
     )
-    group_days = fill_gaps(past.groupBy("day").agg(*exprs("sum(visits) AS visits")), [], "day", first, end)
-    expected = _expected_visits(group_days.selectExpr("*", f"{recency} AS weight"), calendar, last)
+    group_days = past.groupBy("day").agg(F.sum("visits").alias("visits"))
+    expected = _expected_visits(fill_gaps(group_days, [], "day", F.lit(first_day), last_forecast), calendar, age)
     return (
-        hospitals.selectExpr("*", f"explode(sequence({last} + 1, {end})) AS day")
+        hospitals.withColumn("day", F.explode(F.sequence(first_forecast, last_forecast)))
         .join(expected, "day")
         .join(daily, [*HOSPITAL, "day"], "left")
-        .selectExpr(
+        .select(
             *HOSPITAL,
-            "day AS forecast_date",
-            "coalesce(visits, 0) AS actual_visits",
-            f"last_week[pmod(datediff({last}, day), 7)] AS baseline_visits",
-            "round(share * expected, 6) AS forecast_visits",
+            F.col("day").alias("forecast_date"),
+            F.zeroifnull("visits").alias("actual_visits"),
+            F.get("last_week", F.pmod(age, F.lit(7))).alias("baseline_visits"),
+            F.round(F.col("share") * F.col("expected"), 6).alias("forecast_visits"),
         )
     )
 
 
-def _expected_visits(group_days: DataFrame, calendar: DataFrame, last: str) -> DataFrame:
+def _weight(age: Column) -> Column:
+    return F.pow(0.5, age / _HALF_LIFE_DAYS)
+
+
+def _expected_visits(group_days: DataFrame, calendar: DataFrame, age: Column) -> DataFrame:
     """The whole group's ``expected`` visits per ``day``, from weekday, holiday, season and trend."""
-    years = f"datediff(day, {last}) / 365.25D"
-    features = [
-        *(f"double(weekday(day) = {weekday})" for weekday in range(1, 7)),
-        "double(is_holiday IS TRUE)",
-        f"sin(2 * pi() * {years})",
-        f"cos(2 * pi() * {years})",
-        years,
-    ]
-    holidays = calendar.selectExpr("holiday_date AS day", "true AS is_holiday").distinct()
+    holidays = calendar.select(F.col("holiday_date").alias("day"), F.lit(1.0).alias("holiday")).distinct()
     days = materialize(group_days.join(holidays, "day", "left"))
     if days.isEmpty():
-        return days.selectExpr("day", "0D AS expected")
-    days = days.withColumn("features", array_to_vector(F.array(*exprs(*features))))
+        return days.select("day", F.lit(0.0).alias("expected"))
+    years = -age / _DAYS_PER_YEAR
+    weekdays = [(F.weekday("day") == weekday).cast("double") for weekday in range(1, 7)]
+    features = [*weekdays, F.zeroifnull("holiday"), F.sin(math.tau * years), F.cos(math.tau * years), years]
+    days = days.withColumns({"features": array_to_vector(F.array(*features)), "weight": _weight(age)})
     regression = GeneralizedLinearRegression(
         family="poisson", labelCol="visits", weightCol="weight", predictionCol="expected", regParam=1e-4, tol=1e-3
     )
-    return regression.fit(days.where(f"day <= {last}")).transform(days).select("day", "expected")
+    return regression.fit(days.where(age >= 0)).transform(days).select("day", "expected")

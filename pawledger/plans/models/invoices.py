@@ -3,9 +3,8 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pawledger.functions import exprs
-from pawledger.functions.clock import day_literal
 from pawledger.operators.joins import look_up
 from pawledger.operators.learning import predict_probability, predict_value
 from pawledger.plans.silver.derived import Silver
@@ -19,9 +18,9 @@ _VISIT = VISITS.natural_key
 
 def _split_by_date(invoices: DataFrame, first_day: date, last_day: date) -> tuple[DataFrame, DataFrame]:
     """The invoices of visits before a period, to learn from, and those within it, to score."""
-    known = materialize(invoices.where(f"visit_date <= {day_literal(last_day)}"))
-    is_earlier = f"visit_date < {day_literal(first_day)}"
-    return known.where(is_earlier), known.where(f"NOT {is_earlier}")
+    day = F.col("visit_date")
+    known = materialize(invoices.where(day <= last_day))
+    return known.where(day < first_day), known.where(day >= first_day)
 
 
 def failure_scores(silver: Silver, first_day: date, last_day: date) -> DataFrame:
@@ -29,55 +28,60 @@ def failure_scores(silver: Silver, first_day: date, last_day: date) -> DataFrame
 
     Only what is known when an invoice is issued goes in: its payment method, amount and appointment type.
     """
-    settled = silver.read(INVOICES, "visit_id", "invoice_amount", "payment_method", "payment_status").where(
-        "payment_status IN ('Paid', 'Failed')"
-    )
-    invoices = look_up(settled, silver.read(VISITS, "visit_date", "appointment_type"), _VISIT, "inner").selectExpr(
-        *INVOICES.natural_key,
-        "visit_date",
-        "payment_method",
-        "appointment_type",
-        "ln(invoice_amount) AS log_amount",
-        "payment_status = 'Failed' AS is_failed",
-    )
+    status = F.col("payment_status")
     features = ["payment_method", "appointment_type", "log_amount"]
-    scored = predict_probability(*_split_by_date(invoices, first_day, last_day), features, "is_failed", "failure_score")
+    invoices = (
+        silver.read(INVOICES, "visit_id", "invoice_amount", "payment_method", "payment_status")
+        .where(status.isin("Paid", "Failed"))
+        .transform(look_up, silver.read(VISITS, "visit_date", "appointment_type"), _VISIT, "inner")
+        .withColumns({"log_amount": F.ln("invoice_amount"), "is_failed": status == "Failed"})
+        .select(*INVOICES.natural_key, "visit_date", *features, "is_failed")
+    )
+    examples, cases = _split_by_date(invoices, first_day, last_day)
+    scored = predict_probability(examples, cases, features, "is_failed", "failure_score")
     return scored.select("source_system", "invoice_id", "is_failed", "failure_score")
 
 
-def expected_amounts(silver: Silver, first_day: date, last_day: date, unusual_factor: int = UNUSUAL_FACTOR) -> DataFrame:
+def expected_amounts(
+    silver: Silver, first_day: date, last_day: date, unusual_factor: int = UNUSUAL_FACTOR
+) -> DataFrame:
     """The amount to expect for each invoice of a period, and whether the real one is far from it.
 
     Treatments, appointment type and hospital act on a price as factors, so its logarithm is modelled.
-    A visit is described by its first and last treatment name and by its treatments per invoice.
     """
+    features = ["first_care", "last_care", "appointment_type", "hospital", "log_treatments"]
+    amounts = silver.read(INVOICES, "visit_id", "invoice_amount")
+    invoices = look_up(amounts, _described_visits(silver, amounts), _VISIT, "inner").select(
+        *INVOICES.natural_key, "invoice_amount", "visit_date", *features
+    )
+    examples, cases = _split_by_date(invoices, first_day, last_day)
+    scored = predict_value(examples, cases, features, F.ln("invoice_amount"), "log_expected")
+    expected = F.exp("log_expected")
+    is_usual = F.col("invoice_amount").between(expected / unusual_factor, expected * unusual_factor)
+    return scored.select(
+        "source_system",
+        "invoice_id",
+        "invoice_amount",
+        expected.alias("expected_amount"),
+        (~is_usual).alias("is_unusual"),
+    )
+
+
+def _described_visits(silver: Silver, invoices: DataFrame) -> DataFrame:
+    """The invoiced visits, each with its first and last treatment name and its treatments per invoice."""
     care = (
         silver.read(TREATMENTS, "visit_id", "treatment_name")
         .groupBy(_VISIT)
-        .agg(*exprs("min(treatment_name) AS first_care", "max(treatment_name) AS last_care", "count(*) AS treatments"))
+        .agg(
+            F.min("treatment_name").alias("first_care"),
+            F.max("treatment_name").alias("last_care"),
+            F.count("*").alias("treatments"),
+        )
     )
-    amounts = silver.read(INVOICES, "visit_id", "invoice_amount")
-    visits = (
+    return (
         silver.read(VISITS, "visit_date", "hospital_id", "appointment_type")
-        .join(amounts.groupBy(_VISIT).agg(*exprs("count(*) AS invoices")), _VISIT)
+        .join(invoices.groupBy(_VISIT).agg(F.count("*").alias("invoices")), _VISIT)
         .join(care, _VISIT, "left")
-    )
-    invoices = look_up(amounts, visits, _VISIT, "inner").selectExpr(
-        *INVOICES.natural_key,
-        "invoice_amount",
-        "visit_date",
-        "first_care",
-        "last_care",
-        "appointment_type",
-        "concat(source_system, '/', hospital_id) AS hospital",
-        "ln(greatest(treatments / invoices, 1)) AS log_treatments",
-    )
-    features = ["first_care", "last_care", "appointment_type", "hospital", "log_treatments"]
-    scored = predict_value(*_split_by_date(invoices, first_day, last_day), features, "ln(invoice_amount)", "log_expected")
-    return scored.selectExpr(
-        "source_system", "invoice_id", "invoice_amount", "exp(log_expected) AS expected_amount"
-    ).selectExpr(
-        "*",
-        f"invoice_amount NOT BETWEEN expected_amount / {unusual_factor} AND expected_amount * {unusual_factor}"
-        " AS is_unusual",
+        .withColumn("hospital", F.concat_ws("/", "source_system", "hospital_id"))
+        .withColumn("log_treatments", F.ln(F.greatest(F.col("treatments") / F.col("invoices"), F.lit(1))))
     )

@@ -3,98 +3,85 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pawledger.functions import exprs, literal, rows_of, struct_of
-from pawledger.functions.money import TAX_RATE, money, tax_on
+from pawledger.functions.core import one_row_each, row_of
+from pawledger.functions.money import TAX_RATE, money, tax_on, total
 from pawledger.functions.values import folded, read_as
+from pawledger.operators.columns import lead_with
 from pawledger.plans.quality.expectations import fingerprinted
 from pawledger.plans.silver.derived import Silver
-from pawledger.plans.silver.model import INVOICES
-from pawledger.sources.exports import RECORD_FINGERPRINT
+from pawledger.plans.silver.model import INVOICES, typed_rows
 
 PERMANENT_PET_ATTRIBUTES = ("species", "gender", "birth_date", "microchip_number")
-
-# The rows that are left after each step from delivery to invoice_fact, and what the dropped ones are called.
-_FUNNEL = {"delivered": "duplicate", "distinct": "no_id", "identified": "rejected", "accepted": "superseded"}
+TAX_TOLERANCE = Decimal("0.01")
 
 
 def invoice_funnel(exports: DataFrame) -> DataFrame:
-    """Per source, the rows and amounts that each step drops on the way to invoice_fact, and those loaded."""
+    """Per source, the rows and amounts that each step drops on the way to invoice_fact, and those loaded.
+
+    Rows are summed per record and then per invoice, so no step has to look at one invoice's rows together.
+    """
     ranking = INVOICES.ranking(["invoice_amount"])
-    slim = fingerprinted(exports.selectExpr("*", f"{read_as('invoice_amount', 'decimal(18,2)')} AS amount")).selectExpr(
-        "fingerprint", *INVOICES.natural_key, *ranking, "coalesce(amount, 0) AS amount", f"{INVOICES.accepts} AS accepted"
+    delivered = fingerprinted(exports).withColumn("amount", money(read_as("invoice_amount", "decimal(18,2)")))
+    fate = F.when(F.isnull("invoice_id"), "no_id").when(INVOICES.rejects, "rejected").otherwise("superseded")
+    records = typed_rows(delivered).groupBy("fingerprint", *INVOICES.natural_key, *ranking, "amount", fate.alias("fate"))
+
+    extra_copies, is_loaded = F.col("count") - 1, F.col("fate") == "superseded"
+    loaded_rows = is_loaded.cast("bigint")
+    loaded_amount = F.when(is_loaded, F.max(F.struct(*ranking))["invoice_amount"]).otherwise(0)
+    outcomes = F.array(
+        _outcome(F.lit("duplicate"), F.sum(extra_copies), F.sum(extra_copies * F.col("amount"))),
+        _outcome(F.col("fate"), F.count("*") - loaded_rows, F.sum("amount") - loaded_amount),
+        _outcome(F.lit("loaded"), loaded_rows, loaded_amount),
     )
-    per_invoice = (
-        slim.groupBy(slim.columns)
-        .count()
-        .groupBy(INVOICES.natural_key)
-        .agg(
-            *exprs(
-                "sum(count) AS delivered_rows",
-                "sum(amount * count) AS delivered_amount",
-                "count(*) AS distinct_rows",
-                "sum(amount) AS distinct_amount",
-                "count(invoice_id) AS identified_rows",
-                "sum(IF(invoice_id IS NULL, 0, amount)) AS identified_amount",
-                "count_if(accepted) AS accepted_rows",
-                "sum(IF(accepted, amount, 0)) AS accepted_amount",
-                "int(any(accepted)) AS loaded_rows",
-                f"coalesce(max(IF(accepted, {struct_of(ranking)}, NULL)).invoice_amount, 0) AS loaded_amount",
-            )
-        )
+    return (
+        records.count()
+        .groupBy(*INVOICES.natural_key, "fate")
+        .agg(outcomes.alias("outcomes"))
+        .select("source_system", F.inline("outcomes"))
+        .where("rows > 0")
+        .groupBy("source_system", "outcome")
+        .agg(F.sum("rows").alias("row_count"), total("amount", digits=28).alias("amount_total"))
     )
-    measures = [name for name in per_invoice.columns if name not in INVOICES.natural_key]
-    per_source = per_invoice.groupBy("source_system").agg(*exprs(*(f"sum({name}) AS {name}" for name in measures)))
 
-    def outcome(name: str, rows: str, amount: str) -> str:
-        return f"{literal(name)} AS outcome, {rows} AS row_count, {money(amount, digits=28)} AS amount_total"
 
-    following = [*list(_FUNNEL)[1:], "loaded"]
-    outcomes = [
-        outcome(dropped, f"{step}_rows - {rest}_rows", f"{step}_amount - {rest}_amount")
-        for (step, dropped), rest in zip(_FUNNEL.items(), following)
-    ]
-    outcomes.append(outcome("loaded", "loaded_rows", "loaded_amount"))
-    return per_source.selectExpr("source_system", rows_of(outcomes)).where("row_count > 0")
+def _outcome(name: Column, rows: Column, amount: Column) -> Column:
+    return row_of(outcome=name, rows=rows, amount=money(amount, digits=28))
 
 
-def wrong_taxes(silver: Silver, rate: Decimal = TAX_RATE, tolerance: Decimal = Decimal("0.01")) -> DataFrame:
+def wrong_taxes(silver: Silver, rate: Decimal = TAX_RATE, tolerance: Decimal = TAX_TOLERANCE) -> DataFrame:
     """The current invoices whose tax is missing, or further from the rate than rounding explains."""
-    problem = "CASE WHEN tax_amount IS NULL THEN 'missing' WHEN tax_gap < 0 THEN 'undercharged' ELSE 'overcharged' END"
-    columns = ["visit_id", "invoice_amount", "tax_amount"]
+    is_missing, gap = F.isnull("tax_amount"), F.col("tax_gap")
     return (
-        silver.read(INVOICES, *columns)
-        .selectExpr("source_system", "invoice_id", *columns, f"{tax_on('invoice_amount', rate)} AS expected_tax")
-        .selectExpr("*", f"{money('coalesce(tax_amount, 0) - expected_tax')} AS tax_gap")
-        .where(f"tax_amount IS NULL OR abs(tax_gap) > {tolerance}BD")
-        .selectExpr("*", f"{problem} AS problem")
+        lead_with(silver.read(INVOICES, "visit_id", "invoice_amount", "tax_amount"), "source_system")
+        .withColumn("expected_tax", tax_on("invoice_amount", rate))
+        .withColumn("tax_gap", money(F.zeroifnull("tax_amount") - F.col("expected_tax")))
+        .where(is_missing | (F.abs(gap) > tolerance))
+        .withColumn("problem", F.when(is_missing, "missing").when(gap < 0, "undercharged").otherwise("overcharged"))
     )
 
 
 def attribute_conflicts(exports: DataFrame, attributes: Sequence[str] = PERMANENT_PET_ATTRIBUTES) -> DataFrame:
     """The pets whose records disagree on an attribute, beyond case and outer spaces, and the majority value."""
-    attribute = ["pet_id", "source_system", "attribute_name"]
-    values = rows_of(f"{literal(name)} AS attribute_name, {folded(name)} AS value" for name in attributes)
+    pet = ["pet_id", "source_system"]
+    each_attribute = one_row_each(row_of(attribute_name=F.lit(name), value=folded(name)) for name in attributes)
+    records = fingerprinted(exports).where("pet_id IS NOT NULL").select("fingerprint", *pet, *attributes).distinct()
     return (
-        exports.where("pet_id IS NOT NULL")
-        .selectExpr(f"{RECORD_FINGERPRINT} AS fingerprint", "pet_id", "source_system", *attributes)
-        .distinct()
-        .groupBy("pet_id", "source_system", *attributes)
+        records.groupBy(*pet, *attributes)
         .count()
-        .selectExpr("pet_id", "source_system", "count", values)
+        .select(*pet, "count", each_attribute)
         .where("value <> ''")
-        .groupBy(*attribute, "value")
-        .agg(*exprs("sum(count) AS records"))
-        .groupBy(attribute)
+        .groupBy(*pet, "attribute_name", "value")
+        .agg(F.sum("count").alias("records"))
+        .groupBy(*pet, "attribute_name")
         .agg(
-            *exprs(
-                "count(*) AS value_count",
-                "sum(records) AS record_count",
-                "min(struct(-records, value)).value AS majority_value",
-                "max(records) AS majority_count",
-            )
+            F.count("*").alias("value_count"),
+            F.sum("records").alias("record_count"),
+            F.min(F.struct(-F.col("records"), "value"))["value"].alias("majority_value"),
+            F.max("records").alias("majority_count"),
         )
         .where("value_count > 1")
-        .selectExpr("source_system", "* EXCEPT (source_system)")
+        .transform(lead_with, "source_system")
     )

@@ -1,13 +1,13 @@
 """How the sources deliver: repeated files, gaps and late rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from pawledger.functions import exprs
 from pawledger.functions.clock import utc_day
 from pawledger.operators.joins import look_up
-from pawledger.operators.sequences import EARLIER, over
+from pawledger.operators.sequences import earlier
+from pawledger.plans.quality.expectations import fingerprinted
 from pawledger.plans.silver.model import typed_rows
-from pawledger.sources.exports import RECORD_FINGERPRINT
 from pawledger.storage import materialize
 
 _FILE = ["source_system", "file_path"]
@@ -16,30 +16,34 @@ _DAY = ["source_system", "landing_date"]
 
 def file_novelty(exports: DataFrame) -> DataFrame:
     """Per delivered file: how many rows were new, repeated within it, or already in an earlier file."""
-    files = exports.groupBy(_FILE).agg(*exprs("min(landed_at) AS landed_at", "count(*) AS row_count"))
-    files = materialize(files)
-    holdings = materialize(exports.selectExpr(f"unhex({RECORD_FINGERPRINT}) AS fingerprint", *_FILE).distinct())
-    distinct_records = holdings.groupBy(_FILE).agg(*exprs("count(*) AS records"))
-    new_records = (
-        look_up(holdings, files.drop("row_count"), _FILE, "inner")
+    holdings = materialize(
+        fingerprinted(exports)
+        .groupBy("fingerprint", *_FILE)
+        .agg(F.min("landed_at").alias("first_landed_at"), F.count("*").alias("copies"))
+    )
+    files = materialize(
+        holdings.groupBy(_FILE).agg(
+            F.min("first_landed_at").alias("landed_at"),
+            F.sum("copies").alias("row_count"),
+            F.count("*").alias("records"),
+        )
+    )
+    first_deliveries = (
+        look_up(holdings, files, _FILE, "inner")
         .groupBy("fingerprint")
-        .agg(*exprs("min(struct(landed_at, source_system, file_path)) AS first"))
+        .agg(F.min(F.struct("landed_at", *_FILE)).alias("first"))
         .groupBy("first.source_system", "first.file_path")
-        .agg(*exprs("count(*) AS new_records"))
+        .count()
     )
-    return (
-        files.join(distinct_records, _FILE)
-        .join(new_records, _FILE, "left")
-        .fillna({"new_records": 0})
-        .selectExpr(
-            *_FILE,
-            "landed_at",
-            "row_count",
-            "row_count - records AS repeated_in_file",
-            "records - new_records AS seen_before",
-            "new_records",
-            "new_records = 0 AS is_redelivery",
-        )
+    new_records = F.zeroifnull("count")
+    return files.join(first_deliveries, _FILE, "left").select(
+        *_FILE,
+        "landed_at",
+        "row_count",
+        (F.col("row_count") - F.col("records")).alias("repeated_in_file"),
+        (F.col("records") - new_records).alias("seen_before"),
+        new_records.alias("new_records"),
+        (new_records == 0).alias("is_redelivery"),
     )
 
 
@@ -48,34 +52,27 @@ def freshness(exports: DataFrame) -> DataFrame:
 
     A row is late if the source had delivered a newer update on an earlier day.
     """
-    rows = typed_rows(exports).selectExpr("source_system", f"{utc_day('landed_at')} AS landing_date", "updated_at")
+    rows = typed_rows(exports).select("source_system", utc_day("landed_at").alias("landing_date"), "updated_at")
+    in_order = Window.partitionBy("source_system").orderBy("landing_date")
     days = materialize(
         rows.groupBy(_DAY)
-        .agg(
-            *exprs(
-                "count(*) AS row_count",
-                "max(updated_at) AS newest",
-                "min(updated_at) AS oldest",
-                "count_if(updated_at IS NULL) AS untimed_rows",
-            )
-        )
-        .selectExpr(
-            "*",
-            f"lag(landing_date) {over(['source_system'], ['landing_date'])} AS previous_date",
-            f"max(newest) {over(['source_system'], ['landing_date'], EARLIER)} AS previous_high_water",
+        .agg(F.max("updated_at").alias("newest"))
+        .withColumns(
+            {
+                "previous_date": F.lag("landing_date").over(in_order),
+                "previous_high_water": F.max("newest").over(earlier(in_order)),
+            }
         )
     )
-    late = (
-        look_up(rows, days.select(*_DAY, "previous_high_water"), _DAY, "inner")
+    return (
+        look_up(rows, days, _DAY, "inner")
         .groupBy(_DAY)
-        .agg(*exprs("count_if(updated_at < previous_high_water) AS late_rows"))
-    )
-    return days.join(late, _DAY).selectExpr(
-        *_DAY,
-        "row_count",
-        "datediff(landing_date, previous_date) AS days_since_previous",
-        "greatest(newest, previous_high_water) AS high_water",
-        "late_rows",
-        f"datediff(landing_date, {utc_day('oldest')}) AS max_delay_days",
-        "untimed_rows",
+        .agg(
+            F.count("*").alias("row_count"),
+            F.datediff("landing_date", F.max("previous_date")).alias("days_since_previous"),
+            F.max(F.greatest("newest", "previous_high_water")).alias("high_water"),
+            F.count_if(F.col("updated_at") < F.col("previous_high_water")).alias("late_rows"),
+            F.datediff("landing_date", utc_day(F.min("updated_at"))).alias("max_delay_days"),
+            F.count_if(F.isnull("updated_at")).alias("untimed_rows"),
+        )
     )

@@ -3,11 +3,12 @@
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pawledger.operators.keys import natural_ids, plan_keys, with_unique_key
+from pawledger.operators.keys import KEY_BITS, KeyPlan, natural_ids, with_unique_key
 from pawledger.operators.versions import latest
 from pawledger.plans.silver.model import SilverTable, typed_rows
-from pawledger.plans.silver.quarantine import quarantine_table, rejected_records
+from pawledger.plans.silver.quarantine import screen
 from pawledger.session import run_together
 from pawledger.sources.exports import read_exports
 from pawledger.storage import Lakehouse
@@ -23,20 +24,22 @@ class Silver(Protocol):
 class DerivedSilver:
     """Silver as lazy views of export rows. Each read scans and ranks only the columns it needs."""
 
-    def __init__(self, exports: DataFrame):
+    def __init__(self, exports: DataFrame, key_bits: int = KEY_BITS):
         self.typed = typed_rows(exports)
+        self.key_bits = key_bits
 
     def read(self, table: SilverTable, *columns: str) -> DataFrame:
         """A table's current rows: its natural key and the given columns, which may include its own key."""
         earliest = ["created_at"] if "created_at" in columns else []
         rows = latest(self.typed.where(table.accepts), table.natural_key, table.ranking(columns), earliest)
         if table.key in columns:
-            rows = with_unique_key(rows, ["source_system", table.id], table.key)
-        return rows.selectExpr(*table.natural_key, *columns)
+            rows = with_unique_key(rows, ["source_system", table.id], table.key, self.key_bits)
+        return rows.select(*table.natural_key, *columns)
 
     def whole(self, table: SilverTable) -> DataFrame:
         """A table in its published layout, with all its keys."""
-        plan = plan_keys(natural_ids(self.typed, table.keyed_entities))
+        accepted_ids = {keyed.entity: F.when(keyed.accepts, F.col(keyed.id)) for keyed in table.keyed_tables}
+        plan = KeyPlan.of_ids(natural_ids(self.typed, accepted_ids), self.key_bits)
         parent_ids = table.optional_parent and table.optional_parent.accepted_ids(self.typed)
         rows = self.read(table, *table.ranking(), "created_at")
         return table.laid_out(table.with_keys(rows, plan, parent_ids))
@@ -48,15 +51,11 @@ def read_silver(spark: SparkSession, data_dir: str) -> DerivedSilver:
 
 
 def rebuild_table(lakehouse: Lakehouse, exports: DataFrame, table: SilverTable) -> DataFrame:
-    """Write one silver table whole from all export rows, quarantine what it rejects, and return it."""
-    writes = [lambda: lakehouse.snapshot_table(table.name).publish(DerivedSilver(exports).whole(table))]
-    if table.rules:
-        writes.append(lambda: _quarantine_new(lakehouse, rejected_records(exports, [table])))
-    return run_together(lakehouse.spark, writes)[0]
-
-
-def _quarantine_new(lakehouse: Lakehouse, rejected: DataFrame) -> None:
-    quarantine = quarantine_table(lakehouse)
-    if quarantine.batch_ids():
-        rejected = rejected.join(quarantine.read(), ["source_system", "rejected_from_table", "raw_data"], "left_anti")
-    quarantine.append(rejected.select(quarantine.schema.names))
+    """Publish one silver table whole from all export rows, quarantine what it rejects, and return it."""
+
+    def publish() -> DataFrame:
+        comment = f"One current, keyed row per {table.entity}"
+        return lakehouse.publish(table.name, DerivedSilver(exports).whole(table), comment, quality="silver")
+
+    published, _ = run_together(lakehouse.spark, [publish, lambda: screen(lakehouse, exports, [table])])
+    return published

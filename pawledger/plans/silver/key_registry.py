@@ -1,29 +1,34 @@
-"""A stored register of every natural id and its surrogate key, for systems that need the mapping."""
+"""The stored register of every natural id and its surrogate key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from pawledger.operators.keys import KEY_BITS, natural_ids, plan_keys
+from pawledger.operators.keys import KEY_BITS, KeyPlan, issue_keys, natural_ids
 from pawledger.storage import Lakehouse
 
 DELIVERED_ENTITIES = ("hospital", "owner", "pet", "doctor", "visit", "treatment", "invoice")
 
+REGISTRY_FIELDS = {"entity": "string", "source_system": "string", "natural_id": "string", "surrogate_key": "bigint"}
 
-def register_keys(
-    lakehouse: Lakehouse,
-    exports: DataFrame,
-    batch_id: int,
-    entities: Sequence[str] = DELIVERED_ENTITIES,
-    bits: int = KEY_BITS,
-) -> DataFrame:
-    """Give a key to each id that has none yet, whatever the quality of its rows. Returns the register.
-
-    The register only grows, so a key never changes. ``batch_id`` tells which run first saw an id.
-    """
-    registry = lakehouse.append_table("key_registry")
-    ids = natural_ids(exports, entities).select("natural_id", "entity", "source_system")
-    issued = registry.read() if registry.batch_ids() else None
-    new_ids = ids.distinct() if issued is None else ids.distinct().join(issued, ids.columns, "left_anti")
-    registry.append(plan_keys(ids, issued, bits).key_ids(new_ids), batch_id)
-    return registry.read()
+
+class KeyRegistry:
+    """A register that only grows, so a key never changes and is never given to another id."""
+
+    def __init__(self, lakehouse: Lakehouse, bits: int = KEY_BITS):
+        self._table = lakehouse.append_table("key_registry", REGISTRY_FIELDS)
+        self._bits = bits
+
+    def register(self, rows: DataFrame, batch_id: int, entities: Iterable[str] = DELIVERED_ENTITIES) -> KeyPlan:
+        """Give a key to each ``<entity>_id`` that has none yet, whatever the quality of its rows."""
+        ids = natural_ids(rows, {entity: f"{entity}_id" for entity in entities})
+        self._table.append(issue_keys(ids, self._table.read_before(batch_id), self._bits), batch_id)
+        return self.plan()
+
+    def plan(self) -> KeyPlan:
+        """The plan that adds the registered keys to rows. It raises if two ids share a key."""
+        return KeyPlan.of_issued(self.read(), self._bits)
+
+    def read(self) -> DataFrame:
+        """Each id with its key and the batch that first brought it."""
+        return self._table.read()

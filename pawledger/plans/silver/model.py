@@ -3,7 +3,8 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from pawledger.functions.values import empty_to_null, full_name, read_as
 from pawledger.operators.expectations import Rule, all_hold
@@ -37,25 +38,24 @@ _SILVER_NAMES = {
 
 def typed_rows(exports: DataFrame) -> DataFrame:
     """Export rows with typed values, under silver's names. A query pays only for the columns it uses."""
-    changed = dict.fromkeys([*COLUMN_TYPES, *_SILVER_NAMES])
-    medication = empty_to_null("trim(medication_name)")
-    return exports.selectExpr(
-        f"* EXCEPT (medication_name, {', '.join(changed)})",
-        *(f"{read_as(name, COLUMN_TYPES.get(name, 'string'))} AS {_SILVER_NAMES.get(name, name)}" for name in changed),
-        f"{full_name('doctor_first_name', 'doctor_last_name')} AS doctor_name",
-        f"{medication} AS medication_name",
-        f"upper({medication}) AS medication_id",
-    )
-
-
-@dataclass(frozen=True)
+    medication_name = empty_to_null(F.trim("medication_name"))
+    values = {
+        **{name: read_as(name, data_type) for name, data_type in COLUMN_TYPES.items()},
+        "doctor_name": full_name("doctor_first_name", "doctor_last_name"),
+        "medication_id": F.upper(medication_name),
+        "medication_name": medication_name,
+    }
+    return exports.withColumns(values).withColumnsRenamed(_SILVER_NAMES)
+
+
+@dataclass(frozen=True, eq=False)
 class SilverTable:
     """A table with one row per source and ``<entity>_id``.
 
     Among a record's versions that pass the ``rules``, the latest wins; a tie goes to the greatest
-    ``attributes``, in their order. ``parents`` are the entities that an accepted row always finds in
-    their own table. The ``optional_parent`` may have been rejected there, which leaves its key null.
-    ``layout`` lists the published columns; those that no source sends are null.
+    ``attributes``, in their order. An accepted row always finds its ``parents`` in their own tables.
+    The ``optional_parent`` may have been rejected there, which leaves its key null. ``layout`` lists
+    the published columns; those that no source sends are null.
     """
 
     name: str
@@ -63,36 +63,38 @@ class SilverTable:
     attributes: tuple[str, ...]
     layout: str
     rules: tuple[Rule, ...] = ()
-    parents: tuple[str, ...] = ()
+    parents: tuple["SilverTable", ...] = ()
     optional_parent: "SilverTable | None" = None
 
     @property
     def id(self) -> str:
+        """The column with a record's id within its source."""
         return f"{self.entity}_id"
 
     @property
     def key(self) -> str:
+        """The column with a record's surrogate key."""
         return f"{self.entity}_key"
 
     @property
     def natural_key(self) -> list[str]:
-        """The id comes first: sorts compare it sooner, and the few sources would mostly tie."""
+        """What identifies a record. The id comes first, since a sort by the few sources would mostly tie."""
         return [self.id, "source_system"]
 
     @property
-    def keyed_entities(self) -> list[str]:
-        """The entities whose surrogate keys the table holds."""
-        return [self.entity, *self.parents, *([self.optional_parent.entity] if self.optional_parent else [])]
+    def keyed_tables(self) -> list["SilverTable"]:
+        """The tables whose surrogate keys this one holds, itself included."""
+        return [self, *self.parents, *([self.optional_parent] if self.optional_parent else [])]
 
     @property
-    def accepts(self) -> str:
-        """The condition under which a typed row is a version of one of the table's records."""
-        return f"({self.id} IS NOT NULL AND {all_hold(self.rules)})"
+    def accepts(self) -> Column:
+        """Whether a typed row is a version of one of the table's records."""
+        return F.isnotnull(self.id) & all_hold(self.rules)
 
     @property
-    def rejects(self) -> str:
-        """The condition under which a typed row is quarantined. One without the id is no record at all."""
-        return f"({self.id} IS NOT NULL AND NOT {all_hold(self.rules)})"
+    def rejects(self) -> Column:
+        """Whether a typed row is quarantined. One without the id is no record at all."""
+        return F.isnotnull(self.id) & ~all_hold(self.rules)
 
     def ranking(self, wanted: Iterable[str] | None = None) -> list[str]:
         """The columns that decide the winner, as far as they bear on the ``wanted`` ones.
@@ -110,16 +112,17 @@ class SilverTable:
 
     def with_keys(self, rows: DataFrame, plan: KeyPlan, parent_ids: DataFrame | None = None) -> DataFrame:
         """Add all surrogate keys. ``parent_ids`` are the natural keys that the optional parent holds."""
-        for entity in (self.entity, *self.parents):
-            rows = plan.add_key(rows, entity)
+        for table in (self, *self.parents):
+            rows = plan.add_key(rows, table.entity)
         if parent := self.optional_parent:
             rows = look_up(rows, plan.add_key(parent_ids.distinct(), parent.entity), parent.natural_key)
         return rows
 
     def laid_out(self, rows: DataFrame) -> DataFrame:
         """Keyed rows in the published layout."""
-        present = set(rows.columns)
-        return rows.selectExpr(*(n if n in present else f"string(NULL) AS {n}" for n in self.layout.split()))
+        names = self.layout.split()
+        never_sent = {name: F.lit(None).cast("string") for name in names if name not in rows.columns}
+        return rows.withColumns(never_sent).select(names)
 
 
 HOSPITALS = SilverTable(
@@ -132,7 +135,8 @@ OWNERS = SilverTable(
     "owner_master",
     "owner",
     attributes=OWNER_DETAILS,
-    layout=f"owner_key owner_id {' '.join(OWNER_DETAILS)} zip_code source_system created_at updated_at",
+    layout="""owner_key owner_id first_name last_name phone email address city state zip_code
+              source_system created_at updated_at""",
     rules=(rules.EMAIL_INVALID,),
 )
 PETS = SilverTable(
@@ -172,7 +176,7 @@ VISITS = SilverTable(
               appointment_type visit_reason diagnosis_code diagnosis_description
               source_system created_at updated_at""",
     rules=rules.VISIT_RULES,
-    parents=("doctor", "hospital"),
+    parents=(DOCTORS, HOSPITALS),
     optional_parent=PETS,
 )
 TREATMENTS = SilverTable(
@@ -182,7 +186,7 @@ TREATMENTS = SilverTable(
     layout="""treatment_key treatment_id visit_id medication_id visit_key medication_key
               treatment_name treatment_category source_system dosage frequency created_at""",
     rules=(rules.MEDICATION_MISSING, rules.VISIT_MISSING),
-    parents=("visit", "medication"),
+    parents=(VISITS, MEDICATIONS),
 )
 INVOICES = SilverTable(
     "invoice_fact",
@@ -191,17 +195,17 @@ INVOICES = SilverTable(
     layout="""invoice_key invoice_id visit_id visit_key invoice_amount tax_amount discount_amount
               payment_method payment_status source_system created_at""",
     rules=(rules.AMOUNT_NOT_POSITIVE, rules.VISIT_MISSING),
-    parents=("visit",),
+    parents=(VISITS,),
 )
 
 SILVER_TABLES = (HOSPITALS, OWNERS, PETS, DOCTORS, MEDICATIONS, VISITS, TREATMENTS, INVOICES)
+CHECKED_TABLES = tuple(table for table in SILVER_TABLES if table.rules)
 
 
 def with_optional_parents(tables: Sequence[SilverTable]) -> list[SilverTable]:
     """The tables, and those without which their optional keys could not be resolved."""
-    needed = set()
-    for table in tables:
-        while table:
-            needed.add(table)
-            table = table.optional_parent
+    needed = set(tables)
+    for table in reversed(SILVER_TABLES):
+        if table in needed and table.optional_parent:
+            needed.add(table.optional_parent)
     return [table for table in SILVER_TABLES if table in needed]

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pawledger.functions import exprs, literal, rows_of, struct_of
+from pawledger.functions.core import any_of, one_row_each, row_of
 from pawledger.operators.expectations import broken_rules
-from pawledger.plans.silver.model import SILVER_TABLES, SilverTable, typed_rows
+from pawledger.plans.silver.model import CHECKED_TABLES, SILVER_TABLES, SilverTable, typed_rows
 from pawledger.sources.dialects import CANONICAL_COLUMNS
 from pawledger.storage import AppendTable, Lakehouse
 
@@ -19,50 +20,62 @@ QUARANTINE_FIELDS = {
     "raw_data": "string",
 }
 
-_RAW_DATA = f"to_json({struct_of(CANONICAL_COLUMNS)}, map('ignoreNullFields', 'false')) AS raw_data"
-
 
 def quarantine_table(lakehouse: Lakehouse) -> AppendTable:
     """The stored quarantine."""
     return lakehouse.append_table("data_quality_quarantine", QUARANTINE_FIELDS)
 
 
-def accepted_records(exports: DataFrame, table: SilverTable) -> DataFrame:
-    """The typed rows that go on to a table: those with its id that it does not reject."""
-    return typed_rows(exports).where(table.accepts)
-
-
-def rejected_records(exports: DataFrame, tables: Sequence[SilverTable] = SILVER_TABLES) -> DataFrame:
+def rejected_records(exports: DataFrame, tables: Sequence[SilverTable] = CHECKED_TABLES) -> DataFrame:
     """One quarantine row per record and table that rejects it, with all reasons. Copies count once.
 
     All tables are checked in one scan, and only rejected rows are turned into JSON and shuffled.
     """
-    checking = [table for table in tables if table.rules]
-    verdicts = rows_of(
-        f"{literal(table.name)} AS rejected_from_table, {table.id} AS bad_record_id, "
-        f"{broken_rules(table.rules)} AS error_reason"
-        for table in checking
+    raw_data = F.to_json(F.struct(*CANONICAL_COLUMNS), {"ignoreNullFields": "false"})
+    verdicts = one_row_each(
+        row_of(rejected_from_table=F.lit(table.name), bad_record_id=table.id, error_reason=broken_rules(table.rules))
+        for table in tables
     )
     return (
-        typed_rows(exports.selectExpr("*", _RAW_DATA))
-        .where(" OR ".join(table.rejects for table in checking))
-        .selectExpr("source_system", "raw_data", verdicts)
+        typed_rows(exports.withColumn("raw_data", raw_data))
+        .where(any_of(table.rejects for table in tables))
+        .select("source_system", "raw_data", verdicts)
         .where("bad_record_id IS NOT NULL AND error_reason <> ''")
         .distinct()
-        .selectExpr("*", "current_timestamp() AS rejected_timestamp")
-        .selectExpr(*QUARANTINE_FIELDS)
+        .withColumn("rejected_timestamp", F.current_timestamp())
+        .select(*QUARANTINE_FIELDS)
     )
 
 
+def screen(
+    lakehouse: Lakehouse, exports: DataFrame, tables: Sequence[SilverTable] = CHECKED_TABLES
+) -> dict[str, DataFrame]:
+    """Quarantine the records that the tables reject, unless they are in quarantine already.
+
+    Returns, by table name, the typed rows that go on to each table.
+    """
+    if any(table.rules for table in tables):
+        quarantine, rejected = quarantine_table(lakehouse), rejected_records(exports, tables)
+        if quarantine.batch_ids():
+            same_entry = ["source_system", "rejected_from_table", "raw_data"]
+            rejected = rejected.join(quarantine.read(), same_entry, "left_anti").select(*QUARANTINE_FIELDS)
+        quarantine.append(rejected)
+    typed = typed_rows(exports)
+    return {table.name: typed.where(table.accepts) for table in tables}
+
+
 def load_counts(records: DataFrame, tables: Sequence[SilverTable] = SILVER_TABLES) -> DataFrame:
     """Audit counts per table and source: every record read lacks the id, is quarantined, or is processed."""
-    counts = ["count(*) AS rows_read"]
-    for table in tables:
-        counts += [f"count({table.id}) AS {table.name}_ids", f"count_if({table.rejects}) AS {table.name}_rejects"]
-    per_table = rows_of(
-        f"{literal(table.name)} AS job_name, rows_read - {table.name}_ids AS rows_failed, "
-        f"{table.name}_rejects AS rows_quarantined, {table.name}_ids - {table.name}_rejects AS rows_processed"
-        for table in tables
-    )
-    per_source = typed_rows(records).groupBy("source_system").agg(*exprs(*counts))
-    return per_source.selectExpr("source_system", "rows_read", per_table)
+
+    def counts(table: SilverTable) -> Column:
+        read, identified, rejected = F.count("*"), F.count(table.id), F.count_if(table.rejects)
+        return row_of(
+            job_name=F.lit(table.name),
+            rows_read=read,
+            rows_processed=identified - rejected,
+            rows_failed=read - identified,
+            rows_quarantined=rejected,
+        )
+
+    per_source = typed_rows(records).groupBy("source_system").agg(F.array(*map(counts, tables)).alias("per_table"))
+    return per_source.select("source_system", F.inline("per_table"))

@@ -1,14 +1,15 @@
 """Ready-made silver jobs over a folder of export feeds. Each stores its tables in a fresh lakehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pawledger.operators.columns import union_by_name
 from pawledger.plans.audit import read_audit
 from pawledger.plans.periods import LOAD_CUTOFFS, SECOND_YEAR
 from pawledger.plans.silver import model
 from pawledger.plans.silver.derived import rebuild_table
-from pawledger.plans.silver.key_registry import register_keys
-from pawledger.plans.silver.quarantine import quarantine_table, rejected_records
+from pawledger.plans.silver.key_registry import KeyRegistry
+from pawledger.plans.silver.quarantine import quarantine_table, screen
 from pawledger.plans.silver.store import SilverStore, load_silver
 from pawledger.sources.exports import landing_periods, read_exports
 from pawledger.storage import Lakehouse
@@ -60,22 +61,23 @@ def invoice_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every record that a silver table rejects, with its reasons and its raw content."""
-    table = quarantine_table(Lakehouse.fresh(spark))
-    table.append(rejected_records(read_exports(spark, data_dir)))
-    return table.read().drop("batch_id")
+    lakehouse = Lakehouse.fresh(spark)
+    screen(lakehouse, read_exports(spark, data_dir))
+    return quarantine_table(lakehouse).read().drop("batch_id")
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key all natural ids in two runs, the first year's and the rest, and show each id's key after both."""
-    lakehouse = Lakehouse.fresh(spark)
-    first_year, since = landing_periods(read_exports(spark, data_dir), [SECOND_YEAR])
-    register_keys(lakehouse, first_year, batch_id=1)
-    return register_keys(lakehouse, since, batch_id=2).selectExpr(
+    registry = KeyRegistry(Lakehouse.fresh(spark))
+    for run_no, arrived in enumerate(landing_periods(read_exports(spark, data_dir), [SECOND_YEAR]), start=1):
+        registry.register(arrived, batch_id=run_no)
+    first_run = F.col("batch_id").cast("int")
+    return registry.read().select(
         "entity",
         "source_system",
         "natural_id",
-        "int(batch_id) AS first_run",
-        "IF(batch_id = 1, surrogate_key, NULL) AS first_run_key",
+        first_run.alias("first_run"),
+        F.when(first_run == 1, F.col("surrogate_key")).alias("first_run_key"),
         "surrogate_key",
     )
 
@@ -86,7 +88,7 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     states = []
     for run_no, arrived in enumerate(landing_periods(read_exports(spark, data_dir), LOAD_CUTOFFS), start=1):
         load_silver(lakehouse, arrived, batch_id=run_no)
-        states.append(SilverStore(lakehouse).health().selectExpr(f"{run_no} AS run_no", "*"))
+        states.append(SilverStore(lakehouse).health().select(F.lit(run_no).alias("run_no"), "*"))
     return union_by_name(states)
 
 

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 
 from pawledger.operators.dedup import first_per_key
+from pawledger.plans.bronze.archive import DELIVERY_FIELDS, file_name, without_withdrawn
 from pawledger.sources.dialects import CANONICAL_COLUMNS
-from pawledger.sources.exports import RECORD_FINGERPRINT
+from pawledger.sources.exports import record_fingerprint
 from pawledger.storage import AppendTable, Lakehouse
 
 RECORD_FIELDS = {
-    **dict.fromkeys([*CANONICAL_COLUMNS, "source_system", "file_path", "file_name"], "string"),
-    "landed_at": "timestamp",
+    **dict.fromkeys(CANONICAL_COLUMNS, "string"),
+    **DELIVERY_FIELDS,
+    "file_name": "string",
     "record_hash": "string",
 }
 
@@ -22,15 +24,13 @@ def record_table(lakehouse: Lakehouse) -> AppendTable:
 def append_new_records(lakehouse: Lakehouse, exports: DataFrame, batch_id: int) -> DataFrame:
     """Store the first copy of each record that no earlier batch stored, and return those as stored.
 
-    Of the earlier batches only the hash column is read. A retry returns what the batch stored before.
+    Of the earlier batches only the hash column is read. A record whose delivery was withdrawn counts as
+    new when it is sent again. A retry returns what the batch stored before.
     """
     table = record_table(lakehouse)
-    hashed = exports.selectExpr(
-        *CANONICAL_COLUMNS, "source_system", "file_path", "landed_at", f"{RECORD_FINGERPRINT} AS record_hash"
-    )
-    records = first_per_key(hashed, ["record_hash"], ["landed_at", "file_path"])
-    if earlier := table.batch_ids():
-        records = records.join(table.read(earlier).select("record_hash"), "record_hash", "left_anti")
-    named = records.selectExpr("*", "substring_index(file_path, '/', -1) AS file_name")
-    table.append(named.selectExpr(*RECORD_FIELDS), batch_id)
+    hashed = exports.select(*CANONICAL_COLUMNS, *DELIVERY_FIELDS, record_fingerprint().alias("record_hash"))
+    records = first_per_key(without_withdrawn(lakehouse, hashed), ["record_hash"], ["landed_at", "file_path"])
+    if (stored := table.read_before(batch_id)) is not None:
+        records = records.join(without_withdrawn(lakehouse, stored), "record_hash", "left_anti")
+    table.append(records.withColumn("file_name", file_name()).select(*RECORD_FIELDS), batch_id)
     return table.read([batch_id])

@@ -4,11 +4,11 @@ They apply to typed rows (see :func:`pawledger.plans.silver.model.typed_rows`),
 value is already null.
 """
 
-from pawledger.operators.expectations import Rule, all_hold
+from pawledger.operators.expectations import Rule
 
 AMOUNT_NOT_POSITIVE = Rule("amount_not_positive", "invoice_amount > 0")
 DOCTOR_MISSING = Rule("doctor_missing", "doctor_id IS NOT NULL")
-EMAIL_INVALID = Rule("email_invalid", "coalesce(contains(email, '@'), true)")
+EMAIL_INVALID = Rule("email_invalid", "email IS NULL OR contains(email, '@')")
 HOSPITAL_MISSING = Rule("hospital_missing", "hospital_id IS NOT NULL")
 MEDICATION_MISSING = Rule("medication_missing", "medication_id IS NOT NULL")
 OWNER_ID_MISSING = Rule("owner_id_missing", "owner_id IS NOT NULL")
@@ -19,7 +19,7 @@ VISIT_DATE_MISSING = Rule("visit_date_missing", "visit_date IS NOT NULL")
 VISIT_RULES = (DOCTOR_MISSING, HOSPITAL_MISSING, PET_ID_MISSING, VISIT_DATE_MISSING)
 
 # Judged on the row itself and not against stored visits, so that the order of arrival cannot matter.
-VISIT_MISSING = Rule("visit_missing", f"visit_id IS NOT NULL AND {all_hold(VISIT_RULES)}")
+VISIT_MISSING = Rule("visit_missing", " AND ".join(["visit_id IS NOT NULL", *(rule.condition for rule in VISIT_RULES)]))
 
 CORE_ROW_RULES = (
     AMOUNT_NOT_POSITIVE,

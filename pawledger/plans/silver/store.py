@@ -1,24 +1,26 @@
 """Stored silver tables that take in new rows batch by batch."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pawledger.functions import literal
 from pawledger.operators.columns import union_by_name
-from pawledger.operators.keys import KEY_BITS, KeyPlan, natural_ids, plan_keys
+from pawledger.operators.joins import with_keys_of
+from pawledger.operators.keys import KEY_BITS, KeyPlan
 from pawledger.operators.versions import latest, merge_latest
 from pawledger.plans.audit import audited
+from pawledger.plans.silver.key_registry import KeyRegistry
 from pawledger.plans.silver.model import SILVER_TABLES, SilverTable, typed_rows, with_optional_parents
 from pawledger.plans.silver.quarantine import load_counts, quarantine_table, rejected_records
 from pawledger.plans.silver.records import append_new_records
 from pawledger.session import run_together
-from pawledger.storage import KeyedTable, Lakehouse
+from pawledger.storage import KeyedTable, Lakehouse, materialize
 
 
 class SilverStore:
-    """Some or all silver tables of a lakehouse.
+    """The silver tables of a lakehouse. One that keeps only some ``tables`` must name the same in every run.
 
     A stored row is itself a version that later ones compete with. So a merge never rereads earlier
     export rows, and after any split into batches the tables equal a rebuild from all rows.
@@ -27,7 +29,7 @@ class SilverStore:
     def __init__(self, lakehouse: Lakehouse, tables: Sequence[SilverTable] = SILVER_TABLES, key_bits: int = KEY_BITS):
         self.lakehouse = lakehouse
         self.tables = with_optional_parents(tables)
-        self.key_bits = key_bits
+        self.keys = KeyRegistry(lakehouse, key_bits)
 
     def stored(self, table: SilverTable) -> KeyedTable:
         """A table's storage, which can also be read as of an earlier batch."""
@@ -39,20 +41,26 @@ class SilverStore:
 
     def read(self, table: SilverTable, *columns: str) -> DataFrame:
         """A table's current rows: its natural key and the given columns."""
-        return self.stored(table).read().selectExpr(*table.natural_key, *columns)
+        return self.stored(table).read().select(*table.natural_key, *columns)
 
     def whole(self, table: SilverTable, as_of: int | None = None) -> DataFrame:
         """A table in its published layout, as it is or as it stood after a batch."""
         return table.laid_out(self.stored(table).read(as_of))
 
+    def create_views(self, as_of: int | None = None) -> None:
+        """Make each table available to this session's SQL under its name."""
+        for table in self.tables:
+            self.whole(table, as_of).createOrReplaceTempView(table.name)
+
     def merge(self, exports: DataFrame, batch_id: int) -> None:
         """Upsert a batch of export rows into all tables. Those that have the batch already skip it."""
         pending = [table for table in self.tables if not self.stored(table).has_batch(batch_id)]
         if not pending:
             return
         typed = typed_rows(exports)
+        entities = [keyed.entity for table in self.tables for keyed in table.keyed_tables]
+        plan = self.keys.register(typed, batch_id, entities)
         before = {table: self.stored(table).read_before(batch_id) for table in self.tables}
-        plan = self._plan_keys(typed, before)
 
         def merge_into(table: SilverTable) -> None:
             self.stored(table).upsert(_merged_rows(table, typed, before, plan), batch_id)
@@ -66,73 +74,55 @@ class SilverStore:
         except that a key to a removed parent becomes null.
         """
         suspect, trusted = typed_rows(suspect), typed_rows(trusted)
-        current = {table: self.stored(table).read() for table in self.tables}
-        plan = KeyPlan.of_issued(self._issued_keys(current), self.key_bits)
+        plan = self.keys.plan()
 
         def rebuild(table: SilverTable) -> None:
-            scope, parent_ids = table.accepted_ids(suspect), None
+            stored, scope, parent_ids = self.stored(table), table.accepted_ids(suspect), None
             if parent := table.optional_parent:
-                children = current[table].join(parent.accepted_ids(suspect).distinct(), parent.natural_key, "left_semi")
+                children = with_keys_of(stored.read(), parent.accepted_ids(suspect), parent.natural_key)
                 scope, parent_ids = scope.union(children.select(table.natural_key)), parent.accepted_ids(trusted)
-            scope = scope.distinct()
+            scope = materialize(scope.distinct())
             versions = trusted.where(table.accepts).join(scope, table.natural_key, "left_semi")
             rows = latest(versions, table.natural_key, table.ranking(), ["created_at"])
-            self.stored(table).replace(scope, table.with_keys(rows, plan, parent_ids))
+            stored.replace(scope, table.with_keys(rows, plan, parent_ids))
 
         run_together(self.lakehouse.spark, [partial(rebuild, table) for table in self.tables])
 
-    def health(self, as_of: int | None = None) -> DataFrame:
+    def health(self) -> DataFrame:
         """Per table: its rows, those with an unresolved key, its quarantined records, and its newest record."""
-        parts = []
-        for table in self.tables:
-            parent = table.optional_parent
-            counts = self.stored(table).read(as_of).selectExpr(
-                f"{literal(table.name)} AS table_name",
-                "count(*) AS row_count",
-                f"{f'count_if({parent.key} IS NULL)' if parent else '0L'} AS unresolved_count",
-                "max(created_at) AS newest_created_at",
+
+        def stored_rows(table: SilverTable) -> DataFrame:
+            is_unresolved = F.isnull(table.optional_parent.key) if table.optional_parent else F.lit(False)
+            marks = [F.lit(table.name).alias("table_name"), is_unresolved.alias("is_unresolved")]
+            return self.stored(table).read().select(*marks, "created_at")
+
+        rejected = quarantine_table(self.lakehouse).read().withColumnRenamed("rejected_from_table", "table_name")
+        names = F.explode(F.lit([table.name for table in self.tables])).alias("table_name")
+        every_table = self.lakehouse.spark.range(1, numPartitions=1).select(names)
+        return (
+            union_by_name([*map(stored_rows, self.tables), rejected.select("table_name", "error_reason"), every_table])
+            .groupBy("table_name")
+            .agg(
+                F.count("is_unresolved").alias("row_count"),
+                F.count_if("is_unresolved").alias("unresolved_count"),
+                F.count("error_reason").alias("quarantined_count"),
+                F.max("created_at").alias("newest_created_at"),
             )
-            parts.append(counts)
-        quarantine = quarantine_table(self.lakehouse).read()
-        if as_of is not None:
-            quarantine = quarantine.where(f"batch_id <= {as_of:d}")
-        rejected = quarantine.groupBy("rejected_from_table").count().toDF("table_name", "rejected")
-        return union_by_name(parts).join(rejected, "table_name", "left").selectExpr(
-            "table_name",
-            "row_count",
-            "unresolved_count",
-            "coalesce(rejected, 0) AS quarantined_count",
-            "newest_created_at",
         )
 
-    def _issued_keys(self, states: dict[SilverTable, DataFrame | None]) -> DataFrame | None:
-        """The keys given so far: from each entity's own table or, if that is not kept, from its children."""
-        kept = {table.entity for table in self.tables}
-        issued = [
-            natural_ids(rows, [table.entity, *(name for name in table.parents if name not in kept)], with_keys=True)
-            for table, rows in states.items()
-            if rows is not None
-        ]
-        return union_by_name(issued) if issued else None
-
-    def _plan_keys(self, typed: DataFrame, states: dict[SilverTable, DataFrame | None]) -> KeyPlan:
-        entities = list(dict.fromkeys(entity for table in self.tables for entity in table.keyed_entities))
-        return plan_keys(natural_ids(typed, entities), self._issued_keys(states), self.key_bits)
-
 
 def _merged_rows(
-    table: SilverTable, typed: DataFrame, before: dict[SilverTable, DataFrame | None], plan: KeyPlan
+    table: SilverTable, typed: DataFrame, before: Mapping[SilverTable, DataFrame | None], plan: KeyPlan
 ) -> DataFrame:
     """The rows that a batch changes in one table."""
-    stored, changes, parent_ids = before[table], typed.where(table.accepts), None
+    columns = [*table.natural_key, *table.ranking(), "created_at"]
+    stored, changes, parent_ids = before[table], typed.where(table.accepts).select(columns), None
     if parent := table.optional_parent:
         parent_ids = parent.accepted_ids(typed)
         if stored is not None:
             # Rows whose parent has only now arrived go through the merge again to get its key.
-            waiting = stored.where(f"{parent.key} IS NULL").join(parent_ids.distinct(), parent.natural_key, "left_semi")
-            columns = [*table.natural_key, *table.ranking(), "created_at"]
-            changes = changes.selectExpr(*columns).union(waiting.selectExpr(*columns))
-        if before[parent] is not None:
+            waiting = with_keys_of(stored.where(F.isnull(parent.key)), parent_ids, parent.natural_key)
+            changes = changes.union(waiting.select(columns))
             parent_ids = parent_ids.union(before[parent].select(parent.natural_key))
     rows = merge_latest(stored, changes, table.natural_key, table.ranking(), ["created_at"])
     return table.with_keys(rows, plan, parent_ids)
@@ -151,6 +141,6 @@ def load_silver(lakehouse: Lakehouse, exports: DataFrame, batch_id: int) -> None
             [
                 lambda: SilverStore(lakehouse).merge(records, batch_id),
                 lambda: quarantine_table(lakehouse).append(rejected_records(records), batch_id),
+                lambda: counts.append(load_counts(records)),
             ],
         )
-        counts.append(load_counts(records))

@@ -1,20 +1,27 @@
 """The list of sources whose landed CSV files are loaded."""
 
+import json
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from pathlib import Path
 from typing import Any
 
 from pawledger.sources.dialects import COLUMN_MAPS
 
+try:
+    import yaml
+except ImportError:
+    yaml = None
+
 
 @dataclass(frozen=True)
 class Source:
     """A source system and the folder in which its files land, at any depth.
 
-    ``name`` becomes the rows' ``source_system`` and names the source's saved progress. A source is
-    off unless enabled. Header names that ``column_map`` does not list pass unchanged. Set
-    ``multiline`` if quoted values may hold line breaks; such files must all have the agreed columns
+    ``name`` identifies the source's saved progress, and labels its rows unless a ``source_system`` is
+    given. A source is off unless enabled. Header names that ``column_map`` does not list pass unchanged.
+    Set ``multiline`` if quoted values may hold line breaks; such files must all have the agreed columns
     in the agreed order.
     """
 
@@ -23,6 +30,7 @@ class Source:
     enabled: bool = False
     column_map: Mapping[str, str] = field(default_factory=dict)
     multiline: bool = False
+    source_system: str | None = None
 
     def __post_init__(self) -> None:
         if not self.name.isidentifier():
@@ -42,6 +50,18 @@ def parse_sources(config: Mapping[str, Mapping[str, Any]]) -> list[Source]:
     return sources
 
 
+def read_sources(config_file: str | Path) -> list[Source]:
+    """The sources listed under ``sources`` in a JSON or YAML file."""
+    path = Path(config_file)
+    if path.suffix != ".json" and yaml is None:
+        raise ValueError(f"Reading {path} needs PyYAML; install it or use a .json file")
+    parse = json.loads if path.suffix == ".json" else yaml.safe_load
+    config = parse(path.read_text(encoding="utf-8"))
+    if not isinstance(config, dict) or not isinstance(config.get("sources"), dict):
+        raise ValueError(f"{path} has no section named sources")
+    return parse_sources(config["sources"])
+
+
 def enabled_sources(sources: Iterable[Source]) -> list[Source]:
     """The sources that are switched on. A load without any is a mistake, not an empty success."""
     enabled = [source for source in sources if source.enabled]

@@ -10,20 +10,22 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pawledger.functions import identifier, literal
-from pawledger.functions.clock import instant_literal
+from pawledger.functions.clock import instant
+from pawledger.functions.core import quoted
 from pawledger.functions.hashing import content_hash
-from pawledger.functions.values import empty_to_null
 from pawledger.operators.columns import union_by_name
 from pawledger.sources.dialects import CANONICAL_COLUMNS, COLUMN_MAPS
 from pawledger.storage import files
 
 ColumnMaps = Mapping[str, Mapping[str, str]]
 
-# Equal for copies of one record (same source, same 52 texts), in whatever file they came.
-RECORD_FINGERPRINT = content_hash(["source_system", *CANONICAL_COLUMNS])
+
+def record_fingerprint() -> Column:
+    """A hash that copies of one record share (same source, same 52 texts), in whatever file they came."""
+    return content_hash(["source_system", *CANONICAL_COLUMNS])
 
 
 def own_names(column_map: Mapping[str, str]) -> list[str]:
@@ -39,10 +41,11 @@ def read_feed(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
 
 def read_exports(spark: SparkSession, data_dir: str, column_maps: ColumnMaps = COLUMN_MAPS) -> DataFrame:
     """The export rows of all mapped sources."""
-    return _union_feeds(
-        lambda source, schema: spark.read.schema(schema).parquet(f"{data_dir}/{source}_export.parquet"),
-        column_maps,
-    )
+
+    def open_table(source: str, schema: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(f"{data_dir}/{source}_export.parquet")
+
+    return _union_feeds(open_table, column_maps)
 
 
 def stream_exports(spark: SparkSession, data_dir: str, column_maps: ColumnMaps = COLUMN_MAPS) -> DataFrame:
@@ -50,7 +53,7 @@ def stream_exports(spark: SparkSession, data_dir: str, column_maps: ColumnMaps =
 
     def open_stream(source: str, schema: str) -> DataFrame:
         # A feed may be a folder or a single file, and a file stream only takes the latter as a glob.
-        pattern = f"{files.escape_glob(data_dir)}/{{{source}_export.parquet}}"
+        pattern = f"{data_dir}/{{{source}_export.parquet}}"
         return spark.readStream.schema(schema).options(**files.EVERY_FILE_ONCE).parquet(pattern)
 
     return _union_feeds(open_stream, column_maps)
@@ -59,18 +62,20 @@ def stream_exports(spark: SparkSession, data_dir: str, column_maps: ColumnMaps =
 def _union_feeds(open_feed: Callable[[str, str], DataFrame], column_maps: ColumnMaps) -> DataFrame:
     feeds = []
     for source, column_map in column_maps.items():
-        fields = [f"{identifier(name)} string" for name in own_names(column_map)]
+        fields = [f"{quoted(name)} string" for name in own_names(column_map)]
         schema = ", ".join([*fields, "file_path string", "landed_at timestamp"])
         feed = open_feed(source, schema).toDF(*CANONICAL_COLUMNS, "file_path", "landed_at")
-        feeds.append(feed.selectExpr("*", f"{literal(source)} AS source_system"))
-    texts = [f"{empty_to_null(name)} AS {name}" for name in CANONICAL_COLUMNS]
+        feeds.append(feed.withColumn("source_system", F.lit(source)))
+    texts = [f"IF({name} = '', NULL, {name}) AS {name}" for name in CANONICAL_COLUMNS]
     return union_by_name(feeds).selectExpr(*texts, "source_system", "file_path", "landed_at")
 
 
+def landed_within(start: date | None, end: date | None) -> Column:
+    """Whether a row landed from the start of one day until before another. Either side may be open."""
+    landed_at = F.col("landed_at")
+    return (landed_at >= instant(start) if start else F.lit(True)) & (landed_at < instant(end) if end else F.lit(True))
+
+
 def landing_periods(rows: DataFrame, cutoffs: Sequence[date]) -> list[DataFrame]:
     """Split rows by ``landed_at`` into the periods before, between and from ascending cutoff days."""
-    periods = []
-    for start, end in pairwise([None, *cutoffs, None]):
-        period = rows.where(f"landed_at >= {instant_literal(start)}") if start else rows
-        periods.append(period.where(f"landed_at < {instant_literal(end)}") if end else period)
-    return periods
+    return [rows.where(landed_within(start, end)) for start, end in pairwise([None, *cutoffs, None])]

@@ -2,14 +2,15 @@
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # Options for a file stream. By default Spark skips a file that is a week older than the newest it saw.
 EVERY_FILE_ONCE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
-def _open(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+def _open(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -27,10 +28,4 @@ def escape_glob(path: str) -> str:
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob pattern; none if the folder does not exist."""
     file_system, location = _open(spark, f"{escape_glob(folder)}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there."""
-    file_system, location = _open(spark, path)
-    return file_system.exists(location)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])

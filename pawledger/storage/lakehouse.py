@@ -1,18 +1,26 @@
 """One root folder that holds a deployment's tables and stream checkpoints."""
 
 from collections.abc import Mapping, Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pawledger.functions import identifier, literal
+from pawledger.functions.core import quoted
 from pawledger.storage import files
 from pawledger.storage.scratch import scratch_folder
 from pawledger.storage.tables import AppendTable, FeedTable, KeyedTable, SnapshotTable
 
+Fields = Mapping[str, str]
+Table = TypeVar("Table", AppendTable, KeyedTable, SnapshotTable)
 
-def _schema(fields: Mapping[str, str]) -> StructType:
-    return StructType.fromDDL(", ".join(f"{name} {data_type}" for name, data_type in fields.items()))
+
+def _column_list(fields: Fields) -> str:
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in fields.items())
+
+
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 class Lakehouse:
@@ -26,7 +34,7 @@ class Lakehouse:
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.database = database
-        self._tables: dict[str, AppendTable | KeyedTable | SnapshotTable] = {}
+        self._tables = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Lakehouse":
@@ -42,49 +50,62 @@ class Lakehouse:
         """The folder in which a stream saves its progress."""
         return self.path(f"checkpoints/{stream_name}")
 
-    def append_table(self, name: str, fields: Mapping[str, str] | None = None) -> AppendTable:
+    def append_table(self, name: str, fields: Fields | None = None) -> AppendTable:
         """A table that grows batch by batch. Given its ``{name: type}`` fields, it can be read while empty."""
-        return self._tables.setdefault(name, AppendTable(self.spark, self.path(name), fields and _schema(fields)))
+        schema = StructType.fromDDL(_column_list(fields)) if fields else None
+        table = self._remembered(AppendTable(self.spark, self.path(name)))
+        table.schema = table.schema or schema
+        return table
 
-    def feed_table(self, name: str, fields: Mapping[str, str]) -> FeedTable:
+    def feed_table(self, name: str, fields: Fields) -> FeedTable:
         """A table to which several streams append."""
-        return FeedTable(self.spark, self.path(name), _schema(fields))
+        return FeedTable(self.spark, self.path(name), StructType.fromDDL(_column_list(fields)))
 
     def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         """A table that is upserted by key."""
-        return self._tables.setdefault(name, KeyedTable(self.spark, self.path(name), keys))
+        return self._remembered(KeyedTable(self.spark, self.path(name), keys))
 
     def snapshot_table(self, name: str) -> SnapshotTable:
         """A table that is rebuilt whole."""
-        return self._tables.setdefault(name, SnapshotTable(self.spark, self.path(name)))
+        return self._remembered(SnapshotTable(self.spark, self.path(name)))
 
     def catalog_name(self, name: str) -> str:
-        """What SQL calls a registered table."""
-        return f"{identifier(self.database)}.{identifier(name)}"
+        """What SQL calls a listed table."""
+        return f"{quoted(self.database)}.{quoted(name)}"
+
+    def publish(self, name: str, rows: DataFrame, comment: str, quality: str) -> DataFrame:
+        """Replace a snapshot table's contents, point the catalog at them, and return them as stored."""
+        table = self.snapshot_table(name)
+        folder = table.publish(rows)
+        entry = self._list_in_catalog(name, rows, folder, comment, quality)
+        self.spark.sql(f"ALTER TABLE {entry} SET LOCATION {_sql_text(folder)}")
+        return table.read()
 
     def register_batches(self, name: str, comment: str, quality: str) -> DataFrame:
         """List an append table's finished batches in the catalog, and return it as SQL users see it."""
         table = self.append_table(name)
-        entry = self._create(name, table.read(), "PARTITIONED BY (batch_id)", table.path, comment, quality)
-        if partitions := " ".join(f"PARTITION (batch_id = {batch_id})" for batch_id in table.batch_ids()):
-            self.spark.sql(f"ALTER TABLE {entry} ADD IF NOT EXISTS {partitions}")
+        entry = self._list_in_catalog(name, table.read(), table.path, comment, quality, "PARTITIONED BY (batch_id)")
+        partitions = [
+            f"PARTITION (batch_id = {batch_id}) LOCATION {_sql_text(folder)}"
+            for batch_id, folder in table.folders().items()
+        ]
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {entry} ADD IF NOT EXISTS {' '.join(partitions)}")
         return self.spark.table(entry)
 
-    def register_snapshot(self, name: str, comment: str, quality: str) -> DataFrame:
-        """Point the catalog at a snapshot table's latest edition, and return it as SQL users see it."""
-        table = self.snapshot_table(name)
-        rows = table.read()
-        folder = table.folder(table.editions()[-1])
-        entry = self._create(name, rows, "", folder, comment, quality)
-        self.spark.sql(f"ALTER TABLE {entry} SET LOCATION {literal(folder)}")
-        return self.spark.table(entry)
+    def _remembered(self, table: Table) -> Table:
+        """A table object knows the schema it last wrote, so reusing it spares a job that reads it back."""
+        return self._tables.setdefault((type(table), table.path), table)
 
-    def _create(self, name: str, rows: DataFrame, layout: str, folder: str, comment: str, quality: str) -> str:
+    def _list_in_catalog(
+        self, name: str, rows: DataFrame, folder: str, comment: str, quality: str, layout: str = ""
+    ) -> str:
         entry = self.catalog_name(name)
-        columns = ", ".join(f"{identifier(column)} {data_type}" for column, data_type in rows.dtypes)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.database)} LOCATION {literal(self.root)}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {_sql_text(self.root)}")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {entry} ({columns}) USING parquet {layout} "
-            f"LOCATION {literal(folder)} COMMENT {literal(comment)} TBLPROPERTIES (quality = {literal(quality)})"
+            f"""CREATE TABLE IF NOT EXISTS {entry} ({_column_list(dict(rows.dtypes))}) USING parquet {layout}
+                LOCATION {_sql_text(folder)}
+                COMMENT {_sql_text(comment)}
+                TBLPROPERTIES (quality = {_sql_text(quality)})"""
         )
         return entry

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pawledger.storage.files import escape_glob
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -33,4 +35,4 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession, "stage")
     rows.write.parquet(folder, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))

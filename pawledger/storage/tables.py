@@ -1,73 +1,81 @@
-"""Tables kept as numbered Parquet folders.
+"""Tables kept as Parquet folders, one per load.
 
-Every write goes to a folder of its own, which counts once Spark has put its ``_SUCCESS`` marker
-there. A finished folder is never written again. So readers see whole loads only, a retried load
-skips what it already stored, and earlier states stay readable. A table has one writer at a time.
+Every attempt at a write goes to a new folder, which counts once Spark has put its ``_SUCCESS`` marker
+there. Nothing is ever overwritten or removed. So readers see whole loads only, a retried load skips
+what it already stored, and earlier states stay readable. A table has one writer at a time.
 """
 
+import uuid
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from pawledger.storage import files
 
+_BATCH_ID = StructField("batch_id", LongType())
+_DELETED = "_deleted"
+
 
 class EmptyTableError(LookupError):
     """A table was read before any load had written it."""
 
 
+def _finished_folders(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    markers = files.matching(spark, path, f"{pattern}/attempt=*/_SUCCESS")
+    return [marker.removesuffix("/_SUCCESS") for marker in markers]
+
+
 def _read_folders(spark: SparkSession, path: str, folders: list[str], fields: list[StructField]) -> DataFrame:
-    reader = spark.read.schema(StructType(fields))
-    return reader.option("basePath", path).parquet(*folders) if folders else reader.parquet()
+    if not folders:
+        return spark.read.schema(StructType(fields)).parquet()
+    reader = spark.read.schema(StructType(fields).add("attempt", StringType())).option("basePath", path)
+    return reader.parquet(*map(files.escape_glob, folders)).drop("attempt")
 
 
-class _Folders:
-    """Write-once folders named ``<folder_column>=<value>`` below one path."""
+class _Loads:
+    """Write-once folders below one path, told apart by their value of the partition column ``label``."""
 
-    folder_column: str
-    folder_type: DataType
+    label: StructField
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
 
-    def folder(self, value: object) -> str:
-        """The path of one of the table's folders."""
-        return f"{self.path}/{self.folder_column}={value}"
+    def folders(self) -> dict[str, str]:
+        """The folder of each finished load, by its label."""
+        found = _finished_folders(self.spark, self.path, f"{self.label.name}=*")
+        return {folder.split("/")[-2].partition("=")[2]: folder for folder in found}
 
-    def _finished(self) -> list[str]:
-        markers = files.matching(self.spark, self.path, f"{self.folder_column}=*/_SUCCESS")
-        return [marker.split("/")[-2].partition("=")[2] for marker in markers]
+    def new_folder(self, label: object) -> str:
+        """An unused folder for an attempt at a load."""
+        return f"{self.path}/{self.label.name}={label}/attempt={uuid.uuid4()}"
 
-    def _write(self, rows: DataFrame, value: object) -> None:
-        # Only the remains of a failed attempt at this same write can be in the folder.
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self.folder(value))
+    def _write(self, rows: DataFrame, label: object) -> None:
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self.new_folder(label))
         self.schema = rows.schema
 
-    def _read(self, values: Iterable[object]) -> DataFrame:
-        folders = [self.folder(value) for value in values]
+    def _read(self, labels: Iterable[object]) -> DataFrame:
+        finished = self.folders()
+        folders = [finished[str(label)] for label in labels]
         if self.schema is None:
             if not folders:
                 raise EmptyTableError(f"Nothing has been stored at {self.path}")
-            self.schema = self.spark.read.parquet(folders[-1]).schema
-        fields = [*self.schema, StructField(self.folder_column, self.folder_type)]
-        return _read_folders(self.spark, self.path, folders, fields)
+            self.schema = self.spark.read.parquet(files.escape_glob(folders[-1])).schema
+        return _read_folders(self.spark, self.path, folders, [*self.schema, self.label])
 
 
-class AppendTable(_Folders):
+class AppendTable(_Loads):
     """A table that only grows, by one folder per batch."""
 
-    folder_column = "batch_id"
-    folder_type = LongType()
+    label = _BATCH_ID
 
-    def batch_ids(self) -> list[int]:
-        """The stored batches, oldest first."""
-        return sorted(map(int, self._finished()))
+    def batch_ids(self, before: int | None = None) -> list[int]:
+        """The stored batches, or those ``before`` a given one, oldest first."""
+        return sorted(batch_id for batch_id in map(int, self.folders()) if before is None or batch_id < before)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Store rows as a batch, by default the next, unless it is stored already. Returns its id."""
@@ -82,6 +90,11 @@ class AppendTable(_Folders):
         """The rows of some or all batches, with their ``batch_id``."""
         return self._read(self.batch_ids() if batch_ids is None else batch_ids)
 
+    def read_before(self, batch_id: int) -> DataFrame | None:
+        """The rows that were stored before a batch, also on its retry; ``None`` for the first batch."""
+        earlier = self.batch_ids(before=batch_id)
+        return self.read(earlier) if earlier else None
+
 
 class FeedTable:
     """An append table with several writers. Each feed numbers its own batches, in a folder of its own."""
@@ -97,35 +110,34 @@ class FeedTable:
 
     def read(self) -> DataFrame:
         """The rows of all finished batches, with their ``feed`` and ``batch_id``."""
-        markers = files.matching(self.spark, self.path, "feed=*/batch_id=*/_SUCCESS")
-        origin = [StructField("feed", StringType()), StructField("batch_id", LongType())]
-        folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
-        return _read_folders(self.spark, self.path, folders, [*self.schema, *origin])
+        folders = _finished_folders(self.spark, self.path, "feed=*/batch_id=*")
+        fields = [*self.schema, StructField("feed", StringType()), _BATCH_ID]
+        return _read_folders(self.spark, self.path, folders, fields)
 
     def stream(self) -> DataFrame:
-        """The rows as a stream. It cannot tell unfinished batches apart, so run it after the writers."""
+        """The rows as a stream. Rows of a failed attempt can come twice, so its consumers must drop repeats."""
         reader = self.spark.readStream.schema(self.schema).options(**files.EVERY_FILE_ONCE)
         return reader.parquet(f"{files.escape_glob(self.path)}/feed=*")
 
 
-class SnapshotTable(_Folders):
+class SnapshotTable(_Loads):
     """A table that is rebuilt whole. Readers keep the last edition until the next one is complete."""
 
-    folder_column = "edition"
-    folder_type = LongType()
+    label = StructField("edition", LongType())
 
     def editions(self) -> list[int]:
         """The published editions, oldest first."""
-        return sorted(map(int, self._finished()))
+        return sorted(map(int, self.folders()))
 
-    def publish(self, rows: DataFrame) -> DataFrame:
-        """Make these rows the table's contents, and return them as stored."""
-        self._write(rows, max(self.editions(), default=-1) + 1)
-        return self.read()
+    def publish(self, rows: DataFrame) -> str:
+        """Make these rows the table's contents. Returns the folder that holds them."""
+        edition = max(self.editions(), default=-1) + 1
+        self._write(rows, edition)
+        return self.folders()[str(edition)]
 
     def read(self) -> DataFrame:
         """The latest edition."""
-        return self._read(self.editions()[-1:]).drop(self.folder_column)
+        return self._read(self.editions()[-1:]).drop("edition")
 
 
 class Version(NamedTuple):
@@ -133,28 +145,26 @@ class Version(NamedTuple):
 
     batch_id: int
     revision: int
-    kind: str
+    is_full_copy: bool
 
     @classmethod
-    def parse(cls, text: str) -> "Version":
-        batch_id, revision, kind = text.split("-")
-        return cls(int(batch_id), int(revision), kind)
+    def parse(cls, label: str) -> "Version":
+        """The version that a folder's label names."""
+        batch_id, revision, kind = label.split("-")
+        return cls(int(batch_id), int(revision), kind == "full")
 
     def __str__(self) -> str:
-        return f"{self.batch_id:010d}-{self.revision:04d}-{self.kind}"
+        return f"{self.batch_id:010d}-{self.revision:04d}-{'full' if self.is_full_copy else 'changes'}"
 
 
-class KeyedTable(_Folders):
+class KeyedTable(_Loads):
     """A table with one row per non-null key, changed by upserts.
 
-    A load writes only the rows it changes, so its cost follows the batch and not the table. A read
-    lays those changes over the last full copy. After ``fold_after`` change sets, the next load writes
-    a full copy again, which keeps reads cheap.
+    A load writes only the rows it changes, and a read lays those changes over the last full copy.
+    After ``fold_after`` change sets, the next load writes a full copy again, which keeps reads cheap.
     """
 
-    folder_column = "version"
-    folder_type = StringType()
-    DELETED = "_deleted"
+    label = StructField("version", StringType())
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold_after: int = 16):
         super().__init__(spark, path)
@@ -163,7 +173,7 @@ class KeyedTable(_Folders):
 
     def versions(self, as_of: int | None = None) -> list[Version]:
         """The writes so far, or those up to a batch, oldest first."""
-        stored = sorted(map(Version.parse, self._finished()))
+        stored = sorted(map(Version.parse, self.folders()))
         return [version for version in stored if as_of is None or version.batch_id <= as_of]
 
     def has_batch(self, batch_id: int) -> bool:
@@ -178,41 +188,40 @@ class KeyedTable(_Folders):
         return self._state(versions)
 
     def read_before(self, batch_id: int) -> DataFrame | None:
-        """The rows that a batch's load starts from, also on a retry; ``None`` for the first load."""
+        """The rows that a batch's load starts from, also on its retry; ``None`` for the first load."""
         versions = self.versions(batch_id - 1)
         return self._state(versions) if versions else None
 
     def last_write(self) -> tuple[DataFrame, DataFrame]:
         """The rows before and after the latest write, narrowed to the keys it touched where that is known."""
         *earlier, last = self.versions()
-        written = self._read([last]).drop(self.folder_column)
-        after = written.where(f"NOT {self.DELETED}").drop(self.DELETED)
+        written = self._read([last]).drop("version")
+        after = _surviving(written)
         if not earlier:
             return after.limit(0), after
         before = self._state(earlier)
-        if last.kind == "changes":
-            before = before.join(written.select(self.keys), self.keys, "left_semi")
-        return before, after
+        return (before if last.is_full_copy else before.join(written, self.keys, "left_semi")), after
 
-    def upsert(self, rows: DataFrame, batch_id: int, delete_when: str = "false") -> None:
+    def upsert(self, rows: DataFrame, batch_id: int, delete_when: Column | None = None) -> None:
         """Insert or replace rows by key, and delete the keys of those that meet ``delete_when``."""
-        self._commit(rows.withColumn(self.DELETED, F.expr(delete_when)), batch_id)
+        is_deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
+        self._store(rows.withColumn(_DELETED, is_deleted), batch_id)
 
     def replace(self, scope: DataFrame, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the only rows that match ``scope``, whose columns are some or all of the keys.
 
         Without ``batch_id`` this is a repair, which leaves the numbering of later batches alone.
         """
-        marked = rows.withColumn(self.DELETED, F.lit(False))
+        changes = rows.withColumn(_DELETED, F.lit(False))
         if self.versions():
             present = self.read().select(self.keys).join(scope, scope.columns, "left_semi")
-            marked = marked.join(present, self.keys, "full").fillna({self.DELETED: True})
-        self._commit(marked.select(*rows.columns, self.DELETED), batch_id)
+            changes = changes.join(present, self.keys, "full").fillna({_DELETED: True})
+        self._store(changes.select(*rows.columns, _DELETED), batch_id)
 
-    def _commit(self, changes: DataFrame, batch_id: int | None) -> None:
+    def _store(self, changes: DataFrame, batch_id: int | None) -> None:
         versions = self.versions()
         if not versions:
-            self._write(changes.where(f"NOT {self.DELETED}"), Version(batch_id or 0, 0, "full"))
+            self._write(changes, Version(batch_id or 0, 0, is_full_copy=True))
             return
         last = versions[-1]
         if batch_id is None:
@@ -223,30 +232,30 @@ class KeyedTable(_Folders):
             return
         else:
             raise ValueError(f"Batch {batch_id} comes too late for {self.path}, which is at {last.batch_id}")
-        if len(_since_full_copy(versions)) > self.fold_after:
-            self._write(self._overlay(self._marked_state(versions), changes), Version(*position, "full"))
-        else:
-            self._write(changes, Version(*position, "changes"))
+        is_due_for_copy = len(_since_full_copy(versions)) > self.fold_after
+        if is_due_for_copy:
+            changes = self._overlay(self._state(versions), changes).withColumn(_DELETED, F.lit(False))
+        self._write(changes, Version(*position, is_due_for_copy))
 
     def _state(self, versions: list[Version]) -> DataFrame:
-        return self._marked_state(versions).drop(self.DELETED)
-
-    def _marked_state(self, versions: list[Version]) -> DataFrame:
         full_copy, *change_sets = _since_full_copy(versions)
-        rows = self._read([full_copy]).drop(self.folder_column)
+        rows = _surviving(self._read([full_copy]).drop("version"))
         if not change_sets:
             return rows
         changes = self._read(change_sets)
         if len(change_sets) > 1:
-            newest_first = Window.partitionBy(self.keys).orderBy(F.desc(self.folder_column))
-            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return self._overlay(rows, changes.drop(self.folder_column, "_age"))
+            age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc("version")))
+            changes = changes.withColumn("_age", age).where("_age = 1")
+        return self._overlay(rows, changes.drop("version", "_age"))
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes.select(self.keys), self.keys, "left_anti")
-        return changes.where(f"NOT {self.DELETED}").unionByName(untouched)
+        return _surviving(changes).unionByName(rows.join(changes, self.keys, "left_anti"))
+
+
+def _surviving(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col(_DELETED)).drop(_DELETED)
 
 
 def _since_full_copy(versions: list[Version]) -> list[Version]:
-    start = max(place for place, version in enumerate(versions) if version.kind == "full")
+    start = max(place for place, version in enumerate(versions) if version.is_full_copy)
     return versions[start:]

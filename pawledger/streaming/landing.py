@@ -1,13 +1,14 @@
 """Taking landed CSV files into the raw archive, each exactly once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pawledger.functions import exprs, literal, rows_of
-from pawledger.plans.bronze.archive import archive_rows, raw_archive
-from pawledger.plans.landing.inspection import file_contents, malformed_lines
+from pawledger.plans.bronze.archive import archive_rows
+from pawledger.plans.landing.inspection import malformed_lines
 from pawledger.session import run_together
-from pawledger.sources.dialects import CANONICAL_COLUMNS
-from pawledger.sources.landing import LandingFolder, as_export_rows
+from pawledger.sources.landing import LandingFolder
 from pawledger.storage import FeedTable, Lakehouse
 from pawledger.streaming.runner import catch_up
 
@@ -26,7 +27,7 @@ MALFORMED_FIELDS = dict.fromkeys(["source_system", "file_path", "reason", "raw_l
 
 
 def file_log(lakehouse: Lakehouse) -> FeedTable:
-    """One row for each file with a record that was read, saying what it held."""
+    """One row for each file that was read and was not empty, saying what it held."""
     return lakehouse.feed_table("landed_files", FILE_LOG_FIELDS)
 
 
@@ -43,57 +44,36 @@ def scan_landing(
 ) -> list[int]:
     """Read a folder's new files: archive their records, set malformed lines aside, and log each file.
 
+    Lines are parsed once; the two smaller tables are taken from a few columns of the archived batch.
     Returns the ids of the batches that this run wrote under the folder's name.
     """
+    rejects, log = malformed_records(lakehouse).feed(folder.name), file_log(lakehouse).feed(folder.name)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        records = folder.records(batch, arrivals).persist()
-        try:
-            run_together(
-                lakehouse.spark,
-                [
-                    lambda: archive_rows(lakehouse, folder.name, as_export_rows(records), batch_id),
-                    lambda: malformed_records(lakehouse).feed(folder.name).append(malformed_lines(records), batch_id),
-                    lambda: file_log(lakehouse).feed(folder.name).append(file_contents(records), batch_id),
-                ],
-            )
-        finally:
-            records.unpersist()
+        headers, records = folder.parse(batch, arrivals)
+        archived = archive_rows(lakehouse, folder.name, records, batch_id)
+        run_together(
+            lakehouse.spark,
+            [
+                lambda: rejects.append(malformed_lines(archived, line="raw_line"), batch_id),
+                lambda: log.append(_file_contents(headers, archived), batch_id),
+            ],
+        )
 
     return catch_up(folder.stream(lakehouse.spark, max_batch_bytes), lakehouse, f"landing_{folder.name}", store)
 
 
-def archive_feed(lakehouse: Lakehouse, exports: DataFrame, feed: str = "exports") -> None:
-    """Append what is new on a stream of export rows to the raw archive."""
-    catch_up(exports, lakehouse, f"archive_{feed}", lambda batch, batch_id: archive_rows(lakehouse, feed, batch, batch_id))
-
-
-def column_census(lakehouse: Lakehouse) -> DataFrame:
-    """Each column that a source ever sent: the ``first_batch`` with it, and how the archive fills it."""
-    column = ["source_system", "column_name"]
-    files = file_log(lakehouse).read().where("record_count > 0")
-    sent = files.selectExpr("source_system", "batch_id", "explode(column_names) AS column_name")
-    archive = raw_archive(lakehouse).read()
-    measures = [f"struct(count({name}) AS filled, min({name}) AS least) AS {name}" for name in CANONICAL_COLUMNS]
-    agreed = (
-        archive.groupBy("source_system")
-        .agg(*exprs(*measures))
-        .selectExpr(
-            "source_system",
-            rows_of(f"{literal(name)} AS column_name, {name}.filled, {name}.least" for name in CANONICAL_COLUMNS),
-        )
-    )
-    extra = (
-        archive.selectExpr("source_system", "explode(extra_columns) AS (column_name, value)")
-        .groupBy(column)
-        .agg(*exprs("count(value) AS filled", "min(value) AS least"))
-    )
-    return (
-        sent.groupBy(column)
-        .agg(*exprs("min(batch_id) AS first_batch"))
-        .join(agreed.unionByName(extra), column)
-        .join(archive.groupBy("source_system").count(), "source_system")
-        .selectExpr(
-            *column, "first_batch", "filled AS filled_count", "count - filled AS null_count", "least AS least_value"
-        )
+def _file_contents(headers: DataFrame, records: DataFrame) -> DataFrame:
+    counts = records.groupBy("file_path").agg(
+        F.count_if(F.isnull("defect")).alias("record_count"),
+        F.count("defect").alias("malformed_count"),
+        F.sum("filled_values").alias("filled_values"),
+        F.sum("value_chars").alias("value_chars"),
     )
+    described = headers.withColumn("column_names", F.map_keys("places")).join(counts, "file_path", "left")
+    return described.select(*FILE_LOG_FIELDS).fillna(0)
+
+
+def archive_feed(lakehouse: Lakehouse, exports: DataFrame, feed: str = "exports") -> list[int]:
+    """Append what is new on a stream of export rows to the raw archive. Returns the ids of the batches."""
+    return catch_up(exports, lakehouse, f"archive_{feed}", partial(archive_rows, lakehouse, feed))

@@ -6,7 +6,6 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pawledger.functions import exprs
 from pawledger.operators.expectations import Rule, all_hold
 from pawledger.plans.silver.model import typed_rows
 from pawledger.plans.silver.rules import CORE_ROW_RULES
@@ -19,7 +18,7 @@ ALERT_ABOVE = Fraction(1, 20)
 
 def verdicts(exports: DataFrame, rules: Sequence[Rule] = CORE_ROW_RULES) -> DataFrame:
     """Each export row's source, arrival and whether it breaks a rule. Works on streams."""
-    return typed_rows(exports).selectExpr("source_system", "landed_at", f"NOT {all_hold(rules)} AS is_bad")
+    return typed_rows(exports).select("source_system", "landed_at", (~all_hold(rules)).alias("is_bad"))
 
 
 def monitor_table(lakehouse: Lakehouse) -> SnapshotTable:
@@ -36,23 +35,27 @@ def watch_quality(
     periods are summed from those days, so a row is counted once rather than once per period.
     """
     days = judged.groupBy("source_system", F.window("landed_at", "1 day").alias("day")).agg(
-        *exprs("count(*) AS row_count", "count_if(is_bad) AS failed_rows")
+        F.count("*").alias("rows"), F.count_if("is_bad").alias("bad_rows")
     )
 
     def publish(counted: DataFrame, _batch_id: int) -> None:
-        periods = (
-            counted.groupBy("source_system", F.window("day.start", f"{period_days:d} days", "1 day"))
-            .agg(*exprs("sum(row_count) AS row_count", "sum(failed_rows) AS failed_rows"))
-            .selectExpr(
-                "source_system",
-                "window.start AS period_start",
-                "window.end AS period_end",
-                "row_count",
-                "failed_rows",
-                "failed_rows / row_count AS failure_rate",
-                f"failed_rows * {alert_above.denominator} > row_count * {alert_above.numerator} AS is_alert",
-            )
-        )
-        monitor_table(lakehouse).publish(periods)
+        monitor_table(lakehouse).publish(_periods(counted, period_days, alert_above))
 
     catch_up(days, lakehouse, "quality_monitor", publish, output_mode="complete")
+
+
+def _periods(days: DataFrame, period_days: int, alert_above: Fraction) -> DataFrame:
+    rows, failed = F.col("row_count"), F.col("failed_rows")
+    return (
+        days.groupBy("source_system", F.window("day.start", f"{period_days} days", "1 day"))
+        .agg(F.sum("rows").alias("row_count"), F.sum("bad_rows").alias("failed_rows"))
+        .select(
+            "source_system",
+            F.col("window.start").alias("period_start"),
+            F.col("window.end").alias("period_end"),
+            rows,
+            failed,
+            (failed / rows).alias("failure_rate"),
+            (failed * alert_above.denominator > rows * alert_above.numerator).alias("is_alert"),
+        )
+    )

@@ -6,8 +6,11 @@ The jobs that keep state load the feeds' history in three steps, restarting from
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pawledger.plans.bronze.archive import raw_archive, with_lineage
+from pawledger.operators.columns import union_by_name
+from pawledger.plans.bronze.archive import read_archive, with_lineage
+from pawledger.plans.bronze.entities import ENTITIES
 from pawledger.plans.periods import LOAD_CUTOFFS, REPORTING_DATE
 from pawledger.plans.silver.records import record_table
 from pawledger.sources.dialects import CANONICAL_COLUMNS
@@ -49,12 +52,23 @@ def bronze_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
     return _bronze(spark, data_dir, "invoice")
 
 
+def streaming_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all five bronze tables into the catalog at once, and count what SQL finds there per source and day."""
+    lakehouse = Lakehouse.fresh(spark)
+    load_entities(lakehouse, with_lineage(stream_exports(spark, data_dir)))
+    rows = union_by_name(
+        spark.table(lakehouse.catalog_name(name)).select(F.lit(name).alias("table_name"), "source_system", "ingest_date")
+        for name in (entity.table_name for entity in ENTITIES.values())
+    )
+    return rows.groupBy(rows.columns).agg(F.count("*").alias("row_count"))
+
+
 def raw_export_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every received row as it came, with its lineage, for replay and audit."""
     lakehouse = Lakehouse.fresh(spark)
     archive_feed(lakehouse, stream_exports(spark, data_dir))
     lineage = ["source_system", "file_name", "ingest_timestamp", "ingest_date", "record_hash", "batch_id"]
-    return raw_archive(lakehouse).read().selectExpr(*CANONICAL_COLUMNS, *lineage)
+    return read_archive(lakehouse).select(*CANONICAL_COLUMNS, *lineage)
 
 
 def idempotent_append(spark: SparkSession, data_dir: str) -> DataFrame:

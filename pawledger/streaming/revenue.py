@@ -1,22 +1,23 @@
 """Daily revenue per hospital, kept current as invoices and visits are corrected.
 
 A correction can change an amount, move an invoice to another visit, or move a visit with all its
-invoices to another day or hospital. So each batch takes back what the affected invoices contributed
+invoices to another day or hospital. So each batch takes back what the affected visits contributed
 before it and adds what they contribute now. Report rows that it does not touch are not rewritten.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pawledger.functions import exprs
-from pawledger.functions.money import NET_AMOUNT, total
+from pawledger.functions.money import net_amount, total
 from pawledger.operators.columns import union_by_name
+from pawledger.operators.joins import look_up
 from pawledger.operators.versions import merge_latest
-from pawledger.plans.gold.billing import IS_PAID
+from pawledger.plans.gold.billing import is_paid
 from pawledger.plans.silver.model import INVOICES, VISITS, SilverTable, typed_rows
 from pawledger.session import run_together
-from pawledger.storage import KeyedTable, Lakehouse
+from pawledger.storage import KeyedTable, Lakehouse, materialize
 from pawledger.streaming.runner import catch_up
 
 _GRAIN = ["source_system", "hospital_id", "revenue_date"]
@@ -27,7 +28,7 @@ _VISIT = VISITS.natural_key
 def billing_versions(exports: DataFrame) -> DataFrame:
     """The part of export rows that bears on revenue. Works on streams."""
     columns = dict.fromkeys([*_VISIT, "invoice_id", *_RANKINGS[VISITS], *_RANKINGS[INVOICES], "landed_at"])
-    return typed_rows(exports).where(VISITS.accepts).selectExpr(*columns)
+    return typed_rows(exports).where(VISITS.accepts).select(*columns)
 
 
 def revenue_table(lakehouse: Lakehouse) -> KeyedTable:
@@ -51,33 +52,35 @@ def _apply_batch(lakehouse: Lakehouse, batch: DataFrame, batch_id: int) -> None:
     report = revenue_table(lakehouse)
     standing = report.read_before(batch_id)
     if standing is None:
-        report.upsert(_summed(_contributions(visits.read(), invoices.read())), batch_id)
-        return
+        entries = _contributions(visits.read(), invoices.read())
+    else:
+        entries = union_by_name([standing, _corrections(visits, invoices, batch_id)])
+    days = entries.groupBy(_GRAIN).agg(
+        F.sum("invoice_count").alias("invoice_count"),
+        total("net_revenue").alias("net_revenue"),
+        total("paid_revenue").alias("paid_revenue"),
+        F.count("visit_id").alias("changes"),
+    )
+    report.upsert(days.where("changes > 0").drop("changes"), batch_id, delete_when=F.col("invoice_count") == 0)
+
 
-    touched = [visits.last_write()[1], *invoices.last_write()]
-    affected = union_by_name(rows.select(_VISIT) for rows in touched).distinct()
+def _corrections(visits: KeyedTable, invoices: KeyedTable, batch_id: int) -> DataFrame:
+    """The earlier contributions of the visits that a batch affects, negated, and their present ones."""
+    _, changed_visits = visits.last_write()
+    touched = [changed_visits, *invoices.last_write()]
+    affected = materialize(union_by_name(rows.select(_VISIT) for rows in touched).distinct())
 
-    def of_affected(state: KeyedTable, as_of: int) -> DataFrame:
-        return state.read(as_of).join(affected, _VISIT, "left_semi")
+    def contributions_after(batch: int, sign: int) -> DataFrame:
+        states = [look_up(state.read(as_of=batch), affected, _VISIT, "left_semi") for state in (visits, invoices)]
+        return _contributions(*states, sign)
 
-    taken_back = _contributions(of_affected(visits, batch_id - 1), of_affected(invoices, batch_id - 1), sign=-1)
-    added = _contributions(of_affected(visits, batch_id), of_affected(invoices, batch_id))
-    entries = union_by_name([taken_back.union(added).selectExpr("*", "true AS is_change"), standing])
-    changed = _summed(entries, "any(is_change) AS is_changed").where("is_changed").drop("is_changed")
-    report.upsert(changed, batch_id, delete_when="invoice_count = 0")
+    return contributions_after(batch_id - 1, sign=-1).union(contributions_after(batch_id, sign=1))
 
 
 def _contributions(visits: DataFrame, invoices: DataFrame, sign: int = 1) -> DataFrame:
     bills = invoices.groupBy(_VISIT).agg(
-        *exprs(
-            f"{sign} * count(*) AS invoice_count",
-            f"{sign} * {total(NET_AMOUNT)} AS net_revenue",
-            f"{sign} * {total(NET_AMOUNT, where=IS_PAID)} AS paid_revenue",
-        )
+        (sign * F.count("*")).alias("invoice_count"),
+        (sign * total(net_amount())).alias("net_revenue"),
+        (sign * total(net_amount(), where=is_paid())).alias("paid_revenue"),
     )
-    return bills.join(visits.selectExpr(*_VISIT, "hospital_id", "visit_date AS revenue_date"), _VISIT)
-
-
-def _summed(entries: DataFrame, *further: str) -> DataFrame:
-    sums = [f"{total(name)} AS {name}" for name in ("net_revenue", "paid_revenue")]
-    return entries.groupBy(_GRAIN).agg(*exprs("sum(invoice_count) AS invoice_count", *sums, *further))
+    return bills.join(visits.select(*_VISIT, "hospital_id", F.col("visit_date").alias("revenue_date")), _VISIT)

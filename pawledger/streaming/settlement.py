@@ -5,21 +5,23 @@ make an old settlement the relevant one. So no status may ever be forgotten, whi
 stream's state store. The statuses are kept in a table, and each batch re-derives its own invoices.
 """
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pawledger.functions import exprs
-from pawledger.functions.clock import instant_literal
-from pawledger.operators.joins import look_up
+from pawledger.functions.clock import instant
+from pawledger.operators.columns import lead_with
+from pawledger.operators.joins import look_up, with_keys_of
 from pawledger.plans.silver.model import INVOICES, typed_rows
 from pawledger.storage import KeyedTable, Lakehouse
 from pawledger.streaming.runner import catch_up
 
-OVERDUE_AFTER_HOURS = 720
+OVERDUE_AFTER = timedelta(hours=720)
 
 _INVOICE = INVOICES.natural_key
+_MICROSECOND = timedelta(microseconds=1)
 
 
 def status_events(exports: DataFrame) -> DataFrame:
@@ -33,21 +35,15 @@ def status_events(exports: DataFrame) -> DataFrame:
 
 def settle(events: DataFrame) -> DataFrame:
     """Per invoice that was ever pending: since when, and its first settlement from then on. Paid wins a tie."""
-    pending = events.where("payment_status = 'Pending'").groupBy(_INVOICE).agg(*exprs("min(updated_at) AS pending_since"))
-
-    def first(status: str) -> str:
-        return f"min(updated_at) FILTER (WHERE payment_status = '{status}' AND updated_at >= pending_since)"
-
+    status, time = F.col("payment_status"), F.col("updated_at")
+    pending = events.where(status == "Pending").groupBy(_INVOICE).agg(F.min(time).alias("pending_since"))
+    paid_at, settled_at = F.min(F.when(status == "Paid", time)), F.min(F.when(status != "Pending", time))
+    outcome = F.when(paid_at == settled_at, "Paid").when(settled_at.isNotNull(), "Failed")
     return (
         look_up(events, pending, _INVOICE, "inner")
+        .where(time >= F.col("pending_since"))
         .groupBy(*_INVOICE, "pending_since")
-        .agg(*exprs(f"{first('Paid')} AS paid_at", f"least({first('Paid')}, {first('Failed')}) AS settled_at"))
-        .selectExpr(
-            *_INVOICE,
-            "pending_since",
-            "settled_at",
-            "CASE WHEN paid_at = settled_at THEN 'Paid' WHEN settled_at IS NOT NULL THEN 'Failed' END AS outcome",
-        )
+        .agg(settled_at.alias("settled_at"), outcome.alias("outcome"))
     )
 
 
@@ -62,27 +58,20 @@ def track_settlements(lakehouse: Lakehouse, events: DataFrame) -> None:
 
 def _apply_batch(lakehouse: Lakehouse, batch: DataFrame, batch_id: int) -> None:
     log = lakehouse.append_table("invoice_statuses")
-    log.append(batch.drop("landed_at"), batch_id)
-    events = log.read([batch_id])
-    if earlier := [other for other in log.batch_ids() if other < batch_id]:
-        events = events.unionByName(log.read(earlier).join(events.select(_INVOICE).distinct(), _INVOICE, "left_semi"))
+    events = log.read([log.append(batch.drop("landed_at"), batch_id)])
+    if (earlier := log.read_before(batch_id)) is not None:
+        events = events.unionByName(with_keys_of(earlier, events, _INVOICE))
     _settlement_table(lakehouse).upsert(settle(events), batch_id)
 
 
-def read_settlements(lakehouse: Lakehouse, now: date | datetime, overdue_hours: int = OVERDUE_AFTER_HOURS) -> DataFrame:
+def read_settlements(lakehouse: Lakehouse, now: date | datetime, overdue_after: timedelta = OVERDUE_AFTER) -> DataFrame:
     """The stored settlements, with the time each took and whether it took, or is taking, too long."""
-
-    def waited_micros(until: str) -> str:
-        return f"(unix_micros({until}) - unix_micros(pending_since))"
-
-    allowed_micros = overdue_hours * 3600 * 10**6
-    return (
-        _settlement_table(lakehouse)
-        .read()
-        .selectExpr(
-            "source_system",
-            "* EXCEPT (source_system)",
-            f"{waited_micros('settled_at')} DIV 1000000 AS wait_seconds",
-            f"{waited_micros(f'coalesce(settled_at, {instant_literal(now)})')} > {allowed_micros} AS is_overdue",
-        )
+    # Subtracting timestamps would follow the session's wall clock, which jumps with daylight saving time.
+    waited_micros = F.unix_micros(F.coalesce("settled_at", instant(now))) - F.unix_micros("pending_since")
+    whole_seconds = F.call_function("div", waited_micros, F.lit(10**6))
+    return lead_with(_settlement_table(lakehouse).read(), "source_system").withColumns(
+        {
+            "wait_seconds": F.when(F.isnotnull("settled_at"), whole_seconds),
+            "is_overdue": waited_micros > overdue_after // _MICROSECOND,
+        }
     )
