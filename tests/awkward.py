@@ -110,13 +110,13 @@ def _file_content(draw: random.Random, source: str) -> str:
     damage = ["{},extra", '{},"open', '"closed"late,{}', " ", "lonely", "{}\n"]
     lines = [draw.choice(damage).format(line) if draw.random() < 0.12 else line for line in lines]
     line_end = draw.choice(["\n", "\r\n"])
-    return draw.choice(["", "﻿", line_end, "﻿" + line_end]) + line_end.join(lines) + draw.choice(["", line_end])
+    return draw.choice(["", "\ufeff", line_end, "\ufeff" + line_end]) + line_end.join(lines) + draw.choice(["", line_end])
 
 
 def _landing_files(draw: random.Random) -> list[tuple]:
     files = []
     for source in [*COLUMN_MAPS, "hospital_f"]:
-        contents = [*(_file_content(draw, source) for _ in range(6)), draw.choice(["", "﻿", "\r\n\n"])]
+        contents = [*(_file_content(draw, source) for _ in range(6)), draw.choice(["", "\ufeff", "\r\n\n"])]
         for number, content in enumerate(contents):
             name, landed_at = f"export {number}+é%41.csv", draw.choice(ARRIVALS)
             files.append((f"raw/{source}/day/{name}", source, landed_at, content))

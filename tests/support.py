@@ -4,24 +4,27 @@ import csv
 import io
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pawledger.catalog import Query
 from pawledger.sources.dialects import CANONICAL_COLUMNS, DIALECTS
+from pawledger.storage import Lakehouse
 
 # A made-up export row that passes every rule. Tests state only how theirs differ from it.
 SOUND_ROW = {
     **dict.fromkeys(CANONICAL_COLUMNS),
-    **{f"{entity}_id": f"{entity[0].upper()}1" for entity in "visit hospital pet owner doctor treatment invoice".split()},
+    **{name: f"{name[0].upper()}1" for name in CANONICAL_COLUMNS if name.endswith("_id")},
     "visit_date": "2025-01-10",
     "hospital_name": "North",
     "pet_name": "Rex",
@@ -73,6 +76,25 @@ def land(path: Path, content: str, landed_at: datetime = SOUND_ROW["landed_at"])
     os.utime(path, (seconds, seconds))
 
 
+def reopened(lakehouse: Lakehouse) -> Lakehouse:
+    """The same lakehouse as a new process would find it, with nothing remembered."""
+    return Lakehouse(lakehouse.spark, lakehouse.root, lakehouse.database)
+
+
+@contextmanager
+def failing_writes(lakehouse: Lakehouse, table: str) -> Iterator[None]:
+    """Let every write to one table fail."""
+    write = DataFrameWriter.parquet
+
+    def write_or_fail(writer: DataFrameWriter, path: str, **options: object) -> None:
+        if path.startswith(f"{lakehouse.path(table)}/"):
+            raise OSError("planted failure")
+        write(writer, path, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", write_or_fail):
+        yield
+
+
 def _plain(value: object) -> object:
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)
