@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +20,12 @@ from pawledger.functions.core import ColumnOrName
 from pawledger.session import run_together
 from pawledger.storage import materialize
 
-_FIT = {"featuresCol": "_features", "labelCol": "_label", "weightCol": "count", "regParam": 1e-3, "tol": 1e-5}
+_FIT = {"featuresCol": "_features", "labelCol": "_label", "weightCol": "count", "regParam": 1e-3, "tol": 1e-4}
 
 # The order in which tasks add floats varies. Predictions are cut off well above that noise.
 _PREDICTION_DIGITS = 6
 
+_FEATURE_SLOTS = 2**13
 _FEATURE_STEPS_PER_UNIT = 5
 # Points that lie in a few tight clumps need one of the finer grids to give every cluster some cells.
 _CLUSTER_STEPS_PER_UNIT = (10, 10**3, 10**6, 10**12)
@@ -42,17 +44,18 @@ def _cell_columns(rows: DataFrame, features: Sequence[str]) -> list[ColumnOrName
     ]
 
 
-def _fit_and_score(
-    estimator: Estimator, cells: DataFrame, cases: DataFrame, features: Sequence[str], slots: int, name: str
-) -> DataFrame:
-    """Hashing the features into ``slots`` needs no list of categories, and accepts null and unseen ones."""
-    hasher = FeatureHasher(inputCols=list(features), outputCol="_features", numFeatures=slots)
-    scored = estimator.fit(hasher.transform(cells)).transform(hasher.transform(cases))
-    return scored.select(*cases.columns, F.round("prediction", _PREDICTION_DIGITS).alias(name))
+def _stored_in_order(cells: DataFrame) -> DataFrame:
+    return materialize(cells.sortWithinPartitions(cells.columns))
+
+
+def _fit_and_score(estimator: Estimator, cells: DataFrame, cases: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Hashing the features into slots needs no list of categories, and accepts null and unseen ones."""
+    hasher = FeatureHasher(inputCols=list(features), outputCol="_features", numFeatures=_FEATURE_SLOTS)
+    return estimator.fit(hasher.transform(cells)).transform(hasher.transform(cases))
 
 
 def predict_probability(
-    examples: DataFrame, cases: DataFrame, features: Sequence[str], label: str, name: str, slots: int = 2**8
+    examples: DataFrame, cases: DataFrame, features: Sequence[str], label: str, name: str
 ) -> DataFrame:
     """Add to ``cases`` the probability of a boolean ``label``, by logistic regression on ``examples``.
 
@@ -60,23 +63,26 @@ def predict_probability(
     of both outcomes, every case gets the smoothed share of true ones.
     """
     outcome = F.col(label).cast("double").alias("_label")
-    cells = materialize(examples.groupBy(*_cell_columns(examples, features), outcome).count())
-    true, seen = cells.agg(F.sum(F.col("_label") * F.col("count")), F.sum("count")).fillna(0).first()
-    if true in (0, seen):
-        return cases.withColumn(name, F.lit((true + 1) / (seen + 2)))
-    return _fit_and_score(GeneralizedLinearRegression(family="binomial", **_FIT), cells, cases, features, slots, name)
+    cells = _stored_in_order(examples.groupBy(*_cell_columns(examples, features), outcome).count())
+    true, seen = cells.agg(F.sum(F.col("_label") * F.col("count")), F.sum("count")).first()
+    if not true or true == seen:
+        return cases.withColumn(name, F.lit(((true or 0) + 1) / ((seen or 0) + 2)))
+    scored = _fit_and_score(LogisticRegression(**_FIT), cells, cases, features)
+    probability = vector_to_array(F.col("probability"))[1]
+    return scored.select(*cases.columns, F.round(probability, _PREDICTION_DIGITS).alias(name))
 
 
 def predict_value(
-    examples: DataFrame, cases: DataFrame, features: Sequence[str], label: ColumnOrName, name: str, slots: int = 2**13
+    examples: DataFrame, cases: DataFrame, features: Sequence[str], label: ColumnOrName, name: str
 ) -> DataFrame:
     """Add to ``cases`` the expected numeric ``label``, by ridge regression on ``examples``; 0 without any."""
     by_cell = examples.groupBy(_cell_columns(examples, features))
-    cells = materialize(by_cell.agg(F.avg(label).alias("_label"), F.count("*").alias("count")))
-    least, greatest = cells.agg(F.min("_label"), F.max("_label")).fillna(0).first()
+    cells = _stored_in_order(by_cell.agg(F.avg(label).alias("_label"), F.count("*").alias("count")))
+    least, greatest = cells.agg(F.min("_label"), F.max("_label")).first()
     if least == greatest:
-        return cases.withColumn(name, F.lit(least))
-    return _fit_and_score(LinearRegression(**_FIT), cells, cases, features, slots, name)
+        return cases.withColumn(name, F.lit(least or 0.0))
+    scored = _fit_and_score(LinearRegression(**_FIT), cells, cases, features)
+    return scored.select(*cases.columns, F.round("prediction", _PREDICTION_DIGITS).alias(name))
 
 
 def _standardized(rows: DataFrame, features: Sequence[Column]) -> list[Column]:
@@ -93,7 +99,7 @@ def cluster(rows: DataFrame, features: Sequence[Column], k: int, name: str, rest
     scaled = _standardized(rows, features)
     for steps_per_unit in _CLUSTER_STEPS_PER_UNIT:
         placed = rows.withColumn("_point", F.array(*(_on_grid(value, steps_per_unit) for value in scaled)))
-        cells = materialize(placed.groupBy("_point").count())
+        cells = _stored_in_order(placed.groupBy("_point").count())
         if (cell_count := cells.count()) >= k * _CELLS_PER_CLUSTER:
             break
     if cell_count < 2:

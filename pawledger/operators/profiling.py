@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pawledger.functions.core import one_row_each, row_of
+from pawledger.functions.core import ColumnOrName, one_row_each, row_of
 from pawledger.functions.values import is_written_as, read_as
 
 # 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
@@ -15,24 +15,25 @@ _NARROWEST_FIRST = ("bigint", "double", "date", "timestamp", "boolean")
 _NUMBER_TYPES = ("bigint", "double")
 
 
-def distinct_sketch(value: str, *qualifiers: str) -> Column:
-    """A mergeable HyperLogLog sketch of the distinct non-null values, told apart also by their qualifiers."""
-    return F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value, *qualifiers)), SKETCH_PRECISION)
+def distinct_sketch(value_hash: ColumnOrName) -> Column:
+    """A mergeable HyperLogLog sketch of distinct values, given their 64-bit hashes. Nulls do not count."""
+    return F.hll_sketch_agg(value_hash, SKETCH_PRECISION)
 
 
 def profile_columns(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group and text column: rows, nulls, least and greatest length, and estimated distinct values."""
+    # Sketches are built outside generated code, so each text is reduced to two numbers beforehand.
     return (
         rows.select(*by, F.posexplode(F.array(*columns)).alias("column_no", "value"))
-        .withColumn("length", F.length("value"))
+        .withColumns({"length": F.length("value"), "value_hash": F.when(F.isnotnull("value"), F.xxhash64("value"))})
         .groupBy(*by, "column_no")
         .agg(
             F.get(F.lit(list(columns)), "column_no").alias("column_name"),
             F.count("*").alias("row_count"),
-            F.count_if(F.isnull("value")).alias("null_count"),
+            (F.count("*") - F.count("length")).alias("null_count"),
             F.min("length").alias("min_length"),
             F.max("length").alias("max_length"),
-            F.hll_sketch_estimate(distinct_sketch("value")).alias("approx_distinct"),
+            F.hll_sketch_estimate(distinct_sketch("value_hash")).alias("approx_distinct"),
         )
         .drop("column_no")
     )

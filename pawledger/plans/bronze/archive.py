@@ -1,5 +1,7 @@
 """Lineage, and the raw archive from which every later table can be rebuilt."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,11 +44,19 @@ def with_lineage(exports: DataFrame) -> DataFrame:
     The ingest clock is the file's arrival rather than the time of the run, so a retry or a replay
     gives the very same rows.
     """
-    stamped = exports.withColumns(
-        {"file_name": file_name(), "ingest_timestamp": F.col("landed_at"), "ingest_date": utc_day("landed_at")}
-    )
-    lineage = ["source_system", "file_name", utc_text("ingest_timestamp"), F.col("ingest_date").cast("string")]
-    return stamped.withColumn("record_hash", joined_hash([*CANONICAL_COLUMNS, *lineage]))
+    return exports.withColumns(_lineage())
+
+
+@cache
+def _lineage() -> dict[str, Column]:
+    day = utc_day("landed_at")
+    delivery = ["source_system", file_name(), utc_text("landed_at"), day.cast("string")]
+    return {
+        "file_name": file_name(),
+        "ingest_timestamp": F.col("landed_at"),
+        "ingest_date": day,
+        "record_hash": joined_hash([*CANONICAL_COLUMNS, *delivery]),
+    }
 
 
 def _archive(lakehouse: Lakehouse) -> FeedTable:

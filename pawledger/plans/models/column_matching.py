@@ -1,7 +1,7 @@
 """Proposing the column map of a new source.
 
-Spark reduces every column to histograms of how its values begin, end and are shaped, and compares the
-new columns' histograms with those of the mapped sources. That leaves one score per pair of columns, a
+Spark reduces every column to histograms of its values and of their beginnings, ends and lengths, and compares
+the new columns' histograms with those of the mapped sources. That leaves one score per pair of columns, a
 table as small as the two schemas, in which names are weighed in and the matches are picked.
 """
 
@@ -28,9 +28,8 @@ _SUGGESTION = pa.schema({"source_column": pa.string(), "suggested_column": pa.st
 
 
 def _traits(value: Column) -> list[Column]:
-    """How a value begins and ends, its pattern of capitals, small letters and digits, and its length."""
-    pattern = F.mask(value, F.lit(None).cast("string"), F.lit("x"), F.lit("9"))
-    return [F.substring(value, 1, 3), F.substring(value, -3, 3), pattern, F.octet_length(value)]
+    """A value as a whole, how it begins, how it ends, and its length."""
+    return [value, F.substring(value, 1, 3), F.substring(value, -3, 3), F.octet_length(value)]
 
 
 def _histograms(rows: DataFrame, columns: Sequence[str], side: str) -> DataFrame:

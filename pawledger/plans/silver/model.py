@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,14 +39,18 @@ _SILVER_NAMES = {
 
 def typed_rows(exports: DataFrame) -> DataFrame:
     """Export rows with typed values, under silver's names. A query pays only for the columns it uses."""
+    return exports.withColumns(_typed_values()).withColumnsRenamed(_SILVER_NAMES)
+
+
+@cache
+def _typed_values() -> dict[str, Column]:
     medication_name = empty_to_null(F.trim("medication_name"))
-    values = {
+    return {
         **{name: read_as(name, data_type) for name, data_type in COLUMN_TYPES.items()},
         "doctor_name": full_name("doctor_first_name", "doctor_last_name"),
         "medication_id": F.upper(medication_name),
         "medication_name": medication_name,
     }
-    return exports.withColumns(values).withColumnsRenamed(_SILVER_NAMES)
 
 
 @dataclass(frozen=True, eq=False)
@@ -86,12 +91,12 @@ class SilverTable:
         """The tables whose surrogate keys this one holds, itself included."""
         return [self, *self.parents, *([self.optional_parent] if self.optional_parent else [])]
 
-    @property
+    @cached_property
     def accepts(self) -> Column:
         """Whether a typed row is a version of one of the table's records."""
         return F.isnotnull(self.id) & all_hold(self.rules)
 
-    @property
+    @cached_property
     def rejects(self) -> Column:
         """Whether a typed row is quarantined. One without the id is no record at all."""
         return F.isnotnull(self.id) & ~all_hold(self.rules)

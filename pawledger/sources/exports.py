@@ -8,6 +8,7 @@ are already split into fields: one Parquet table ``<source>_export.parquet`` per
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import cache
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,7 @@ from pawledger.storage import files
 ColumnMaps = Mapping[str, Mapping[str, str]]
 
 
+@cache
 def record_fingerprint() -> Column:
     """A hash that copies of one record share (same source, same 52 texts), in whatever file they came."""
     return content_hash(["source_system", *CANONICAL_COLUMNS])

@@ -1,5 +1,6 @@
 """Taking landed CSV files into the raw archive, each exactly once."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 from pawledger.plans.bronze.archive import archive_rows
 from pawledger.plans.landing.inspection import malformed_lines
-from pawledger.session import run_together
+from pawledger.session import default_setting, run_together
+from pawledger.sources.csv_files import FILE_COLUMNS, canonical_names
 from pawledger.sources.landing import LandingFolder
 from pawledger.storage import FeedTable, Lakehouse
 from pawledger.streaming.runner import catch_up
@@ -15,6 +17,8 @@ from pawledger.streaming.runner import catch_up
 # A backlog is taken in batches of this much CSV, which bounds what a failure has to redo.
 MAX_BATCH_BYTES = 256 * 2**30
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 FILE_LOG_FIELDS = {
     "file_path": "string",
     "source_system": "string",
@@ -38,39 +42,53 @@ def malformed_records(lakehouse: Lakehouse) -> FeedTable:
 
 def scan_landing(
     lakehouse: Lakehouse,
-    folder: LandingFolder,
+    folders: Sequence[LandingFolder],
     arrivals: DataFrame | None = None,
     max_batch_bytes: int = MAX_BATCH_BYTES,
-) -> list[int]:
-    """Read a folder's new files: archive their records, set malformed lines aside, and log each file.
+) -> dict[str, list[int]]:
+    """Read the folders' new files: archive their records, set malformed lines aside, and log each file.
 
-    Lines are parsed once; the two smaller tables are taken from a few columns of the archived batch.
-    Returns the ids of the batches that this run wrote under the folder's name.
+    Each folder is a stream with its own saved progress. Returns, by folder name, the ids of the batches
+    that this run wrote.
     """
-    rejects, log = malformed_records(lakehouse).feed(folder.name), file_log(lakehouse).feed(folder.name)
+    spark = lakehouse.spark
+
+    def scan(folder: LandingFolder) -> tuple[str, list[int]]:
+        store = partial(_store_files, lakehouse, folder, arrivals)
+        return folder.name, catch_up(folder.stream(spark, max_batch_bytes), lakehouse, f"landing_{folder.name}", store)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        headers, records = folder.parse(batch, arrivals)
-        archived = archive_rows(lakehouse, folder.name, records, batch_id)
-        run_together(
-            lakehouse.spark,
-            [
-                lambda: rejects.append(malformed_lines(archived, line="raw_line"), batch_id),
-                lambda: log.append(_file_contents(headers, archived), batch_id),
-            ],
-        )
+    # Left alone, Spark starts a task for every file and subfolder that it lists.
+    with default_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        return dict(run_together(spark, [partial(scan, folder) for folder in folders]))
 
-    return catch_up(folder.stream(lakehouse.spark, max_batch_bytes), lakehouse, f"landing_{folder.name}", store)
+
+def _store_files(
+    lakehouse: Lakehouse, folder: LandingFolder, arrivals: DataFrame | None, batch: DataFrame, batch_id: int
+) -> None:
+    """Lines are parsed once; the two smaller tables are taken from a few columns of the archived batch."""
+    headers, records = folder.parse(batch, arrivals)
+    archived = archive_rows(lakehouse, folder.name, records, batch_id)
+    rejects, log = malformed_records(lakehouse).feed(folder.name), file_log(lakehouse).feed(folder.name)
+    run_together(
+        lakehouse.spark,
+        [
+            lambda: rejects.append(malformed_lines(archived, line="raw_line"), batch_id),
+            lambda: log.append(_file_contents(headers, archived), batch_id),
+        ],
+    )
 
 
-def _file_contents(headers: DataFrame, records: DataFrame) -> DataFrame:
-    counts = records.groupBy("file_path").agg(
+def _file_contents(headers: DataFrame | None, records: DataFrame) -> DataFrame:
+    counts = records.groupBy(*FILE_COLUMNS).agg(
         F.count_if(F.isnull("defect")).alias("record_count"),
         F.count("defect").alias("malformed_count"),
         F.sum("filled_values").alias("filled_values"),
         F.sum("value_chars").alias("value_chars"),
     )
-    described = headers.withColumn("column_names", F.map_keys("places")).join(counts, "file_path", "left")
+    if headers is None:
+        described = counts.withColumns({"column_names": canonical_names(), "column_count": F.size(canonical_names())})
+    else:
+        described = headers.withColumn("column_names", F.map_keys("places")).join(counts, list(FILE_COLUMNS), "left")
     return described.select(*FILE_LOG_FIELDS).fillna(0)
 
 

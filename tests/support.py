@@ -59,10 +59,10 @@ def version(day: int, **changes: object) -> dict[str, object]:
     return {"updated_timestamp": f"2025-02-{day:02} 00:00:00", **changes}
 
 
-def csv_text(source: str, *changes: Mapping[str, object]) -> str:
+def csv_text(source: str, *changes: Mapping[str, object], line_end: str = "\r\n") -> str:
     """A file in a source's dialect, with one record for each set of changes to the sound row."""
     text = io.StringIO()
-    writer = csv.writer(text)
+    writer = csv.writer(text, lineterminator=line_end)
     writer.writerow(map(DIALECTS[source].name_of, CANONICAL_COLUMNS))
     writer.writerows([{**SOUND_ROW, **changed}[name] for name in CANONICAL_COLUMNS] for changed in changes)
     return text.getvalue()

@@ -60,13 +60,13 @@ class TestSourceList:
 class TestLandedFiles:
     def test_each_file_is_read_once_by_its_own_header(self, lakehouse, tmp_path):
         folder = LandingFolder("zone", str(tmp_path / "raw"))
-        assert scan_landing(lakehouse, folder) == []
+        assert scan_landing(lakehouse, [folder]) == {"zone": []}
 
-        land(tmp_path / "raw/hospital_b/day/deep/one.csv", '﻿animal_id,contact_number\r\n\r\nP1,"0012, ""x"""\r\n')
-        assert scan_landing(lakehouse, folder) == [0]
+        land(tmp_path / "raw/hospital_b/day/deep/one.csv", '\ufeffanimal_id,contact_number\r\n\r\nP1,"0012, ""x"""\r\n')
+        assert scan_landing(lakehouse, [folder]) == {"zone": [0]}
         later = "contact_number,pet_id,animal_id,BREED,breed\nNone,P2,ignored,Upper,lower"
         land(tmp_path / "raw/hospital_b/two.csv", later, landed_at=datetime(2020, 1, 1))
-        assert [scan_landing(lakehouse, folder), scan_landing(lakehouse, folder)] == [[1], []]
+        assert [scan_landing(lakehouse, [folder])["zone"] for _ in range(2)] == [[1], []]
 
         archive = read_archive(lakehouse)
         shown = archive.selectExpr("pet_id", "owner_phone", "breed", "extra_columns['BREED']", "source_system")
@@ -86,7 +86,7 @@ class TestLandedFiles:
         land(tmp_path / "one.csv", 'pet_id,breed\n"open,x\nP1,Pug\nshort\nP2,Pug,long\npet_id,breed\nP3,5" tall')
         land(tmp_path / "two.csv", '"pet_id\nP4')
         land(tmp_path / "three.csv", "pet_id,breed\n")
-        scan_landing(lakehouse, folder_of(Source("new", str(tmp_path))))
+        scan_landing(lakehouse, [folder_of(Source("new", str(tmp_path)))])
         assert values(read_archive(lakehouse), "pet_id") == ["P1", "P3", "pet_id"]
         assert tuples(malformed_records(lakehouse).read(), "reason", "raw_line") == [
             ("bad_header", "P4"),
@@ -103,16 +103,18 @@ class TestLandedFiles:
         listed = [(f"file:{tmp_path}/file 2+.csv", datetime(2024, 5, 5))]
         arrivals = frame(spark, "file_path string, landed_at timestamp", listed)
         folder = folder_of(Source("new", str(tmp_path), source_system="Annex"))
-        assert scan_landing(lakehouse, folder, arrivals, max_batch_bytes=10) == [0, 1]
+        assert scan_landing(lakehouse, [folder], arrivals, max_batch_bytes=10) == {"new": [0, 1]}
         assert tuples(read_archive(lakehouse), "source_system", "file_name", "ingest_timestamp") == [
             ("Annex", "file 1+.csv", datetime(2025, 1, 1)),
             ("Annex", "file 2+.csv", datetime(2024, 5, 5)),
         ]
 
-    def test_values_of_a_multiline_source_may_span_lines(self, lakehouse, tmp_path):
-        texts = [' two\n"lines" ', "back\\slash\\", "windows\r\nline"]
-        land(tmp_path / "one.csv", csv_text("hospital_c", *({"dosage": text} for text in texts)) + "too,few\r\n")
+    @pytest.mark.parametrize(("line_end", "inner_crlf"), [("\n", "\r\n"), ("\r\n", "\n")])
+    def test_values_of_a_multiline_source_may_span_lines(self, lakehouse, tmp_path, line_end, inner_crlf):
+        texts = [' two\n"lines" ', "back\\slash\\", "carriage\rreturn", "windows\r\nline"]
+        content = csv_text("hospital_c", *({"dosage": text} for text in texts), line_end=line_end)
+        land(tmp_path / "one.csv", f"{content}too,few{line_end}")
         (source,) = parse_sources({"hospital_c": {"path": str(tmp_path), "multiline": True}})
-        scan_landing(lakehouse, folder_of(source))
-        assert values(read_archive(lakehouse), "dosage") == texts
+        scan_landing(lakehouse, [folder_of(source)])
+        assert values(read_archive(lakehouse), "dosage") == [text.replace("\r\n", inner_crlf) for text in texts]
         assert values(malformed_records(lakehouse).read(), "reason") == ["wrong_field_count"]
