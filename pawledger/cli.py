@@ -16,7 +16,7 @@ from pawledger.session import start_session
 from pawledger.sources.config import read_sources
 from pawledger.storage import Lakehouse
 from pawledger.streaming.bronze import refresh_bronze
-from pawledger.streaming.silver import refresh_silver
+from pawledger.streaming.silver import refresh_silver, track_owner_history
 from pawledger.workflow import run_workflow
 
 
@@ -47,6 +47,12 @@ def _silver(arguments: argparse.Namespace) -> None:
     refresh_silver(lakehouse, stream_archive(lakehouse))
 
 
+def _history(arguments: argparse.Namespace) -> None:
+    """Merge newly archived rows into the owner history."""
+    lakehouse = _lakehouse(arguments)
+    track_owner_history(lakehouse, stream_archive(lakehouse))
+
+
 def _gold(arguments: argparse.Namespace) -> None:
     """Rebuild and publish the reports."""
     control_totals(refresh_gold(_lakehouse(arguments), arguments.as_of, _lookup_codes(arguments))).show(truncate=False)
@@ -96,6 +102,7 @@ _COMMANDS = {
     "run": (_run, "--root --database --sources --as-of --lookup-codes"),
     "bronze": (_bronze, "--root --database --sources"),
     "silver": (_silver, "--root --database"),
+    "history": (_history, "--root --database"),
     "gold": (_gold, "--root --database --as-of --lookup-codes"),
     "withdraw": (_withdraw, "--root --database --where"),
     "audit": (_audit, "--root --database --rows"),

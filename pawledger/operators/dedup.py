@@ -28,11 +28,13 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str])
 def drop_repeats(rows: DataFrame, ignoring: Sequence[str] = ()) -> DataFrame:
     """One of each set of rows that are equal outside the ``ignoring`` columns.
 
-    The row with the least ignored values stays, so a retry gives the same result.
+    The row with the least ignored values stays, so a retry gives the same result. On a stream the first
+    to arrive stays, and the stream's state grows with every distinct row.
     """
-    if not ignoring:
-        return rows.distinct()
-    return first_per_key(rows, [name for name in rows.columns if name not in ignoring], ignoring)
+    compared = [name for name in rows.columns if name not in ignoring]
+    if rows.isStreaming or not ignoring:
+        return rows.dropDuplicates(compared)
+    return first_per_key(rows, compared, ignoring)
 
 
 def validate(rows: DataFrame, keys: Sequence[str], ignoring: Sequence[str] = ()) -> DataFrame:

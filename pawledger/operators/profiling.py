@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.functions.core import ColumnOrName, one_row_each, row_of
-from pawledger.functions.values import is_written_as, read_as
+from pawledger.functions.values import folded, is_written_as, read_as
+from pawledger.operators.joins import look_up
 
 # 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -39,6 +40,23 @@ def profile_columns(rows: DataFrame, by: Sequence[str], columns: Sequence[str])
     )
 
 
+def spelling_variants(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The values of categorical columns that differ from a commoner one in case or outer spaces only."""
+    meaning = ["column_name", "folded"]
+    spellings = (
+        rows.select(one_row_each(row_of(column_name=F.lit(name), value=name) for name in columns))
+        .where("value IS NOT NULL")
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("row_count"), folded("value").alias("folded"))
+    )
+    standards = spellings.groupBy(meaning).agg(
+        F.min(F.struct(-F.col("row_count"), "value"))["value"].alias("standard_value"),
+        F.max("row_count").alias("standard_count"),
+    )
+    variants = look_up(spellings, standards, meaning, "inner").where("value <> standard_value")
+    return variants.select("column_name", "value", "row_count", "standard_value", "standard_count")
+
+
 def _counted(condition: Column) -> Column:
     """The sum of ``count`` over the pre-counted rows that meet a condition."""
     return F.sum(F.when(condition, F.col("count")).otherwise(0))

@@ -132,6 +132,6 @@ def entities_named(names: Iterable[str]) -> list[Entity]:
 
 
 def extract_entity(stamped: DataFrame, name: str) -> DataFrame:
-    """One entity's bronze rows from a batch of export rows with lineage."""
+    """One entity's bronze rows from a batch or a stream of export rows with lineage."""
     (entity,) = entities_named([name])
     return entity.validate(entity.project(stamped))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pawledger.functions.clock import utc_day
 from pawledger.functions.core import row_of
-from pawledger.operators.columns import union_by_name
+from pawledger.operators.columns import lead_with, union_by_name
 from pawledger.operators.sequences import earlier, so_far
 from pawledger.operators.versions import compare
 from pawledger.plans.silver.model import INVOICES, SilverTable, typed_rows
@@ -45,6 +45,27 @@ def repaired_invoices(before: DataFrame, after: DataFrame) -> DataFrame:
     return _invoice_differences(differences, F.when(F.isnull("new"), "removed").otherwise("reverted"))
 
 
+def record_lineage(exports: DataFrame, table: SilverTable) -> DataFrame:
+    """For each record of a silver table: the delivery that first brought its current version, and how many it had."""
+    ranking = table.ranking()
+    versions = (
+        typed_rows(exports)
+        .where(table.accepts)
+        .groupBy(*table.natural_key, *ranking)
+        .agg(F.min(F.struct("landed_at", "file_path")).alias("delivery"), F.count("*").alias("rows"))
+    )
+    current = F.max(F.struct(*ranking, "delivery"))
+    records = versions.groupBy(table.natural_key).agg(
+        current["updated_at"].alias("updated_at"),
+        current["delivery"]["file_path"].alias("file_path"),
+        current["delivery"]["landed_at"].alias("landed_at"),
+        F.min("delivery.landed_at").alias("first_landed_at"),
+        F.count("*").alias("version_count"),
+        F.sum("rows").alias("row_count"),
+    )
+    return lead_with(records, "source_system")
+
+
 def daily_table_history(exports: DataFrame, table: SilverTable) -> DataFrame:
     """The inserts and updates that each source's deliveries of each day cause in a silver table.
 

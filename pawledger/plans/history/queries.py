@@ -60,6 +60,16 @@ def as_of_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return owners.with_contact_of_the_time(visits, history)
 
 
+def pet_ownership_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who owned each pet when; the pet master only knows today's owner."""
+    return owners.pet_ownership(read_exports(spark, data_dir))
+
+
+def invoice_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each current invoice back to the file that brought it."""
+    return changes.record_lineage(read_exports(spark, data_dir), INVOICES)
+
+
 def invoice_time_travel(spark: SparkSession, data_dir: str, cutoff: date = LAST_HALF_YEAR) -> DataFrame:
     """Read the invoice table as it stood after the load up to a cutoff, and list what has changed since."""
     invoices = _load_twice(spark, data_dir, INVOICES, cutoff)

@@ -6,17 +6,26 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pawledger.functions.clock import utc_day
 from pawledger.functions.core import one_row_each, row_of
 from pawledger.functions.money import TAX_RATE, money, tax_on, total
 from pawledger.functions.values import folded, read_as
 from pawledger.operators.columns import lead_with
+from pawledger.operators.expectations import Rule, failing_rows
+from pawledger.operators.joins import look_up
 from pawledger.plans.quality.expectations import fingerprinted
 from pawledger.plans.silver.derived import Silver
-from pawledger.plans.silver.model import INVOICES, typed_rows
+from pawledger.plans.silver.model import INVOICES, PETS, VISITS, typed_rows
 
 PERMANENT_PET_ATTRIBUTES = ("species", "gender", "birth_date", "microchip_number")
 TAX_TOLERANCE = Decimal("0.01")
 
+# Dates that are readable, and so pass into silver, yet cannot be right. An unknown date proves nothing.
+DATE_RULES = (
+    Rule("before_birth", "(visit_date < birth_date) IS NOT TRUE"),
+    Rule("over_a_year_ahead", "(datediff(visit_date, recorded_on) > 366) IS NOT TRUE"),
+)
+
 
 def invoice_funnel(exports: DataFrame) -> DataFrame:
     """Per source, the rows and amounts that each step drops on the way to invoice_fact, and those loaded.
@@ -63,6 +72,15 @@ def wrong_taxes(silver: Silver, rate: Decimal = TAX_RATE, tolerance: Decimal = T
     )
 
 
+def misdated_visits(silver: Silver, rules: Sequence[Rule] = DATE_RULES) -> DataFrame:
+    """The current visits whose date does not fit their pet's birth or the day on which they were recorded."""
+    visits = silver.read(VISITS, "pet_id", "visit_date", "created_at")
+    dated = look_up(visits, silver.read(PETS, "birth_date"), PETS.natural_key).select(
+        "source_system", "visit_id", "pet_id", "visit_date", "birth_date", utc_day("created_at").alias("recorded_on")
+    )
+    return failing_rows(dated, rules)
+
+
 def attribute_conflicts(exports: DataFrame, attributes: Sequence[str] = PERMANENT_PET_ATTRIBUTES) -> DataFrame:
     """The pets whose records disagree on an attribute, beyond case and outer spaces, and the majority value."""
     pet = ["pet_id", "source_system"]

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pawledger.operators import profiling
 from pawledger.operators.expectations import failing_rows
-from pawledger.operators.profiling import cast_failures, profile_columns
 from pawledger.plans.quality import consistency, deliveries, expectations
 from pawledger.plans.silver.derived import DerivedSilver, read_silver
 from pawledger.plans.silver.model import COLUMN_TYPES, DOCTORS, typed_rows
@@ -13,6 +13,8 @@ from pawledger.sources.exports import read_exports
 from pawledger.sources.registers import read_table
 from pawledger.storage import Lakehouse
 
+CATEGORIES = ("species", "appointment_type", "treatment_name", "medication_name", "payment_method", "payment_status")
+
 
 def row_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export row that breaks one of the core row rules, with all the rules that it breaks."""
@@ -45,12 +47,17 @@ def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values lost per source and column when export text is typed for silver."""
-    return cast_failures(read_exports(spark, data_dir), ["source_system"], COLUMN_TYPES)
+    return profiling.cast_failures(read_exports(spark, data_dir), ["source_system"], COLUMN_TYPES)
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, lengths and estimated distinct values of every export column, per source."""
-    return profile_columns(read_exports(spark, data_dir), ["source_system"], CANONICAL_COLUMNS)
+    return profiling.profile_columns(read_exports(spark, data_dir), ["source_system"], CANONICAL_COLUMNS)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings of statuses, treatments and other categories that reports would count apart."""
+    return profiling.spelling_variants(read_exports(spark, data_dir), CATEGORIES)
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +80,11 @@ def tax_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.wrong_taxes(read_silver(spark, data_dir))
 
 
+def misdated_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visits that silver accepts although their date cannot be right, such as a mistyped year."""
+    return consistency.misdated_visits(read_silver(spark, data_dir))
+
+
 def pet_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pets whose species, sex, birth date or chip differs between records, with the majority value."""
     return consistency.attribute_conflicts(read_exports(spark, data_dir))

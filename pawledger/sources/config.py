@@ -40,11 +40,16 @@ class Source:
 
 
 def parse_sources(config: Mapping[str, Mapping[str, Any]]) -> list[Source]:
-    """Sources from ``{name: settings}``. A connected system gets its known column map by default."""
+    """Sources from ``{name: settings}``. A connected system gets its known column map by default.
+
+    A ``schema_location`` is accepted but not needed, since every file is read by its own header.
+    """
     sources = []
     for name, settings in config.items():
         try:
-            sources.append(Source(name, **{"column_map": COLUMN_MAPS.get(name, {}), **settings}))
+            settings = {"column_map": COLUMN_MAPS.get(name, {}), **settings}
+            settings.pop("schema_location", None)
+            sources.append(Source(name, **settings))
         except TypeError as error:
             raise ValueError(f"Source {name} is configured wrongly: {error}") from error
     return sources

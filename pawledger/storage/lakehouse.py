@@ -52,9 +52,9 @@ class Lakehouse:
 
     def append_table(self, name: str, fields: Fields | None = None) -> AppendTable:
         """A table that grows batch by batch. Given its ``{name: type}`` fields, it can be read while empty."""
-        schema = StructType.fromDDL(_column_list(fields)) if fields else None
         table = self._remembered(AppendTable(self.spark, self.path(name)))
-        table.schema = table.schema or schema
+        if fields and table.schema is None:
+            table.schema = StructType.fromDDL(_column_list(fields))
         return table
 
     def feed_table(self, name: str, fields: Fields) -> FeedTable:

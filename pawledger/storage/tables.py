@@ -207,16 +207,13 @@ class KeyedTable(_Loads):
         is_deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
         self._store(rows.withColumn(_DELETED, is_deleted), batch_id)
 
-    def replace(self, scope: DataFrame, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Make ``rows`` the only rows that match ``scope``, whose columns are some or all of the keys.
+    def replace(self, stale: DataFrame, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Upsert ``rows``, and delete those of the distinct keys in ``stale`` that they do not have.
 
         Without ``batch_id`` this is a repair, which leaves the numbering of later batches alone.
         """
-        changes = rows.withColumn(_DELETED, F.lit(False))
-        if self.versions():
-            present = self.read().select(self.keys).join(scope, scope.columns, "left_semi")
-            changes = changes.join(present, self.keys, "full").fillna({_DELETED: True})
-        self._store(changes.select(*rows.columns, _DELETED), batch_id)
+        changes = rows.withColumn(_DELETED, F.lit(False)).join(stale.select(self.keys), self.keys, "full")
+        self._store(changes.select(*rows.columns, _DELETED).fillna({_DELETED: True}), batch_id)
 
     def _store(self, changes: DataFrame, batch_id: int | None) -> None:
         versions = self.versions()

@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pawledger.plans.audit import read_audit
-from pawledger.plans.bronze.archive import ARCHIVE_FIELDS, read_archive, stream_archive
+from pawledger.plans.bronze.archive import ARCHIVE_FIELDS, archive_rows, read_archive, stream_archive
 from pawledger.plans.bronze.census import file_totals
+from pawledger.plans.bronze.entities import extract_entity
 from pawledger.sources.config import parse_sources
 from pawledger.streaming.bronze import load_entities, refresh_bronze
-from tests.support import csv_text, failing_writes, land, reopened, tuples, values
+from tests.support import csv_text, export_rows, failing_writes, land, reopened, tuples, values
 
 
 def sources_in(folder, *enabled):
@@ -72,6 +73,15 @@ def test_a_load_that_fails_at_any_table_resumes_without_loss_or_doubles(lakehous
     assert values(read_audit(lakehouse), "status") == ["FAILED", "SUCCESS"]
 
 
+def test_an_entity_can_be_streamed_to_any_sink(spark, lakehouse, tmp_path):
+    for doctor_id in ("D1", None):
+        archive_rows(lakehouse, "exports", export_rows(spark, {"doctor_id": doctor_id}))
+        writer = extract_entity(stream_archive(lakehouse), "user").writeStream.trigger(availableNow=True)
+        writer.start(str(tmp_path / "people"), checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    people = spark.read.parquet(str(tmp_path / "people"))
+    assert tuples(people, "user_id", "user_type") == [("D1", "DOCTOR"), ("O1", "OWNER")]
+
+
 def test_rows_left_by_a_failed_archive_write_are_not_loaded_twice(lakehouse, tmp_path):
     land(tmp_path / "hospital_a/one.csv", csv_text("hospital_a", {}))
     refresh_bronze(lakehouse, sources_in(tmp_path, "hospital_a"), ["visit"])

@@ -25,7 +25,7 @@ def test_each_dialect_names_its_feeds_columns(data_dirs, source):
 class TestSourceList:
     def test_a_source_is_off_unless_enabled(self):
         config = {"hospital_b": {"path": "b", "enabled": True}, "new": {"path": "n", "enabled": True}}
-        config |= {"off": {"path": "o", "enabled": False}, "unflagged": {"path": "u"}}
+        config |= {"off": {"path": "o", "enabled": False}, "unflagged": {"path": "u", "schema_location": "s"}}
         known, new = enabled_sources(parse_sources(config))
         assert (known.column_map, new.column_map) == (COLUMN_MAPS["hospital_b"], {})
 

@@ -68,7 +68,7 @@ def test_a_repeated_batch_is_skipped_and_a_skipped_one_refused(spark, lakehouse)
     assert tuples(table.read()) == [("a", 1)]
 
 
-def test_a_repair_replaces_its_scope_and_leaves_batch_numbers_alone(spark, lakehouse):
+def test_a_repair_replaces_stale_rows_and_leaves_batch_numbers_alone(spark, lakehouse):
     table = lakehouse.keyed_table("keyed", ["key"])
     table.upsert(keyed(spark, a=1, b=1, c=1), 0)
     table.replace(keyed(spark, a=0, b=0).select("key"), keyed(spark, a=2))

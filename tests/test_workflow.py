@@ -13,6 +13,7 @@ from pawledger.plans.audit import read_audit
 from pawledger.plans.export.delivery import deliver, read_delivery
 from pawledger.plans.export.queries import denormalize_export
 from pawledger.plans.gold.refresh import REPORTS
+from pawledger.plans.history.owners import history_table
 from pawledger.sources.config import parse_sources
 from pawledger.workflow import run_workflow
 from tests.support import csv_text, export_rows, failing_writes, land, tuples, values, version
@@ -61,6 +62,9 @@ def test_the_command_line_loads_withdraws_and_republishes(spark, lakehouse, tmp_
     assert all(spark.table(lakehouse.catalog_name(report)).count() == 1 for report in REPORTS)
     assert values(spark.table(lakehouse.catalog_name("revenue_by_doctor")), "net_revenue") == [Decimal(1000)]
 
+    main(["history", *location])
+    assert tuples(history_table(lakehouse).read(), "owner_id", "is_current") == [("O1", True)]
+
     main(["withdraw", *location, "--where", "file_path LIKE '%faulty.csv'"])
     main(["gold", *location])
     assert values(spark.table(lakehouse.catalog_name("revenue_by_doctor")), "net_revenue") == [Decimal(118)]
