@@ -36,7 +36,7 @@ def is_written_as(text: ColumnOrName, data_type: str) -> Column:
 
 
 def read_as(text: ColumnOrName, data_type: str) -> Column:
-    """A text as a typed value, null if unreadable. Timestamps are UTC; decimals round half away from 0."""
+    """A text as a typed value, null if unreadable. Timestamps are UTC; halves of a last digit go away from 0."""
     text = as_column(text)
     castable = F.concat(F.trim(text), F.lit("Z")) if data_type == "timestamp" else text
     return F.when(is_written_as(text, data_type), castable.try_cast(data_type))

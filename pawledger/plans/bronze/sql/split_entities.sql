@@ -9,6 +9,7 @@ WITH entity_rows AS (
 )
 -- Patching an empty object drops the nulls. The five lineage values are never null and do not count.
 SELECT table_name, source_system, count(*) AS row_count, count(DISTINCT key) AS key_count,
-       count(DISTINCT file_name) AS file_count, sum(len(json_keys(json_merge_patch('{}', row))) - 5)::BIGINT AS filled_values
+       count(DISTINCT file_name) AS file_count,
+       sum(len(json_keys(json_merge_patch('{}', row))) - 5)::BIGINT AS filled_values
 FROM entity_rows
 GROUP BY ALL

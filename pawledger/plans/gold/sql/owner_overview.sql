@@ -6,8 +6,10 @@ WITH owned AS (
     LEFT JOIN visits_with_net USING (source_system, pet_id)
 ), owners AS (
     SELECT source_system, owner_id, city, count(DISTINCT pet_id) AS pet_count, count(visit_id) AS visit_count,
-           max(visit_date) AS last_visit_date, first(hospital_id ORDER BY visits_there DESC, hospital_id) AS usual_hospital_id,
-           coalesce(sum(net), 0)::DECIMAL(18, 2) AS net_revenue, coalesce(sum(open_net), 0)::DECIMAL(18, 2) AS open_amount
+           max(visit_date) AS last_visit_date,
+           first(hospital_id ORDER BY visits_there DESC, hospital_id) AS usual_hospital_id,
+           coalesce(sum(net), 0)::DECIMAL(18, 2) AS net_revenue,
+           coalesce(sum(open_net), 0)::DECIMAL(18, 2) AS open_amount
     FROM owned
     GROUP BY ALL
 )

@@ -10,7 +10,8 @@ WITH days AS (
 ), compared AS (
     SELECT *, lag(state) OVER (PARTITION BY source_system, invoice_id ORDER BY landing_date) AS previous FROM states
 )
-SELECT source_system, landing_date, (row_number() OVER (PARTITION BY source_system ORDER BY landing_date))::INTEGER AS version_no,
+SELECT source_system, landing_date, (row_number() OVER (PARTITION BY source_system ORDER BY landing_date))::INTEGER
+       AS version_no,
        count(invoice_id) FILTER (previous IS NULL) AS inserted_count,
        count(previous) FILTER (previous IS DISTINCT FROM state) AS updated_count, count(invoice_id) AS total_rows
 FROM compared

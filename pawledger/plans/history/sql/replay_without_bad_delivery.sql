@@ -1,6 +1,7 @@
 -- uses: invoice_versions
 WITH states AS (
-    SELECT source_system, invoice_id, arg_min(state, standing) AS old, arg_min(state, standing) FILTER (is_trusted) AS new,
+    SELECT source_system, invoice_id, arg_min(state, standing) AS old,
+           arg_min(state, standing) FILTER (is_trusted) AS new,
            min(created_at) IS DISTINCT FROM min(created_at) FILTER (is_trusted) AS creation_moved
     FROM (
         SELECT *, source_system <> 'hospital_b' OR strftime(landed_at, '%Y-%m') <> '2025-03' AS is_trusted

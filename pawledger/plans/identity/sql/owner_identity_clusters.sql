@@ -15,6 +15,7 @@ WITH RECURSIVE owners AS (
     FROM reached JOIN contacts AS mine ON mine.owner = reached.member JOIN contacts AS theirs USING (contact)
 )
 SELECT owner.source_system, owner.owner_id, min(member).source_system AS cluster_source_system,
-       min(member).owner_id AS cluster_owner_id, count(*) AS cluster_size, count(DISTINCT member.source_system) AS source_count
+       min(member).owner_id AS cluster_owner_id, count(*) AS cluster_size,
+       count(DISTINCT member.source_system) AS source_count
 FROM reached
 GROUP BY owner

@@ -1,7 +1,8 @@
 -- uses: typed_rows
 WITH names AS (
     SELECT DISTINCT source_system, owner_id, owner_dob, owner_state,
-           regexp_extract_all(lower(trim(owner_first_name, ' ') || ' ' || trim(owner_last_name, ' ')), '(?s).') AS letters
+           regexp_extract_all(lower(trim(owner_first_name, ' ') || ' ' || trim(owner_last_name, ' ')), '(?s).')
+               AS letters
     FROM typed_rows
     WHERE owner_id IS NOT NULL AND trim(owner_first_name, ' ') <> '' AND trim(owner_last_name, ' ') <> ''
 ), pairs AS (

@@ -6,7 +6,8 @@ WITH agreed AS (
 ), drift AS (
     SELECT file_path, source_system,
            (SELECT string_agg(column_name, ',' ORDER BY column_name) FROM agreed
-            WHERE column_name NOT IN (SELECT column_name FROM kept WHERE file_path = file.file_path)) AS missing_columns,
+            WHERE column_name NOT IN (SELECT column_name FROM kept WHERE file_path = file.file_path))
+                AS missing_columns,
            (SELECT string_agg(column_name, ',' ORDER BY column_name) FROM kept
             WHERE file_path = file.file_path AND agreed_position IS NULL) AS unknown_columns,
            (SELECT count(*)::INTEGER FROM landed_header_fields

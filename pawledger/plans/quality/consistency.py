@@ -35,18 +35,21 @@ def invoice_funnel(exports: DataFrame) -> DataFrame:
     ranking = INVOICES.ranking(["invoice_amount"])
     delivered = fingerprinted(exports).withColumn("amount", money(read_as("invoice_amount", "decimal(18,2)")))
     fate = F.when(F.isnull("invoice_id"), "no_id").when(INVOICES.rejects, "rejected").otherwise("superseded")
-    records = typed_rows(delivered).groupBy("fingerprint", *INVOICES.natural_key, *ranking, "amount", fate.alias("fate"))
+    per_record = ["fingerprint", *INVOICES.natural_key, *ranking, "amount", fate.alias("fate")]
 
-    extra_copies, is_loaded = F.col("count") - 1, F.col("fate") == "superseded"
-    loaded_rows = is_loaded.cast("bigint")
-    loaded_amount = F.when(is_loaded, F.max(F.struct(*ranking))["invoice_amount"]).otherwise(0)
+    # Of an invoice's accepted records, all are superseded but for the one that is loaded.
+    extra_copies, has_winner = F.col("count") - 1, F.col("fate") == "superseded"
+    loaded_rows = has_winner.cast("bigint")
+    loaded_amount = F.when(has_winner, F.max(F.struct(*ranking))["invoice_amount"]).otherwise(0)
     outcomes = F.array(
         _outcome(F.lit("duplicate"), F.sum(extra_copies), F.sum(extra_copies * F.col("amount"))),
         _outcome(F.col("fate"), F.count("*") - loaded_rows, F.sum("amount") - loaded_amount),
         _outcome(F.lit("loaded"), loaded_rows, loaded_amount),
     )
     return (
-        records.count()
+        typed_rows(delivered)
+        .groupBy(per_record)
+        .count()
         .groupBy(*INVOICES.natural_key, "fate")
         .agg(outcomes.alias("outcomes"))
         .select("source_system", F.inline("outcomes"))

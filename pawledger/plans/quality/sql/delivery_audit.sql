@@ -3,7 +3,8 @@ WITH dated AS (
     SELECT source_system, file_path, raw, min(landed_at) OVER (PARTITION BY source_system, file_path) AS landed_at
     FROM typed_rows
 ), traced AS (
-    SELECT *, first(file_path) OVER (PARTITION BY source_system, raw ORDER BY landed_at, file_path) = file_path AS is_new
+    SELECT *, first(file_path) OVER (PARTITION BY source_system, raw ORDER BY landed_at, file_path) = file_path
+           AS is_new
     FROM dated
 )
 SELECT source_system, file_path, landed_at, count(*) AS row_count, count(*) - count(DISTINCT raw) AS repeated_in_file,

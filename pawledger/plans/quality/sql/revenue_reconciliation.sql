@@ -7,7 +7,8 @@ WITH copies AS (
     SELECT source_system,
            CASE WHEN is_copy THEN 'duplicate' WHEN invoice_id IS NULL THEN 'no_id' WHEN NOT is_accepted THEN 'rejected'
                 WHEN row_number() OVER (PARTITION BY source_system, invoice_id, is_copy, is_accepted
-                                        ORDER BY updated_at DESC, visit_id DESC, invoice_amount DESC) > 1 THEN 'superseded'
+                                        ORDER BY updated_at DESC, visit_id DESC, invoice_amount DESC) > 1
+                    THEN 'superseded'
                 ELSE 'loaded' END AS outcome,
            try_cast(regexp_extract(raw.invoice_amount, '^ *(-?\d+(\.\d+)?) *$', 1) AS DECIMAL(18, 2)) AS amount
     FROM copies

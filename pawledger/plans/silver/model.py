@@ -12,6 +12,7 @@ from pawledger.operators.expectations import Rule, all_hold
 from pawledger.operators.joins import look_up
 from pawledger.operators.keys import KeyPlan
 from pawledger.plans.silver import rules
+from pawledger.sources.csv_files import older_doctor_column
 
 # The export columns that are not text, and the types that they are read as.
 COLUMN_TYPES = {
@@ -38,8 +39,15 @@ _SILVER_NAMES = {
 
 
 def typed_rows(exports: DataFrame) -> DataFrame:
-    """Export rows with typed values, under silver's names. A query pays only for the columns it uses."""
-    return exports.withColumns(_typed_values()).withColumnsRenamed(_SILVER_NAMES)
+    """Export rows with typed values, under silver's names. A query pays only for the columns it uses.
+
+    A row from an older file takes its doctor's name from the single name column among its ``extra_columns``.
+    """
+    values = _typed_values()
+    if "extra_columns" in exports.columns:
+        older_name = F.col("extra_columns")[older_doctor_column()]
+        values = {**values, "doctor_name": F.coalesce(values["doctor_name"], older_name)}
+    return exports.withColumns(values).withColumnsRenamed(_SILVER_NAMES)
 
 
 @cache

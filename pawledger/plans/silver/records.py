@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from pawledger.operators.columns import conform
 from pawledger.operators.dedup import first_per_key
 from pawledger.plans.bronze.archive import DELIVERY_FIELDS, file_name, without_withdrawn
 from pawledger.sources.dialects import CANONICAL_COLUMNS
@@ -10,6 +11,7 @@ from pawledger.storage import AppendTable, Lakehouse
 
 RECORD_FIELDS = {
     **dict.fromkeys(CANONICAL_COLUMNS, "string"),
+    "extra_columns": "map<string,string>",
     **DELIVERY_FIELDS,
     "file_name": "string",
     "record_hash": "string",
@@ -28,9 +30,10 @@ def append_new_records(lakehouse: Lakehouse, exports: DataFrame, batch_id: int)
     new when it is sent again. A retry returns what the batch stored before.
     """
     table = record_table(lakehouse)
-    hashed = exports.select(*CANONICAL_COLUMNS, *DELIVERY_FIELDS, record_fingerprint().alias("record_hash"))
-    records = first_per_key(without_withdrawn(lakehouse, hashed), ["record_hash"], ["landed_at", "file_path"])
+    hashed = exports.withColumns({"file_name": file_name(), "record_hash": record_fingerprint()})
+    copies = without_withdrawn(lakehouse, conform(hashed, RECORD_FIELDS))
+    records = first_per_key(copies, ["record_hash"], ["landed_at", "file_path"])
     if (stored := table.read_before(batch_id)) is not None:
         records = records.join(without_withdrawn(lakehouse, stored), "record_hash", "left_anti")
-    table.append(records.withColumn("file_name", file_name()).select(*RECORD_FIELDS), batch_id)
+    table.append(records.select(*RECORD_FIELDS), batch_id)
     return table.read([batch_id])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pawledger.functions.core import computed_once, row_of
 from pawledger.functions.csv import split_line
 from pawledger.functions.values import empty_to_null
-from pawledger.sources.dialects import CANONICAL_COLUMNS, COLUMN_MAPS
+from pawledger.sources.dialects import CANONICAL_COLUMNS, COLUMN_MAPS, DIALECTS
 from pawledger.sources.exports import ColumnMaps
 
 FILE_COLUMNS = ("file_path", "source_system", "landed_at")
@@ -32,6 +32,23 @@ def canonical_names() -> Column:
     return F.split(F.lit(" ".join(CANONICAL_COLUMNS)), " ")
 
 
+def older_doctor_column() -> Column:
+    """The single doctor name column of older files, as a row's ``source_system`` calls it."""
+    names = [dialect.older_doctor_name for dialect in DIALECTS.values()]
+    return F.map_from_arrays(F.lit(list(DIALECTS)), F.lit(names))[F.col("source_system")]
+
+
+def numbered(lines: DataFrame) -> DataFrame:
+    """Add a unique ``line_no`` to a scan of lines. It ascends within each block of a file."""
+    return lines.withColumn("line_no", F.monotonically_increasing_id())
+
+
+def first_lines(lines: DataFrame, *file_columns: str) -> DataFrame:
+    """Each file's ``header_line`` and its ``header_no``, from :func:`numbered` lines with ``file_block_start``."""
+    first = F.min(F.struct("file_block_start", "line_no", "line"))
+    return lines.groupBy(*file_columns).agg(first["line_no"].alias("header_no"), first["line"].alias("header_line"))
+
+
 def parse_headers(files: DataFrame, column_maps: ColumnMaps) -> DataFrame:
     """Turn ``header_line``, which is null for an empty file, into the columns of a header row.
 

@@ -1,7 +1,8 @@
 -- uses: typed_rows
 WITH statuses AS (
     SELECT source_system, invoice_id, payment_status, updated_at,
-           min(updated_at) FILTER (payment_status = 'Pending') OVER (PARTITION BY source_system, invoice_id) AS pending_since,
+           min(updated_at) FILTER (payment_status = 'Pending') OVER (PARTITION BY source_system, invoice_id)
+               AS pending_since,
            payment_status IN ('Paid', 'Failed') AND updated_at >= pending_since AS settles
     FROM typed_rows
     WHERE invoice_id IS NOT NULL

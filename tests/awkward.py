@@ -17,14 +17,16 @@ from pawledger.sources.dialects import CANONICAL_COLUMNS, COLUMN_MAPS, DIALECTS
 TEXTS = ["Ann", "ann", " Ann ", "Zoë", "名前", "🐕", 'say "hi", ok', '"', "a||b", "None", " ", "back\\slash", "#x"]
 NAMES = ["Maria", "Marie", "Mara", "MARÍA", " maria ", "Mariana", "Al", "A", "Bo", " "]
 DAYS = ["2023-12-31", "2024-01-01", "2024-02-29", "2024-12-31", "2025-06-30", "2025-07-01", "2025-07-03", "2025-07-04"]
-DAYS += ["2025-07-15", "2025-07-18", "2025-11-01", "2025-12-01", "2025-12-04", " 2025-12-31 ", "2026-01-01", "2052-03-03"]
+DAYS += ["2025-07-15", "2025-07-18", "2025-11-01", "2025-12-01", "2025-12-04", " 2025-12-31 ", "2026-01-01"]
+DAYS += ["2052-03-03"]
 BAD_DAYS = ["2025-02-30", "2025-1-1", "03/07/2024", "2024-01-01 10:00:00", "2024", "2024-01-01\t", "tbd", "  "]
 TIMES = [f"{day} {time}" for day in ("2024-03-10", "2025-03-31", "2025-04-01") for time in ("00:00:00", "02:30:00")]
 TIMES += ["2025-03-31 23:59:59.999999", " 2025-05-01 00:00:00 ", "2025-05-01 00:00:00.1", "2025-12-02 00:00:00"]
 BAD_TIMES = ["2025-04-01 24:00:00", "2025-04-01T00:00:00", "2025-04-01", "2025-04-01 00:00:00.1234567", "#####"]
 NUMBERS = ["100", "100.00", " 18.00 ", "18.01", "18.02", "0.005", "250.555", "007.5", "999.99", "99999999.99", "4321.1"]
 BAD_NUMBERS = ["0", "0.004", "-5", "-0.005", "999.995", "99999999.995", "1e3", "1,250.00", ".5", "5.", "+5", "n/a", " "]
-PHONES = ["0012345678", "00123-45678", "0000000000", "123456", "0099887766", "1111111 x1", *(f"00555000{n}" for n in range(90))]
+PHONES = ["0012345678", "00123-45678", "0000000000", "123456", "0099887766", "1111111 x1"]
+PHONES += [f"00555000{n}" for n in range(90)]
 EMAILS = ["home@x.example", " HOME@x.example ", "@", "invalid_email", *(f"owner{n}@x.example" for n in range(90))]
 ARRIVALS = [datetime(2024, 6, 1), datetime(2024, 6, 1, 23, 59, 59, 999999), datetime(2024, 12, 31, 23, 59, 59)]
 ARRIVALS += [datetime(2025, 1, 1), datetime(2025, 3, 1), datetime(2025, 3, 31, 22), datetime(2025, 4, 1)]
@@ -47,6 +49,11 @@ CHOICES = {
     "owner_phone": PHONES + [None] * 400,
     "owner_email": EMAILS + ["invalid_email"] * 60 + [None] * 300,
 }
+TYPED_BY_SUFFIX = {
+    **dict.fromkeys(["date", "dob"], (DAYS, BAD_DAYS)),
+    **dict.fromkeys(["timestamp", "time"], (TIMES, BAD_TIMES)),
+    **dict.fromkeys(["amount", "kg"], (NUMBERS, BAD_NUMBERS)),
+}
 ID_POOLS = {"visit": 70, "hospital": 3, "pet": 30, "owner": 30, "doctor": 5, "treatment": 120, "invoice": 70}
 
 
@@ -58,9 +65,7 @@ def _value(draw: random.Random, column: str) -> str | None:
         return f"{column[0].upper()}{number}"
     if column in CHOICES:
         return draw.choice(CHOICES[column])
-    typed = {"date": (DAYS, BAD_DAYS), "dob": (DAYS, BAD_DAYS), "timestamp": (TIMES, BAD_TIMES), "time": (TIMES, BAD_TIMES)}
-    typed |= {"amount": (NUMBERS, BAD_NUMBERS), "kg": (NUMBERS, BAD_NUMBERS)}
-    good, bad = typed.get(column.rpartition("_")[2], (TEXTS, TEXTS))
+    good, bad = TYPED_BY_SUFFIX.get(column.rpartition("_")[2], (TEXTS, TEXTS))
     return draw.choice(bad if draw.random() < 0.15 else good)
 
 
@@ -79,8 +84,9 @@ def _records(draw: random.Random, columns: list[str], count: int) -> list[list[s
 
 
 def _feed(draw: random.Random, source: str) -> list[tuple]:
+    folders = ["one", "one/retry", "two"]
     return [
-        (*record, f"raw/{source}/{draw.choice(['one', 'one/retry', 'two'])}/{draw.choice('fg')}.csv", draw.choice(ARRIVALS))
+        (*record, f"raw/{source}/{draw.choice(folders)}/{draw.choice('fg')}.csv", draw.choice(ARRIVALS))
         for record in _records(draw, list(CANONICAL_COLUMNS), 220)
     ]
 
@@ -99,8 +105,8 @@ def _file_content(draw: random.Random, source: str) -> str:
     columns = [(dialect.name_of(name), name) for name in CANONICAL_COLUMNS]
     if draw.random() < 0.5:
         columns = [column for column in columns if draw.random() < 0.85]
-    added = ["visit_time", "invoice_date", "net_amount", "visit_status", "license_number", "pet_id", "BREED", "", " x", "a,b"]
-    added += ["source_system", "file_name", dialect.older_doctor_name]
+    added = ["visit_time", "invoice_date", "net_amount", "visit_status", "license_number", "pet_id", "BREED"]
+    added += ["", " x", "a,b", "source_system", "file_name", dialect.older_doctor_name]
     for name in draw.sample(added, draw.choice([0, 2, 6])):
         columns.insert(draw.randrange(len(columns)), (name, name))
     if draw.random() < 0.3:
@@ -110,7 +116,8 @@ def _file_content(draw: random.Random, source: str) -> str:
     damage = ["{},extra", '{},"open', '"closed"late,{}', " ", "lonely", "{}\n"]
     lines = [draw.choice(damage).format(line) if draw.random() < 0.12 else line for line in lines]
     line_end = draw.choice(["\n", "\r\n"])
-    return draw.choice(["", "\ufeff", line_end, "\ufeff" + line_end]) + line_end.join(lines) + draw.choice(["", line_end])
+    start = draw.choice(["", "\ufeff", line_end, "\ufeff" + line_end])
+    return start + line_end.join(lines) + draw.choice(["", line_end])
 
 
 def _landing_files(draw: random.Random) -> list[tuple]:
@@ -128,12 +135,13 @@ def _landing_files(draw: random.Random) -> list[tuple]:
 
 def _lookup_codes() -> list[tuple]:
     chain = [(f"G{depth}", f"G{depth + 1}") for depth in range(9)]
-    links = [("D1", "G0"), ("D1", "G0"), ("D1", "G4"), ("D2", "G4"), ("D3", "D3"), ("G9", "TOP"), ("TOP", None), *chain]
-    links += [("LOOP1", "LOOP2"), ("LOOP2", "LOOP1"), ("LOOP2", "TOP")]
+    links = [("D1", "G0"), ("D1", "G0"), ("D1", "G4"), ("D2", "G4"), ("D3", "D3"), ("G9", "TOP")]
+    links += [("TOP", None), *chain, ("LOOP1", "LOOP2"), ("LOOP2", "LOOP1"), ("LOOP2", "TOP")]
     labels = [("treatment", "Scan", "Imaging"), ("treatment", "Scan", "Diagnostics"), ("treatment", "Rinse", None)]
     labels += [("medication", "MEDA", "Daily"), ("medication", "MEDA", "Daily"), ("medication", "medb", "Weekly")]
     labels += [("city", "Alby", "00123"), ("city", "Scan", "99999"), ("diagnosis", "D1", None)]
-    return [*(("diagnosis", code, f"Group {code}", parent) for code, parent in links), *((*row, None) for row in labels)]
+    hierarchy = [("diagnosis", code, f"Group {code}", parent) for code, parent in links]
+    return [*hierarchy, *((*row, None) for row in labels)]
 
 
 def _practice_tables(draw: random.Random) -> dict[str, list[tuple]]:
@@ -146,14 +154,14 @@ def _practice_tables(draw: random.Random) -> dict[str, list[tuple]]:
     def number(below: int) -> int | None:
         return draw.choice([None, 1, 1, *range(below)])
 
-    born, written = date(1990, 1, 1), datetime(2024, 3, 10, 2, 30, 0, 1)
+    born, times = date(1990, 1, 1), [datetime(2024, 3, 10, 2, 30, 0, 1)] * 2
     sources = ["hospital_a", "hospital_b", "hospital_b", "unmapped", "hospital_c"]
     return {
         "practice_sites": [(no, source, f"H{no}", *texts(4)) for no, source in zip([0, 1, 2, 3, 99], sources)],
         "practice_people": [(no, draw.choice(["OWNER", "DOCTOR"]), *texts(3), born, *texts(6)) for no in range(20)],
         "practice_pets": [(no, number(25), *texts(4), born, amount(), *texts(1)) for no in range(30)],
         "practice_visits": [
-            (no, draw.randrange(5), number(35), number(25), born, *texts(6), amount(), amount(), *texts(3), written, written)
+            (no, draw.randrange(5), number(35), number(25), born, *texts(6), amount(), amount(), *texts(3), *times)
             for no in range(300)
         ],
     }

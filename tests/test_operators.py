@@ -17,7 +17,7 @@ from pawledger.operators.history import build_history, join_as_of, valid_at
 from pawledger.operators.sequences import fill_gaps, rank_descending, running_totals
 from pawledger.operators.similarity import close_texts
 from pawledger.operators.versions import latest, merge_latest
-from tests.support import frame, tuples, values
+from tests.support import frame, tuples
 
 
 class TestColumns:

@@ -7,11 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.catalog import QUERIES
+from pawledger.definitions import definition
 from pawledger.operators.dedup import first_per_key
 from pawledger.operators.joins import look_up, with_keys_of
+from pawledger.plans.bronze.archive import read_archive
 from pawledger.plans.periods import LOAD_CUTOFFS
 from pawledger.session import default_setting, run_together
 from pawledger.sources.exports import landing_periods, read_exports
+from pawledger.sources.landing import LandingFolder
+from pawledger.storage import Lakehouse
+from pawledger.streaming.landing import scan_landing
+from tests.support import assert_matches, land, run_sql, values
 
 
 @pytest.fixture
@@ -43,6 +49,21 @@ def test_a_key_with_a_third_of_the_rows_is_split_although_the_other_side_was_jus
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_file_cut_over_many_tasks_keeps_its_one_header(cramped, tmp_path):
+    cramped.conf.set("spark.sql.files.maxPartitionBytes", 200)
+    pets = [f"P{number:03}" for number in range(300)]
+    land(tmp_path / "hospital_a/long.csv", "\r\n" * 150 + "\r\n".join(["pet_id", *pets]))
+    lakehouse = Lakehouse.fresh(cramped)
+    scan_landing(lakehouse, [LandingFolder("zone", str(tmp_path))])
+    assert values(read_archive(lakehouse), "pet_id") == pets
+
+
+def test_a_receipt_finds_the_header_of_files_cut_over_many_tasks(cramped, data_dirs):
+    cramped.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
+    receipt = QUERIES["export_to_landing"](cramped, data_dirs["awkward"])
+    assert_matches(receipt.toArrow(), run_sql(definition("export_to_landing"), data_dirs["awkward"]))
+
+
 def test_copies_are_thinned_out_before_the_shuffle(spark, plan_of):
     plan = plan_of(first_per_key(spark.range(9).withColumn("key", F.col("id") % 2), ["key"], ["id"]))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)

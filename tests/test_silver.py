@@ -12,13 +12,15 @@ from pawledger.plans.audit import read_audit
 from pawledger.plans.bronze.archive import archive_rows, read_archive
 from pawledger.plans.history import owners
 from pawledger.plans.history.withdrawal import withdraw_deliveries
-from pawledger.plans.silver.model import INVOICES, OWNERS, PETS, SILVER_TABLES
+from pawledger.plans.silver.model import DOCTORS, INVOICES, OWNERS, PETS, SILVER_TABLES
 from pawledger.plans.silver.quarantine import quarantine_table, screen
 from pawledger.plans.silver.records import append_new_records, record_table
 from pawledger.plans.silver.store import SilverStore, load_silver
 from pawledger.sources.dialects import CANONICAL_COLUMNS
 from pawledger.sources.exports import read_exports
-from tests.support import assert_matches, export_rows, failing_writes, reopened, run_sql, tuples, values, version
+from pawledger.sources.landing import LandingFolder
+from pawledger.streaming.landing import scan_landing
+from tests.support import assert_matches, export_rows, failing_writes, land, reopened, run_sql, tuples, values, version
 
 
 def test_any_split_into_batches_equals_a_rebuild_even_with_a_stop_in_between(spark, lakehouse, data_dirs):
@@ -56,6 +58,14 @@ def test_a_null_key_is_filled_once_its_master_row_arrives(spark, lakehouse):
     assert tuples(spark.sql("SELECT pet_id, owner_key FROM pet_master")) == [("P1", owner_key), ("P2", owner_key)]
 
 
+def test_a_doctor_known_only_from_older_files_is_named(lakehouse, tmp_path):
+    land(tmp_path / "hospital_b/old.csv", "vet_id,vet_name\nD1,Dr Ek")
+    scan_landing(lakehouse, [LandingFolder("zone", str(tmp_path))])
+    store = SilverStore(lakehouse, [DOCTORS])
+    store.merge(append_new_records(lakehouse, read_archive(lakehouse), 0), 0)
+    assert values(store.whole(DOCTORS), "doctor_name") == ["Dr Ek"]
+
+
 def test_screening_passes_good_records_on_and_quarantines_bad_ones_once(spark, lakehouse):
     bad = {"invoice_id": "I2", "invoice_amount": "0.004", "doctor_id": None}
     exports = export_rows(spark, {}, bad, bad, {"invoice_id": None, "invoice_amount": "-1"})
