@@ -5,6 +5,7 @@ between the steps, for tracing where a value was changed or a row was lost.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pawledger.operators import dedup
 from pawledger.plans.bronze.archive import LINEAGE_FIELDS, with_lineage
@@ -60,7 +61,8 @@ def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the split into five entities: the rows, keys, files and values that each would hold."""
-    stamped = _stamped(spark, data_dir)
+    # The counts do not depend on the checksum, and without it each entity scans only its own columns.
+    stamped = _stamped(spark, data_dir).withColumn("record_hash", F.lit(""))
     return table_census({name: extract_entity(stamped, name) for name in ENTITIES})
 
 

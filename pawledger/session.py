@@ -24,6 +24,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # The JVM only interprets longer methods, and rows of 52 columns can produce them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Spark describes the plan anew after every stage, and the long form lists each column of each node.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python line of each column expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

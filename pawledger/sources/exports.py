@@ -8,7 +8,7 @@ are already split into fields: one Parquet table ``<source>_export.parquet`` per
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from functools import cache
+from functools import cache, reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pawledger.functions.clock import instant
 from pawledger.functions.core import quoted
 from pawledger.functions.hashing import content_hash
-from pawledger.operators.columns import union_by_name
 from pawledger.sources.dialects import CANONICAL_COLUMNS, COLUMN_MAPS
 from pawledger.storage import files
 
@@ -62,14 +61,16 @@ def stream_exports(spark: SparkSession, data_dir: str, column_maps: ColumnMaps =
 
 
 def _union_feeds(open_feed: Callable[[str, str], DataFrame], column_maps: ColumnMaps) -> DataFrame:
+    """Each feed is read in the agreed column order, so one projection after their union renames them all."""
     feeds = []
     for source, column_map in column_maps.items():
         fields = [f"{quoted(name)} string" for name in own_names(column_map)]
         schema = ", ".join([*fields, "file_path string", "landed_at timestamp"])
-        feed = open_feed(source, schema).toDF(*CANONICAL_COLUMNS, "file_path", "landed_at")
-        feeds.append(feed.withColumn("source_system", F.lit(source)))
-    texts = [f"IF({name} = '', NULL, {name}) AS {name}" for name in CANONICAL_COLUMNS]
-    return union_by_name(feeds).selectExpr(*texts, "source_system", "file_path", "landed_at")
+        feeds.append(open_feed(source, schema).withColumn("source_system", F.lit(source)))
+    rows = reduce(lambda left, right: left.union(right), feeds)
+    renames = zip(map(quoted, rows.columns), CANONICAL_COLUMNS)
+    texts = [f"IF({own} = '', NULL, {own}) AS {agreed}" for own, agreed in renames]
+    return rows.selectExpr(*texts, "source_system", "file_path", "landed_at")
 
 
 def landed_within(start: date | None, end: date | None) -> Column:

@@ -1,5 +1,6 @@
 """The Spark session and the data folders that the tests share."""
 
+import inspect
 import os
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -12,13 +13,18 @@ from pawledger.storage import Lakehouse
 from tests.awkward import awkward_tables, write_data_folder
 from tests.support import QueryResults
 
-QUERIES_AT_ONCE = 6
+QUERIES_AT_ONCE = 3
 
 # The runs are too short to repay the JVM's optimizing compiler.
 _JVM_OPTIONS = """-XX:+IgnoreUnrecognizedVMOptions -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m
                   -XX:+UseParallelGC -XX:+UseTransparentHugePages""".split()
 
 
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Put the tests that wait for query results last, so that those are computed while the others run."""
+    items.sort(key=lambda item: "results" in inspect.signature(item.function).parameters)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session in a zone with daylight saving time, on which no result may depend."""
@@ -55,7 +61,7 @@ def data_dir(data: str, data_dirs: dict[str, str]) -> str:
     return data_dirs[data]
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def results(request: pytest.FixtureRequest, spark: SparkSession, data_dirs: dict[str, str]) -> Iterator[QueryResults]:
     """Query results. Those for selected tests with the parameters ``query`` and ``data`` are begun at once."""
     pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
