@@ -1,6 +1,7 @@
 """The command line: load the lakehouse, repair it, or run a ready-made query."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
@@ -13,13 +14,21 @@ from pawledger.plans.gold.refresh import control_totals, refresh_gold
 from pawledger.plans.history.withdrawal import withdraw_deliveries
 from pawledger.plans.silver.store import SilverStore
 from pawledger.session import start_session
-from pawledger.sources.config import read_sources
+from pawledger.sources.config import Source, enabled_sources, read_sources
 from pawledger.storage import Lakehouse
 from pawledger.streaming.bronze import refresh_bronze
 from pawledger.streaming.silver import refresh_silver, track_owner_history
 from pawledger.workflow import run_workflow
 
 
+def _sources(config_file: str) -> list[Source]:
+    """Read while the arguments are parsed, so that a mistake in the file is reported before Spark starts."""
+    try:
+        return enabled_sources(read_sources(config_file))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _lakehouse(arguments: argparse.Namespace) -> Lakehouse:
     return Lakehouse(start_session(), arguments.root, arguments.database)
 
@@ -30,15 +39,13 @@ def _lookup_codes(arguments: argparse.Namespace) -> DataFrame | None:
 
 def _run(arguments: argparse.Namespace) -> None:
     """Take newly landed files through bronze, silver and gold."""
-    sources = read_sources(arguments.sources)
-    published = run_workflow(_lakehouse(arguments), sources, arguments.as_of, _lookup_codes(arguments))
+    published = run_workflow(_lakehouse(arguments), arguments.sources, arguments.as_of, _lookup_codes(arguments))
     control_totals(published).show(truncate=False)
 
 
 def _bronze(arguments: argparse.Namespace) -> None:
     """Load newly landed files into the raw archive and the bronze tables."""
-    sources = read_sources(arguments.sources)
-    refresh_bronze(_lakehouse(arguments), sources)
+    refresh_bronze(_lakehouse(arguments), arguments.sources)
 
 
 def _silver(arguments: argparse.Namespace) -> None:
@@ -89,7 +96,7 @@ _OPTIONS = {
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of the queries that the list command shows"},
     "--root": {"required": True, "help": "the lakehouse folder, on any Hadoop file system"},
     "--database": {"default": "pawledger", "help": "the catalog database that lists the tables"},
-    "--sources": {"required": True, "help": "a YAML or JSON file with the sources"},
+    "--sources": {"required": True, "type": _sources, "help": "a YAML or JSON file with the sources"},
     "--as-of": {"type": date.fromisoformat, "help": "the reporting date; by default today in UTC"},
     "--lookup-codes": {"help": "a Parquet table with the code lists"},
     "--where": {"required": True, "help": "a SQL condition on source_system, file_path and landed_at"},
@@ -121,4 +128,6 @@ def main(argv: Sequence[str] | None = None) -> None:
             command.add_argument(option, **_OPTIONS[option])
         command.set_defaults(action=action, as_of=datetime.now(UTC).date())
     arguments = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("pawledger").setLevel(logging.INFO)
     arguments.action(arguments)

@@ -14,7 +14,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pawledger.functions.core import computed_once, row_of
+from pawledger.functions.core import ColumnOrName, computed_once, row_of
 from pawledger.functions.csv import split_line
 from pawledger.functions.values import empty_to_null
 from pawledger.sources.dialects import CANONICAL_COLUMNS, COLUMN_MAPS, DIALECTS
@@ -38,6 +38,11 @@ def older_doctor_column() -> Column:
     return F.map_from_arrays(F.lit(list(DIALECTS)), F.lit(names))[F.col("source_system")]
 
 
+def decoded_path(uri: ColumnOrName) -> Column:
+    """A path from Spark's file metadata without its percent escapes. A plus sign there is no space."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def numbered(lines: DataFrame) -> DataFrame:
     """Add a unique ``line_no`` to a scan of lines. It ascends within each block of a file."""
     return lines.withColumn("line_no", F.monotonically_increasing_id())

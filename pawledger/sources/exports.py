@@ -55,7 +55,7 @@ def stream_exports(spark: SparkSession, data_dir: str, column_maps: ColumnMaps =
     def open_stream(source: str, schema: str) -> DataFrame:
         # A feed may be a folder or a single file, and a file stream only takes the latter as a glob.
         pattern = f"{data_dir}/{{{source}_export.parquet}}"
-        return spark.readStream.schema(schema).options(**files.EVERY_FILE_ONCE).parquet(pattern)
+        return spark.readStream.schema(schema).options(**files.IN_BOUNDED_BATCHES).parquet(pattern)
 
     return _union_feeds(open_stream, column_maps)
 

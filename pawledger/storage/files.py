@@ -8,6 +8,10 @@ from pyspark.sql import SparkSession
 # Options for a file stream. By default Spark skips a file that is a week older than the newest it saw.
 EVERY_FILE_ONCE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+# A stream takes a backlog in batches of at most this many bytes of files, which bounds what a failure has to redo.
+MAX_BATCH_BYTES = 2**40
+IN_BOUNDED_BATCHES = {**EVERY_FILE_ONCE, "maxBytesPerTrigger": MAX_BATCH_BYTES}
+
 
 def _open(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

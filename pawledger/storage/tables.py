@@ -116,7 +116,7 @@ class FeedTable:
 
     def stream(self) -> DataFrame:
         """The rows as a stream. Rows of a failed attempt can come twice, so its consumers must drop repeats."""
-        reader = self.spark.readStream.schema(self.schema).options(**files.EVERY_FILE_ONCE)
+        reader = self.spark.readStream.schema(self.schema).options(**files.IN_BOUNDED_BATCHES)
         return reader.parquet(f"{files.escape_glob(self.path)}/feed=*")
 
 

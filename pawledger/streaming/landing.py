@@ -12,11 +12,9 @@ from pawledger.session import default_setting, run_together
 from pawledger.sources.csv_files import FILE_COLUMNS, canonical_names
 from pawledger.sources.landing import LandingFolder
 from pawledger.storage import FeedTable, Lakehouse
+from pawledger.storage.files import MAX_BATCH_BYTES
 from pawledger.streaming.runner import catch_up
 
-# A backlog is taken in batches of this much CSV, which bounds what a failure has to redo.
-MAX_BATCH_BYTES = 256 * 2**30
-
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 FILE_LOG_FIELDS = {

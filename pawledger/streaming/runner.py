@@ -1,5 +1,6 @@
 """Running a stream until it has caught up, and feeding recorded history to one."""
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame
 from pawledger.sources.exports import landing_periods
 from pawledger.storage import Lakehouse, files, scratch_folder
 
+_log = logging.getLogger(__name__)
+
 
 def catch_up(
     stream: DataFrame,
@@ -26,6 +29,7 @@ def catch_up(
     def handle(batch: DataFrame, batch_id: int) -> None:
         handle_batch(batch, batch_id)
         handled.append(batch_id)
+        _log.info("Stream %s stored batch %d", name, batch_id)
 
     writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
     query = writer.start(outputMode=output_mode, checkpointLocation=lakehouse.checkpoint(name))

@@ -27,13 +27,14 @@ def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A session in a zone with daylight saving time, on which no result may depend."""
+    """A session that refuses joins without a condition, in a time zone on which no result may depend."""
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),
         "spark.driver.memory": "5g",
         "spark.log.level": "OFF",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": "4",

@@ -69,6 +69,12 @@ def test_copies_are_thinned_out_before_the_shuffle(spark, plan_of):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_both_branches_of_a_history_share_one_scan_per_source(spark, data_dirs, plan_of):
+    history = QUERIES["pet_ownership_history"](spark, data_dirs["awkward"])
+    history.collect()
+    assert plan_of(history).partition("Initial Plan")[0].count("FileScan") == 5
+
+
 def test_a_report_scans_only_the_columns_it_needs(spark, data_dirs, plan_of):
     plan = plan_of(QUERIES["visit_patterns"](spark, data_dirs["realistic"]), "formatted")
     scanned = [set(re.findall(r"(\w+):string", schema)) for schema in re.findall(r"ReadSchema: (.*)", plan)]

@@ -74,6 +74,14 @@ def test_the_command_line_loads_withdraws_and_republishes(spark, lakehouse, tmp_
     assert "SUCCESS" in capsys.readouterr().out
 
 
+def test_the_command_line_names_a_mistake_in_the_sources(tmp_path, capsys):
+    config = tmp_path / "sources.json"
+    config.write_text(json.dumps({"sources": {"hospital_a": {"path": "raw"}}}))
+    with pytest.raises(SystemExit):
+        main(["bronze", "--root", str(tmp_path), "--sources", str(config)])
+    assert "No source is enabled" in capsys.readouterr().err
+
+
 def test_the_command_line_lists_and_runs_queries(spark, data_dirs, tmp_path, capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
