@@ -2,7 +2,8 @@
 
 ``sources`` reads what the hospitals deliver, ``functions`` and ``operators`` are the domain-neutral
 building blocks, ``plans`` holds the hospital model and its batch jobs, ``streaming`` the incremental
-jobs, and ``storage`` the tables they keep. ``workflow`` runs the whole chain.
+jobs, and ``storage`` the tables they keep. ``workflow`` runs the whole chain, ``catalog`` lists the
+ready-made queries, and ``cli`` offers both on the command line.
 """
 
 __version__ = "0.1.0"

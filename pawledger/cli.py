@@ -5,7 +5,7 @@ import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pawledger.catalog import QUERIES
 from pawledger.plans.audit import read_audit
@@ -29,12 +29,16 @@ def _sources(config_file: str) -> list[Source]:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or start_session()
+
+
 def _lakehouse(arguments: argparse.Namespace) -> Lakehouse:
-    return Lakehouse(start_session(), arguments.root, arguments.database)
+    return Lakehouse(_session(), arguments.root, arguments.database)
 
 
 def _lookup_codes(arguments: argparse.Namespace) -> DataFrame | None:
-    return start_session().read.parquet(arguments.lookup_codes) if arguments.lookup_codes else None
+    return _session().read.parquet(arguments.lookup_codes) if arguments.lookup_codes else None
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -79,7 +83,7 @@ def _audit(arguments: argparse.Namespace) -> None:
 
 def _query(arguments: argparse.Namespace) -> None:
     """Run a ready-made query over a data folder."""
-    result = QUERIES[arguments.name](start_session(), arguments.data)
+    result = QUERIES[arguments.name](_session(), arguments.data)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

@@ -82,11 +82,12 @@ def test_the_command_line_names_a_mistake_in_the_sources(tmp_path, capsys):
     assert "No source is enabled" in capsys.readouterr().err
 
 
-def test_the_command_line_lists_and_runs_queries(spark, data_dirs, tmp_path, capsys):
+def test_the_command_line_lists_and_runs_queries_in_the_given_session(spark, data_dirs, tmp_path, capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
     main(["query", "header_drift_report", "--data", data_dirs["awkward"], "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).where("has_drift").count() > 0
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/New_York"
 
 
 class TestDelivery:
