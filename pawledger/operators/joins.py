@@ -1,10 +1,14 @@
-"""Joins that stay parallel when one key holds a large share of the rows."""
+"""Joins that stay parallel when one key holds a large share of the rows, and cheap when one side is a batch."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key filter has this many 64-bit words at most, so its broadcast holds at most two million pairs of longs.
+# With ten million keys in it, 7% of the other keys pass.
+FILTER_WORDS = 2**21
+
 
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join many rows per key to a table with few, whatever the size of either. Keys must have equal types.
@@ -18,6 +22,21 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "le
     return rows.select("*", key_hash).join(table.select("*", key_hash), ["_key_hash", *on], how).drop("_key_hash")
 
 
+def likely_with_keys_of(rows: DataFrame, others: DataFrame, on: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
+    """The rows whose key occurs among the ``others``, and those of a few more keys, without a shuffle of ``rows``.
+
+    The keys of a batch can be too many to broadcast, and joining them would shuffle a whole stored table.
+    So each key sets one bit of a bitmap of bounded size, a Bloom filter, and only that is broadcast.
+    """
+    key_hash = F.xxhash64(*on)
+    word = F.pmod(key_hash, F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(key_hash, 58).cast("int"))
+    bitmap = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def with_keys_of(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs among the ``others``. Keys may be hot on both sides."""
-    return look_up(rows, others.select(*on).distinct(), on, "left_semi")
+    """Exactly the rows whose key occurs among the ``others``. Keys may be hot on both sides."""
+    keys = others.select(*on).distinct()
+    return look_up(likely_with_keys_of(rows, others, on), keys, on, "left_semi")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pawledger.functions.core import ColumnOrName, one_row_each, row_of
+from pawledger.operators.joins import likely_with_keys_of
 from pawledger.storage import materialize
 
 KEY_BITS = 63
@@ -49,9 +50,10 @@ def natural_ids(rows: DataFrame, ids: Mapping[str, ColumnOrName]) -> DataFrame:
 def issue_keys(ids: DataFrame, issued: DataFrame | None = None, bits: int = KEY_BITS) -> DataFrame:
     """Each of the :func:`natural_ids` that was not ``issued`` a key before, once, with its ``surrogate_key``."""
     home_key = _home_key(_NATURAL_KEY, bits)
-    claims = ids.distinct().withColumns({"home_key": home_key, "surrogate_key": F.lit(None).cast("bigint")})
+    homed = ids.withColumn("home_key", home_key)
+    claims = homed.distinct().withColumn("surrogate_key", F.lit(None).cast("bigint"))
     if issued is not None:
-        holders = issued.withColumn("home_key", home_key).join(claims, _HOME, "left_semi")
+        holders = likely_with_keys_of(issued.withColumn("home_key", home_key), homed, _HOME)
         claims = claims.union(holders.select(claims.columns))
     by_seniority = Window.partitionBy(_HOME).orderBy(F.desc_nulls_last("surrogate_key"), *_NATURAL_KEY)
     key = F.when(F.row_number().over(by_seniority) == 1, F.col("home_key")).otherwise(_spare_key(_NATURAL_KEY))

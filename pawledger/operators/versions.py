@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pawledger.operators.joins import likely_with_keys_of
+from pawledger.storage import KeyedTable
+
 
 def latest(
     versions: DataFrame, keys: Sequence[str], ranked_by: Sequence[str], earliest: Sequence[str] = ()
@@ -22,19 +25,19 @@ def latest(
 
 
 def merge_latest(
-    stored: DataFrame | None,
-    changes: DataFrame,
-    keys: Sequence[str],
-    ranked_by: Sequence[str],
-    earliest: Sequence[str] = (),
+    table: KeyedTable, changes: DataFrame, batch_id: int, ranked_by: Sequence[str], earliest: Sequence[str] = ()
 ) -> DataFrame:
-    """The rows to upsert into a table of :func:`latest` rows: one for each key that ``changes`` has."""
-    columns = [*keys, *ranked_by, *earliest]
-    contenders = changes.select(columns)
-    if stored is not None:
-        touched = stored.select(columns).join(changes.select(*keys).distinct(), list(keys), "left_semi")
-        contenders = contenders.unionByName(touched)
-    return latest(contenders, keys, ranked_by, earliest)
+    """The rows that a batch must upsert into a table of :func:`latest` rows: one for each key that it changes.
+
+    The table is scanned, but hardly more of it is shuffled than the rows with those keys.
+    """
+    stored = table.read_before(batch_id, narrow=lambda rows: likely_with_keys_of(rows, changes, table.keys))
+    if stored is None:
+        return latest(changes, table.keys, ranked_by, earliest)
+    columns = [*table.keys, *ranked_by, *earliest]
+    contenders = changes.select(*columns, F.lit(False).alias("_untouched")).union(stored.select(*columns, F.lit(True)))
+    merged = latest(contenders, table.keys, ranked_by, [*earliest, "_untouched"])
+    return merged.where("NOT _untouched").drop("_untouched")
 
 
 def compare(before: DataFrame, after: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

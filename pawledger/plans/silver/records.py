@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from pawledger.operators.columns import conform
 from pawledger.operators.dedup import first_per_key
+from pawledger.operators.joins import likely_with_keys_of
 from pawledger.plans.bronze.archive import DELIVERY_FIELDS, file_name, without_withdrawn
 from pawledger.sources.dialects import CANONICAL_COLUMNS
 from pawledger.sources.exports import record_fingerprint
@@ -26,14 +27,15 @@ def record_table(lakehouse: Lakehouse) -> AppendTable:
 def append_new_records(lakehouse: Lakehouse, exports: DataFrame, batch_id: int) -> DataFrame:
     """Store the first copy of each record that no earlier batch stored, and return those as stored.
 
-    Of the earlier batches only the hash column is read. A record whose delivery was withdrawn counts as
-    new when it is sent again. A retry returns what the batch stored before.
+    Of the earlier batches only the hashes are read, and few of them shuffled. A record whose delivery was
+    withdrawn counts as new when it is sent again. A retry returns what the batch stored before.
     """
     table = record_table(lakehouse)
     hashed = exports.withColumns({"file_name": file_name(), "record_hash": record_fingerprint()})
     copies = without_withdrawn(lakehouse, conform(hashed, RECORD_FIELDS))
     records = first_per_key(copies, ["record_hash"], ["landed_at", "file_path"])
     if (stored := table.read_before(batch_id)) is not None:
-        records = records.join(without_withdrawn(lakehouse, stored), "record_hash", "left_anti")
+        possible_copies = likely_with_keys_of(stored, hashed, ["record_hash"])
+        records = records.join(without_withdrawn(lakehouse, possible_copies), "record_hash", "left_anti")
     table.append(records.select(*RECORD_FIELDS), batch_id)
     return table.read([batch_id])

@@ -1,13 +1,13 @@
 """Stored silver tables that take in new rows batch by batch."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.operators.columns import union_by_name
-from pawledger.operators.joins import with_keys_of
+from pawledger.operators.joins import likely_with_keys_of, with_keys_of
 from pawledger.operators.keys import KEY_BITS, KeyPlan
 from pawledger.operators.versions import latest, merge_latest
 from pawledger.plans.audit import audited
@@ -60,13 +60,26 @@ class SilverStore:
         typed = typed_rows(exports)
         entities = [keyed.entity for table in self.tables for keyed in table.keyed_tables]
         plan = self.keys.register(typed, batch_id, entities)
-        before = {table: self.stored(table).read_before(batch_id) for table in self.tables}
 
         def merge_into(table: SilverTable) -> None:
-            self.stored(table).upsert(_merged_rows(table, typed, before, plan), batch_id)
+            self.stored(table).upsert(self._merged_rows(table, typed, batch_id, plan), batch_id)
 
         run_together(self.lakehouse.spark, [partial(merge_into, table) for table in pending])
 
+    def _merged_rows(self, table: SilverTable, typed: DataFrame, batch_id: int, plan: KeyPlan) -> DataFrame:
+        """The rows that a batch changes in one table."""
+        columns = [*table.natural_key, *table.ranking(), "created_at"]
+        changes, parent_ids = typed.where(table.accepts).select(columns), None
+        if parent := table.optional_parent:
+            parent_ids = parent.accepted_ids(typed)
+            if (standing := self.stored(table).read_before(batch_id)) is not None:
+                # Rows whose parent may only now have arrived go through the merge again to get its key.
+                waiting = likely_with_keys_of(standing.where(F.isnull(parent.key)), parent_ids, parent.natural_key)
+                changes = changes.union(waiting.select(columns))
+                parent_ids = parent_ids.union(self.stored(parent).read_before(batch_id).select(parent.natural_key))
+        rows = merge_latest(self.stored(table), changes, batch_id, table.ranking(), ["created_at"])
+        return table.with_keys(rows, plan, parent_ids)
+
     def rebuild_records(self, suspect: DataFrame, trusted: DataFrame) -> None:
         """Rebuild, from the ``trusted`` export rows alone, each record that a ``suspect`` row is a version of.
 
@@ -111,23 +124,6 @@ class SilverStore:
         )
 
 
-def _merged_rows(
-    table: SilverTable, typed: DataFrame, before: Mapping[SilverTable, DataFrame | None], plan: KeyPlan
-) -> DataFrame:
-    """The rows that a batch changes in one table."""
-    columns = [*table.natural_key, *table.ranking(), "created_at"]
-    stored, changes, parent_ids = before[table], typed.where(table.accepts).select(columns), None
-    if parent := table.optional_parent:
-        parent_ids = parent.accepted_ids(typed)
-        if stored is not None:
-            # Rows whose parent has only now arrived go through the merge again to get its key.
-            waiting = with_keys_of(stored.where(F.isnull(parent.key)), parent_ids, parent.natural_key)
-            changes = changes.union(waiting.select(columns))
-            parent_ids = parent_ids.union(before[parent].select(parent.natural_key))
-    rows = merge_latest(stored, changes, table.natural_key, table.ranking(), ["created_at"])
-    return table.with_keys(rows, plan, parent_ids)
-
-
 def load_silver(lakehouse: Lakehouse, exports: DataFrame, batch_id: int) -> None:
     """Take one batch of newly arrived export rows into all silver tables, the quarantine and the audit.
 

@@ -6,7 +6,7 @@ what it already stored, and earlier states stay readable. A table has one writer
 """
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -187,15 +187,20 @@ class KeyedTable(_Loads):
             raise EmptyTableError(f"Nothing had been stored at {self.path}")
         return self._state(versions)
 
-    def read_before(self, batch_id: int) -> DataFrame | None:
-        """The rows that a batch's load starts from, also on its retry; ``None`` for the first load."""
+    def read_before(self, batch_id: int, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame | None:
+        """The rows that a batch's load starts from, also on its retry; ``None`` for the first load.
+
+        ``narrow`` picks rows by their keys alone. It is applied straight to the scan, before any shuffle.
+        """
         versions = self.versions(batch_id - 1)
-        return self._state(versions) if versions else None
+        if not versions:
+            return None
+        return _surviving(self._newest(_since_full_copy(versions), narrow)) if narrow else self._state(versions)
 
     def last_write(self) -> tuple[DataFrame, DataFrame]:
         """The rows before and after the latest write, narrowed to the keys it touched where that is known."""
         *earlier, last = self.versions()
-        written = self._read([last]).drop("version")
+        written = self._newest([last])
         after = _surviving(written)
         if not earlier:
             return after.limit(0), after
@@ -236,14 +241,16 @@ class KeyedTable(_Loads):
 
     def _state(self, versions: list[Version]) -> DataFrame:
         full_copy, *change_sets = _since_full_copy(versions)
-        rows = _surviving(self._read([full_copy]).drop("version"))
-        if not change_sets:
-            return rows
-        changes = self._read(change_sets)
-        if len(change_sets) > 1:
+        rows = _surviving(self._newest([full_copy]))
+        return self._overlay(rows, self._newest(change_sets)) if change_sets else rows
+
+    def _newest(self, versions: list[Version], narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Each key's last entry in some writes, which may be its deletion."""
+        entries = narrow(self._read(versions)) if narrow else self._read(versions)
+        if len(versions) > 1:
             age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc("version")))
-            changes = changes.withColumn("_age", age).where("_age = 1")
-        return self._overlay(rows, changes.drop("version", "_age"))
+            entries = entries.withColumn("_age", age).where("_age = 1")
+        return entries.drop("version", "_age")
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return _surviving(changes).unionByName(rows.join(changes, self.keys, "left_anti"))

@@ -44,8 +44,7 @@ def track_daily_revenue(lakehouse: Lakehouse, versions: DataFrame) -> None:
 def _apply_batch(lakehouse: Lakehouse, batch: DataFrame, batch_id: int) -> None:
     def upsert(table: SilverTable) -> KeyedTable:
         state = lakehouse.keyed_table(f"live_{table.entity}_state", table.natural_key)
-        changes = batch.where(table.accepts)
-        state.upsert(merge_latest(state.read_before(batch_id), changes, table.natural_key, _RANKINGS[table]), batch_id)
+        state.upsert(merge_latest(state, batch.where(table.accepts), batch_id, _RANKINGS[table]), batch_id)
         return state
 
     visits, invoices = run_together(lakehouse.spark, [partial(upsert, VISITS), partial(upsert, INVOICES)])

@@ -14,6 +14,7 @@ from pawledger.operators.expectations import ExistenceRule, Rule, failing_rows,
 from pawledger.operators.faults import Defect, plant_copies, plant_defects
 from pawledger.operators.graph import connected_components, transitive_closure
 from pawledger.operators.history import build_history, join_as_of, valid_at
+from pawledger.operators.joins import likely_with_keys_of, with_keys_of
 from pawledger.operators.sequences import fill_gaps, rank_descending, running_totals
 from pawledger.operators.similarity import close_texts
 from pawledger.operators.versions import latest, merge_latest
@@ -97,14 +98,31 @@ def test_faults_hit_their_share_of_rows(spark):
     assert sorted(set(enlarged)) == tuples(rows)
 
 
-def test_merging_versions_in_any_order_equals_ranking_them_all(spark):
+def test_merging_versions_in_any_order_equals_ranking_them_all(spark, lakehouse):
     schema, ranked_by = "key int, time int, value string, created int", ["time", "value"]
     one = frame(spark, schema, [(1, 5, None, 9), (2, None, "z", 1), (3, 1, "a", 1), (4, 1, "alone", 1)])
     other = frame(spark, schema, [(1, 4, "older", 2), (2, 1, "dated", None), (3, 1, "b", 3)])
     winners = [(1, 5, None, 2), (2, 1, "dated", 1), (3, 1, "b", 1), (4, 1, "alone", 1)]
     assert tuples(latest(one.union(other), ["key"], ranked_by, ["created"])) == winners
-    assert tuples(merge_latest(one, other, ["key"], ranked_by, ["created"])) == winners[:3]
-    assert tuples(merge_latest(other, one, ["key"], ranked_by, ["created"])) == winners
+    for name, stored, changes, upserts in [("one", one, other, winners[:3]), ("other", other, one, winners)]:
+        table = lakehouse.keyed_table(name, ["key"])
+        table.upsert(stored, 0)
+        assert tuples(merge_latest(table, changes, 1, ranked_by, ["created"])) == upserts
+
+
+def test_stored_rows_that_only_pass_the_key_filter_are_not_upserted(spark, lakehouse):
+    stored, changes = (spark.range(*span).withColumn("time", F.lit(1)) for span in [(60_000,), (59_999, 120_000)])
+    assert likely_with_keys_of(stored, changes, ["id"]).count() > 1
+    table = lakehouse.keyed_table("numbers", ["id"])
+    table.upsert(stored, 0)
+    assert merge_latest(table, changes, 1, ["time"]).count() == changes.count()
+    assert tuples(with_keys_of(stored, changes, ["id"])) == [(59_999, 1)]
+
+
+def test_a_small_key_filter_misses_no_key_and_stops_most_others(spark):
+    passed = {key for (key,) in tuples(likely_with_keys_of(spark.range(10_000), spark.range(100), ["id"], words=16))}
+    assert passed >= set(range(100))
+    assert len(passed) < 1_300
 
 
 class TestSequences:

@@ -10,6 +10,7 @@ from pawledger.catalog import QUERIES
 from pawledger.definitions import definition
 from pawledger.operators.dedup import first_per_key
 from pawledger.operators.joins import look_up, with_keys_of
+from pawledger.operators.versions import merge_latest
 from pawledger.plans.bronze.archive import read_archive
 from pawledger.plans.periods import LOAD_CUTOFFS
 from pawledger.session import default_setting, run_together
@@ -49,6 +50,15 @@ def test_a_key_with_a_third_of_the_rows_is_split_although_the_other_side_was_jus
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_merge_filters_the_stored_table_before_any_shuffle(cramped, plan_of):
+    table = Lakehouse.fresh(cramped).keyed_table("numbers", ["id"])
+    rows = cramped.range(100).withColumn("time", F.col("id"))
+    for batch_id in (0, 1):
+        table.upsert(rows, batch_id)
+    down_to_scan = plan_of(merge_latest(table, rows, 2, ["time"])).partition("FileScan")[0]
+    assert "BroadcastHashJoin" in down_to_scan.rpartition("Exchange hashpartitioning")[2]
+
+
 def test_a_file_cut_over_many_tasks_keeps_its_one_header(cramped, tmp_path):
     cramped.conf.set("spark.sql.files.maxPartitionBytes", 200)
     pets = [f"P{number:03}" for number in range(300)]

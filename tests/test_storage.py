@@ -55,6 +55,8 @@ def test_upserts_and_deletes_stay_readable_as_of_every_batch(spark, lakehouse):
     for batch_id, rows in enumerate(changes):
         state = {key: value for key, value in (state | rows).items() if value}
         assert tuples(table.read(as_of=batch_id)) == sorted(state.items())
+        narrowed = table.read_before(batch_id + 1, narrow=lambda entries: entries.where("key = 'a'"))
+        assert dict(tuples(narrowed)).get("a") == state.get("a")
 
 
 def test_a_repeated_batch_is_skipped_and_a_skipped_one_refused(spark, lakehouse):
