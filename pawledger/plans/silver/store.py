@@ -95,8 +95,9 @@ class SilverStore:
                 children = with_keys_of(stored.read(), parent.accepted_ids(suspect), parent.natural_key)
                 scope, parent_ids = scope.union(children.select(table.natural_key)), parent.accepted_ids(trusted)
             scope = materialize(scope.distinct())
-            versions = trusted.where(table.accepts).join(scope, table.natural_key, "left_semi")
-            rows = latest(versions, table.natural_key, table.ranking(), ["created_at"])
+            versions = likely_with_keys_of(trusted.where(table.accepts), scope, table.natural_key)
+            winners = latest(versions, table.natural_key, table.ranking(), ["created_at"])
+            rows = winners.join(scope, table.natural_key, "left_semi")
             stored.replace(scope, table.with_keys(rows, plan, parent_ids))
 
         run_together(self.lakehouse.spark, [partial(rebuild, table) for table in self.tables])
