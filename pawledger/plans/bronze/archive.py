@@ -11,6 +11,8 @@ from pawledger.operators.columns import conform
 from pawledger.sources.dialects import CANONICAL_COLUMNS
 from pawledger.storage import AppendTable, FeedTable, Lakehouse
 
+ARCHIVE_TABLE = "raw_export_archive"
+
 DELIVERY_FIELDS = {"source_system": "string", "file_path": "string", "landed_at": "timestamp"}
 
 LINEAGE_FIELDS = {
@@ -60,7 +62,7 @@ def _lineage() -> dict[str, Column]:
 
 
 def _archive(lakehouse: Lakehouse) -> FeedTable:
-    return lakehouse.feed_table("raw_export_archive", ARCHIVE_FIELDS)
+    return lakehouse.feed_table(ARCHIVE_TABLE, ARCHIVE_FIELDS)
 
 
 def archive_rows(lakehouse: Lakehouse, feed: str, received: DataFrame, batch_id: int | None = None) -> DataFrame:

@@ -10,6 +10,8 @@ from pawledger.sources.dialects import CANONICAL_COLUMNS
 from pawledger.sources.exports import record_fingerprint
 from pawledger.storage import AppendTable, Lakehouse
 
+RECORD_TABLE = "export_records"
+
 RECORD_FIELDS = {
     **dict.fromkeys(CANONICAL_COLUMNS, "string"),
     "extra_columns": "map<string,string>",
@@ -21,7 +23,7 @@ RECORD_FIELDS = {
 
 def record_table(lakehouse: Lakehouse) -> AppendTable:
     """Each record once, whole, with the file and the batch that first brought it."""
-    return lakehouse.append_table("export_records", RECORD_FIELDS)
+    return lakehouse.append_table(RECORD_TABLE, RECORD_FIELDS)
 
 
 def append_new_records(lakehouse: Lakehouse, exports: DataFrame, batch_id: int) -> DataFrame:

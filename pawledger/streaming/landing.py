@@ -1,12 +1,12 @@
 """Taking landed CSV files into the raw archive, each exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pawledger.plans.bronze.archive import archive_rows
+from pawledger.plans.bronze.archive import ARCHIVE_TABLE, archive_rows
 from pawledger.plans.landing.inspection import malformed_lines
 from pawledger.session import default_setting, run_together
 from pawledger.sources.csv_files import FILE_COLUMNS, canonical_names
@@ -53,7 +53,7 @@ def scan_landing(
 
     def scan(folder: LandingFolder) -> tuple[str, list[int]]:
         store = partial(_store_files, lakehouse, folder, arrivals)
-        return folder.name, catch_up(folder.stream(spark, max_batch_bytes), lakehouse, f"landing_{folder.name}", store)
+        return folder.name, _fill_feed(lakehouse, folder.name, folder.stream(spark, max_batch_bytes), store)
 
     # Left alone, Spark starts a task for every file and subfolder that it lists.
     with default_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
@@ -92,4 +92,10 @@ def _file_contents(headers: DataFrame | None, records: DataFrame) -> DataFrame:
 
 def archive_feed(lakehouse: Lakehouse, exports: DataFrame, feed: str = "exports") -> list[int]:
     """Append what is new on a stream of export rows to the raw archive. Returns the ids of the batches."""
-    return catch_up(exports, lakehouse, f"archive_{feed}", partial(archive_rows, lakehouse, feed))
+    return _fill_feed(lakehouse, feed, exports, partial(archive_rows, lakehouse, feed))
+
+
+def _fill_feed(
+    lakehouse: Lakehouse, feed: str, stream: DataFrame, store: Callable[[DataFrame, int], object]
+) -> list[int]:
+    return catch_up(stream, lakehouse, f"archive_{feed}", store, fills=f"{ARCHIVE_TABLE}/feed={feed}")

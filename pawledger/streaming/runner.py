@@ -12,18 +12,25 @@ from pawledger.storage import Lakehouse, files, scratch_folder
 _log = logging.getLogger(__name__)
 
 
+class LostProgressError(RuntimeError):
+    """A table has loads that its stream does not remember."""
+
+
 def catch_up(
     stream: DataFrame,
     lakehouse: Lakehouse,
     name: str,
     handle_batch: Callable[[DataFrame, int], object],
     output_mode: str = "append",
+    fills: str | None = None,
 ) -> list[int]:
     """Hand all input that the named stream has not finished to ``handle_batch``. Returns the batch ids.
 
     A batch that fails is offered again by the next run, with the same id and the same rows. A handler
-    that ties its writes to the batch id therefore stores every row exactly once.
+    that ties its writes to the batch id therefore stores every row exactly once. ``fills`` names the
+    first table that it writes, unless that is called like the stream.
     """
+    _check_progress_is_kept(lakehouse, name, fills or name)
     handled = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -40,6 +47,15 @@ def catch_up(
     return handled
 
 
+def _check_progress_is_kept(lakehouse: Lakehouse, name: str, table: str) -> None:
+    """A stream without its checkpoint would number batches from 0 again, and they would be skipped as stored."""
+    spark, checkpoint = lakehouse.spark, lakehouse.checkpoint(name)
+    if files.matching(spark, checkpoint, "metadata"):
+        return
+    if files.matching(spark, lakehouse.path(table), "{batch_id,version}=*"):
+        raise LostProgressError(f"{table} has loads but {checkpoint} is missing; restore it or start a new lakehouse")
+
+
 def backfill(rows: DataFrame, cutoffs: Sequence[date]) -> Iterator[DataFrame]:
     """Release recorded rows to a stream period by period, in order of ``landed_at``.
 

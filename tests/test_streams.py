@@ -6,10 +6,12 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pawledger.plans.bronze.archive import read_archive
+from pawledger.plans.bronze.archive import archive_rows, read_archive
+from pawledger.plans.silver.records import append_new_records
 from pawledger.streaming import monitor, revenue, settlement
 from pawledger.streaming.landing import archive_feed
-from pawledger.streaming.runner import backfill
+from pawledger.streaming.runner import LostProgressError, backfill
+from pawledger.streaming.silver import refresh_silver
 from tests.support import export_rows, failing_writes, reopened, tuples, version
 
 
@@ -70,6 +72,14 @@ def test_the_monitor_keeps_its_counts_and_alerts_above_a_twentieth(spark, lakeho
     ]
 
 
+@pytest.mark.parametrize("job", [archive_feed, refresh_silver])
+def test_a_stream_refuses_a_table_whose_loads_it_does_not_remember(spark, lakehouse, job):
+    archive_rows(lakehouse, "exports", export_rows(spark, {}))
+    append_new_records(lakehouse, export_rows(spark, {}), 0)
+    with pytest.raises(LostProgressError, match="is missing"):
+        job(lakehouse, next(deliveries(spark, lambda rows: rows, [version(2)])))
+
+
 def test_the_archive_keeps_copies_but_an_idle_run_adds_nothing(spark, lakehouse):
     for batch_id, stream in enumerate(deliveries(spark, lambda rows: rows, [{}, {}], [{}])):
         assert [archive_feed(lakehouse, stream), archive_feed(lakehouse, stream)] == [[batch_id], []]
