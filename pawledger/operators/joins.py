@@ -1,13 +1,16 @@
 """Joins that stay parallel when one key holds a large share of the rows, and cheap when one side is a batch."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key filter has this many 64-bit words at most, so its broadcast holds at most two million pairs of longs.
-# With ten million keys in it, 7% of the other keys pass.
-FILTER_WORDS = 2**21
+from pawledger.storage.files import MAX_BATCH_ROWS
+
+# A key filter has a byte for each row of the largest batch. Filled with that many keys, it passes 4% of the others.
+# Only words with a set bit are broadcast, so a small batch has a small filter.
+FILTER_WORDS = MAX_BATCH_ROWS // 8
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -26,13 +29,15 @@ def likely_with_keys_of(rows: DataFrame, others: DataFrame, on: Sequence[str], w
     """The rows whose key occurs among the ``others``, and those of a few more keys, without a shuffle of ``rows``.
 
     The keys of a batch can be too many to broadcast, and joining them would shuffle a whole stored table.
-    So each key sets one bit of a bitmap of bounded size, a Bloom filter, and only that is broadcast.
+    So each key sets four bits in one word of a bitmap of bounded size, a Bloom filter, and only that is broadcast.
     """
     key_hash = F.xxhash64(*on)
     word = F.pmod(key_hash, F.lit(words))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(key_hash, 58).cast("int"))
-    bitmap = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    places = [F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52, 58)]
+    singles = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+    bits = reduce(lambda bits, bit: bits.bitwiseOR(bit), singles)
+    bitmap = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.bitwise_not("_bits").bitwiseAND(bits) == 0)
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import SparkSession
 # Options for a file stream. By default Spark skips a file that is a week older than the newest it saw.
 EVERY_FILE_ONCE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
-# A stream takes a backlog in batches of at most this many bytes of files, which bounds what a failure has to redo.
-MAX_BATCH_BYTES = 2**40
+# A stream takes a backlog in batches of about this many export rows at most. That bounds what a failure has to redo,
+# and the key filters that spare the stored tables a shuffle are sized by it. A row takes 64 bytes or more as Parquet.
+MAX_BATCH_ROWS = 2**26
+MAX_BATCH_BYTES = 64 * MAX_BATCH_ROWS
 IN_BOUNDED_BATCHES = {**EVERY_FILE_ONCE, "maxBytesPerTrigger": MAX_BATCH_BYTES}
 
 
@@ -33,3 +35,10 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob pattern; none if the folder does not exist."""
     file_system, location = _open(spark, f"{escape_glob(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file that this run has just written its final name."""
+    file_system, location = _open(spark, path)
+    if not file_system.rename(location, _open(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
