@@ -1,203 +1,91 @@
-"""The shared column vocabulary, and how each known source system departs from it."""
+"""The shared column vocabulary, and what each known source system calls its columns."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-# The 52 agreed columns of an export, in their agreed order.
-CANONICAL_COLUMNS = tuple(
-    """
-    visit_id visit_date
-    hospital_id hospital_name hospital_address hospital_phone hospital_email
-    pet_id pet_name species breed gender birth_date weight_kg microchip_number
-    owner_id owner_first_name owner_last_name owner_gender owner_dob
-    owner_phone owner_email owner_address owner_city owner_state
-    doctor_id doctor_first_name doctor_last_name doctor_gender doctor_dob
-    doctor_phone doctor_email doctor_address doctor_city doctor_state doctor_specialization
-    appointment_type diagnosis_code diagnosis_description
-    treatment_id treatment_name medication_name dosage
-    invoice_id invoice_amount tax_amount discount_amount payment_method payment_status insurance_provider
-    created_timestamp updated_timestamp
-    """.split()
-)
+# The header names that the five connected source systems send: a column per system, and a row for each of the
+# 52 columns of an export, in their agreed order. The names of hospital_a are the agreed ones.
+_HEADER_NAMES = """
+    hospital_a             hospital_b            hospital_c             hospital_d             hospital_e
+    visit_id               appointment_id        record_id              encounter_id           case_id
+    visit_date             appointment_date      visit_timestamp        encounter_date         case_date
+    hospital_id            clinic_code           facility_id            branch_id              center_id
+    hospital_name          clinic_name           facility_name          branch_name            center_name
+    hospital_address       clinic_address        facility_address       branch_address         center_address
+    hospital_phone         clinic_phone          facility_phone         branch_phone           center_phone
+    hospital_email         clinic_email          facility_email         branch_email           center_email
+    pet_id                 animal_id             patient_id             pet_identifier         pet_code
+    pet_name               animal_name           patient_name           pet_full_name          pet_nickname
+    species                animal_type           patient_species        species_name           species_category
+    breed                  animal_breed          patient_breed          breed_name             breed_category
+    gender                 sex                   patient_gender         gender_code            sex_code
+    birth_date             dob                   patient_dob            birth_dt               date_of_birth
+    weight_kg              weight                body_weight            weight_in_kg           current_weight
+    microchip_number       chip_no               rfid_number            microchip_id           rfid_tag
+    owner_id               customer_id           owner_ref              owner_identifier       guardian_id
+    owner_first_name       customer_first_name   client_first_name      owner_first            guardian_first_name
+    owner_last_name        customer_last_name    client_last_name       owner_last             guardian_last_name
+    owner_gender           customer_gender       client_gender          owner_gender           guardian_gender
+    owner_dob              customer_dob          client_dob             owner_birth_date       guardian_dob
+    owner_phone            contact_number        client_mobile          phone_number           guardian_contact
+    owner_email            email_address         client_email           email                  guardian_email
+    owner_address          customer_address      client_address         street                 guardian_address
+    owner_city             customer_city         client_city            city                   guardian_city
+    owner_state            customer_state        client_state           state                  guardian_state
+    doctor_id              vet_id                physician_id           doctor_identifier      staff_id
+    doctor_first_name      vet_first_name        physician_first_name   doctor_first           staff_first_name
+    doctor_last_name       vet_last_name         physician_last_name    doctor_last            staff_last_name
+    doctor_gender          vet_gender            physician_gender       doctor_gender          staff_gender
+    doctor_dob             vet_dob               physician_dob          doctor_birth_date      staff_dob
+    doctor_phone           vet_contact_number    physician_mobile       doctor_phone_number    staff_contact
+    doctor_email           vet_email_address     physician_email        doctor_email           staff_email
+    doctor_address         vet_address           physician_address      doctor_street          staff_address
+    doctor_city            vet_city              physician_city         doctor_city            staff_city
+    doctor_state           vet_state             physician_state        doctor_state           staff_state
+    doctor_specialization  speciality            physician_speciality   specialization         staff_role
+    appointment_type       appointment_category  visit_type             encounter_type         case_type
+    diagnosis_code         disease_code          condition_code         procedure_code         diagnosis_id
+    diagnosis_description  disease_desc          condition_description  procedure_description  diagnosis_text
+    treatment_id           procedure_id          therapy_id             treatment_ref          care_plan_id
+    treatment_name         procedure_name        therapy_name           treatment_desc         care_plan
+    medication_name        medicine              drug_name              prescribed_medication  medication
+    dosage                 medicine_dose         drug_dosage            prescribed_dosage      dosage
+    invoice_id             bill_id               invoice_ref            invoice_number         charge_id
+    invoice_amount         bill_amount           invoice_total          gross_amount           total_charge
+    tax_amount             gst_amount            tax_total              tax_amount             tax_charge
+    discount_amount        discount              discount_total         discount_amount        discount_charge
+    payment_method         pay_mode              payment_type           payment_method         settlement_mode
+    payment_status         payment_flag          payment_state          payment_status         settlement_status
+    insurance_provider     insurance_company     insurance_name         insurance_provider     insurance_provider
+    created_timestamp      created_at            inserted_ts            created_on             created_ts
+    updated_timestamp      modified_at           last_updated_ts        updated_on             updated_ts
+"""
+
+# The single doctor name column of each system's older, 38-column files.
+_OLDER_DOCTOR_NAMES = {
+    "hospital_a": "doctor_name",
+    "hospital_b": "vet_name",
+    "hospital_c": "physician_name",
+    "hospital_d": "doctor_full_name",
+    "hospital_e": "staff_name",
+}
+
+_HEADERS = {source: names for source, *names in zip(*map(str.split, _HEADER_NAMES.strip().splitlines()), strict=True)}
+
+CANONICAL_COLUMNS = tuple(_HEADERS["hospital_a"])
 
 
 @dataclass(frozen=True)
 class Dialect:
-    """A source system's names for the agreed columns.
+    """A source system's ``column_map``, from its names to the agreed ones, and its older doctor name column."""
 
-    A system mostly has its own word for a subject, such as ``clinic`` for ``hospital``, and keeps the
-    rest of the name. ``irregular`` spells out the names that do not follow that rule.
-    ``older_doctor_name`` is the single doctor name column of the system's older, 38-column files.
-    """
-
-    subjects: Mapping[str, str] = field(default_factory=dict)
-    irregular: Mapping[str, str] = field(default_factory=dict)
-    older_doctor_name: str | None = None
+    column_map: Mapping[str, str]
+    older_doctor_name: str
 
     def name_of(self, canonical: str) -> str:
         """What the system calls an agreed column."""
-        subject, underscore, rest = canonical.partition("_")
-        return self.irregular.get(canonical, self.subjects.get(subject, subject) + underscore + rest)
-
-    @property
-    def column_map(self) -> dict[str, str]:
-        """From the system's names to the agreed ones, in the agreed order."""
-        return {self.name_of(canonical): canonical for canonical in CANONICAL_COLUMNS}
+        return next(name for name, agreed in self.column_map.items() if agreed == canonical)
 
 
-# The header names that the five connected source systems send.
-DIALECTS = {
-    "hospital_a": Dialect(older_doctor_name="doctor_name"),
-    "hospital_b": Dialect(
-        subjects={
-            "visit": "appointment",
-            "hospital": "clinic",
-            "pet": "animal",
-            "owner": "customer",
-            "doctor": "vet",
-            "treatment": "procedure",
-            "invoice": "bill",
-        },
-        irregular={
-            "hospital_id": "clinic_code",
-            "species": "animal_type",
-            "breed": "animal_breed",
-            "gender": "sex",
-            "birth_date": "dob",
-            "weight_kg": "weight",
-            "microchip_number": "chip_no",
-            "owner_phone": "contact_number",
-            "owner_email": "email_address",
-            "doctor_phone": "vet_contact_number",
-            "doctor_email": "vet_email_address",
-            "doctor_specialization": "speciality",
-            "appointment_type": "appointment_category",
-            "diagnosis_code": "disease_code",
-            "diagnosis_description": "disease_desc",
-            "medication_name": "medicine",
-            "dosage": "medicine_dose",
-            "tax_amount": "gst_amount",
-            "discount_amount": "discount",
-            "payment_method": "pay_mode",
-            "payment_status": "payment_flag",
-            "insurance_provider": "insurance_company",
-            "created_timestamp": "created_at",
-            "updated_timestamp": "modified_at",
-        },
-        older_doctor_name="vet_name",
-    ),
-    "hospital_c": Dialect(
-        subjects={
-            "hospital": "facility",
-            "pet": "patient",
-            "owner": "client",
-            "doctor": "physician",
-            "diagnosis": "condition",
-            "treatment": "therapy",
-        },
-        irregular={
-            "visit_id": "record_id",
-            "visit_date": "visit_timestamp",
-            "species": "patient_species",
-            "breed": "patient_breed",
-            "gender": "patient_gender",
-            "birth_date": "patient_dob",
-            "weight_kg": "body_weight",
-            "microchip_number": "rfid_number",
-            "owner_id": "owner_ref",
-            "owner_phone": "client_mobile",
-            "doctor_phone": "physician_mobile",
-            "doctor_specialization": "physician_speciality",
-            "appointment_type": "visit_type",
-            "medication_name": "drug_name",
-            "dosage": "drug_dosage",
-            "invoice_id": "invoice_ref",
-            "invoice_amount": "invoice_total",
-            "tax_amount": "tax_total",
-            "discount_amount": "discount_total",
-            "payment_method": "payment_type",
-            "payment_status": "payment_state",
-            "insurance_provider": "insurance_name",
-            "created_timestamp": "inserted_ts",
-            "updated_timestamp": "last_updated_ts",
-        },
-        older_doctor_name="physician_name",
-    ),
-    "hospital_d": Dialect(
-        subjects={"visit": "encounter", "hospital": "branch", "diagnosis": "procedure"},
-        irregular={
-            "pet_id": "pet_identifier",
-            "pet_name": "pet_full_name",
-            "species": "species_name",
-            "breed": "breed_name",
-            "gender": "gender_code",
-            "birth_date": "birth_dt",
-            "weight_kg": "weight_in_kg",
-            "microchip_number": "microchip_id",
-            "owner_id": "owner_identifier",
-            "owner_first_name": "owner_first",
-            "owner_last_name": "owner_last",
-            "owner_dob": "owner_birth_date",
-            "owner_phone": "phone_number",
-            "owner_email": "email",
-            "owner_address": "street",
-            "owner_city": "city",
-            "owner_state": "state",
-            "doctor_id": "doctor_identifier",
-            "doctor_first_name": "doctor_first",
-            "doctor_last_name": "doctor_last",
-            "doctor_dob": "doctor_birth_date",
-            "doctor_phone": "doctor_phone_number",
-            "doctor_address": "doctor_street",
-            "doctor_specialization": "specialization",
-            "appointment_type": "encounter_type",
-            "treatment_id": "treatment_ref",
-            "treatment_name": "treatment_desc",
-            "medication_name": "prescribed_medication",
-            "dosage": "prescribed_dosage",
-            "invoice_id": "invoice_number",
-            "invoice_amount": "gross_amount",
-            "created_timestamp": "created_on",
-            "updated_timestamp": "updated_on",
-        },
-        older_doctor_name="doctor_full_name",
-    ),
-    "hospital_e": Dialect(
-        subjects={
-            "visit": "case",
-            "hospital": "center",
-            "owner": "guardian",
-            "doctor": "staff",
-        },
-        irregular={
-            "pet_id": "pet_code",
-            "pet_name": "pet_nickname",
-            "species": "species_category",
-            "breed": "breed_category",
-            "gender": "sex_code",
-            "birth_date": "date_of_birth",
-            "weight_kg": "current_weight",
-            "microchip_number": "rfid_tag",
-            "owner_phone": "guardian_contact",
-            "doctor_phone": "staff_contact",
-            "doctor_specialization": "staff_role",
-            "appointment_type": "case_type",
-            "diagnosis_code": "diagnosis_id",
-            "diagnosis_description": "diagnosis_text",
-            "treatment_id": "care_plan_id",
-            "treatment_name": "care_plan",
-            "medication_name": "medication",
-            "invoice_id": "charge_id",
-            "invoice_amount": "total_charge",
-            "tax_amount": "tax_charge",
-            "discount_amount": "discount_charge",
-            "payment_method": "settlement_mode",
-            "payment_status": "settlement_status",
-            "created_timestamp": "created_ts",
-            "updated_timestamp": "updated_ts",
-        },
-        older_doctor_name="staff_name",
-    ),
-}
-
-COLUMN_MAPS = {source: dialect.column_map for source, dialect in DIALECTS.items()}
+COLUMN_MAPS = {source: dict(zip(names, CANONICAL_COLUMNS)) for source, names in _HEADERS.items()}
+DIALECTS = {source: Dialect(column_map, _OLDER_DOCTOR_NAMES[source]) for source, column_map in COLUMN_MAPS.items()}
