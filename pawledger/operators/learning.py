@@ -1,16 +1,16 @@
-"""Fitting MLlib models at a cost that hardly depends on the number of rows.
+"""Fitting MLlib models to all rows and their real values.
 
-Rows with the same features are first counted into one weighted *cell*; numeric features are put on a grid
-for that. Every row takes part, yet the data is read once, and the optimizer's many passes see only cells.
+Rows with exactly the same features are first counted into one weighted *cell*. That changes no fit, and the
+optimizer's many passes then read stored cells instead of repeating the joins that made the rows.
 """
 
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -25,63 +25,64 @@ _FIT = {"featuresCol": "_features", "labelCol": "_label", "weightCol": "count",
 # The order in which tasks add floats varies. Predictions are cut off well above that noise.
 _PREDICTION_DIGITS = 6
 
-_FEATURE_SLOTS = 2**13
-_FEATURE_STEPS_PER_UNIT = 5
-# Points that lie in a few tight clumps need one of the finer grids to give every cluster some cells.
-_CLUSTER_STEPS_PER_UNIT = (10, 10**3, 10**6, 10**12)
-_CELLS_PER_CLUSTER = 20
-
-
-def _on_grid(value: Column, steps_per_unit: int) -> Column:
-    return F.rint(value * steps_per_unit) / steps_per_unit
-
-
-def _cell_columns(rows: DataFrame, features: Sequence[str]) -> list[ColumnOrName]:
-    types = dict(rows.dtypes)
-    return [
-        _on_grid(F.col(name), _FEATURE_STEPS_PER_UNIT).alias(name) if types[name] == "double" else name
-        for name in features
-    ]
+# Categories are hashed into this many slots by default. Choose several times as many as there are categories.
+FEATURE_SLOTS = 2**13
 
 
 def _stored_in_order(cells: DataFrame) -> DataFrame:
     return materialize(cells.sortWithinPartitions(cells.columns))
 
 
-def _fit_and_score(estimator: Estimator, cells: DataFrame, cases: DataFrame, features: Sequence[str]) -> DataFrame:
+def _fit_and_score(
+    estimator: Estimator, cells: DataFrame, cases: DataFrame, features: Sequence[str], slots: int
+) -> DataFrame:
     """Hashing the features into slots needs no list of categories, and accepts null and unseen ones."""
-    hasher = FeatureHasher(inputCols=list(features), outputCol="_features", numFeatures=_FEATURE_SLOTS)
-    return estimator.fit(hasher.transform(cells)).transform(hasher.transform(cases))
+    lists = [name for name, kind in cells.dtypes if name in features and kind.startswith("array")]
+    plain = [name for name in features if name not in lists]
+    steps = [FeatureHasher(inputCols=plain, outputCol="_plain", numFeatures=slots)]
+    for name in lists:
+        steps.append(HashingTF(inputCol=name, outputCol=f"_{name}_counts", numFeatures=slots))
+        steps.append(Normalizer(inputCol=f"_{name}_counts", outputCol=f"_{name}_shares", p=1))
+    steps.append(VectorAssembler(inputCols=["_plain", *(f"_{name}_shares" for name in lists)], outputCol="_features"))
+    encoder = PipelineModel(steps)
+    return estimator.fit(encoder.transform(cells)).transform(encoder.transform(cases))
 
 
 def predict_probability(
-    examples: DataFrame, cases: DataFrame, features: Sequence[str], label: str, name: str
+    examples: DataFrame, cases: DataFrame, features: Sequence[str], label: str, name: str, slots: int = FEATURE_SLOTS
 ) -> DataFrame:
     """Add to ``cases`` the probability of a boolean ``label``, by logistic regression on ``examples``.
 
-    Text features are categories, and double features should be on a log-like scale. Without examples
-    of both outcomes, every case gets the smoothed share of true ones.
+    Text features are categories, hashed into ``slots``. A non-null list of texts stands for the share of each
+    category in it. Without examples of both outcomes, every case gets the smoothed share of true ones.
     """
     outcome = F.col(label).cast("double").alias("_label")
-    cells = _stored_in_order(examples.groupBy(*_cell_columns(examples, features), outcome).count())
+    cells = _stored_in_order(examples.groupBy(*features, outcome).count())
     true, seen = cells.agg(F.sum(F.col("_label") * F.col("count")), F.sum("count")).first()
     if not true or true == seen:
         return cases.withColumn(name, F.lit(((true or 0) + 1) / ((seen or 0) + 2)))
-    scored = _fit_and_score(LogisticRegression(**_FIT), cells, cases, features)
+    scored = _fit_and_score(LogisticRegression(**_FIT), cells, cases, features, slots)
     probability = vector_to_array(F.col("probability"))[1]
     return scored.select(*cases.columns, F.round(probability, _PREDICTION_DIGITS).alias(name))
 
 
 def predict_value(
-    examples: DataFrame, cases: DataFrame, features: Sequence[str], label: ColumnOrName, name: str
+    examples: DataFrame,
+    cases: DataFrame,
+    features: Sequence[str],
+    label: ColumnOrName,
+    name: str,
+    slots: int = FEATURE_SLOTS,
 ) -> DataFrame:
-    """Add to ``cases`` the expected numeric ``label``, by ridge regression on ``examples``; 0 without any."""
-    by_cell = examples.groupBy(_cell_columns(examples, features))
-    cells = _stored_in_order(by_cell.agg(F.avg(label).alias("_label"), F.count("*").alias("count")))
+    """Add to ``cases`` the expected numeric ``label``, by ridge regression on ``examples``; 0 without any.
+
+    Features and ``slots`` are as in :func:`predict_probability`.
+    """
+    cells = _stored_in_order(examples.groupBy(*features).agg(F.avg(label).alias("_label"), F.count("*").alias("count")))
     least, greatest = cells.agg(F.min("_label"), F.max("_label")).first()
     if least == greatest:
         return cases.withColumn(name, F.lit(least or 0.0))
-    scored = _fit_and_score(LinearRegression(**_FIT), cells, cases, features)
+    scored = _fit_and_score(LinearRegression(**_FIT), cells, cases, features, slots)
     return scored.select(*cases.columns, F.round("prediction", _PREDICTION_DIGITS).alias(name))
 
 
@@ -96,13 +97,9 @@ def cluster(rows: DataFrame, features: Sequence[Column], k: int, name: str, rest
     The best of several starts is kept, since one start can get stuck on an outlier. ``rows`` is read
     three times.
     """
-    scaled = _standardized(rows, features)
-    for steps_per_unit in _CLUSTER_STEPS_PER_UNIT:
-        placed = rows.withColumn("_point", F.array(*(_on_grid(value, steps_per_unit) for value in scaled)))
-        cells = _stored_in_order(placed.groupBy("_point").count())
-        if (cell_count := cells.count()) >= k * _CELLS_PER_CLUSTER:
-            break
-    if cell_count < 2:
+    placed = rows.withColumn("_point", F.array(*_standardized(rows, features)))
+    cells = _stored_in_order(placed.groupBy("_point").count())
+    if cells.count() < 2:
         return rows.withColumn(name, F.lit(0))
 
     vector = array_to_vector(F.col("_point"))

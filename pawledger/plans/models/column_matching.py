@@ -10,15 +10,13 @@ from difflib import SequenceMatcher
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.functions.core import quoted
 from pawledger.sources.exports import ColumnMaps
 from pawledger.storage import materialize
 
-_BUCKETS_PER_TRAIT = 1024
-
 _NAME_WEIGHT = 0.5
 _SUBJECT_WEIGHT = 0.3
 # The lead in score that makes one candidate e times as likely as another.
@@ -33,36 +31,32 @@ def _traits(value: Column) -> list[Column]:
 
 
 def _histograms(rows: DataFrame, columns: Sequence[str], side: str) -> DataFrame:
-    """Per column number and bucket of a trait: the share of the column's traits that fall into it."""
-    buckets = [
-        place * _BUCKETS_PER_TRAIT + F.pmod(F.hash(trait), F.lit(_BUCKETS_PER_TRAIT))
-        for place, trait in enumerate(_traits(F.col("value")))
-    ]
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("column_no"))
+    """How often each column number has each ``trait``. Its 64-bit hash keeps apart any number of values."""
+    traits = [F.xxhash64(F.lit(place), trait) for place, trait in enumerate(_traits(F.col("value")))]
     return (
         rows.select(F.posexplode(F.array(*map(quoted, columns))).alias("column_no", "value"))
         .where("value <> ''")
-        .select("column_no", F.explode(F.array(*buckets)).alias("bucket"))
-        .groupBy("column_no", "bucket")
-        .count()
-        .select("column_no", "bucket", share.alias("share"), F.lit(side).alias("side"))
+        .select("column_no", F.explode(F.array(*traits)).alias("trait"))
+        .groupBy("column_no", "trait")
+        .agg(F.count("*").cast("double").alias("uses"), F.lit(side).alias("side"))
     )
 
 
-def _value_likeness(new: DataFrame, columns: Sequence[str], known: DataFrame, targets: Sequence[str]) -> np.ndarray:
+def value_likeness(new: DataFrame, columns: Sequence[str], known: DataFrame, targets: Sequence[str]) -> np.ndarray:
     """The overlap (Bhattacharyya coefficient) of each new column's histograms with each target's."""
     both = materialize(_histograms(new, columns, "new").union(_histograms(known, targets, "known")))
-    of_targets = both.where("side = 'known'").drop("side").toDF("target_no", "bucket", "target_share")
+    totals = {(side, number): uses for side, number, uses in both.groupBy("side", "column_no").sum("uses").collect()}
+    of_targets = both.where("side = 'known'").drop("side").toDF("target_no", "trait", "target_uses")
     overlaps = (
         both.where("side = 'new'")
-        .join(of_targets, "bucket")
+        .join(of_targets, "trait")
         .groupBy("column_no", "target_no")
-        .agg(F.round(F.sum(F.sqrt(F.col("share") * F.col("target_share"))), 9))
+        .agg(F.sum(F.sqrt(F.col("uses") * F.col("target_uses"))))
     )
     likeness = np.zeros((len(columns), len(targets)))
     for column_no, target_no, overlap in overlaps.collect():
-        likeness[column_no, target_no] = overlap
-    return likeness
+        likeness[column_no, target_no] = overlap / np.sqrt(totals["new", column_no] * totals["known", target_no])
+    return likeness.round(9)
 
 
 def _name_likeness(columns: Sequence[str], aliases: Mapping[str, set[str]]) -> np.ndarray:
@@ -98,7 +92,8 @@ def suggest_map(new_rows: DataFrame, known_rows: DataFrame, known_maps: ColumnMa
     """Suggest a different agreed name for each text column of ``new_rows``, with a confidence from 0 to 1.
 
     ``known_rows`` are the export rows of the sources in ``known_maps``. The best-scoring pairs are taken
-    first. The order of the new columns plays no part; if there are too many, the rest get no row.
+    first. The order of the new columns plays no part; if there are too many, the rest get a null
+    suggestion with confidence 0.
     """
     aliases: dict[str, set[str]] = {}
     for column_map in known_maps.values():
@@ -106,13 +101,11 @@ def suggest_map(new_rows: DataFrame, known_rows: DataFrame, known_maps: ColumnMa
             aliases.setdefault(agreed, {agreed}).add(name.lower())
     columns, targets = sorted(new_rows.columns), list(aliases)
 
-    scores = _value_likeness(new_rows, columns, known_rows, targets) + _NAME_WEIGHT * _name_likeness(columns, aliases)
+    scores = value_likeness(new_rows, columns, known_rows, targets) + _NAME_WEIGHT * _name_likeness(columns, aliases)
     scores += _SUBJECT_WEIGHT * _subject_agreement(scores, columns, targets)
     confidence = _probabilities(scores)
-    suggestions = [
-        dict(zip(_SUGGESTION.names, (columns[column], targets[target], confidence[column, target])))
-        for column, target in _best_pairs(scores)
-    ]
+    matched = {columns[column]: (targets[target], confidence[column, target]) for column, target in _best_pairs(scores)}
+    suggestions = [dict(zip(_SUGGESTION.names, (name, *matched.get(name, (None, 0.0))))) for name in columns]
     return new_rows.sparkSession.createDataFrame(pa.Table.from_pylist(suggestions, _SUGGESTION))
 
 

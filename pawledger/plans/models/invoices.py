@@ -49,7 +49,7 @@ def expected_amounts(
 
     Treatments, appointment type and hospital act on a price as factors, so its logarithm is modelled.
     """
-    features = ["first_care", "last_care", "appointment_type", "hospital", "log_treatments"]
+    features = ["care", "appointment_type", "hospital", "log_treatments"]
     amounts = silver.read(INVOICES, "visit_id", "invoice_amount")
     invoices = look_up(amounts, _described_visits(silver, amounts), _VISIT, "inner").select(
         *INVOICES.natural_key, "invoice_amount", "visit_date", *features
@@ -68,20 +68,17 @@ def expected_amounts(
 
 
 def _described_visits(silver: Silver, invoices: DataFrame) -> DataFrame:
-    """The invoiced visits, each with its first and last treatment name and its treatments per invoice."""
+    """The invoiced visits, each with the names of all its treatments and its treatments per invoice."""
     care = (
         silver.read(TREATMENTS, "visit_id", "treatment_name")
         .groupBy(_VISIT)
-        .agg(
-            F.min("treatment_name").alias("first_care"),
-            F.max("treatment_name").alias("last_care"),
-            F.count("*").alias("treatments"),
-        )
+        .agg(F.sort_array(F.collect_set("treatment_name")).alias("care"), F.count("*").alias("treatments"))
     )
     return (
         silver.read(VISITS, "visit_date", "hospital_id", "appointment_type")
         .join(invoices.groupBy(_VISIT).agg(F.count("*").alias("invoices")), _VISIT)
         .join(care, _VISIT, "left")
+        .withColumn("care", F.coalesce("care", F.array()))
         .withColumn("hospital", F.concat_ws("/", "source_system", "hospital_id"))
         .withColumn("log_treatments", F.ln(F.greatest(F.col("treatments") / F.col("invoices"), F.lit(1))))
     )

@@ -5,19 +5,20 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pawledger.operators.learning import cluster, predict_probability, predict_value
 from pawledger.plans.models import customers, demand, invoices
 from pawledger.plans.models import queries as models
-from pawledger.plans.models.column_matching import suggest_map
+from pawledger.plans.models.column_matching import suggest_map, value_likeness
 from pawledger.plans.periods import LAST_HALF_YEAR, REPORTING_DATE, REPORTING_START
-from pawledger.plans.silver.derived import read_silver
+from pawledger.plans.silver.derived import DerivedSilver, read_silver
 from pawledger.plans.silver.model import INVOICES, VISITS
 from pawledger.sources.dialects import COLUMN_MAPS
 from pawledger.sources.exports import read_exports, read_feed
 from pawledger.sources.registers import read_table
-from tests.support import frame, tuples, values
+from tests.support import export_rows, frame, tuples, values
 
 
 def area_under_roc(outcomes: pd.Series, scores: pd.Series) -> float:
@@ -102,6 +103,19 @@ class TestNothingLeaksFromTheScoredPeriod:
         scores = invoices.failure_scores(blind, LAST_HALF_YEAR, REPORTING_DATE)
         assert values(scores, "failure_score") == values(seeing, "failure_score")
 
+    def test_expected_amounts_ignore_the_scored_invoices_amounts(self, spark, results, data_dir):
+        seeing = results.of(models.invoice_amount_model, data_dir)
+        scored = spark.createDataFrame(seeing.select(INVOICES.natural_key)).withColumn("forced", F.lit(7))
+
+        def all_seven(rows):
+            marked = rows.join(scored, INVOICES.natural_key, "left")
+            return marked.withColumn("invoice_amount", F.coalesce("forced", "invoice_amount")).drop("forced")
+
+        blind = Altered(read_silver(spark, data_dir), INVOICES, all_seven)
+        expected = invoices.expected_amounts(blind, LAST_HALF_YEAR, REPORTING_DATE).toArrow()
+        assert set(values(expected, "invoice_amount")) == {7}
+        assert values(expected, "expected_amount") == pytest.approx(values(seeing, "expected_amount"), rel=1e-5)
+
 
 @pytest.mark.parametrize("data", ["realistic", "awkward", "empty"])
 @pytest.mark.parametrize("query", [models.suggest_column_map])
@@ -140,3 +154,41 @@ def test_examples_with_one_outcome_give_a_constant(spark):
 def test_all_clusters_are_used_beside_an_extreme_outlier(spark):
     points = frame(spark, "x double", [*((float(x),) for x in range(150)), (1e9,)])
     assert set(values(cluster(points, [F.col("x")], 5, "segment"), "segment")) == set(range(5))
+
+
+def test_clusters_tell_apart_points_that_are_very_close(spark):
+    points = frame(spark, "x double", [(x + tiny * 1e-9,) for x in (0.0, 0.01, 100.0) for tiny in range(40)])
+    segments = [segment for _, segment in tuples(cluster(points, [F.col("x")], 3, "segment"))]
+    assert sorted(segments[::40]) == [0, 1, 2] and segments == list(np.repeat(segments[::40], 40))
+
+
+def test_models_learn_from_unrounded_values(spark):
+    examples = frame(spark, "x double, y double", [(x / 1000, float(x)) for x in range(20)])
+    assert values(predict_value(examples, examples, ["x"], "y", "fit"), "fit") == pytest.approx(range(20), abs=0.05)
+
+
+def test_every_treatment_of_a_visit_bears_on_its_expected_amount(spark):
+    learned, scored = "2025-01-10", "2025-08-01"
+    visits = [("B", "10", learned), ("C", "1000", learned), ("B", "1", scored), ("C", "1", scored)]
+    rows = [
+        {"visit_id": f"V{n}", "invoice_id": f"I{n}", "visit_date": day, "invoice_amount": amount}
+        | {"treatment_id": f"T{n}{name}", "treatment_name": name}
+        for n, (middle, amount, day) in enumerate(visits)
+        for name in ("A", middle, "Z")
+    ]
+    found = invoices.expected_amounts(DerivedSilver(export_rows(spark, *rows)), LAST_HALF_YEAR, REPORTING_DATE)
+    assert dict(tuples(found, "invoice_id", "expected_amount")) == pytest.approx({"I2": 10, "I3": 1000}, rel=0.02)
+
+
+def test_columns_of_many_different_values_do_not_look_alike(spark):
+    def codes(start: int) -> Column:
+        return F.format_string("abc%07dxyz", F.col("id") + start)
+
+    rows = spark.range(50_000).select(codes(0).alias("one"), codes(10**6).alias("other"))
+    assert value_likeness(rows, ["one"], rows, ["one", "other"]).tolist() == [[1, 0.75]]
+
+
+def test_columns_beyond_the_agreed_ones_get_a_row_without_a_suggestion(spark):
+    new_rows = frame(spark, "pet string, colour string", [("P1", "red")])
+    suggestions = suggest_map(new_rows, export_rows(spark, {}), {"hospital_a": {"pet_id": "pet_id"}})
+    assert tuples(suggestions) == [("colour", None, 0), ("pet", "pet_id", 1)]
