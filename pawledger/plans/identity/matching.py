@@ -16,6 +16,8 @@ from pawledger.storage import materialize
 
 MIN_PHONE_DIGITS = 7
 
+_BLOCK = ["born", "owner_state"]
+
 
 def _owner_details(exports: DataFrame, *columns: str) -> DataFrame:
     """The distinct values that each ``owner``, a struct of source and id, ever had in some columns."""
@@ -55,31 +57,22 @@ def households(exports: DataFrame) -> DataFrame:
     )
 
 
-def similar_owners(exports: DataFrame) -> DataFrame:
+def similar_owners(exports: DataFrame, chunk_size: int = 256) -> DataFrame:
     """Every pair of owners who once had the same birth date and state, and names at most two edits apart.
 
-    The search runs on distinct spellings; owners are attached only to the spellings that match.
+    The search runs on distinct spellings; owners are attached only to the spellings that match. Namesakes are
+    paired in chunks of about ``chunk_size``, which changes the work per task and never the result.
     """
-    block = ["born", "owner_state"]
     first_name, last_name = (empty_to_null(F.trim(name)) for name in ("owner_first_name", "owner_last_name"))
     name = F.lower(F.concat(first_name, F.lit(" "), last_name))
     spellings = materialize(
         _owner_details(exports, "owner_first_name", "owner_last_name", "owner_dob", "owner_state")
         .select("owner", read_as("owner_dob", "date").alias("born"), "owner_state", name.alias("name"))
         .dropna()
-    )
-    namesakes = (
-        spellings.groupBy(*block, "name")
-        .count()
-        .where("count > 1")
-        .selectExpr(*block, "name AS left_text", "name AS right_text", "0 AS edit_distance")
+        .distinct()
     )
     return (
-        close_texts(spellings, block, "name")
-        .unionByName(namesakes)
-        .transform(look_up, spellings.toDF("one", *block, "left_text"), [*block, "left_text"], "inner")
-        .transform(look_up, spellings.toDF("other", *block, "right_text"), [*block, "right_text"], "inner")
-        .where("one < other OR (one > other AND edit_distance > 0)")
+        owner_pairs(spellings, chunk_size)
         .groupBy(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high"))
         .agg(F.min("edit_distance").alias("edit_distance"))
         .select("low.*", "high.*", "edit_distance")
@@ -87,6 +80,37 @@ def similar_owners(exports: DataFrame) -> DataFrame:
     )
 
 
+def owner_pairs(spellings: DataFrame, chunk_size: int) -> DataFrame:
+    """``one`` owner, an ``other`` and the ``edit_distance``, for each two equal or close spellings.
+
+    Adaptive execution sizes tasks by their input, and would leave all pairs of a few thousand namesakes to one.
+    So every two chunks of owners make one row, and those rows are spread before they expand.
+    """
+    counted = spellings.groupBy(*_BLOCK, "name").count().withColumn("chunks", F.ceil(F.col("count") / chunk_size))
+    chunked = materialize(
+        look_up(spellings, counted, [*_BLOCK, "name"], "inner")
+        .groupBy(*_BLOCK, "name", "count", F.pmod(F.xxhash64("owner"), "chunks").alias("chunk"))
+        .agg(F.collect_list("owner").alias("owners"))
+    )
+    shared = chunked.where("count > 1")
+    namesakes = shared.selectExpr(*_BLOCK, "name AS left_text", "name AS right_text", "0 AS edit_distance").distinct()
+    tiles = close_texts(spellings, _BLOCK, "name").unionByName(namesakes)
+    tasks = int(spellings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for side in ("left", "right"):
+        spelling = [*_BLOCK, f"{side}_text"]
+        numbers = chunked.select(*_BLOCK, "name", "chunk").toDF(*spelling, f"{side}_chunk")
+        tiles = look_up(tiles, numbers, spelling, "inner")
+    for side in ("left", "right"):
+        chunk = [*_BLOCK, f"{side}_text", f"{side}_chunk"]
+        tiles = look_up(tiles, chunked.select(*_BLOCK, "name", "chunk", "owners").toDF(*chunk, side), chunk, "inner")
+    return (
+        tiles.repartition(tasks, *_BLOCK, "left_text", "right_text", "left_chunk", "right_chunk")
+        .select("right", "edit_distance", F.explode("left").alias("one"))
+        .select("one", F.explode("right").alias("other"), "edit_distance")
+        .where("one < other OR (one > other AND edit_distance > 0)")
+    )
+
+
 def pets_sharing_a_chip(silver: Silver) -> DataFrame:
     """Each pet whose microchip another id has too, with the first registered of them and their joint visits.
 
