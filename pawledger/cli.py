@@ -18,7 +18,7 @@ from pawledger.sources.config import Source, enabled_sources, read_sources
 from pawledger.storage import Lakehouse
 from pawledger.streaming.bronze import refresh_bronze
 from pawledger.streaming.silver import refresh_silver, track_owner_history
-from pawledger.workflow import run_workflow
+from pawledger.workflow import correct_column_map, run_workflow
 
 
 def _sources(config_file: str) -> list[Source]:
@@ -34,16 +34,17 @@ def _session() -> SparkSession:
 
 
 def _lakehouse(arguments: argparse.Namespace) -> Lakehouse:
-    return Lakehouse(_session(), arguments.root, arguments.database)
+    return Lakehouse(_session(), arguments.root, arguments.prefix)
 
 
-def _lookup_codes(arguments: argparse.Namespace) -> DataFrame | None:
-    return _session().read.parquet(arguments.lookup_codes) if arguments.lookup_codes else None
+def _table(path: str | None) -> DataFrame | None:
+    return _session().read.parquet(path) if path else None
 
 
 def _run(arguments: argparse.Namespace) -> None:
     """Take newly landed files through bronze, silver and gold."""
-    published = run_workflow(_lakehouse(arguments), arguments.sources, arguments.as_of, _lookup_codes(arguments))
+    lists = {"lookup_codes": _table(arguments.lookup_codes), "holiday_calendar": _table(arguments.holidays)}
+    published = run_workflow(_lakehouse(arguments), arguments.sources, arguments.as_of, **lists)
     control_totals(published).show(truncate=False)
 
 
@@ -66,7 +67,8 @@ def _history(arguments: argparse.Namespace) -> None:
 
 def _gold(arguments: argparse.Namespace) -> None:
     """Rebuild and publish the reports."""
-    control_totals(refresh_gold(_lakehouse(arguments), arguments.as_of, _lookup_codes(arguments))).show(truncate=False)
+    published = refresh_gold(_lakehouse(arguments), arguments.as_of, _table(arguments.lookup_codes))
+    control_totals(published).show(truncate=False)
 
 
 def _withdraw(arguments: argparse.Namespace) -> None:
@@ -75,6 +77,14 @@ def _withdraw(arguments: argparse.Namespace) -> None:
     withdraw_deliveries(SilverStore(_lakehouse(arguments)), arguments.where)
 
 
+def _remap(arguments: argparse.Namespace) -> None:
+    """Load one source's files again under its corrected column map, and repair silver."""
+    by_name = {source.name: source for source in arguments.sources}
+    if arguments.source not in by_name:
+        raise SystemExit(f"{arguments.source} is not among the enabled sources: {', '.join(by_name)}")
+    correct_column_map(_lakehouse(arguments), by_name[arguments.source])
+
+
 def _audit(arguments: argparse.Namespace) -> None:
     """Show what the latest runs did."""
     runs = read_audit(_lakehouse(arguments))
@@ -99,10 +109,12 @@ def _list(_arguments: argparse.Namespace) -> None:
 _OPTIONS = {
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of the queries that the list command shows"},
     "--root": {"required": True, "help": "the lakehouse folder, on any Hadoop file system"},
-    "--database": {"default": "pawledger", "help": "the catalog database that lists the tables"},
+    "--prefix": {"default": "", "help": "what the names of the catalog schemas begin with"},
     "--sources": {"required": True, "type": _sources, "help": "a YAML or JSON file with the sources"},
     "--as-of": {"type": date.fromisoformat, "help": "the reporting date; by default today in UTC"},
     "--lookup-codes": {"help": "a Parquet table with the code lists"},
+    "--holidays": {"help": "a Parquet table with the holiday calendar"},
+    "--source": {"required": True, "help": "the name of one of the sources"},
     "--where": {"required": True, "help": "a SQL condition on source_system, file_path and landed_at"},
     "--data": {"required": True, "help": "the folder with the input tables"},
     "--output": {"help": "a new folder for the whole result as Parquet; without it, the first rows are shown"},
@@ -110,13 +122,14 @@ _OPTIONS = {
 }
 
 _COMMANDS = {
-    "run": (_run, "--root --database --sources --as-of --lookup-codes"),
-    "bronze": (_bronze, "--root --database --sources"),
-    "silver": (_silver, "--root --database"),
-    "history": (_history, "--root --database"),
-    "gold": (_gold, "--root --database --as-of --lookup-codes"),
-    "withdraw": (_withdraw, "--root --database --where"),
-    "audit": (_audit, "--root --database --rows"),
+    "run": (_run, "--root --prefix --sources --as-of --lookup-codes --holidays"),
+    "bronze": (_bronze, "--root --prefix --sources"),
+    "silver": (_silver, "--root --prefix"),
+    "history": (_history, "--root --prefix"),
+    "gold": (_gold, "--root --prefix --as-of --lookup-codes"),
+    "withdraw": (_withdraw, "--root --prefix --where"),
+    "remap": (_remap, "--root --prefix --sources --source"),
+    "audit": (_audit, "--root --prefix --rows"),
     "query": (_query, "name --data --output --rows"),
     "list": (_list, ""),
 }

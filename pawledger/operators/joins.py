@@ -6,11 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pawledger.storage.files import MAX_BATCH_ROWS
+from pawledger.functions.core import any_of
 
-# A key filter has a byte for each row of the largest batch. Filled with that many keys, it passes 4% of the others.
-# Only words with a set bit are broadcast, so a small batch has a small filter.
-FILTER_WORDS = MAX_BATCH_ROWS // 8
+SOURCE = "source_system"
+
+# A key filter is made for batches of up to this many keys, and then passes 4% of the other keys. It has a byte per
+# key, of which only the words with a set bit are broadcast: a small batch has a small filter.
+FILTER_KEYS = 2**26
+FILTER_WORDS = FILTER_KEYS // 8
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -41,7 +44,27 @@ def likely_with_keys_of(rows: DataFrame, others: DataFrame, on: Sequence[str], w
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
+def within_spans_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """The rows of the ``others``' sources whose ``column``, a text, number or date, is in their range of it.
+
+    One row per source is collected. As constants, they let a scan of ``rows`` skip the folders of other sources,
+    and the files and row groups outside the range.
+    """
+    value = F.col(column)
+    spans = others.groupBy(SOURCE).agg(F.min(value), F.max(value), F.bool_or(value.isNull())).collect()
+    conditions = [(F.col(SOURCE) == source) & value.isNull() for source, _, _, has_null in spans if has_null]
+    conditions += [(F.col(SOURCE) == source) & value.between(*span) for source, *span, _ in spans if None not in span]
+    return rows.where(any_of(conditions))
+
+
+def near_keys_of(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """:func:`likely_with_keys_of` for a stored table, whose scan skips what it can by source and first other key."""
+    if SOURCE in on:
+        stored = within_spans_of(stored, batch, next(name for name in on if name != SOURCE))
+    return likely_with_keys_of(stored, batch, on)
+
+
 def with_keys_of(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """Exactly the rows whose key occurs among the ``others``. Keys may be hot on both sides."""
     keys = others.select(*on).distinct()
-    return look_up(likely_with_keys_of(rows, others, on), keys, on, "left_semi")
+    return look_up(near_keys_of(rows, others, on), keys, on, "left_semi")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pawledger.operators.joins import likely_with_keys_of
+from pawledger.operators.joins import near_keys_of
 from pawledger.storage import KeyedTable
 
 
@@ -29,14 +29,25 @@ def merge_latest(
 ) -> DataFrame:
     """The rows that a batch must upsert into a table of :func:`latest` rows: one for each key that it changes.
 
-    The table is scanned, but hardly more of it is shuffled than the rows with those keys.
+    Only the batch's sources and key ranges are scanned, and hardly more is shuffled than the rows with its keys.
     """
-    stored = table.read_before(batch_id, narrow=lambda rows: likely_with_keys_of(rows, changes, table.keys))
+    stored = table.read_before(batch_id, narrow=lambda rows: near_keys_of(rows, changes, table.keys))
+    return changed_by(stored, changes, table.keys, ranked_by, earliest)
+
+
+def changed_by(
+    stored: DataFrame | None,
+    changes: DataFrame,
+    keys: Sequence[str],
+    ranked_by: Sequence[str],
+    earliest: Sequence[str] = (),
+) -> DataFrame:
+    """For each key of the ``changes``, the :func:`latest` of them and of its ``stored`` row."""
     if stored is None:
-        return latest(changes, table.keys, ranked_by, earliest)
-    columns = [*table.keys, *ranked_by, *earliest]
+        return latest(changes, keys, ranked_by, earliest)
+    columns = [*keys, *ranked_by, *earliest]
     contenders = changes.select(*columns, F.lit(False).alias("_untouched")).union(stored.select(*columns, F.lit(True)))
-    merged = latest(contenders, table.keys, ranked_by, [*earliest, "_untouched"])
+    merged = latest(contenders, keys, ranked_by, [*earliest, "_untouched"])
     return merged.where("NOT _untouched").drop("_untouched")
 
 

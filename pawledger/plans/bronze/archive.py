@@ -61,24 +61,33 @@ def _lineage() -> dict[str, Column]:
     }
 
 
-def _archive(lakehouse: Lakehouse) -> FeedTable:
+def archive_table(lakehouse: Lakehouse) -> FeedTable:
+    """The stored archive, with a feed per source."""
     return lakehouse.feed_table(ARCHIVE_TABLE, ARCHIVE_FIELDS)
 
 
+def feeds_of(lakehouse: Lakehouse, source_name: str) -> list[str]:
+    """A source's feeds, oldest first. Each replay of its files retires one, so only the last is in use."""
+    retired, feeds = archive_table(lakehouse).retired(), [source_name]
+    while feeds[-1] in retired:
+        feeds.append(f"{source_name}-{len(feeds)}")
+    return feeds
+
+
 def archive_rows(lakehouse: Lakehouse, feed: str, received: DataFrame, batch_id: int | None = None) -> DataFrame:
     """Append received records, malformed ones included, as one batch of a feed. Returns the batch as stored."""
-    table = _archive(lakehouse).feed(feed)
+    table = archive_table(lakehouse).feed(feed)
     return table.read([table.append(conform(with_lineage(received), ARCHIVE_FIELDS), batch_id)])
 
 
 def read_archive(lakehouse: Lakehouse) -> DataFrame:
     """All export rows ever received, with lineage: untyped, with copies, and never changed."""
-    return _archive(lakehouse).read().where("defect IS NULL")
+    return archive_table(lakehouse).read().where("defect IS NULL")
 
 
-def stream_archive(lakehouse: Lakehouse) -> DataFrame:
-    """The archived export rows as a stream. After a failed load some can come twice."""
-    return _archive(lakehouse).stream().where("defect IS NULL")
+def stream_archive(lakehouse: Lakehouse, is_at_rest: bool = False) -> DataFrame:
+    """The archived export rows as a stream. After a failed load some can come twice, unless it ``is_at_rest``."""
+    return archive_table(lakehouse).stream(is_at_rest).where("defect IS NULL")
 
 
 def withdrawn_deliveries(lakehouse: Lakehouse) -> AppendTable:

@@ -31,6 +31,7 @@ class Entity:
     types: Mapping[str, str] = field(default_factory=dict)
     optional: tuple[str, ...] = ()
     reshape: Callable[[DataFrame], DataFrame] | None = None
+    rows_per_record: int = 1
 
     @property
     def table_name(self) -> str:
@@ -88,9 +89,11 @@ ENTITIES = {
         Entity(
             "user",
             "Pet owners and doctors as each delivery stated them",
-            f"user_id user_type {' '.join(_PERSON_COLUMNS)} specialization license_number hospital_id",
+            """user_id user_type first_name last_name gender dob email phone address city state
+               specialization license_number hospital_id""",
             types={"dob": "date"},
             reshape=people,
+            rows_per_record=2,
         ),
         Entity(
             "pet",
@@ -115,7 +118,10 @@ ENTITIES = {
                payment_method payment_status insurance_provider""",
             types={
                 "invoice_date": "date",
-                **{f"{part}_amount": "decimal(18,2)" for part in ("invoice", "tax", "discount", "net")},
+                "invoice_amount": "decimal(18,2)",
+                "tax_amount": "decimal(18,2)",
+                "discount_amount": "decimal(18,2)",
+                "net_amount": "decimal(18,2)",
             },
             optional=("invoice_date", "net_amount"),
         ),

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from pawledger.operators.columns import to_dialect
 from pawledger.operators.faults import plant_copies, plant_defects
-from pawledger.plans.export import delivery
+from pawledger.plans.export import delivery, drill
 from pawledger.plans.export.delivery import EXPORT_DEFECTS, FAULT_RATE, FAULT_SEED, ROW_KEY
 from pawledger.plans.export.flatten import flatten_visits
 from pawledger.sources.dialects import COLUMN_MAPS
 from pawledger.sources.registers import read_table
-from pawledger.storage import scratch_folder
+from pawledger.storage import Lakehouse, scratch_folder
 
 EXPORT_DAY = date(2026, 1, 1)
 
@@ -52,3 +52,10 @@ def export_to_landing(spark: SparkSession, data_dir: str, day: date = EXPORT_DAY
     """Deliver the export as CSV files in a fresh folder, and return control figures read back from them."""
     root = scratch_folder(spark, "landing")
     return delivery.delivery_receipt(spark, root, delivery.deliver(denormalize_export(spark, data_dir), root, day))
+
+
+def defect_drill_workflow(spark: SparkSession, data_dir: str, day: date = EXPORT_DAY) -> DataFrame:
+    """Export with planted defects and copies, load bronze and silver, and show what became of each record."""
+    lakehouse, rows = Lakehouse.fresh(spark), denormalize_export(spark, data_dir)
+    drill.run_drill(lakehouse, scratch_folder(spark, "landing"), rows, day)
+    return drill.drill_outcomes(lakehouse, rows)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pawledger.operators.columns import lead_with
 from pawledger.plans.gold import clinical, enrichment, operations, patients, retention, revenue
-from pawledger.plans.gold.refresh import control_totals, refresh_gold
+from pawledger.plans.gold.refresh import SUMMARY_REPORTS, control_totals, refresh_gold
 from pawledger.plans.periods import LAST_HALF_YEAR, REPORTING_DATE, REPORTING_START
 from pawledger.plans.silver.derived import read_silver
 from pawledger.plans.silver.model import VISITS
@@ -107,7 +107,7 @@ def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_pets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each hospital's pets per month, and estimate distinct pets at every level from those."""
     sketches = operations.pet_sketches(read_silver(spark, data_dir))
-    stored = Lakehouse.fresh(spark).publish("pet_sketches", sketches, "Pets per hospital and month", quality="gold")
+    stored = Lakehouse.fresh(spark).publish("pet_sketches", sketches, "Pets per hospital and month", layer="gold")
     return operations.distinct_pet_totals(stored)
 
 
@@ -135,11 +135,11 @@ def diagnosis_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish all reports after each of two silver loads, and return the control totals of the second edition."""
+    """Publish the seven summaries after each of two silver loads, and return the second edition's control totals."""
     lakehouse = Lakehouse.fresh(spark)
     lookup_codes = read_table(spark, data_dir, "lookup_codes")
     published = {}
     for batch_id, arrived in enumerate(landing_periods(read_exports(spark, data_dir), [LAST_HALF_YEAR])):
         SilverStore(lakehouse).merge(arrived, batch_id)
-        published = refresh_gold(lakehouse, REPORTING_DATE, lookup_codes)
+        published = refresh_gold(lakehouse, REPORTING_DATE, lookup_codes, SUMMARY_REPORTS)
     return control_totals(published)

@@ -73,7 +73,7 @@ def invoice_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def invoice_time_travel(spark: SparkSession, data_dir: str, cutoff: date = LAST_HALF_YEAR) -> DataFrame:
     """Read the invoice table as it stood after the load up to a cutoff, and list what has changed since."""
     invoices = _load_twice(spark, data_dir, INVOICES, cutoff)
-    return changes.loaded_invoices(invoices.read(as_of=0), invoices.read())
+    return changes.loaded_invoices(*invoices.changes_since(0))
 
 
 def invoice_table_history(spark: SparkSession, data_dir: str) -> DataFrame:

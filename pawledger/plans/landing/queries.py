@@ -17,7 +17,7 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 def malformed_record_rescue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lines that do not fit their header, so that none is lost or loaded shifted."""
     malformed = inspection.malformed_lines(chunk_records(stored_chunks(_files(spark, data_dir))))
-    return Lakehouse.fresh(spark).publish("malformed_records", malformed, "Lines that were not loaded", quality="audit")
+    return Lakehouse.fresh(spark).publish("malformed_records", malformed, "Lines that were not loaded", layer="audit")
 
 
 def harmonize_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def referential_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the passed and failed records per silver table, source and rule."""
     outcomes = expectations.rule_outcomes(read_exports(spark, data_dir))
-    return Lakehouse.fresh(spark).publish("data_quality_records", outcomes, "Outcomes per rule", quality="audit")
+    return expectations.publish_outcomes(Lakehouse.fresh(spark), outcomes)
 
 
 def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pawledger.operators.keys import KEY_BITS, KeyPlan, natural_ids, with_unique
 from pawledger.operators.versions import latest
 from pawledger.plans.silver.model import SilverTable, typed_rows
 from pawledger.plans.silver.quarantine import screen
+from pawledger.plans.silver.store import SilverStore
 from pawledger.session import run_together
 from pawledger.sources.exports import read_exports
 from pawledger.storage import Lakehouse
@@ -51,11 +52,8 @@ def read_silver(spark: SparkSession, data_dir: str) -> DerivedSilver:
 
 
 def rebuild_table(lakehouse: Lakehouse, exports: DataFrame, table: SilverTable) -> DataFrame:
-    """Publish one silver table whole from all export rows, quarantine what it rejects, and return it."""
-
-    def publish() -> DataFrame:
-        comment = f"One current, keyed row per {table.entity}"
-        return lakehouse.publish(table.name, DerivedSilver(exports).whole(table), comment, quality="silver")
-
-    published, _ = run_together(lakehouse.spark, [publish, lambda: screen(lakehouse, exports, [table])])
-    return published
+    """Store one silver table whole from all export rows, quarantine what it rejects, list it and return it."""
+    store = SilverStore(lakehouse)
+    run_together(lakehouse.spark, [lambda: store.rebuild(table, exports), lambda: screen(lakehouse, exports, [table])])
+    store.register(table)
+    return store.whole(table)

@@ -19,10 +19,17 @@ class KeyRegistry:
         self._table = lakehouse.append_table("key_registry", REGISTRY_FIELDS)
         self._bits = bits
 
-    def register(self, rows: DataFrame, batch_id: int, entities: Iterable[str] = DELIVERED_ENTITIES) -> KeyPlan:
-        """Give a key to each ``<entity>_id`` that has none yet, whatever the quality of its rows."""
+    def register(self, rows: DataFrame, batch_id: int | None, entities: Iterable[str] = DELIVERED_ENTITIES) -> KeyPlan:
+        """Give a key to each ``<entity>_id`` that has none yet, whatever the quality of its rows.
+
+        Rows that are no numbered batch, such as those of a rebuild, have no ``batch_id``.
+        """
         ids = natural_ids(rows, {entity: f"{entity}_id" for entity in entities})
-        self._table.append(issue_keys(ids, self._table.read_before(batch_id), self._bits), batch_id)
+        new_keys = issue_keys(ids, self.read() if self._table.batch_ids() else None, self._bits)
+        if batch_id is None:
+            self._table.append_aside(new_keys)
+        else:
+            self._table.append(new_keys, batch_id)
         return self.plan()
 
     def plan(self) -> KeyPlan:

@@ -7,12 +7,14 @@ from functools import cache, cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pawledger.functions.hashing import content_hash
 from pawledger.functions.values import empty_to_null, full_name, read_as
 from pawledger.operators.expectations import Rule, all_hold
 from pawledger.operators.joins import look_up
 from pawledger.operators.keys import KeyPlan
 from pawledger.plans.silver import rules
 from pawledger.sources.csv_files import older_doctor_column
+from pawledger.sources.exports import record_fingerprint
 
 # The export columns that are not text, and the types that they are read as.
 COLUMN_TYPES = {
@@ -38,15 +40,26 @@ _SILVER_NAMES = {
 }
 
 
+def older_doctor_name(exports: DataFrame) -> Column:
+    """The single doctor name of a row from an older file, which is among its ``extra_columns``; else null."""
+    if "extra_columns" not in exports.columns:
+        return F.lit(None).cast("string")
+    return F.col("extra_columns")[older_doctor_column()]
+
+
+def record_identity(exports: DataFrame) -> Column:
+    """A hash that exactly the copies of a record share. Rows that differ in the older doctor name are no copies."""
+    older_name, fingerprint = older_doctor_name(exports), record_fingerprint()
+    return F.when(older_name.isNull(), fingerprint).otherwise(content_hash([fingerprint, older_name]))
+
+
 def typed_rows(exports: DataFrame) -> DataFrame:
     """Export rows with typed values, under silver's names. A query pays only for the columns it uses.
 
-    A row from an older file takes its doctor's name from the single name column among its ``extra_columns``.
+    The :func:`older_doctor_name` stands in for a missing first and last name.
     """
     values = _typed_values()
-    if "extra_columns" in exports.columns:
-        older_name = F.col("extra_columns")[older_doctor_column()]
-        values = {**values, "doctor_name": F.coalesce(values["doctor_name"], older_name)}
+    values = {**values, "doctor_name": F.coalesce(values["doctor_name"], older_doctor_name(exports))}
     return exports.withColumns(values).withColumnsRenamed(_SILVER_NAMES)
 
 

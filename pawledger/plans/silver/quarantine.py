@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from pawledger.functions.core import any_of, one_row_each, row_of
 from pawledger.operators.expectations import broken_rules
-from pawledger.plans.silver.model import CHECKED_TABLES, SILVER_TABLES, SilverTable, typed_rows
+from pawledger.operators.joins import likely_with_keys_of
+from pawledger.plans.silver.model import CHECKED_TABLES, SILVER_TABLES, SilverTable, older_doctor_name, typed_rows
 from pawledger.sources.dialects import CANONICAL_COLUMNS
 from pawledger.storage import AppendTable, Lakehouse
 
@@ -39,7 +40,7 @@ def rejected_records(exports: DataFrame, tables: Sequence[SilverTable] = CHECKED
     return (
         typed_rows(exports.withColumn("raw_data", raw_data))
         .where(any_of(table.rejects for table in tables))
-        .select("source_system", "raw_data", verdicts)
+        .select("source_system", "raw_data", older_doctor_name(exports), verdicts)
         .where("bad_record_id IS NOT NULL AND error_reason <> ''")
         .distinct()
         .withColumn("rejected_timestamp", F.current_timestamp())
@@ -47,6 +48,20 @@ def rejected_records(exports: DataFrame, tables: Sequence[SilverTable] = CHECKED
     )
 
 
+def _not_yet_in(rejected: DataFrame, quarantine: AppendTable, batch_ids: Sequence[int]) -> DataFrame:
+    if not batch_ids:
+        return rejected
+    same_entry = ["source_system", "rejected_from_table", "bad_record_id"]
+    rivals = likely_with_keys_of(quarantine.read(batch_ids), rejected, same_entry)
+    return rejected.join(rivals, [*same_entry, "raw_data"], "left_anti").select(*QUARANTINE_FIELDS)
+
+
+def quarantine_batch(lakehouse: Lakehouse, new_records: DataFrame, batch_id: int) -> None:
+    """Quarantine the rejects among records that no earlier batch had. Only :func:`screen` can have seen them."""
+    quarantine = quarantine_table(lakehouse)
+    quarantine.append(_not_yet_in(rejected_records(new_records), quarantine, quarantine.batch_ids(before=0)), batch_id)
+
+
 def screen(
     lakehouse: Lakehouse, exports: DataFrame, tables: Sequence[SilverTable] = CHECKED_TABLES
 ) -> dict[str, DataFrame]:
@@ -55,11 +70,8 @@ def screen(
     Returns, by table name, the typed rows that go on to each table.
     """
     if any(table.rules for table in tables):
-        quarantine, rejected = quarantine_table(lakehouse), rejected_records(exports, tables)
-        if quarantine.batch_ids():
-            same_entry = ["source_system", "rejected_from_table", "raw_data"]
-            rejected = rejected.join(quarantine.read(), same_entry, "left_anti").select(*QUARANTINE_FIELDS)
-        quarantine.append(rejected)
+        quarantine = quarantine_table(lakehouse)
+        quarantine.append_aside(_not_yet_in(rejected_records(exports, tables), quarantine, quarantine.batch_ids()))
     typed = typed_rows(exports)
     return {table.name: typed.where(table.accepts) for table in tables}
 

@@ -69,17 +69,13 @@ def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key all natural ids in two runs, the first year's and the rest, and show each id's key after both."""
     registry = KeyRegistry(Lakehouse.fresh(spark))
-    for run_no, arrived in enumerate(landing_periods(read_exports(spark, data_dir), [SECOND_YEAR]), start=1):
-        registry.register(arrived, batch_id=run_no)
-    first_run = F.col("batch_id").cast("int")
-    return registry.read().select(
-        "entity",
-        "source_system",
-        "natural_id",
-        first_run.alias("first_run"),
-        F.when(first_run == 1, F.col("surrogate_key")).alias("first_run_key"),
-        "surrogate_key",
-    )
+    first_year, rest = landing_periods(read_exports(spark, data_dir), [SECOND_YEAR])
+    natural_key = ["entity", "source_system", "natural_id"]
+    registry.register(first_year, batch_id=1)
+    after_first_run = registry.read().select(*natural_key, F.col("surrogate_key").alias("first_run_key"))
+    registry.register(rest, batch_id=2)
+    both = registry.read().join(after_first_run, natural_key, "left")
+    return both.select(*natural_key, F.col("batch_id").cast("int").alias("first_run"), "first_run_key", "surrogate_key")
 
 
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 
 from pawledger.operators.columns import conform
 from pawledger.operators.dedup import first_per_key
-from pawledger.operators.joins import likely_with_keys_of
+from pawledger.operators.joins import likely_with_keys_of, within_spans_of
 from pawledger.plans.bronze.archive import DELIVERY_FIELDS, file_name, without_withdrawn
+from pawledger.plans.silver.model import record_identity
 from pawledger.sources.dialects import CANONICAL_COLUMNS
-from pawledger.sources.exports import record_fingerprint
 from pawledger.storage import AppendTable, Lakehouse
 
 RECORD_TABLE = "export_records"
@@ -23,21 +23,23 @@ RECORD_FIELDS = {
 
 def record_table(lakehouse: Lakehouse) -> AppendTable:
     """Each record once, whole, with the file and the batch that first brought it."""
-    return lakehouse.append_table(RECORD_TABLE, RECORD_FIELDS)
+    return lakehouse.append_table(RECORD_TABLE, RECORD_FIELDS, clustered_by=["updated_timestamp"])
 
 
 def append_new_records(lakehouse: Lakehouse, exports: DataFrame, batch_id: int) -> DataFrame:
     """Store the first copy of each record that no earlier batch stored, and return those as stored.
 
-    Of the earlier batches only the hashes are read, and few of them shuffled. A record whose delivery was
-    withdrawn counts as new when it is sent again. A retry returns what the batch stored before.
+    Of the earlier batches, only the hashes of the same sources and update times are read, and few of them shuffled.
+    A record whose delivery was withdrawn counts as new when it is sent again. A retry returns what the batch
+    stored before.
     """
     table = record_table(lakehouse)
-    hashed = exports.withColumns({"file_name": file_name(), "record_hash": record_fingerprint()})
+    hashed = exports.withColumns({"file_name": file_name(), "record_hash": record_identity(exports)})
     copies = without_withdrawn(lakehouse, conform(hashed, RECORD_FIELDS))
     records = first_per_key(copies, ["record_hash"], ["landed_at", "file_path"])
     if (stored := table.read_before(batch_id)) is not None:
-        possible_copies = likely_with_keys_of(stored, hashed, ["record_hash"])
+        of_same_times = within_spans_of(stored, hashed, "updated_timestamp")
+        possible_copies = likely_with_keys_of(of_same_times, hashed, ["record_hash"])
         records = records.join(without_withdrawn(lakehouse, possible_copies), "record_hash", "left_anti")
     table.append(records.select(*RECORD_FIELDS), batch_id)
     return table.read([batch_id])

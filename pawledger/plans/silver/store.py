@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.operators.columns import union_by_name
-from pawledger.operators.joins import likely_with_keys_of, with_keys_of
+from pawledger.operators.joins import likely_with_keys_of, near_keys_of, with_keys_of
 from pawledger.operators.keys import KEY_BITS, KeyPlan
 from pawledger.operators.versions import latest, merge_latest
 from pawledger.plans.audit import audited
 from pawledger.plans.silver.key_registry import KeyRegistry
 from pawledger.plans.silver.model import SILVER_TABLES, SilverTable, typed_rows, with_optional_parents
-from pawledger.plans.silver.quarantine import load_counts, quarantine_table, rejected_records
-from pawledger.plans.silver.records import append_new_records
+from pawledger.plans.silver.quarantine import load_counts, quarantine_batch, quarantine_table
+from pawledger.plans.silver.records import append_new_records, record_table
 from pawledger.session import run_together
 from pawledger.storage import KeyedTable, Lakehouse, materialize
 
@@ -35,9 +35,9 @@ class SilverStore:
         """A table's storage, which can also be read as of an earlier batch."""
         return self.lakehouse.keyed_table(table.name, table.natural_key)
 
-    def is_loaded(self) -> bool:
-        """Whether every table has had its first load."""
-        return all(self.stored(table).versions() for table in self.tables)
+    def absent_tables(self) -> list[SilverTable]:
+        """The tables that nothing has been written to yet, not even an empty load."""
+        return [table for table in self.tables if not self.stored(table).versions()]
 
     def read(self, table: SilverTable, *columns: str) -> DataFrame:
         """A table's current rows: its natural key and the given columns."""
@@ -52,6 +52,26 @@ class SilverStore:
         for table in self.tables:
             self.whole(table, as_of).createOrReplaceTempView(table.name)
 
+    def register(self, table: SilverTable) -> None:
+        """List a table's current rows in the catalog's silver schema."""
+        comment = f"One current, keyed row per {table.entity}"
+        self.lakehouse.register_state(self.stored(table), table.layout.split(), comment, layer="silver")
+
+    def rebuild(self, table: SilverTable, exports: DataFrame) -> None:
+        """Replace one table with what all the export rows give. Ids keep their keys, and merges can go on."""
+        typed = typed_rows(exports)
+        self._overwrite(table, typed, self.keys.register(typed, None, [keyed.entity for keyed in table.keyed_tables]))
+
+    def create_absent_tables(self) -> None:
+        """Store the :meth:`absent_tables` without rows, to say that there has been nothing to load."""
+        if absent := self.absent_tables():
+            nothing = typed_rows(record_table(self.lakehouse).read([]))
+            run_together(self.lakehouse.spark, [partial(self._overwrite, each, nothing, KeyPlan()) for each in absent])
+
+    def _overwrite(self, table: SilverTable, typed: DataFrame, plan: KeyPlan) -> None:
+        parent_ids = table.optional_parent and table.optional_parent.accepted_ids(typed)
+        self.stored(table).overwrite(table.with_keys(_winners(table, typed), plan, parent_ids))
+
     def merge(self, exports: DataFrame, batch_id: int) -> None:
         """Upsert a batch of export rows into all tables. Those that have the batch already skip it."""
         pending = [table for table in self.tables if not self.stored(table).has_batch(batch_id)]
@@ -68,37 +88,46 @@ class SilverStore:
 
     def _merged_rows(self, table: SilverTable, typed: DataFrame, batch_id: int, plan: KeyPlan) -> DataFrame:
         """The rows that a batch changes in one table."""
-        columns = [*table.natural_key, *table.ranking(), "created_at"]
-        changes, parent_ids = typed.where(table.accepts).select(columns), None
-        if parent := table.optional_parent:
-            parent_ids = parent.accepted_ids(typed)
-            if (standing := self.stored(table).read_before(batch_id)) is not None:
-                # Rows whose parent may only now have arrived go through the merge again to get its key.
-                waiting = likely_with_keys_of(standing.where(F.isnull(parent.key)), parent_ids, parent.natural_key)
-                changes = changes.union(waiting.select(columns))
-                parent_ids = parent_ids.union(self.stored(parent).read_before(batch_id).select(parent.natural_key))
-        rows = merge_latest(self.stored(table), changes, batch_id, table.ranking(), ["created_at"])
+        stored, parent = self.stored(table), table.optional_parent
+        changes = typed.where(table.accepts).select(*table.natural_key, *table.ranking(), "created_at")
+        parent_ids = parent and parent.accepted_ids(typed)
+        if parent and stored.versions(batch_id - 1):
+            # Rows whose parent may only now have arrived are merged with an empty version, and so get its key.
+            orphans = stored.entries(batch_id - 1).where(F.isnull(parent.key))
+            waiting = materialize(near_keys_of(orphans, parent_ids, parent.natural_key).select(table.natural_key))
+            changes = union_by_name([changes, waiting])
+        rows = merge_latest(stored, changes, batch_id, table.ranking(), ["created_at"])
+        if parent:
+            rows = rows.where(F.isnotnull(parent.id))
+        if parent and self.stored(parent).versions(batch_id - 1):
+            rows = materialize(rows)
+            named = self.stored(parent).read_before(batch_id, partial(near_keys_of, batch=rows, on=parent.natural_key))
+            parent_ids = parent_ids.union(named.select(parent.natural_key))
         return table.with_keys(rows, plan, parent_ids)
 
     def rebuild_records(self, suspect: DataFrame, trusted: DataFrame) -> None:
         """Rebuild, from the ``trusted`` export rows alone, each record that a ``suspect`` row is a version of.
 
         A record without a trusted version is removed. Other records, and all keys, stay as they are,
-        except that a key to a removed parent becomes null.
+        except that a key to a removed parent becomes null. Only the suspect rows' sources are read.
         """
-        suspect, trusted = typed_rows(suspect), typed_rows(trusted)
+        sources = [source for (source,) in suspect.select("source_system").distinct().collect()]
+        suspect, trusted = typed_rows(suspect), typed_rows(trusted.where(F.col("source_system").isin(sources)))
         plan = self.keys.plan()
 
         def rebuild(table: SilverTable) -> None:
             stored, scope, parent_ids = self.stored(table), table.accepted_ids(suspect), None
             if parent := table.optional_parent:
-                children = with_keys_of(stored.read(), parent.accepted_ids(suspect), parent.natural_key)
-                scope, parent_ids = scope.union(children.select(table.natural_key)), parent.accepted_ids(trusted)
+                children = with_keys_of(stored.entries(), parent.accepted_ids(suspect), parent.natural_key)
+                scope = scope.union(children.select(table.natural_key))
             scope = materialize(scope.distinct())
-            versions = likely_with_keys_of(trusted.where(table.accepts), scope, table.natural_key)
-            winners = latest(versions, table.natural_key, table.ranking(), ["created_at"])
+            winners = _winners(table, likely_with_keys_of(trusted, scope, table.natural_key))
             rows = winners.join(scope, table.natural_key, "left_semi")
+            if parent:
+                rows = materialize(rows)
+                parent_ids = likely_with_keys_of(parent.accepted_ids(trusted), rows, parent.natural_key)
             stored.replace(scope, table.with_keys(rows, plan, parent_ids))
+            self.register(table)
 
         run_together(self.lakehouse.spark, [partial(rebuild, table) for table in self.tables])
 
@@ -125,19 +154,23 @@ class SilverStore:
         )
 
 
+def _winners(table: SilverTable, typed: DataFrame) -> DataFrame:
+    return latest(typed.where(table.accepts), table.natural_key, table.ranking(), ["created_at"])
+
+
 def load_silver(lakehouse: Lakehouse, exports: DataFrame, batch_id: int) -> None:
     """Take one batch of newly arrived export rows into all silver tables, the quarantine and the audit.
 
     Copies of earlier records are skipped first. Every write is tied to the batch id, so after a stop
     at any point the same call finishes the rest.
     """
-    with audited(lakehouse, "silver") as counts:
+    with audited(lakehouse, "silver", batch_id) as counts:
         records = append_new_records(lakehouse, exports, batch_id)
         run_together(
             lakehouse.spark,
             [
                 lambda: SilverStore(lakehouse).merge(records, batch_id),
-                lambda: quarantine_table(lakehouse).append(rejected_records(records), batch_id),
+                lambda: quarantine_batch(lakehouse, records, batch_id),
             ],
         )
         counts.append(load_counts(records))

@@ -21,8 +21,7 @@ class Source:
 
     ``name`` identifies the source's saved progress, and labels its rows unless a ``source_system`` is
     given. A source is off unless enabled. Header names that ``column_map`` does not list pass unchanged.
-    Set ``multiline`` if quoted values may hold line breaks; such files must all have the agreed columns
-    in the agreed order.
+    Set ``multiline`` if quoted values may hold line breaks; each such file is read by one task.
     """
 
     name: str
@@ -38,6 +37,11 @@ class Source:
         if not isinstance(self.enabled, bool):
             raise ValueError(f"The enabled flag of {self.name} must be true or false: {self.enabled!r}")
 
+    @property
+    def label(self) -> str:
+        """The ``source_system`` of the source's rows."""
+        return self.source_system or self.name
+
 
 def parse_sources(config: Mapping[str, Mapping[str, Any]]) -> list[Source]:
     """Sources from ``{name: settings}``. A connected system gets its known column map by default.

@@ -48,34 +48,50 @@ def numbered(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_no", F.monotonically_increasing_id())
 
 
-def first_lines(lines: DataFrame, *file_columns: str) -> DataFrame:
-    """Each file's ``header_line`` and its ``header_no``, from :func:`numbered` lines with ``file_block_start``."""
-    first = F.min(F.struct("file_block_start", "line_no", "line"))
-    return lines.groupBy(*file_columns).agg(first["line_no"].alias("header_no"), first["line"].alias("header_line"))
+def first_of_each_file(rows: DataFrame, value: str) -> DataFrame:
+    """Each file's ``uri`` and ``modified_at``, with the ``value`` and the ``header_no`` of its first row.
+
+    ``rows`` are :func:`numbered`, and have their ``file_block_start``. A task keeps just its first row of each
+    file as the rows stream by. For that it needs an aggregate of objects, such as the set of the one modification
+    time: to find a least text alone, Spark would sort all rows.
+    """
+    first = F.min(F.struct("file_block_start", "line_no", value))
+    modified_at = F.collect_set("modified_at")[0].alias("modified_at")
+    return rows.groupBy("uri").agg(modified_at, first["line_no"].alias("header_no"), first[value].alias(value))
 
 
 def parse_headers(files: DataFrame, column_maps: ColumnMaps) -> DataFrame:
-    """Turn ``header_line``, which is null for an empty file, into the columns of a header row.
+    """Turn ``header_line``, which is null for an empty file, into the columns of a header row."""
+    line = F.col("header_line")
+    split = files.withColumn("header", computed_once(F.when(line.isNull(), F.array()).otherwise(split_line(line))))
+    return place_columns(split.drop("header_line"), column_maps)
+
+
+def place_columns(files: DataFrame, column_maps: ColumnMaps) -> DataFrame:
+    """Complete the header rows of files that have their ``header``.
 
     Names are renamed by their source's map, empty ones are dropped, and of clashing ones the leftmost stays.
     """
-    line = F.col("header_line")
     as_json = json.dumps({source: dict(column_map) for source, column_map in column_maps.items()})
     own_map = F.from_json(F.lit(as_json), "map<string, map<string, string>>")[F.col("source_system")]
     renamed = F.transform(F.coalesce("header", F.array()), lambda name: F.coalesce(own_map[name], name))
     remaining = F.array_distinct(F.array_compact("_renamed"))
     leftmost_places = F.transform(remaining, lambda name: F.array_position("_renamed", name).cast("int"))
     return (
-        files.withColumn("header", computed_once(F.when(line.isNull(), F.array()).otherwise(split_line(line))))
-        .withColumn("column_count", F.array_size("header"))
+        files.withColumn("column_count", F.array_size("header"))
         .withColumn("_renamed", computed_once(renamed))
         .withColumn("places", computed_once(F.map_from_arrays(remaining, leftmost_places)))
-        .drop("header_line", "_renamed")
+        .drop("_renamed")
     )
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
     """Add ``fields`` and ``defect`` to lines that carry their file's ``column_count``."""
+    return with_defect(lines.withColumn("fields", computed_once(split_line(F.col("line")))))
+
+
+def with_defect(records: DataFrame) -> DataFrame:
+    """Add the ``defect`` of records that carry their ``fields`` and their file's ``column_count``."""
     found, expected = F.array_size("fields"), F.col("column_count")
     defect = (
         F.when(expected.isNull(), "bad_header")
@@ -83,7 +99,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
         .when(found < expected, "too_few_fields")
         .when(found > expected, "too_many_fields")
     )
-    return lines.withColumn("fields", computed_once(split_line(F.col("line")))).withColumn("defect", defect)
+    return records.withColumn("defect", defect)
 
 
 def stored_headers(stored_files: DataFrame, column_maps: ColumnMaps = COLUMN_MAPS) -> DataFrame:

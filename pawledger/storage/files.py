@@ -1,17 +1,20 @@
 """The few file system calls that the DataFrame API lacks, made through the session's Hadoop client."""
 
 import re
+from collections.abc import Sequence
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from pawledger.operators.joins import FILTER_KEYS
+
 # Options for a file stream. By default Spark skips a file that is a week older than the newest it saw.
 EVERY_FILE_ONCE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
-# A stream takes a backlog in batches of about this many export rows at most. That bounds what a failure has to redo,
-# and the key filters that spare the stored tables a shuffle are sized by it. A row takes 64 bytes or more as Parquet.
-MAX_BATCH_ROWS = 2**26
-MAX_BATCH_BYTES = 64 * MAX_BATCH_ROWS
+# A stream takes a backlog in batches of at most this many bytes of files. That bounds what a failure has to redo, and
+# at 64 bytes or more per stored export row, it keeps a batch within the capacity of its key filter.
+MAX_BATCH_BYTES = 64 * FILTER_KEYS
 IN_BOUNDED_BATCHES = {**EVERY_FILE_ONCE, "maxBytesPerTrigger": MAX_BATCH_BYTES}
 
 
@@ -31,10 +34,41 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def _statuses(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    file_system, location = _open(spark, f"{escape_glob(folder)}/{pattern}")
+    return file_system.globStatus(location) or []
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob pattern; none if the folder does not exist."""
-    file_system, location = _open(spark, f"{escape_glob(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+    return sorted(status.getPath().toString() for status in _statuses(spark, folder, pattern))
+
+
+def hidden_below(spark: SparkSession, folder: str) -> dict[str, bool]:
+    """The paths at any depth that Spark's listings pass over for their names, and whether each is a folder."""
+    found, level = {}, ""
+    while _statuses(spark, folder, f"{level}*"):
+        for status in _statuses(spark, folder, f"{level}[_.]*"):
+            if not re.search("/_[^/]*=[^/]*$", path := status.getPath().toString()):
+                found[path] = status.isDirectory()
+        level += "*/"
+    return found
+
+
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small text file."""
+    file_system, location = _open(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, if it exists."""
+    file_system, location = _open(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:

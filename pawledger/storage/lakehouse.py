@@ -1,18 +1,24 @@
 """One root folder that holds a deployment's tables and stream checkpoints."""
 
+import hashlib
 from collections.abc import Mapping, Sequence
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pawledger.functions.core import quoted
+from pawledger.operators.joins import SOURCE
 from pawledger.storage import files
 from pawledger.storage.scratch import scratch_folder
 from pawledger.storage.tables import AppendTable, FeedTable, KeyedTable, SnapshotTable
 
 Fields = Mapping[str, str]
 Table = TypeVar("Table", AppendTable, KeyedTable, SnapshotTable)
+Partition = tuple[str, ...]
+
+_PARTITIONS_PER_STATEMENT = 500
 
 
 def _column_list(fields: Fields) -> str:
@@ -23,24 +29,31 @@ def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _partition_in(path: str, columns: Sequence[str]) -> Partition:
+    """The values that the folder names of a path give to partition columns."""
+    values = dict(part.split("=", 1) for part in path.split("/") if "=" in part)
+    return tuple(unquote(values[name]) for name in columns)
+
+
 class Lakehouse:
-    """Hands out tables by name, and lists them in a catalog database for SQL users.
+    """Hands out tables by name, and lists them in the catalog for SQL users.
 
-    Batch ids come from the stream checkpoints, so the two belong together: move or restore the root
-    as a whole.
+    The catalog has a schema per layer: bronze, silver, gold, audit and reference. A ``prefix`` for their
+    names lets several lakehouses share it. Batch ids come from the stream checkpoints, so tables and
+    checkpoints belong together: move or restore the root as a whole.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "pawledger"):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
         self.root = files.qualified(spark, root)
-        self.database = database
+        self.prefix = prefix
         self._tables = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Lakehouse":
-        """An empty lakehouse with a database of its own, in the cluster's shared folder."""
+        """An empty lakehouse with schemas of its own, in the cluster's shared folder."""
         root = scratch_folder(spark, "lakehouse")
-        return cls(spark, root, database=root.rpartition("/")[2])
+        return cls(spark, root, prefix=root.rpartition("/")[2] + "_")
 
     def path(self, name: str) -> str:
         """The folder of a table."""
@@ -50,9 +63,10 @@ class Lakehouse:
         """The folder in which a stream saves its progress."""
         return self.path(f"checkpoints/{stream_name}")
 
-    def append_table(self, name: str, fields: Fields | None = None) -> AppendTable:
+    def append_table(self, name: str, fields: Fields | None = None, clustered_by: Sequence[str] = ()) -> AppendTable:
         """A table that grows batch by batch. Given its ``{name: type}`` fields, it can be read while empty."""
         table = self._remembered(AppendTable(self.spark, self.path(name)))
+        table.clustered_by = clustered_by or table.clustered_by
         if fields and table.schema is None:
             table.schema = StructType.fromDDL(_column_list(fields))
         return table
@@ -69,43 +83,92 @@ class Lakehouse:
         """A table that is rebuilt whole."""
         return self._remembered(SnapshotTable(self.spark, self.path(name)))
 
-    def catalog_name(self, name: str) -> str:
+    def catalog_name(self, layer: str, name: str) -> str:
         """What SQL calls a listed table."""
-        return f"{quoted(self.database)}.{quoted(name)}"
+        return f"{quoted(self.prefix + layer)}.{quoted(name)}"
 
-    def publish(self, name: str, rows: DataFrame, comment: str, quality: str) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, comment: str, layer: str) -> DataFrame:
         """Replace a snapshot table's contents, point the catalog at them, and return them as stored."""
         table = self.snapshot_table(name)
         folder = table.publish(rows)
-        entry = self._list_in_catalog(name, rows, folder, comment, quality)
-        self.spark.sql(f"ALTER TABLE {entry} SET LOCATION {_sql_text(folder)}")
+        if not self._create_entry(layer, name, rows, folder, comment):
+            self.spark.sql(f"ALTER TABLE {self.catalog_name(layer, name)} SET LOCATION {_sql_text(folder)}")
         return table.read()
 
-    def register_batches(self, name: str, comment: str, quality: str) -> DataFrame:
-        """List an append table's finished batches in the catalog, and return it as SQL users see it."""
-        table = self.append_table(name)
-        entry = self._list_in_catalog(name, table.read(), table.path, comment, quality, "PARTITIONED BY (batch_id)")
-        partitions = [
-            f"PARTITION (batch_id = {batch_id}) LOCATION {_sql_text(folder)}"
-            for batch_id, folder in table.folders().items()
-        ]
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {entry} ADD IF NOT EXISTS {' '.join(partitions)}")
-        return self.spark.table(entry)
+    def register_batches(self, table: AppendTable | FeedTable, comment: str, layer: str) -> DataFrame:
+        """List a table's finished batches in the catalog, and return it as SQL users see it."""
+        return self.spark.table(self._list_loads(layer, table.path.rpartition("/")[2], table, table.read(), comment))
+
+    def register_state(self, table: KeyedTable, columns: Sequence[str], comment: str, layer: str) -> None:
+        """List a keyed table's writes in the catalog, and its current rows as a view of them, without a copy.
+
+        Those ``columns`` that the table does not store are null texts.
+        """
+        name, entries = table.path.rpartition("/")[2], table.entries()
+        listed = self._list_loads(layer, f"{name}_writes", table, entries, f"The stored writes behind {name}")
+        shown = [f"{'' if each in entries.columns else 'CAST(NULL AS STRING) AS'} {quoted(each)}" for each in columns]
+        self.spark.sql(
+            f"""CREATE OR REPLACE VIEW {self.catalog_name(layer, name)} COMMENT {_sql_text(comment)}
+                TBLPROPERTIES (quality = {_sql_text(layer)})
+                AS SELECT {", ".join(shown)} FROM ({table.state_sql(listed)})"""
+        )
 
     def _remembered(self, table: Table) -> Table:
-        """A table object knows the schema it last wrote, so reusing it spares a job that reads it back."""
+        """A table object knows its schema and its finished loads, so reusing it spares reading them again."""
         return self._tables.setdefault((type(table), table.path), table)
 
-    def _list_in_catalog(
-        self, name: str, rows: DataFrame, folder: str, comment: str, quality: str, layout: str = ""
+    def _list_loads(
+        self, layer: str, name: str, table: AppendTable | FeedTable | KeyedTable, rows: DataFrame, comment: str
     ) -> str:
-        entry = self.catalog_name(name)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {_sql_text(self.root)}")
+        """Bring the partitions of a catalog table up to date. Only those that it lacks or must lose are sent."""
+        entry, columns = self.catalog_name(layer, name), table.partition_columns
+        listed = set()
+        if not self._create_entry(layer, name, rows, table.path, comment, columns):
+            listed = {_partition_in(path, columns) for (path,) in self.spark.sql(f"SHOW PARTITIONS {entry}").collect()}
+        labels = [column for column in columns if column != SOURCE]
+        known_loads = {partition[: len(labels)] for partition in listed}
+        folders = [folder for folder in table.folders().values() if _partition_in(folder, labels) not in known_loads]
+        if SOURCE in columns:
+            folders = [leaf for folder in folders for leaf in files.matching(self.spark, folder, f"{SOURCE}=*")]
+        new = {_partition_in(folder, columns): folder for folder in folders}
+        discarded = table.discarded() if isinstance(table, AppendTable) else {}
+        void = {(str(batch), source) for source, last in discarded.items() for batch in table.batch_ids(last + 1)}
+
+        def named(partition: Partition) -> str:
+            return f"PARTITION ({', '.join(f'{each} = {_sql_text(value)}' for each, value in zip(columns, partition))})"
+
+        additions = [f"{named(partition)} LOCATION {_sql_text(new[partition])}" for partition in new.keys() - void]
+        self._alter(entry, "ADD IF NOT EXISTS", " ", additions)
+        self._alter(entry, "DROP IF EXISTS", ", ", [named(partition) for partition in listed & void])
+        return entry
+
+    def _alter(self, entry: str, action: str, separator: str, clauses: Sequence[str]) -> None:
+        for start in range(0, len(clauses), _PARTITIONS_PER_STATEMENT):
+            some = clauses[start : start + _PARTITIONS_PER_STATEMENT]
+            self.spark.sql(f"ALTER TABLE {entry} {action} {separator.join(some)}")
+
+    def _create_entry(
+        self, layer: str, name: str, rows: DataFrame, folder: str, comment: str, partition_columns: Sequence[str] = ()
+    ) -> bool:
+        """Make an external catalog table for the rows, unless there is one with their columns. Returns whether it did.
+
+        An entry that an earlier call made for other columns, or another root, is replaced, which touches no file.
+        """
+        entry, columns = self.catalog_name(layer, name), _column_list(dict(rows.dtypes))
+        shape = hashlib.sha256(f"{self.root} {columns}".encode()).hexdigest()
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self.prefix + layer)} LOCATION {_sql_text(self.root)}")
+        if self.spark.catalog.tableExists(entry):
+            listed_shape = dict(self.spark.sql(f"SHOW TBLPROPERTIES {entry}").collect()).get("pawledger.shape")
+            if listed_shape == shape:
+                return False
+            if listed_shape is None or self.spark.catalog.getTable(entry).tableType != "EXTERNAL":
+                raise ValueError(f"The catalog has a table {entry} of another origin; give the lakehouse a prefix")
+            self.spark.sql(f"DROP TABLE {entry}")
+        layout = f"PARTITIONED BY ({', '.join(partition_columns)})" if partition_columns else ""
         self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {entry} ({_column_list(dict(rows.dtypes))}) USING parquet {layout}
+            f"""CREATE TABLE {entry} ({columns}) USING parquet {layout}
                 LOCATION {_sql_text(folder)}
                 COMMENT {_sql_text(comment)}
-                TBLPROPERTIES (quality = {_sql_text(quality)})"""
+                TBLPROPERTIES (quality = {_sql_text(layer)}, 'pawledger.shape' = '{shape}')"""
         )
-        return entry
+        return True

@@ -5,6 +5,7 @@ there. Nothing is ever overwritten or removed. So readers see whole loads only,
 what it already stored, and earlier states stay readable. A table has one writer at a time.
 """
 
+import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
@@ -13,11 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from pawledger.functions.core import any_of, quoted
+from pawledger.operators.joins import SOURCE, with_keys_of
 from pawledger.storage import files
 
 _BATCH_ID = StructField("batch_id", LongType())
 _DELETED = "_deleted"
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 class EmptyTableError(LookupError):
     """A table was read before any load had written it."""
@@ -28,15 +33,23 @@ def _finished_folders(spark: SparkSession, path: str, pattern: str) -> list[str]
     return [marker.removesuffix("/_SUCCESS") for marker in markers]
 
 
+def _value_in(path: str, level: int) -> str:
+    """The value in one ``name=value`` part of a path."""
+    return path.split("/")[level].partition("=")[2]
+
+
 def _read_folders(spark: SparkSession, path: str, folders: list[str], fields: list[StructField]) -> DataFrame:
     if not folders:
         return spark.read.schema(StructType(fields)).parquet()
-    reader = spark.read.schema(StructType(fields).add("attempt", StringType())).option("basePath", path)
-    return reader.parquet(*map(files.escape_glob, folders)).drop("attempt")
+    reader = spark.read.schema(StructType([*fields, StructField("attempt", StringType())])).option("basePath", path)
+    return reader.parquet(*map(files.escape_glob, folders)).selectExpr(*(quoted(field.name) for field in fields))
 
 
 class _Loads:
-    """Write-once folders below one path, told apart by their value of the partition column ``label``."""
+    """Write-once folders below one path, told apart by their value of the partition column ``label``.
+
+    A table that is ``clustered_by`` some columns has a folder per source in each load, with files sorted by them.
+    """
 
     label: StructField
 
@@ -44,51 +57,85 @@ class _Loads:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.clustered_by: Sequence[str] = ()
+        self._finished: dict[str, str] = {}
+
+    @property
+    def partition_columns(self) -> list[str]:
+        """The columns that the names of the folders hold."""
+        return [self.label.name, SOURCE] if self.clustered_by else [self.label.name]
 
     def folders(self) -> dict[str, str]:
-        """The folder of each finished load, by its label."""
-        found = _finished_folders(self.spark, self.path, f"{self.label.name}=*")
-        return {folder.split("/")[-2].partition("=")[2]: folder for folder in found}
+        """The folder of each finished load, by its label. A load that was seen finished is not looked into again."""
+        for load in files.matching(self.spark, self.path, f"{self.label.name}=*"):
+            if (label := _value_in(load, -1)) not in self._finished:
+                for folder in _finished_folders(self.spark, self.path, f"{self.label.name}={label}"):
+                    self._finished[label] = folder
+        return dict(self._finished)
 
     def new_folder(self, label: object) -> str:
         """An unused folder for an attempt at a load."""
         return f"{self.path}/{self.label.name}={label}/attempt={uuid.uuid4()}"
 
     def _write(self, rows: DataFrame, label: object) -> None:
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self.new_folder(label))
-        self.schema = rows.schema
+        folder, writer = self.new_folder(label), rows.write
+        if self.clustered_by:
+            # Without rows, such a load has no Parquet file that could tell its columns.
+            files.write_note(self.spark, f"{folder}/_schema.json", rows.schema.json())
+            writer = rows.sortWithinPartitions(SOURCE, *self.clustered_by).write.partitionBy(SOURCE).mode("append")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        self.schema, self._finished[str(label)] = rows.schema, folder
 
     def _read(self, labels: Iterable[object]) -> DataFrame:
-        finished = self.folders()
-        folders = [finished[str(label)] for label in labels]
+        folders = [self._finished.get(str(label)) or self.folders()[str(label)] for label in labels]
         if self.schema is None:
             if not folders:
                 raise EmptyTableError(f"Nothing has been stored at {self.path}")
-            self.schema = self.spark.read.parquet(files.escape_glob(folders[-1])).schema
+            if noted := files.read_note(self.spark, f"{folders[-1]}/_schema.json"):
+                self.schema = StructType.fromJson(json.loads(noted))
+            else:
+                self.schema = self.spark.read.parquet(files.escape_glob(folders[-1])).schema
         return _read_folders(self.spark, self.path, folders, [*self.schema, self.label])
 
 
 class AppendTable(_Loads):
-    """A table that only grows, by one folder per batch."""
+    """A table that grows by one folder per batch."""
 
     label = _BATCH_ID
 
     def batch_ids(self, before: int | None = None) -> list[int]:
-        """The stored batches, or those ``before`` a given one, oldest first."""
+        """The stored batches, or those ``before`` a given one, in ascending order."""
         return sorted(batch_id for batch_id in map(int, self.folders()) if before is None or batch_id < before)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Store rows as a batch, by default the next, unless it is stored already. Returns its id."""
         stored = self.batch_ids()
         if batch_id is None:
-            batch_id = max(stored, default=-1) + 1
+            batch_id = max([-1, *stored]) + 1
         if batch_id not in stored:
             self._write(rows, batch_id)
         return batch_id
 
+    def append_aside(self, rows: DataFrame) -> int:
+        """Store rows that belong to no numbered batch. Their id is negative, so no such batch can ever want it."""
+        return self.append(rows, min([0, *self.batch_ids()]) - 1)
+
+    def discard(self, source: str) -> None:
+        """From now on, leave out a source's rows of the batches stored so far. Their files stay."""
+        if stored := self.batch_ids():
+            files.write_note(self.spark, f"{self.path}/_discarded/source={source.encode().hex()}/through={stored[-1]}")
+
+    def discarded(self) -> dict[str, int]:
+        """For each source with discarded rows, the last batch of which they are."""
+        notes = files.matching(self.spark, self.path, "_discarded/source=*/through=*")
+        return dict(sorted((bytes.fromhex(_value_in(note, -2)).decode(), int(_value_in(note, -1))) for note in notes))
+
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """The rows of some or all batches, with their ``batch_id``."""
-        return self._read(self.batch_ids() if batch_ids is None else batch_ids)
+        rows = self._read(self.batch_ids() if batch_ids is None else batch_ids)
+        for source, last_batch in self.discarded().items():
+            rows = rows.where((F.col(SOURCE) != source) | (F.col("batch_id") > last_batch))
+        return rows
 
     def read_before(self, batch_id: int) -> DataFrame | None:
         """The rows that were stored before a batch, also on its retry; ``None`` for the first batch."""
@@ -99,6 +146,8 @@ class AppendTable(_Loads):
 class FeedTable:
     """An append table with several writers. Each feed numbers its own batches, in a folder of its own."""
 
+    partition_columns = ("feed", "batch_id")
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path
@@ -108,16 +157,39 @@ class FeedTable:
         """The part of the table that one writer appends to."""
         return AppendTable(self.spark, f"{self.path}/feed={name}", self.schema)
 
+    def retire(self, name: str, reason: str) -> None:
+        """From now on, leave a feed out of the table. It can still be read by itself."""
+        files.write_note(self.spark, f"{self.feed(name).path}/_RETIRED", reason)
+
+    def retired(self) -> dict[str, str]:
+        """The retired feeds, each with its reason."""
+        notes = files.matching(self.spark, self.path, "feed=*/_RETIRED")
+        return {_value_in(note, -2): files.read_note(self.spark, note) for note in notes}
+
+    def folders(self) -> dict[tuple[str, str], str]:
+        """The folder of each finished load, by its feed and batch id."""
+        retired, found = self.retired(), _finished_folders(self.spark, self.path, "feed=*/batch_id=*")
+        by_label = {(_value_in(folder, -3), _value_in(folder, -2)): folder for folder in found}
+        return {label: folder for label, folder in by_label.items() if label[0] not in retired}
+
     def read(self) -> DataFrame:
         """The rows of all finished batches, with their ``feed`` and ``batch_id``."""
-        folders = _finished_folders(self.spark, self.path, "feed=*/batch_id=*")
         fields = [*self.schema, StructField("feed", StringType()), _BATCH_ID]
-        return _read_folders(self.spark, self.path, folders, fields)
+        return _read_folders(self.spark, self.path, list(self.folders().values()), fields)
+
+    def stream(self, is_at_rest: bool = False) -> DataFrame:
+        """The rows as a stream. Rows of a failed attempt can come twice, so its consumers must drop repeats.
 
-    def stream(self) -> DataFrame:
-        """The rows as a stream. Rows of a failed attempt can come twice, so its consumers must drop repeats."""
+        If no write is under way, an unfinished attempt is a failed one; ``is_at_rest`` then leaves those out.
+        """
+        skipped = [f"/feed={name}/" for name in self.retired()]
+        if is_at_rest:
+            attempts = set(files.matching(self.spark, self.path, "feed=*/batch_id=*/attempt=*"))
+            failed = attempts.difference(_finished_folders(self.spark, self.path, "feed=*/batch_id=*"))
+            skipped += [_value_in(folder, -1) for folder in failed]
         reader = self.spark.readStream.schema(self.schema).options(**files.IN_BOUNDED_BATCHES)
-        return reader.parquet(f"{files.escape_glob(self.path)}/feed=*")
+        rows = reader.parquet(f"{files.escape_glob(self.path)}/feed=*")
+        return rows.where(~any_of(map(F.col("_metadata.file_path").contains, skipped))) if skipped else rows
 
 
 class SnapshotTable(_Loads):
@@ -141,7 +213,10 @@ class SnapshotTable(_Loads):
 
 
 class Version(NamedTuple):
-    """One write to a :class:`KeyedTable`: a batch's load (revision 0) or a later repair of it."""
+    """One write to a :class:`KeyedTable`: a batch's load (revision 0) or a later repair of it.
+
+    Writes before the first batch have the id -1. Labels count from there, so that they sort as text.
+    """
 
     batch_id: int
     revision: int
@@ -150,11 +225,11 @@ class Version(NamedTuple):
     @classmethod
     def parse(cls, label: str) -> "Version":
         """The version that a folder's label names."""
-        batch_id, revision, kind = label.split("-")
-        return cls(int(batch_id), int(revision), kind == "full")
+        number, revision, kind = label.split("-")
+        return cls(int(number) - 1, int(revision), kind == "full")
 
     def __str__(self) -> str:
-        return f"{self.batch_id:010d}-{self.revision:04d}-{'full' if self.is_full_copy else 'changes'}"
+        return f"{self.batch_id + 1:010d}-{self.revision:04d}-{'full' if self.is_full_copy else 'changes'}"
 
 
 class KeyedTable(_Loads):
@@ -162,6 +237,7 @@ class KeyedTable(_Loads):
 
     A load writes only the rows it changes, and a read lays those changes over the last full copy.
     After ``fold_after`` change sets, the next load writes a full copy again, which keeps reads cheap.
+    If the source is among the keys, the table is clustered by the others.
     """
 
     label = StructField("version", StringType())
@@ -170,6 +246,8 @@ class KeyedTable(_Loads):
         super().__init__(spark, path)
         self.keys = list(keys)
         self.fold_after = fold_after
+        if SOURCE in self.keys:
+            self.clustered_by = [key for key in self.keys if key != SOURCE]
 
     def versions(self, as_of: int | None = None) -> list[Version]:
         """The writes so far, or those up to a batch, oldest first."""
@@ -187,7 +265,7 @@ class KeyedTable(_Loads):
             raise EmptyTableError(f"Nothing had been stored at {self.path}")
         return self._state(versions)
 
-    def read_before(self, batch_id: int, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame | None:
+    def read_before(self, batch_id: int, narrow: Narrowing | None = None) -> DataFrame | None:
         """The rows that a batch's load starts from, also on its retry; ``None`` for the first load.
 
         ``narrow`` picks rows by their keys alone. It is applied straight to the scan, before any shuffle.
@@ -197,15 +275,46 @@ class KeyedTable(_Loads):
             return None
         return _surviving(self._newest(_since_full_copy(versions), narrow)) if narrow else self._state(versions)
 
+    def entries(self, as_of: int | None = None) -> DataFrame:
+        """The plain scan behind a state: each ``version`` since the last full copy, with superseded entries."""
+        return self._read(_since_full_copy(self.versions(as_of)))
+
     def last_write(self) -> tuple[DataFrame, DataFrame]:
         """The rows before and after the latest write, narrowed to the keys it touched where that is known."""
         *earlier, last = self.versions()
-        written = self._newest([last])
-        after = _surviving(written)
-        if not earlier:
-            return after.limit(0), after
-        before = self._state(earlier)
-        return (before if last.is_full_copy else before.join(written, self.keys, "left_semi")), after
+        return self._before_and_after(earlier, [last])
+
+    def changes_since(self, as_of: int) -> tuple[DataFrame, DataFrame]:
+        """The rows as of a batch and as they are now, narrowed to the keys written since where that is known."""
+        earlier = self.versions(as_of)
+        return self._before_and_after(earlier, self.versions()[len(earlier) :])
+
+    def _before_and_after(self, earlier: list[Version], later: list[Version]) -> tuple[DataFrame, DataFrame]:
+        nothing = self.read().limit(0)
+        if not later:
+            return nothing, nothing
+        if any(version.is_full_copy for version in later):
+            return self._state(earlier) if earlier else nothing, self._state(later)
+        touched = self._newest(_since_full_copy(earlier), lambda rows: with_keys_of(rows, self._read(later), self.keys))
+        return _surviving(touched).select(nothing.columns), _surviving(self._newest(later))
+
+    def state_sql(self, entries: str) -> str:
+        """The current rows as a query on a catalog table of the :meth:`entries`."""
+        full_copy, *change_sets = _since_full_copy(self.versions())
+        keys = ", ".join(map(quoted, self.keys))
+        columns = ", ".join(quoted(name) for name in self.schema.names if name != _DELETED)
+        copied = f"SELECT {columns} FROM {entries} WHERE version = '{full_copy}' AND NOT {_DELETED}"
+        if not change_sets:
+            return copied
+        changes = f"SELECT * FROM {entries} WHERE version BETWEEN '{change_sets[0]}' AND '{change_sets[-1]}'"
+        aged = f"SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY version DESC) AS _age FROM ({changes})"
+        return f"""SELECT {columns} FROM ({aged}) WHERE _age = 1 AND NOT {_DELETED} UNION ALL
+                   SELECT {columns} FROM ({copied}) AS copied LEFT ANTI JOIN ({changes}) AS changes USING ({keys})"""
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make these rows the table's contents. Like a repair, this leaves the numbering of batches alone."""
+        batch_id, revision, _ = max(self.versions(), default=(-1, -1, True))
+        self._write(rows.withColumn(_DELETED, F.lit(False)), Version(batch_id, revision + 1, is_full_copy=True))
 
     def upsert(self, rows: DataFrame, batch_id: int, delete_when: Column | None = None) -> None:
         """Insert or replace rows by key, and delete the keys of those that meet ``delete_when``."""
@@ -223,7 +332,7 @@ class KeyedTable(_Loads):
     def _store(self, changes: DataFrame, batch_id: int | None) -> None:
         versions = self.versions()
         if not versions:
-            self._write(changes, Version(batch_id or 0, 0, is_full_copy=True))
+            self._write(changes, Version(-1 if batch_id is None else batch_id, 0, is_full_copy=True))
             return
         last = versions[-1]
         if batch_id is None:
@@ -244,7 +353,7 @@ class KeyedTable(_Loads):
         rows = _surviving(self._newest([full_copy]))
         return self._overlay(rows, self._newest(change_sets)) if change_sets else rows
 
-    def _newest(self, versions: list[Version], narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def _newest(self, versions: list[Version], narrow: Narrowing | None = None) -> DataFrame:
         """Each key's last entry in some writes, which may be its deletion."""
         entries = narrow(self._read(versions)) if narrow else self._read(versions)
         if len(versions) > 1:

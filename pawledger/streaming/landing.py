@@ -1,20 +1,24 @@
 """Taking landed CSV files into the raw archive, each exactly once."""
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pawledger.plans.bronze.archive import ARCHIVE_TABLE, archive_rows
+from pawledger.plans.bronze.archive import ARCHIVE_TABLE, archive_rows, feeds_of
 from pawledger.plans.landing.inspection import malformed_lines
 from pawledger.session import default_setting, run_together
-from pawledger.sources.csv_files import FILE_COLUMNS, canonical_names
+from pawledger.sources.csv_files import FILE_COLUMNS
 from pawledger.sources.landing import LandingFolder
 from pawledger.storage import FeedTable, Lakehouse
 from pawledger.storage.files import MAX_BATCH_BYTES
 from pawledger.streaming.runner import catch_up
 
+_log = logging.getLogger(__name__)
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 FILE_LOG_FIELDS = {
@@ -26,6 +30,7 @@ FILE_LOG_FIELDS = {
     **dict.fromkeys(["record_count", "malformed_count", "filled_values", "value_chars"], "bigint"),
 }
 MALFORMED_FIELDS = dict.fromkeys(["source_system", "file_path", "reason", "raw_line"], "string")
+UNREADABLE_FIELDS = {"file_path": "string", "reason": "string", "reported_at": "timestamp"}
 
 
 def file_log(lakehouse: Lakehouse) -> FeedTable:
@@ -38,6 +43,11 @@ def malformed_records(lakehouse: Lakehouse) -> FeedTable:
     return lakehouse.feed_table("malformed_records", MALFORMED_FIELDS)
 
 
+def unreadable_files(lakehouse: Lakehouse) -> FeedTable:
+    """The landed files that Spark cannot open, each once. One that is renamed is loaded by the next run."""
+    return lakehouse.feed_table("unreadable_files", UNREADABLE_FIELDS)
+
+
 def scan_landing(
     lakehouse: Lakehouse,
     folders: Sequence[LandingFolder],
@@ -47,26 +57,38 @@ def scan_landing(
     """Read the folders' new files: archive their records, set malformed lines aside, and log each file.
 
     Each folder is a stream with its own saved progress. Returns, by folder name, the ids of the batches
-    that this run wrote.
+    that this run wrote. A file that cannot be read is named in :func:`unreadable_files`.
     """
     spark = lakehouse.spark
 
     def scan(folder: LandingFolder) -> tuple[str, list[int]]:
-        store = partial(_store_files, lakehouse, folder, arrivals)
-        return folder.name, _fill_feed(lakehouse, folder.name, folder.stream(spark, max_batch_bytes), store)
+        feed, reach = feeds_of(lakehouse, folder.name)[-1], folder.reach(spark)
+        if reach.unreadable:
+            _report_unreadable(lakehouse, feed, reach.unreadable)
+        store = partial(_store_files, lakehouse, folder, feed, arrivals)
+        return folder.name, _fill_feed(lakehouse, feed, folder.stream(spark, reach, max_batch_bytes), store)
 
     # Left alone, Spark starts a task for every file and subfolder that it lists.
     with default_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
         return dict(run_together(spark, [partial(scan, folder) for folder in folders]))
 
 
+def _report_unreadable(lakehouse: Lakehouse, feed: str, paths: Sequence[str]) -> None:
+    reason = "Spark cannot open a file whose name begins with an underscore or a dot"
+    _log.warning("%s: %d not loaded, such as %s", reason, len(paths), paths[0])
+    reported = unreadable_files(lakehouse).feed(feed)
+    found = lakehouse.spark.createDataFrame(pa.table({"file_path": paths}))
+    if not (new := found.join(reported.read(), "file_path", "left_anti")).isEmpty():
+        reported.append(new.withColumns({"reason": F.lit(reason), "reported_at": F.current_timestamp()}))
+
+
 def _store_files(
-    lakehouse: Lakehouse, folder: LandingFolder, arrivals: DataFrame | None, batch: DataFrame, batch_id: int
+    lakehouse: Lakehouse, folder: LandingFolder, feed: str, arrivals: DataFrame | None, batch: DataFrame, batch_id: int
 ) -> None:
     """Lines are parsed once; the two smaller tables are taken from a few columns of the archived batch."""
     headers, records = folder.parse(batch, arrivals)
-    archived = archive_rows(lakehouse, folder.name, records, batch_id)
-    rejects, log = malformed_records(lakehouse).feed(folder.name), file_log(lakehouse).feed(folder.name)
+    archived = archive_rows(lakehouse, feed, records, batch_id)
+    rejects, log = malformed_records(lakehouse).feed(feed), file_log(lakehouse).feed(feed)
     run_together(
         lakehouse.spark,
         [
@@ -76,17 +98,14 @@ def _store_files(
     )
 
 
-def _file_contents(headers: DataFrame | None, records: DataFrame) -> DataFrame:
+def _file_contents(headers: DataFrame, records: DataFrame) -> DataFrame:
     counts = records.groupBy(*FILE_COLUMNS).agg(
         F.count_if(F.isnull("defect")).alias("record_count"),
         F.count("defect").alias("malformed_count"),
         F.sum("filled_values").alias("filled_values"),
         F.sum("value_chars").alias("value_chars"),
     )
-    if headers is None:
-        described = counts.withColumns({"column_names": canonical_names(), "column_count": F.size(canonical_names())})
-    else:
-        described = headers.withColumn("column_names", F.map_keys("places")).join(counts, list(FILE_COLUMNS), "left")
+    described = headers.withColumn("column_names", F.map_keys("places")).join(counts, list(FILE_COLUMNS), "left")
     return described.select(*FILE_LOG_FIELDS).fillna(0)
 
 

@@ -57,8 +57,8 @@ def streaming_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     lakehouse = Lakehouse.fresh(spark)
     load_entities(lakehouse, with_lineage(stream_exports(spark, data_dir)))
     rows = union_by_name(
-        spark.table(lakehouse.catalog_name(entity.table_name)).withColumn("table_name", F.lit(entity.table_name))
-        for entity in ENTITIES.values()
+        spark.table(lakehouse.catalog_name("bronze", name)).withColumn("table_name", F.lit(name))
+        for name in (entity.table_name for entity in ENTITIES.values())
     )
     return rows.groupBy("table_name", "source_system", "ingest_date").agg(F.count("*").alias("row_count"))
 

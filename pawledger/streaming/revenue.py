@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from pawledger.functions.money import net_amount, total
 from pawledger.operators.columns import union_by_name
-from pawledger.operators.joins import look_up
-from pawledger.operators.versions import merge_latest
+from pawledger.operators.joins import look_up, near_keys_of
+from pawledger.operators.versions import changed_by, latest
 from pawledger.plans.gold.billing import is_paid
 from pawledger.plans.silver.model import INVOICES, VISITS, SilverTable, typed_rows
 from pawledger.session import run_together
@@ -41,19 +41,26 @@ def track_daily_revenue(lakehouse: Lakehouse, versions: DataFrame) -> None:
     catch_up(versions, lakehouse, "live_daily_revenue", partial(_apply_batch, lakehouse))
 
 
-def _apply_batch(lakehouse: Lakehouse, batch: DataFrame, batch_id: int) -> None:
-    def upsert(table: SilverTable) -> KeyedTable:
-        state = lakehouse.keyed_table(f"live_{table.entity}_state", table.natural_key)
-        state.upsert(merge_latest(state, batch.where(table.accepts), batch_id, _RANKINGS[table]), batch_id)
-        return state
+def _state(lakehouse: Lakehouse, table: SilverTable) -> KeyedTable:
+    return lakehouse.keyed_table(f"live_{table.entity}_state", table.natural_key)
+
 
-    visits, invoices = run_together(lakehouse.spark, [partial(upsert, VISITS), partial(upsert, INVOICES)])
+def _apply_batch(lakehouse: Lakehouse, batch: DataFrame, batch_id: int) -> None:
     report = revenue_table(lakehouse)
     standing = report.read_before(batch_id)
-    if standing is None:
-        entries = _contributions(visits.read(), invoices.read())
-    else:
-        entries = union_by_name([standing, _corrections(visits, invoices, batch_id)])
+    earlier = {} if standing is None else _affected_rows(lakehouse, batch, batch_id)
+
+    def upsert(table: SilverTable) -> DataFrame:
+        """Returns the affected rows as they are after the batch."""
+        state, changes = _state(lakehouse, table), batch.where(table.accepts)
+        state.upsert(changed_by(earlier.get(table), changes, table.natural_key, _RANKINGS[table]), batch_id)
+        if not earlier:
+            return state.read()
+        return latest(union_by_name([earlier[table], changes]), table.natural_key, _RANKINGS[table])
+
+    entries = _contributions(*run_together(lakehouse.spark, [partial(upsert, VISITS), partial(upsert, INVOICES)]))
+    if earlier:
+        entries = union_by_name([standing, entries, _contributions(earlier[VISITS], earlier[INVOICES], sign=-1)])
     days = entries.groupBy(_GRAIN).agg(
         F.sum("invoice_count").alias("invoice_count"),
         total("net_revenue").alias("net_revenue"),
@@ -63,17 +70,21 @@ def _apply_batch(lakehouse: Lakehouse, batch: DataFrame, batch_id: int) -> None:
     report.upsert(days.where("changes > 0").drop("changes"), batch_id, delete_when=F.col("invoice_count") == 0)
 
 
-def _corrections(visits: KeyedTable, invoices: KeyedTable, batch_id: int) -> DataFrame:
-    """The earlier contributions of the visits that a batch affects, negated, and their present ones."""
-    _, changed_visits = visits.last_write()
-    touched = [changed_visits, *invoices.last_write()]
-    affected = materialize(union_by_name(rows.select(_VISIT) for rows in touched).distinct())
+def _affected_rows(lakehouse: Lakehouse, batch: DataFrame, batch_id: int) -> dict[SilverTable, DataFrame]:
+    """The stored visits that a batch names or may take an invoice from, and all their invoices, before the batch.
+
+    Every scan of the states is narrowed before its rows are shuffled.
+    """
+    invoice_entries = _state(lakehouse, INVOICES).entries(batch_id - 1)
+    named_invoices = near_keys_of(invoice_entries, batch, INVOICES.natural_key)
+    visits = materialize(batch.select(_VISIT).union(named_invoices.select(_VISIT)).distinct())
+    invoices = materialize(near_keys_of(invoice_entries, visits, _VISIT).select(INVOICES.natural_key))
 
-    def contributions_after(batch: int, sign: int) -> DataFrame:
-        states = [look_up(state.read(as_of=batch), affected, _VISIT, "left_semi") for state in (visits, invoices)]
-        return _contributions(*states, sign)
+    def stored(table: SilverTable, keys: DataFrame) -> tuple[SilverTable, DataFrame]:
+        rows = _state(lakehouse, table).read_before(batch_id, partial(near_keys_of, batch=keys, on=table.natural_key))
+        return table, materialize(look_up(rows, visits, _VISIT, "left_semi"))
 
-    return contributions_after(batch_id - 1, sign=-1).union(contributions_after(batch_id, sign=1))
+    return dict(run_together(lakehouse.spark, [partial(stored, VISITS, visits), partial(stored, INVOICES, invoices)]))
 
 
 def _contributions(visits: DataFrame, invoices: DataFrame, sign: int = 1) -> DataFrame:

@@ -52,7 +52,7 @@ def _check_progress_is_kept(lakehouse: Lakehouse, name: str, table: str) -> None
     spark, checkpoint = lakehouse.spark, lakehouse.checkpoint(name)
     if files.matching(spark, checkpoint, "metadata"):
         return
-    if files.matching(spark, lakehouse.path(table), "{batch_id,version}=*"):
+    if files.matching(spark, lakehouse.path(table), "{batch_id,version}=[0-9]*"):
         raise LostProgressError(f"{table} has loads but {checkpoint} is missing; restore it or start a new lakehouse")
 
 

@@ -57,7 +57,7 @@ def track_settlements(lakehouse: Lakehouse, events: DataFrame) -> None:
 
 
 def _apply_batch(lakehouse: Lakehouse, batch: DataFrame, batch_id: int) -> None:
-    log = lakehouse.append_table("invoice_statuses")
+    log = lakehouse.append_table("invoice_statuses", clustered_by=["invoice_id"])
     events = log.read([log.append(batch.drop("landed_at"), batch_id)])
     if (earlier := log.read_before(batch_id)) is not None:
         events = events.unionByName(with_keys_of(earlier, events, _INVOICE))

@@ -78,7 +78,7 @@ def land(path: Path, content: str, landed_at: datetime = SOUND_ROW["landed_at"])
 
 def reopened(lakehouse: Lakehouse) -> Lakehouse:
     """The same lakehouse as a new process would find it, with nothing remembered."""
-    return Lakehouse(lakehouse.spark, lakehouse.root, lakehouse.database)
+    return Lakehouse(lakehouse.spark, lakehouse.root, lakehouse.prefix)
 
 
 @contextmanager

@@ -1,5 +1,6 @@
 """The incremental bronze load."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -11,7 +12,7 @@ from pawledger.plans.bronze.archive import ARCHIVE_FIELDS, archive_rows, read_ar
 from pawledger.plans.bronze.census import file_totals
 from pawledger.plans.bronze.entities import extract_entity
 from pawledger.sources.config import parse_sources
-from pawledger.streaming.bronze import load_entities, refresh_bronze
+from pawledger.streaming.bronze import load_entities, read_load_audit, refresh_bronze, remap_source
 from tests.support import csv_text, export_rows, failing_writes, land, reopened, tuples, values
 
 
@@ -30,7 +31,7 @@ def test_tables_are_listed_with_comment_and_quality_and_take_optional_columns(sp
     land(tmp_path / "new/one.csv", "invoice_id,invoice_date,net_amount\nI1,2025-01-02,1.005\n,2025-01-02,1\nbroken")
     invoices = refresh_bronze(lakehouse, sources_in(tmp_path, "new"), ["invoice"])["invoice"]
     assert tuples(invoices, "invoice_id", "invoice_date", "net_amount") == [("I1", date(2025, 1, 2), Decimal("1.01"))]
-    name = lakehouse.catalog_name("bronze_invoice")
+    name = lakehouse.catalog_name("bronze", "bronze_invoice")
     assert spark.catalog.getTable(name).description.startswith("Invoices")
     assert ("quality", "bronze") in tuples(spark.sql(f"SHOW TBLPROPERTIES {name}"))
     audit = tuples(read_audit(lakehouse), "source_system", "rows_read", "rows_processed", "rows_quarantined")
@@ -61,7 +62,9 @@ def test_new_sources_and_new_tables_start_with_their_backlog(lakehouse, tmp_path
     assert [values(rows, "source_system") for rows in second.values()] == [["hospital_a", "hospital_e"]] * 2
 
 
-@pytest.mark.parametrize("failing_table", ["raw_export_archive", "landed_files", "bronze_invoice"])
+@pytest.mark.parametrize(
+    "failing_table", ["raw_export_archive", "landed_files", "bronze_invoice", "bronze_load_counts"]
+)
 def test_a_load_that_fails_at_any_table_resumes_without_loss_or_doubles(lakehouse, tmp_path, failing_table):
     sources, entities = sources_in(tmp_path, "hospital_b"), ["visit", "invoice"]
     land(tmp_path / "hospital_b/one.csv", csv_text("hospital_b", {}, {"visit_id": "V2", "invoice_id": "I2"}))
@@ -71,6 +74,7 @@ def test_a_load_that_fails_at_any_table_resumes_without_loss_or_doubles(lakehous
     assert tuples(file_totals(*tables.values())) == [("hospital_b", "one.csv", 2, 2, Decimal("200.00"))]
     assert read_archive(lakehouse).count() == 2
     assert values(read_audit(lakehouse), "status") == ["FAILED", "SUCCESS"]
+    assert tuples(read_load_audit(lakehouse, entities), "file_count", "rows_read", "stored_rows") == [(1, 2, 2)] * 2
 
 
 def test_an_entity_can_be_streamed_to_any_sink(spark, lakehouse, tmp_path):
@@ -90,3 +94,49 @@ def test_rows_left_by_a_failed_archive_write_are_not_loaded_twice(lakehouse, tmp
     unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(feed.new_folder(0))
     assert load_entities(lakehouse, stream_archive(lakehouse), ["visit"])["visit"].count() == 1
     assert read_archive(lakehouse).count() == 1
+
+
+def test_the_load_audit_accounts_for_every_row_of_a_delivery_across_runs(lakehouse, tmp_path):
+    sources, entities = sources_in(tmp_path, "hospital_a"), ["pet", "user"]
+    land(tmp_path / "hospital_a/one.csv", csv_text("hospital_a", {}, {}, {"pet_id": None, "doctor_id": None}) + "cut")
+    land(tmp_path / "hospital_a/header_only.csv", csv_text("hospital_a"))
+    refresh_bronze(lakehouse, sources, entities)
+    land(tmp_path / "hospital_a/again/one.csv", csv_text("hospital_a", {}, {"pet_id": "P2"}))
+    unfinished = read_archive(lakehouse).select(*ARCHIVE_FIELDS).write
+    feed = lakehouse.feed_table("raw_export_archive", ARCHIVE_FIELDS).feed("hospital_a")
+    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(feed.new_folder(0))
+    refresh_bronze(lakehouse, sources, entities)
+    delivery = ("hospital_a", "one.csv", date(2025, 1, 11))
+    assert tuples(read_load_audit(lakehouse, entities)) == [
+        ("bronze_pet", *delivery, 2, 6, 1, 1, 2, 2),
+        ("bronze_user", *delivery, 2, 12, 2, 1, 7, 2),
+    ]
+
+
+class TestRemap:
+    @pytest.fixture
+    def sources(self, lakehouse, tmp_path):
+        """A connected source and the corrected form of one that was loaded with a wrong map."""
+        land(tmp_path / "hospital_a/one.csv", csv_text("hospital_a", {}))
+        land(tmp_path / "new/one.csv", "tag,animal,name\nT1,P7,Rex\nT1,P8,Rex\n,P9,Tom")
+        connected, new = sources_in(tmp_path, "hospital_a", "new")
+        refresh_bronze(lakehouse, [connected, replace(new, column_map={"tag": "pet_id", "animal": "pet_id"})], ["pet"])
+        return connected, replace(new, column_map={"animal": "pet_id", "name": "pet_name"})
+
+    def test_one_source_is_replaced_once_even_after_a_stop_and_loading_goes_on(self, lakehouse, tmp_path, sources):
+        with failing_writes(lakehouse, "bronze_pet"), pytest.raises(StreamingQueryException):
+            remap_source(lakehouse, sources[1], ["pet"])
+        for _ in range(2):
+            pets = remap_source(reopened(lakehouse), sources[1], ["pet"])["pet"]
+            assert tuples(pets, "pet_id", "pet_name") == [("P1", "Rex"), ("P7", "Rex"), ("P8", "Rex"), ("P9", "Tom")]
+        land(tmp_path / "new/two.csv", "animal\nP2")
+        pets = refresh_bronze(lakehouse, sources, ["pet"])["pet"]
+        for rows in (pets, reopened(lakehouse).append_table("bronze_pet").read(), read_archive(lakehouse)):
+            assert values(rows, "pet_id") == ["P1", "P2", "P7", "P8", "P9"]
+        assert set(values(read_archive(lakehouse), "feed")) == {"hospital_a", "new-1"}
+        assert tuples(read_load_audit(lakehouse, ["pet"]), "rows_read", "stored_rows") == [(1, 1), (1, 1), (3, 3)]
+
+    def test_nothing_is_replaced_if_a_delivery_is_gone(self, lakehouse, tmp_path, sources):
+        with pytest.raises(FileNotFoundError, match="new/one.csv"):
+            remap_source(lakehouse, replace(sources[1], path=str(tmp_path / "hospital_a")), ["pet"])
+        assert values(lakehouse.append_table("bronze_pet").read(), "pet_id") == ["P1", "T1"]

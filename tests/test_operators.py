@@ -4,6 +4,7 @@ import itertools
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import Window
@@ -110,9 +111,11 @@ def test_merging_versions_in_any_order_equals_ranking_them_all(spark, lakehouse)
         assert tuples(merge_latest(table, changes, 1, ranked_by, ["created"])) == upserts
 
 
-def test_stored_rows_that_only_pass_the_key_filter_are_not_upserted(spark, lakehouse):
+def test_stored_rows_that_only_pass_the_key_filter_are_not_upserted(spark, lakehouse, monkeypatch):
+    overfull_filter = partial(likely_with_keys_of, words=1024)
+    monkeypatch.setattr("pawledger.operators.joins.likely_with_keys_of", overfull_filter)
     stored, changes = (spark.range(*span).withColumn("time", F.lit(1)) for span in [(60_000,), (59_999, 120_000)])
-    assert likely_with_keys_of(stored, changes, ["id"]).count() > 1
+    assert overfull_filter(stored, changes, ["id"]).count() > 1
     table = lakehouse.keyed_table("numbers", ["id"])
     table.upsert(stored, 0)
     assert merge_latest(table, changes, 1, ["time"]).count() == changes.count()

@@ -146,3 +146,26 @@ def test_a_dialect_changes_names_only(results, query, data_dir):
     in_dialect = results.of(query, data_dir)
     assert in_dialect.column_names == ["source_system", *COLUMN_MAPS["hospital_b"]]
     assert tuples(in_dialect) == tuples(results.of(export.denormalize_export, data_dir))
+
+
+@pytest.mark.parametrize("query", [export.defect_drill_workflow])
+def test_the_drill_follows_each_planted_and_unplanted_fault_to_its_end(results, query, data_dir):
+    steps = [query, export.denormalize_export, export.inject_defects, export.inject_duplicates]
+    by_visit = (results.of(step, data_dir).sort_by("visit_id").to_pylist() for step in steps)
+    for outcome, clean, spoiled, copied in zip(*by_visit, strict=True):
+        row = clean | spoiled
+        is_visit = all(row[name] for name in ("pet_id", "doctor_id", "visit_date"))
+        accepted = {
+            "invoice_fact": is_visit and (row["invoice_amount"] or 0) > 0,
+            "owner_master": not row["owner_id"] or "@" in (row["owner_email"] or "@"),
+            "pet_master": not row["pet_id"] or (row["pet_name"] and row["owner_id"]),
+            "treatment_fact": is_visit and (row["medication_name"] or "").strip(" "),
+            "visit_fact": is_visit,
+        }
+        assert outcome == {
+            **{name: row[name] for name in row if name in ("source_system", "visit_id") or name.endswith("_hit")},
+            "times_archived": copied["times_present"],
+            "rejected_from": ",".join(table for table, is_accepted in accepted.items() if not is_accepted) or None,
+            "visit_loaded": is_visit,
+            "loaded_amount": row["invoice_amount"] if accepted["invoice_fact"] else None,
+        }

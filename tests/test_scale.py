@@ -1,9 +1,11 @@
 """What must hold of the physical plans for the jobs to work on far more data than the tests have."""
 
 import re
+from collections import Counter
+from datetime import date, datetime
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from pawledger.catalog import QUERIES
@@ -11,14 +13,22 @@ from pawledger.definitions import definition
 from pawledger.operators.dedup import first_per_key
 from pawledger.operators.joins import look_up, with_keys_of
 from pawledger.operators.versions import merge_latest
-from pawledger.plans.bronze.archive import read_archive
+from pawledger.plans.bronze.archive import archive_rows, read_archive
+from pawledger.plans.history.changes import loaded_invoices
+from pawledger.plans.history.owners import merge_owner_changes
+from pawledger.plans.history.withdrawal import withdraw_deliveries
+from pawledger.plans.identity.matching import owner_pairs
 from pawledger.plans.periods import LOAD_CUTOFFS
+from pawledger.plans.silver.model import INVOICES
+from pawledger.plans.silver.store import SilverStore, load_silver
 from pawledger.session import default_setting, run_together
 from pawledger.sources.exports import landing_periods, read_exports
 from pawledger.sources.landing import LandingFolder
-from pawledger.storage import Lakehouse
+from pawledger.storage import Lakehouse, materialize
+from pawledger.streaming import revenue, settlement
 from pawledger.streaming.landing import scan_landing
-from tests.support import assert_matches, land, run_sql, values
+from pawledger.streaming.runner import backfill
+from tests.support import assert_matches, export_rows, land, run_sql, tuples, values
 
 
 @pytest.fixture
@@ -59,6 +69,95 @@ def test_a_merge_filters_the_stored_table_before_any_shuffle(cramped, plan_of):
     assert "BroadcastHashJoin" in down_to_scan.rpartition("Exchange hashpartitioning")[2]
 
 
+@pytest.fixture
+def written_plans(cramped, monkeypatch):
+    """The physical plans of all that the cramped session writes from now on."""
+    cramped.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str, **options: object) -> None:
+        if writer._spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
+def assert_narrowed(plans: list[str], tables: list[str]) -> None:
+    """Every scan of the tables skips other sources, and passes a key filter on its way to the first shuffle."""
+    scanned = set()
+    for plan in plans:
+        for scan in re.finditer(rf"FileScan.*Location: \S+ paths\)\[[^,\]]*/({'|'.join(tables)})/.*", plan):
+            scanned.add(scan[1])
+            assert re.search(r"PartitionFilters: \[[^\]]*= hospital_a", scan[0]) and "hospital_b" not in scan[0]
+            assert "BroadcastHashJoin" in plan[: scan.start()].rpartition("Exchange hashpartitioning")[2]
+    assert scanned == set(tables)
+
+
+class TestASmallBatchMeetsLittleStoredState:
+    @pytest.fixture
+    def rows(self, cramped):
+        """Two sources on one day, and a correction from the first of them a month later."""
+        later = {"landed_at": datetime(2025, 2, 11), "updated_timestamp": "2025-02-01 00:00:00"}
+        return export_rows(cramped, {}, {"source_system": "hospital_b"}, later)
+
+    CUTOFFS = (date(2025, 2, 1),)
+
+    @pytest.mark.parametrize(
+        ("load", "tables"),
+        [
+            (load_silver, ["export_records", "owner_master", "pet_master", "visit_fact", "invoice_fact"]),
+            (merge_owner_changes, ["owner_states", "owner_history"]),
+        ],
+    )
+    def test_in_a_merge(self, cramped, rows, written_plans, load, tables):
+        lakehouse = Lakehouse.fresh(cramped)
+        for batch_id, batch in enumerate(landing_periods(rows, self.CUTOFFS)):
+            written_plans.clear()
+            load(lakehouse, batch, batch_id)
+        assert_narrowed([re.sub(r"FileScan.*/batch_id=1/.*", "", plan) for plan in written_plans], tables)
+
+    @pytest.mark.parametrize(
+        ("prepare", "track", "tables"),
+        [
+            (revenue.billing_versions, revenue.track_daily_revenue, ["live_visit_state", "live_invoice_state"]),
+            (settlement.status_events, settlement.track_settlements, ["invoice_statuses"]),
+        ],
+    )
+    def test_in_a_stream(self, cramped, rows, written_plans, prepare, track, tables):
+        lakehouse = Lakehouse.fresh(cramped)
+        for stream in backfill(prepare(rows), self.CUTOFFS):
+            written_plans.clear()
+            track(lakehouse, stream)
+        assert_narrowed([re.sub(r"FileScan.*/batch_id=1/.*", "", plan) for plan in written_plans], tables)
+
+    def test_in_time_travel_and_in_a_replay(self, cramped, rows, written_plans):
+        store = SilverStore(Lakehouse.fresh(cramped), [INVOICES])
+        archive_rows(store.lakehouse, "exports", rows)
+        for batch_id, batch in enumerate(landing_periods(rows, self.CUTOFFS)):
+            store.merge(batch, batch_id)
+        materialize(loaded_invoices(*store.stored(INVOICES).changes_since(0)))
+        assert_narrowed([re.sub(r"FileScan.*-changes/.*", "", written_plans[-1])], ["invoice_fact"])
+        withdraw_deliveries(store, "landed_at > '2025-02-01'")
+        (replayed,) = re.findall(r"FileScan.*/raw_export_archive/.*", written_plans[-1])
+        assert "EqualTo(source_system,hospital_a)" in replayed
+
+
+def test_headers_are_found_without_sorting_the_lines(cramped, written_plans, tmp_path):
+    land(tmp_path / "hospital_a/one.csv", "pet_id\nP1")
+    scan_landing(Lakehouse.fresh(cramped), [LandingFolder("zone", str(tmp_path))])
+    assert "header_no" in written_plans[0] and "Sort" not in written_plans[0]
+
+
+def test_the_pairs_of_many_namesakes_are_all_made_and_by_many_tasks(cramped):
+    name = F.when(F.col("id") < 250, "ann lee").otherwise("anne lee").alias("name")
+    spellings = cramped.range(300).select(F.col("id").alias("owner"), name, F.expr("1 born"), F.expr("1 owner_state"))
+    pairs = tuples(owner_pairs(materialize(spellings), chunk_size=20).select("one", "other", F.spark_partition_id()))
+    assert sorted(sorted(pair[:2]) for pair in pairs) == [[a, b] for a in range(300) for b in range(a + 1, 300)]
+    assert max(Counter(task for *_, task in pairs).values()) < len(pairs) / 10
+
+
 def test_a_file_cut_over_many_tasks_keeps_its_one_header(cramped, tmp_path):
     cramped.conf.set("spark.sql.files.maxPartitionBytes", 200)
     pets = [f"P{number:03}" for number in range(300)]

@@ -1,8 +1,9 @@
 """The incremental silver load, its history, and its repair."""
 
 import json
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,15 +11,18 @@ from pyspark.sql import functions as F
 from pawledger.definitions import definition
 from pawledger.plans.audit import read_audit
 from pawledger.plans.bronze.archive import archive_rows, read_archive
+from pawledger.plans.gold.refresh import refresh_gold
 from pawledger.plans.history import owners
 from pawledger.plans.history.withdrawal import withdraw_deliveries
-from pawledger.plans.silver.model import DOCTORS, INVOICES, OWNERS, PETS, SILVER_TABLES
+from pawledger.plans.silver.derived import DerivedSilver, rebuild_table
+from pawledger.plans.silver.model import DOCTORS, HOSPITALS, INVOICES, OWNERS, PETS, SILVER_TABLES, VISITS
 from pawledger.plans.silver.quarantine import quarantine_table, screen
 from pawledger.plans.silver.records import append_new_records, record_table
 from pawledger.plans.silver.store import SilverStore, load_silver
 from pawledger.sources.dialects import CANONICAL_COLUMNS
 from pawledger.sources.exports import read_exports
 from pawledger.sources.landing import LandingFolder
+from pawledger.storage.tables import EmptyTableError
 from pawledger.streaming.landing import scan_landing
 from tests.support import assert_matches, export_rows, failing_writes, land, reopened, run_sql, tuples, values, version
 
@@ -39,6 +43,32 @@ def test_any_split_into_batches_equals_a_rebuild_even_with_a_stop_in_between(spa
     assert tuples(failures, "stage_name", "rows_read", "error_message") == [("silver", 0, "OSError: planted failure")]
 
 
+def test_rebuilds_loads_repeats_and_reports_can_share_one_lakehouse(spark, lakehouse, data_dirs):
+    folder, as_of = data_dirs["awkward"], date(2025, 12, 31)
+    exports = read_exports(spark, folder)
+    is_early = F.hash("file_path", "updated_timestamp", "dosage") > 0
+    for table in (HOSPITALS, VISITS, INVOICES):
+        rebuild_table(lakehouse, exports.where(is_early), table)
+    assert not refresh_gold(lakehouse, as_of, reports=["revenue_by_hospital"])["revenue_by_hospital"].isEmpty()
+    with pytest.raises(EmptyTableError, match="revenue_by_doctor needs doctor_master"):
+        refresh_gold(lakehouse, as_of, reports=["visit_patterns", "revenue_by_doctor"])
+    assert not lakehouse.snapshot_table("visit_patterns").editions()
+
+    for batch_id, rows in [(0, is_early), (1, ~is_early), (1, ~is_early)]:
+        load_silver(reopened(lakehouse), exports.where(rows), batch_id)
+    rebuild_table(lakehouse, exports, PETS)
+
+    for table in SILVER_TABLES:
+        assert_matches(SilverStore(lakehouse).whole(table).toArrow(), run_sql(definition(table.name), folder))
+    assert tuples(SilverStore(lakehouse).whole(VISITS)) == tuples(DerivedSilver(exports).whole(VISITS))
+    assert_matches(quarantine_table(lakehouse).read().toArrow(), run_sql(definition("quarantine"), folder))
+    counts = ["rows_read", "rows_processed", "rows_failed", "rows_quarantined"]
+    sums = read_audit(lakehouse).where("stage_name = 'silver'").groupBy("job_name", "source_system").sum(*counts)
+    assert tuples(sums) == tuples(run_sql(definition("run_metrics"), folder), "job_name", "source_system", *counts)
+    (report,) = refresh_gold(lakehouse, as_of, reports=["revenue_by_doctor"]).values()
+    assert_matches(report.toArrow(), run_sql(definition("revenue_by_doctor"), folder))
+
+
 def test_a_record_is_stored_once_with_its_first_delivery(spark, lakehouse):
     first = export_rows(spark, {"file_path": "b"}, {"file_path": "a", "landed_at": datetime(2025, 2, 1)})
     second = export_rows(spark, {"file_path": "c"}, {"file_path": "c", "source_system": "hospital_b"})
@@ -59,11 +89,12 @@ def test_a_null_key_is_filled_once_its_master_row_arrives(spark, lakehouse):
 
 
 def test_a_doctor_known_only_from_older_files_is_named(lakehouse, tmp_path):
-    land(tmp_path / "hospital_b/old.csv", "vet_id,vet_name\nD1,Dr Ek")
+    land(tmp_path / "hospital_b/old.csv", "vet_id,vet_name\nD1,\nD1,Dr Ek\nD1,Dr Ek")
     scan_landing(lakehouse, [LandingFolder("zone", str(tmp_path))])
     store = SilverStore(lakehouse, [DOCTORS])
     store.merge(append_new_records(lakehouse, read_archive(lakehouse), 0), 0)
     assert values(store.whole(DOCTORS), "doctor_name") == ["Dr Ek"]
+    assert record_table(lakehouse).read().count() == 2
 
 
 def test_screening_passes_good_records_on_and_quarantines_bad_ones_once(spark, lakehouse):
@@ -78,9 +109,10 @@ def test_screening_passes_good_records_on_and_quarantines_bad_ones_once(spark, l
     assert bad.items() <= json.loads(raw_data).items()
 
 
-def test_a_late_change_splits_an_interval_and_touches_no_other_owner(spark, lakehouse):
+@pytest.mark.parametrize("start", [partial(owners.merge_owner_changes, batch_id=0), owners.rebuild_history])
+def test_a_late_change_splits_an_interval_and_touches_no_other_owner(spark, lakehouse, start):
     known = [version(1, owner_city="A"), version(3, owner_city="A"), version(1, owner_id="O2")]
-    owners.merge_owner_changes(lakehouse, export_rows(spark, *known), 0)
+    start(lakehouse, export_rows(spark, *known))
     for batch_id in (1, 2):
         owners.merge_owner_changes(reopened(lakehouse), export_rows(spark, version(2, owner_city="B")), batch_id)
     history = owners.history_table(lakehouse)

@@ -12,7 +12,7 @@ from pawledger.plans.bronze.census import column_census
 from pawledger.sources.config import Source, enabled_sources, parse_sources, read_sources
 from pawledger.sources.dialects import COLUMN_MAPS
 from pawledger.sources.landing import LandingFolder, folder_of
-from pawledger.streaming.landing import file_log, malformed_records, scan_landing
+from pawledger.streaming.landing import file_log, malformed_records, scan_landing, unreadable_files
 from tests.support import csv_text, frame, land, tuples, values
 
 
@@ -117,4 +117,32 @@ class TestLandedFiles:
         (source,) = parse_sources({"hospital_c": {"path": str(tmp_path), "multiline": True}})
         scan_landing(lakehouse, [folder_of(source)])
         assert values(read_archive(lakehouse), "dosage") == [text.replace("\r\n", inner_crlf) for text in texts]
-        assert values(malformed_records(lakehouse).read(), "reason") == ["wrong_field_count"]
+        assert values(malformed_records(lakehouse).read(), "reason") == ["too_few_fields"]
+
+    def test_a_drifted_file_of_a_multiline_source_is_read_by_its_own_header(self, lakehouse, tmp_path):
+        long_text = "line\n" * 5000
+        land(tmp_path / "agreed.csv", "\ufeff" + csv_text("hospital_c", {}))
+        land(tmp_path / "narrow.csv", f'\ufeffdrug_dosage,patient_id\n\n"{long_text}",P2\n 5 mg ,P3 \n,P4')
+        swapped = csv_text("hospital_c", {"dosage": "P5"}).replace("patient_id", "swap")
+        land(tmp_path / "swapped.csv", swapped.replace("drug_dosage", "patient_id").replace("swap", "drug_dosage"))
+        (source,) = parse_sources({"hospital_c": {"path": str(tmp_path), "multiline": True}})
+        scan_landing(lakehouse, [folder_of(source)])
+        assert tuples(read_archive(lakehouse), "pet_id", "dosage", "visit_id") == [
+            ("P1", None, "V1"),
+            ("P2", long_text, None),
+            ("P3 ", " 5 mg ", None),
+            ("P4", None, None),
+            ("P5", "P1", "V1"),
+        ]
+
+    def test_every_file_is_loaded_or_reported_by_name_whatever_its_path(self, lakehouse, tmp_path):
+        reachable = ["a.csv", "_resend/b.csv", "day/_resend/c.csv", "day/.x,{y}/_deep/d.csv", "day/_k=v.csv"]
+        unreadable = [".e.csv", "day/_resend/_f.csv"]
+        housekeeping = ["day/_SUCCESS", "day/_temporary/0/part.csv", "_temporary/part.csv", "day/.gone.csv.crc"]
+        for name in [*reachable, *unreadable, *housekeeping]:
+            land(tmp_path / name, f'pet_id\n"{name}"')
+        for _ in range(2):
+            scan_landing(lakehouse, [folder_of(Source("new", str(tmp_path)))])
+        assert values(read_archive(lakehouse), "pet_id") == sorted(reachable)
+        reported = values(unreadable_files(lakehouse).read(), "file_path")
+        assert reported == [f"file:{tmp_path}/{name}" for name in unreadable]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pawledger.storage import KeyedTable, Lakehouse, materialize, scratch_folder
 from pawledger.storage.tables import EmptyTableError
-from tests.support import frame, tuples, values
+from tests.support import frame, reopened, tuples, values
 
 
 def keyed(spark, **rows):
@@ -31,7 +31,7 @@ def test_the_remains_of_a_failed_attempt_are_neither_read_nor_removed(spark, lak
     spark.range(7, 8).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(torn)
     assert table.batch_ids() == []
     table.append(spark.range(2), 0)
-    assert values(table.read(), "id") == values(lakehouse.register_batches("numbers", "", "bronze"), "id") == [0, 1]
+    assert values(table.read(), "id") == values(lakehouse.register_batches(table, "", "bronze"), "id") == [0, 1]
     assert values(spark.read.parquet(torn), "id") == [7]
 
 
@@ -41,8 +41,8 @@ def test_a_failed_edition_leaves_the_last_one_published(spark, lakehouse):
     with pytest.raises(PySparkException, match="planted"):
         lakehouse.publish("report", spark.range(3).where(F.raise_error("planted").isNull()), "It's a report", "gold")
     assert values(lakehouse.snapshot_table("report").read(), "id") == [5, 6]
-    assert values(spark.table(lakehouse.catalog_name("report")), "id") == [5, 6]
-    assert spark.catalog.getTable(lakehouse.catalog_name("report")).description == "It's a report"
+    assert values(spark.table(lakehouse.catalog_name("gold", "report")), "id") == [5, 6]
+    assert spark.catalog.getTable(lakehouse.catalog_name("gold", "report")).description == "It's a report"
 
 
 def test_upserts_and_deletes_stay_readable_as_of_every_batch(spark, lakehouse):
@@ -80,7 +80,7 @@ def test_a_repair_replaces_stale_rows_and_leaves_batch_numbers_alone(spark, lake
 
 
 def test_a_root_may_have_any_name(spark, tmp_path):
-    lakehouse = Lakehouse(spark, str(tmp_path / "it's [a] lake"), database="odd_root")
+    lakehouse = Lakehouse(spark, str(tmp_path / "it's [a] lake"), prefix="odd_root_")
     lakehouse.append_table("numbers").append(spark.range(2))
     assert values(Lakehouse(spark, lakehouse.root).append_table("numbers").read(), "id") == [0, 1]
 
@@ -94,3 +94,49 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "stage")
+
+
+def test_rows_stored_aside_take_no_id_that_a_batch_could_want(spark, lakehouse):
+    table = lakehouse.append_table("numbers")
+    assert [table.append_aside(spark.range(1)), table.append(spark.range(1, 2), 0)] == [-1, 0]
+    assert table.append_aside(spark.range(2, 3)) == -2
+    assert values(table.read_before(1), "id") == [0, 1, 2]
+
+
+def test_a_new_edition_brings_its_columns_into_the_catalog(spark, lakehouse):
+    lakehouse.publish("report", spark.range(1), "", "gold")
+    lakehouse.publish("report", keyed(spark, a=1), "", "gold")
+    assert spark.table(lakehouse.catalog_name("gold", "report")).first().asDict() == {"key": "a", "value": 1}
+    assert lakehouse.snapshot_table("report").editions() == [0, 1]
+
+
+def test_a_catalog_table_of_another_origin_is_left_alone(spark, lakehouse):
+    lakehouse.publish("other", spark.range(1), "", "gold")
+    spark.range(3).write.saveAsTable(foreign := lakehouse.catalog_name("gold", "foreign"))
+    elsewhere = Lakehouse(spark, scratch_folder(spark, "lakehouse"), lakehouse.prefix)
+    with pytest.raises(ValueError, match="of another origin"):
+        elsewhere.publish("foreign", keyed(spark, a=1), "", "gold")
+    assert spark.table(foreign).count() == 3
+
+
+def test_a_keyed_table_has_a_folder_per_source_and_a_view_of_its_current_rows(spark, lakehouse):
+    schema, state = "key string, source_system string, value int", {}
+    changes = [[], [("a", "x/1", 1), ("b", "x/1", 1), ("a", "007", 1)], [("a", "x/1", 2), ("b", "x/1", 0)], []]
+    for batch_id, rows in enumerate(changes):
+        table = KeyedTable(spark, lakehouse.path("keyed"), ["key", "source_system"], fold_after=2)
+        table.upsert(frame(spark, schema, rows), batch_id, delete_when=F.col("value") == 0)
+        table = reopened(lakehouse).keyed_table("keyed", table.keys)
+        lakehouse.register_state(table, ["key", "source_system", "value", "unsent"], "", "silver")
+        state |= {row[:2]: row for row in rows}
+        expected = sorted(row for row in state.values() if row[2])
+        assert tuples(table.read()) == expected
+        assert tuples(spark.table(lakehouse.catalog_name("silver", "keyed"))) == [(*row, None) for row in expected]
+    assert {Path(file).parent.name[:14] for file in table.read().inputFiles()} == {"source_system="}
+
+
+def test_changes_since_a_batch_cover_only_the_keys_written_since(spark, lakehouse):
+    table = lakehouse.keyed_table("keyed", ["key"])
+    for batch_id, rows in enumerate([{"a": 1, "b": 1, "c": 1}, {"a": 2, "d": 2}, {"a": 3, "b": 0}]):
+        table.upsert(keyed(spark, **rows), batch_id, delete_when=F.col("value") == 0)
+    assert [dict(tuples(rows)) for rows in table.changes_since(0)] == [{"a": 1, "b": 1}, {"a": 3, "d": 2}]
+    assert [tuples(rows) for rows in table.changes_since(2)] == [[], []]

@@ -14,8 +14,9 @@ from pawledger.plans.export.delivery import deliver, read_delivery
 from pawledger.plans.export.queries import denormalize_export
 from pawledger.plans.gold.refresh import REPORTS
 from pawledger.plans.history.owners import history_table
+from pawledger.plans.silver.model import SILVER_TABLES
 from pawledger.sources.config import parse_sources
-from pawledger.workflow import run_workflow
+from pawledger.workflow import catalog_census, run_workflow
 from tests.support import csv_text, export_rows, failing_writes, land, tuples, values, version
 
 AS_OF = date(2025, 3, 1)
@@ -34,7 +35,10 @@ def test_a_failed_stage_stops_the_later_ones_and_the_next_run_resumes(lakehouse,
         net_revenue()
     assert net_revenue() == net_revenue() == [Decimal(118)]
 
-    stages = [row[1:] for row in sorted(set(tuples(read_audit(lakehouse), "start_time", "stage_name", "status")))]
+    audit = lakehouse.spark.table(lakehouse.catalog_name("audit", "run_metrics"))
+    stages = [row[1:] for row in sorted(set(tuples(audit, "start_time", "stage_name", "status")))]
+    assert [stages.count((name, "SUCCESS")) for name in ("history", "quality", "gold")] == [3, 3, 3]
+    stages = [stage for stage in stages if stage[0] not in ("history", "quality")]
     assert stages[2:7] == [
         ("bronze", "SUCCESS"),
         ("silver", "FAILED"),
@@ -56,24 +60,46 @@ def test_the_command_line_loads_withdraws_and_republishes(spark, lakehouse, tmp_
     land(tmp_path / "raw/faulty.csv", csv_text("hospital_e", version(2, invoice_amount="982")))
     config = tmp_path / "sources.json"
     config.write_text(json.dumps({"sources": {"hospital_e": {"path": str(tmp_path / "raw"), "enabled": True}}}))
-    location = ["--root", lakehouse.root, "--database", lakehouse.database]
+    location = ["--root", lakehouse.root, "--prefix", lakehouse.prefix]
 
     main(["run", *location, "--sources", str(config), "--as-of", str(AS_OF)])
-    assert all(spark.table(lakehouse.catalog_name(report)).count() == 1 for report in REPORTS)
-    assert values(spark.table(lakehouse.catalog_name("revenue_by_doctor")), "net_revenue") == [Decimal(1000)]
+    row_counts = dict(tuples(catalog_census(lakehouse), "table_name", "row_count"))
+    assert row_counts == {
+        **dict.fromkeys([*REPORTS, *(table.name for table in SILVER_TABLES), "owner_history"], 1),
+        **dict.fromkeys(["bronze_hospital", "bronze_pet", "bronze_visit", "bronze_invoice"], 2),
+        **{"bronze_user": 4, "revenue_analytics": 4, "data_quality_quarantine": 0, "data_quality_records": 11},
+    }
+    assert values(spark.table(lakehouse.catalog_name("gold", "revenue_by_doctor")), "net_revenue") == [Decimal(1000)]
 
     main(["history", *location])
     assert tuples(history_table(lakehouse).read(), "owner_id", "is_current") == [("O1", True)]
 
     main(["withdraw", *location, "--where", "file_path LIKE '%faulty.csv'"])
+    assert values(spark.table(lakehouse.catalog_name("silver", "invoice_fact")), "invoice_amount") == [Decimal(100)]
     main(["gold", *location])
-    assert values(spark.table(lakehouse.catalog_name("revenue_by_doctor")), "net_revenue") == [Decimal(118)]
+    assert values(spark.table(lakehouse.catalog_name("gold", "revenue_by_doctor")), "net_revenue") == [Decimal(118)]
 
     capsys.readouterr()
     main(["audit", *location])
     assert "SUCCESS" in capsys.readouterr().out
 
 
+def test_a_corrected_column_map_reaches_silver(spark, lakehouse, tmp_path):
+    land(tmp_path / "raw/one.csv", "site,code,hospital_name\nwrong,H1,North")
+    config = tmp_path / "sources.json"
+    location = ["--root", lakehouse.root, "--prefix", lakehouse.prefix]
+
+    def hospitals_after(*command: str, id_column: str) -> list[tuple]:
+        source = {"path": str(tmp_path / "raw"), "enabled": True, "column_map": {id_column: "hospital_id"}}
+        config.write_text(json.dumps({"sources": {"annex": source}}))
+        main([*command, *location, "--sources", str(config)])
+        main(["silver", *location])
+        return tuples(spark.table(lakehouse.catalog_name("silver", "hospital_master")), "hospital_id", "hospital_name")
+
+    assert hospitals_after("bronze", id_column="site") == [("wrong", "North")]
+    assert hospitals_after("remap", "--source", "annex", id_column="code") == [("H1", "North")]
+
+
 def test_the_command_line_names_a_mistake_in_the_sources(tmp_path, capsys):
     config = tmp_path / "sources.json"
     config.write_text(json.dumps({"sources": {"hospital_a": {"path": "raw"}}}))
