@@ -6,4 +6,4 @@ jobs, and ``storage`` the tables they keep. ``workflow`` runs the whole chain, `
 ready-made queries, and ``cli`` offers both on the command line.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
