@@ -11,7 +11,7 @@ number, and just one of its blocks is ever held by a task, so a source may hold
 
 import json
 import math
-from collections import Counter, defaultdict, deque
+from collections import Counter, deque
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -146,7 +146,7 @@ def min_cost_flow(
     The method is successive shortest paths. Only the arcs that feed the patterns have costs, so a path costs what
     its first arc does: all paths of one cost are used up before the next, dearer, step of each pattern is opened.
     """
-    flows: dict[Source, Counter[Pattern]] = defaultdict(Counter)
+    flows: dict[Source, Counter[Pattern]] = {source: Counter() for source in quotas}
     wanted, given = dict(quotas), Counter()
     out_of_reach: set[Source] = set()
     for step in range(1, max_passes * COST_STEPS_PER_PASS + 1):
@@ -199,8 +199,9 @@ def _with_copies(sized: DataFrame, lots: DataFrame, plan: DataFrame) -> DataFram
     block = F.pmod("draw", "blocks")
     blocks = lots.join(F.broadcast(plan), "pattern").groupBy(*plan.columns, block.alias("last_block"))
     before = F.sum("tokens").over(Window.partitionBy("pattern").orderBy("last_block")) - F.col("tokens")
-    reached = blocks.agg(F.sum("size").alias("tokens")).withColumn("room", F.col("rest") - before).where("room >= 0")
-    last = F.max(F.struct("last_block", "room", "blocks", "passes")).alias("last")
+    with_room = blocks.agg(F.sum("size").alias("tokens")).withColumn("room", F.col("rest") - before)
+    reached = with_room.where("room <= tokens")
+    last = F.min(F.struct("last_block", "room", "blocks", "passes")).alias("last")
     cuts = F.broadcast(materialize(reached.groupBy("pattern").agg(last).select("pattern", "last.*")))
 
     prepare_workers(lots.sparkSession)

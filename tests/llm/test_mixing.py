@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pawledger.llm.mixing import COST_STEPS_PER_PASS, capped_targets, fill_nearest, min_cost_flow, mix_sources
+from pawledger.storage import materialize
 from tests.support import frame, tuples, values
 
 
@@ -73,3 +74,8 @@ def test_a_large_source_is_drawn_evenly_to_its_target_and_only_the_seed_changes_
     assert set(Counter(row for row in first if row[1] == "small").values()) == {2, 3}
     halves = Counter(doc_id < 2500 for doc_id, source, _ in first if source == "large")
     assert halves[True] == pytest.approx(halves[False], rel=0.1)
+
+
+def test_a_source_without_a_weight_gives_nothing_even_of_its_empty_texts(spark):
+    docs = spark.range(600).select(F.col("id").alias("doc_id"), F.lit("").alias("text"), F.lit("a").alias("source"))
+    assert values(mix_sources(materialize(docs), {}).documents, "copies") == [0] * 600
