@@ -117,10 +117,15 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document contains benchmark items, how many, and the largest share of one that it holds."""
+    """Whether each document contains benchmark items, which, and the largest share of one that it holds."""
     found = find_benchmark_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
-    containment = F.coalesce(F.array_max("matches.containment"), F.lit(0.0)).alias("containment")
-    return found.select("doc_id", "contaminated", F.size("matches").cast("bigint").alias("n_items"), containment)
+    return found.select(
+        "doc_id",
+        "contaminated",
+        F.size("matches").cast("bigint").alias("n_items"),
+        F.coalesce(F.array_max("matches.containment"), F.lit(0.0)).alias("containment"),
+        F.concat_ws(",", F.col("matches.item_id").cast("array<string>")).alias("items"),
+    )
 
 
 def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
