@@ -1,12 +1,13 @@
 """Column expressions and frame helpers that the corpus operators share. None of them runs Python on executors."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawledger.functions.core import quoted
+from pawledger.operators.joins import likely_with_keys_of, look_up
 
 # In Spark's patterns, white space is the space and the ASCII characters from tab to carriage return.
 WORD = r"\S+"
@@ -42,6 +43,19 @@ def with_fields(rows: DataFrame, results: Column) -> DataFrame:
     return unpacked(packed(rows, results=results), "results.*")
 
 
+def attach(
+    docs: DataFrame, table: DataFrame, on: Sequence[str], how: str, max_broadcast_rows: int = 2**22
+) -> DataFrame:
+    """Join texts to a stored table whose rows are a few numbers each, moving as few texts as its size allows.
+
+    Up to ``max_broadcast_rows`` are broadcast, and no text moves. With more the texts are shuffled, and unless all
+    are wanted, a key filter first drops most of those without a partner.
+    """
+    if table.count() <= max_broadcast_rows:
+        return docs.join(F.broadcast(table), list(on), how)
+    return look_up(docs if how == "left" else likely_with_keys_of(docs, table, on), table, on, how)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: str) -> DataFrame:
     """A frame of a few rows that lives in the query plan, so that no Python worker has to unpickle it."""
     literal = F.lit(json.dumps(list(rows), separators=(",", ":")))

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pawledger.operators.joins import likely_with_keys_of, look_up
+from pawledger.llm.frames import attach
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,10 +19,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``text`` and ``quality`` of the labelled documents. The others are dropped before any shuffle."""
-    known = labels.select("doc_id", "quality").dropna()
-    texts = likely_with_keys_of(docs.select("doc_id", "text"), known, ["doc_id"])
-    return look_up(texts, known, ["doc_id"], "inner")
+    """The ``text`` and ``quality`` of the labelled documents."""
+    return attach(docs.select("doc_id", "text"), labels.select("doc_id", "quality").dropna(), ["doc_id"], "inner")
 
 
 def tokenizer_file(name: str) -> str:
