@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 from pawledger.functions.core import quoted
 from pawledger.operators.joins import likely_with_keys_of, look_up
 
-# In Spark's patterns, white space is the space and the ASCII characters from tab to carriage return.
-WORD = r"\S+"
-
 _SET_ASIDE = "input_"
 
 
@@ -20,9 +17,11 @@ def text_of(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
-def word_count(text: Column) -> Column:
-    """How many runs of characters other than ASCII white space a text has."""
-    return F.regexp_count(text, F.lit(WORD)).cast("bigint")
+def words_of(text: Column) -> Column:
+    """A text's runs of characters other than ASCII white space. Splitting at a space is far faster than a pattern."""
+    for other_space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(other_space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def packed(rows: DataFrame, **working: Column) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pawledger.llm.frames import packed, small_table, text_of, unpacked, word_count
+from pawledger.llm.frames import packed, small_table, text_of, unpacked, words_of
 from pawledger.llm.workers import prepare_workers
 from pawledger.operators.joins import look_up
 from pawledger.storage import materialize
@@ -84,7 +84,7 @@ def mix_sources(
     sized = packed(
         docs,
         pattern=F.coalesce(F.to_json(F.array_sort(F.array_distinct(memberships.cast("array<string>")))), F.lit("[]")),
-        size=F.greatest(word_count(text_of()) if size is None else size, F.lit(0)).cast("bigint"),
+        size=F.greatest(F.size(words_of(text_of())) if size is None else size, F.lit(0)).cast("bigint"),
         draw=F.xxhash64(F.lit(seed), "doc_id", "text"),
     )
     lots = materialize(sized.select("pattern", "size", "draw"))

@@ -1,7 +1,8 @@
 """Quality rules: text statistics, and a likelihood ratio between trusted text and the raw corpus.
 
-Both corpora are modelled as multinomials over hashed unigrams and bigrams, after Xie et al., "Data Selection
-for Language Models via Importance Resampling" (2023). A document's score is the mean log ratio of its n-grams.
+Both corpora are modelled as multinomials over hashed n-grams, after Xie et al., "Data Selection for Language
+Models via Importance Resampling" (2023). The n-grams are the words, the pairs of words, and the runs of ASCII
+punctuation, which expose clutter even around rare words. A document's score is their mean log ratio.
 
 Everything is built-in Spark expressions. Fitting shuffles one row per bucket and task. Scoring shuffles nothing.
 """
@@ -13,14 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pawledger.functions.core import computed_once, row_of
-from pawledger.llm.frames import WORD, packed, text_of, unpacked
+from pawledger.functions.core import one_row_each, row_of
+from pawledger.llm.frames import packed, text_of, unpacked, words_of
 
 SYMBOL = r"[#*$%&|<>]"
 
-# N-grams are made of pieces: words, with each run of ASCII punctuation cut out as a piece of its own.
-PIECE = r"[^\s\p{Punct}]+|\p{Punct}+"
-
 # Ratios are whole numbers of this fraction of a nat, so that no sum depends on the order of its terms.
 UNITS_PER_NAT = 10_000
 
@@ -44,16 +42,21 @@ def fit_likelihood_ratio(
     Null and empty texts add nothing, and repeated rows count as often as they occur.
     """
 
-    def pieces_of(rows: DataFrame, is_trusted: bool) -> DataFrame:
-        return rows.select(F.lit(is_trusted).alias("is_trusted"), computed_once(_pieces(text_of())).alias("pieces"))
+    def tokens_of(rows: DataFrame, is_trusted: bool) -> DataFrame:
+        texts = rows.select(text_of().alias("text"))
+        return texts.select(F.lit(is_trusted).alias("is_trusted"), one_row_each([_tokens(F.col("text"))]))
 
     buckets = 2**bucket_bits
-    grams = _ngram_buckets(F.xxhash64("piece"), F.xxhash64("follower"), buckets)
+    side_by_side = F.inline(F.arrays_zip("words", _skip(F.col("words"), 1), "marks")).alias("word", "follower", "mark")
+    of_words = _word_buckets(F.xxhash64("word"), F.xxhash64("follower"), buckets)
+    grams = [F.when(F.isnotnull("word"), bucket) for bucket in of_words]
+    grams.append(F.when(F.isnotnull("mark"), _mark_bucket(F.col("mark"), buckets)))
     counts = (
-        pieces_of(trusted, True)
-        .union(pieces_of(corpus, False))
-        .select("is_trusted", F.inline(F.arrays_zip("pieces", _skip(F.col("pieces"), 1))).alias("piece", "follower"))
+        tokens_of(trusted, True)
+        .union(tokens_of(corpus, False))
+        .select("is_trusted", side_by_side)
         .select("is_trusted", F.explode(F.array(*grams)).alias("bucket"))
+        .dropna()
         .groupBy("bucket")
         .agg(F.count_if("is_trusted"), F.count_if(~F.col("is_trusted")))
     )
@@ -93,21 +96,18 @@ def apply_quality_rules(
     Other columns pass through, unless a result has their name.
     """
     text, words, n_words = F.col("text"), F.col("words"), F.col("n_words")
+    # Repeats are found on hashes of one, two and then five words, and confirmed on the windows' texts.
     steps = [
-        row_of(
-            words=F.regexp_extract_all(text, F.lit(WORD), 0),
-            lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
-            piece_hashes=_hashes(_pieces(text)),
-            n_symbols=F.regexp_count(text, F.lit(SYMBOL)).cast("bigint"),
-        ),
+        _tokens(text),
+        row_of(ones=F.transform(words, lambda word: F.xxhash64(word)), lines=F.filter(F.split(text, "\n"), _has_word)),
         row_of(
             n_words=F.size(words).cast("bigint"),
             word_chars=F.length(F.concat_ws("", words)).cast("bigint"),
+            n_symbols=F.regexp_count(F.concat_ws("", "marks"), F.lit(SYMBOL)).cast("bigint"),
             n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint"),
-            log_ratio=_mean_log_ratio(F.col("piece_hashes"), model),
-            ones=_hashes(words),
+            log_ratio=_mean_log_ratio(F.col("ones"), F.col("marks"), model),
+            twos=_joined(F.col("ones"), F.col("ones"), 1),
         ),
-        row_of(twos=_joined(F.col("ones"), F.col("ones"), 1)),
         row_of(fives=_joined(_joined(F.col("twos"), F.col("twos"), 2), F.col("ones"), 4)),
         row_of(by_hash=_windows_by_hash(F.col("fives"))),
         row_of(by_text=_windows_by_text(F.col("by_hash"), words)),
@@ -117,7 +117,7 @@ def apply_quality_rules(
     measured = packed(docs, text=text_of())
     for step in steps:
         # A generator keeps the optimizer from moving an array's expression into a lambda that indexes it.
-        measured = measured.select("*", F.inline(F.array(step)))
+        measured = measured.select("*", one_row_each([step]))
 
     base_failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
     kept = ~base_failed & (F.col("log_ratio") >= min_log_ratio)
@@ -125,34 +125,40 @@ def apply_quality_rules(
     return unpacked(measured, *statistics, base_failed.alias("base_failed"), kept.alias("kept"), "log_ratio")
 
 
-def _pieces(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(PIECE), 0)
+def _tokens(text: Column) -> Column:
+    return row_of(words=words_of(text), marks=F.regexp_extract_all(text, F.lit(r"\p{Punct}+"), 0))
 
 
-def _hashes(texts: Column) -> Column:
-    return F.transform(texts, lambda text: F.xxhash64(text))
+def _has_word(line: Column) -> Column:
+    return line.rlike(r"\S")
 
 
 def _skip(values: Column, count: int) -> Column:
     return F.slice(values, count + 1, F.size(values))
 
 
-def _ngram_buckets(piece: Column, follower: Column, buckets: int) -> tuple[Column, Column]:
-    """The buckets of a piece's unigram and bigram, from the two hashes. The last piece is followed by a null."""
-    bigram = F.shiftright(piece, 32).bitwiseXOR(follower)
-    return piece.bitwiseAND(buckets - 1), bigram.bitwiseAND(buckets - 1)
+def _word_buckets(word: Column, follower: Column, buckets: int) -> tuple[Column, Column]:
+    """The buckets of a word and of its pair with the next, from their hashes. The last word is followed by a null."""
+    pair = F.shiftright(word, 32).bitwiseXOR(follower)
+    return word.bitwiseAND(buckets - 1), pair.bitwiseAND(buckets - 1)
+
+
+def _mark_bucket(mark: Column, buckets: int) -> Column:
+    return F.xxhash64(mark).bitwiseAND(buckets - 1)
 
 
-def _mean_log_ratio(piece_hashes: Column, model: LikelihoodRatio) -> Column:
+def _mean_log_ratio(word_hashes: Column, marks: Column, model: LikelihoodRatio) -> Column:
     # One string reaches the JVM in one call, and the optimizer folds it into a constant array.
     weights = F.split(F.lit(",".join(map(str, model.weights))), ",").cast("array<bigint>")
+    buckets = len(model.weights)
 
-    def weight(piece: Column, follower: Column) -> Column:
-        unigram, bigram = _ngram_buckets(piece, F.coalesce(follower, F.xxhash64(F.lit(None))), len(model.weights))
-        return weights[unigram] + weights[bigram]
+    def word_weight(word: Column, follower: Column) -> Column:
+        alone, paired = _word_buckets(word, F.coalesce(follower, F.xxhash64(F.lit(None))), buckets)
+        return weights[alone] + weights[paired]
 
-    total = _total(F.zip_with(piece_hashes, _skip(piece_hashes, 1), weight))
-    return total / F.greatest(2 * F.size(piece_hashes), F.lit(1)) / UNITS_PER_NAT
+    of_words = _total(F.zip_with(word_hashes, _skip(word_hashes, 1), word_weight))
+    of_marks = _total(F.transform(marks, lambda mark: weights[_mark_bucket(mark, buckets)]))
+    return (of_words + of_marks) / F.greatest(2 * F.size(word_hashes) + F.size(marks), F.lit(1)) / UNITS_PER_NAT
 
 
 def _total(numbers: Column) -> Column:

@@ -49,8 +49,8 @@ def test_the_score_is_the_mean_log_ratio_of_the_two_multinomials(spark):
     trusted, corpus = ["a b, a b c", "b a"], ["a b, a b c", "b a", "c ## c ##", "c ## c ##"]
 
     def grams(*texts: str) -> Counter:
-        pieces = [re.findall(r"\w+|[,#]+", text) for text in texts]
-        return Counter(gram for row in pieces for gram in [*row, *zip(row, [*row[1:], None])])
+        of_words = [gram for words in map(str.split, texts) for gram in [*words, *zip(words, [*words[1:], None])]]
+        return Counter([*of_words, *re.findall("[,#]+", " ".join(texts))])
 
     def log_ratio(gram: object) -> float:
         raw_share = (grams(*corpus)[gram] + 2**-14) / (grams(*corpus).total() + 1)
