@@ -9,8 +9,9 @@ Scoring is one pass without a shuffle.
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +39,10 @@ class QualityModel:
     weights: np.ndarray
     bias: float
 
-    def margins(self, features: Ragged) -> np.ndarray:
-        terms = _unit_vectors(features, self.ratios).values * self.weights.take(features.values)
-        return features.with_values(terms).sums() + self.bias
+    def margins(self, features: Iterable[np.ndarray]) -> np.ndarray:
+        """The value under the sigmoid, for each text's features."""
+        products = [self.weights.take(row) @ _unit_vector(self.ratios.take(row)) for row in features]
+        return np.array(products, float) + self.bias
 
 
 def fit_quality_model(
@@ -70,16 +72,18 @@ def fit_quality_model(
         return QualityModel(nothing, nothing, float(np.log((positives + 1) / (negatives + 1))))
 
     def fit_without(is_held_back: np.ndarray) -> QualityModel:
-        held_back = [features.values[np.repeat(is_held_back & (labels == value), features.sizes)] for value in (0, 1)]
-        ratios = log_count_ratios(counts - [np.bincount(seen, minlength=FEATURES) for seen in held_back], smoothing)
-        vectors = _unit_vectors(features, ratios)
+        remaining = counts.copy()
+        for row, outcome in zip(compress(features, is_held_back), labels[is_held_back]):
+            remaining[outcome, row] -= 1
+        ratios = log_count_ratios(remaining, smoothing)
+        vectors = [_unit_vector(ratios.take(row)) for row in features]
         weights, bias = dual_coordinate_descent(features, vectors, 2 * labels - 1, cost * ~is_held_back, seed)
         return QualityModel(ratios, weights.astype(np.float32), bias)
 
     margins = np.zeros(len(labels))
     folds = np.argsort(np.argsort(labels, kind="stable")) % _FOLDS
     for is_held_back in (folds == fold for fold in range(_FOLDS)):
-        margins[is_held_back] = fit_without(is_held_back).margins(features)[is_held_back]
+        margins[is_held_back] = fit_without(is_held_back).margins(compress(features, is_held_back))
     slope, intercept = _platt_scaling(margins, labels)
     machine = fit_without(np.zeros(len(labels), bool))
     return QualityModel(machine.ratios, slope * machine.weights, slope * machine.bias + intercept)
@@ -94,7 +98,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> Columns:
-        return {"score": _sigmoid(shared.value.margins(indicators(texts)).astype(float))}
+        return {"score": _sigmoid(shared.value.margins(indicators(texts).rows()))}
 
     return with_fields(docs, per_text(docs.sparkSession, score, "score double"))
 
@@ -132,8 +136,8 @@ def log_count_ratios(counts: np.ndarray, smoothing: float) -> np.ndarray:
 
 
 def dual_coordinate_descent(
-    features: Ragged,
-    vectors: Ragged,
+    features: Sequence[np.ndarray],
+    vectors: Sequence[np.ndarray],
     signs: np.ndarray,
     costs: np.ndarray,
     seed: int = 0,
@@ -145,8 +149,8 @@ def dual_coordinate_descent(
     Each step solves for one example's dual variable exactly. It ends once no projected gradient exceeds
     ``tolerance`` in a whole pass.
     """
-    curvatures = vectors.with_values(vectors.values**2).sums() + 1
-    examples = list(zip(features.rows(), vectors.rows(), signs.tolist(), costs.tolist(), curvatures.tolist()))
+    curvatures = [float(vector @ vector) + 1 for vector in vectors]
+    examples = list(zip(features, vectors, signs.tolist(), costs.tolist(), curvatures))
     weights, bias, duals = np.zeros(FEATURES), 0.0, [0.0] * len(examples)
     generator = np.random.default_rng(seed)
     for _ in range(max_passes):
@@ -163,11 +167,8 @@ def dual_coordinate_descent(
     return weights, bias
 
 
-def _unit_vectors(features: Ragged, ratios: np.ndarray) -> Ragged:
-    scaled = ratios.take(features.values)
-    lengths = np.sqrt(features.with_values(scaled**2).sums())
-    scaled /= np.repeat(np.where(lengths > 0, lengths, 1), features.sizes)
-    return features.with_values(scaled)
+def _unit_vector(vector: np.ndarray) -> np.ndarray:
+    return vector / (np.sqrt(vector @ vector) or 1)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -207,7 +208,7 @@ def _class_counts(examples: DataFrame) -> np.ndarray:
     return counts
 
 
-def _sample(examples: DataFrame, max_examples: int, max_bytes: int, seed: int) -> tuple[Ragged, np.ndarray]:
+def _sample(examples: DataFrame, max_examples: int, max_bytes: int, seed: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The features and labels of the distinct examples with the lowest hashes. Only hashes are ranked."""
     drawn = examples.withColumn("draw", F.xxhash64(F.lit(seed), "label", "text"))
     lowest = drawn.groupBy("draw").agg(F.max(F.octet_length("text")).alias("bytes")).orderBy("draw").limit(max_examples)
@@ -215,5 +216,6 @@ def _sample(examples: DataFrame, max_examples: int, max_bytes: int, seed: int) -
     chosen = lowest.withColumn("bytes_before", bytes_before).where(F.col("bytes_before") < max_bytes)
     texts = drawn.join(F.broadcast(chosen), "draw", "left_semi").dropDuplicates(["draw"])
     features = per_text(examples.sparkSession, lambda part: {"row": indicators(part).to_lists()}, "row array<int>")
-    sample = with_fields(texts, features).drop("text").toArrow().sort_by("draw")
-    return Ragged.of_lists(sample["row"].combine_chunks()), sample["label"].to_numpy()
+    sample = with_fields(texts, features).drop("text").toArrow()
+    order = np.argsort(sample["draw"].to_numpy())
+    return [sample["row"][place].values.to_numpy() for place in order], sample["label"].to_numpy()[order]

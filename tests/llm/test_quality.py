@@ -18,7 +18,6 @@ from pawledger.llm.quality_classifier import (
     score_quality,
 )
 from pawledger.llm.quality_rules import LikelihoodRatio, apply_quality_rules, fit_likelihood_ratio
-from pawledger.llm.ragged import Ragged
 from tests.llm.corpus import documents, junk, prose
 from tests.support import frame, tuples, values
 
@@ -78,10 +77,8 @@ def test_coordinate_descent_reaches_the_minimum_of_the_hinge_objective():
     generator = np.random.default_rng(1)
     points = generator.normal(size=(60, 3))
     signs = np.sign(points @ [2, -1, 0] + 0.5 + generator.normal(size=60))
-    features = Ragged(np.tile(np.arange(3), 60), np.arange(0, 181, 3))
-    weights, bias = dual_coordinate_descent(
-        features, features.with_values(points.ravel()), signs, np.full(60, 0.5), tolerance=1e-9, max_passes=20_000
-    )
+    features, costs = [np.arange(3)] * 60, np.full(60, 0.5)
+    weights, bias = dual_coordinate_descent(features, points, signs, costs, tolerance=1e-9, max_passes=20_000)
 
     def objective(fit: np.ndarray) -> float:
         return fit @ fit / 2 + 0.5 * np.maximum(0, 1 - signs * (points @ fit[:3] + fit[3])).sum()
