@@ -141,13 +141,13 @@ def write_token_store(
 class CachingEncoder:
     """Keeps the ids of the pre-tokens it has seen in a pool, each run led by its length. A full pool starts over."""
 
-    def __init__(self, definition: str, slots: int = 2**22, pool_ids: int = 2**24) -> None:
+    def __init__(self, definition: str, slots: int = 3 * 2**20, pool_ids: int = 2**23) -> None:
         self._encoder, self._slots, self._pool_ids = encoder_for(definition), slots, pool_ids
         self._clear()
 
     def _clear(self) -> None:
         self._places = PieceTable(self._slots, np.uint32)
-        self._pool = np.empty(0, np.int32)
+        self._pool = np.empty(self._pool_ids, np.int32)
         self._used = 0
 
     def _store(self, ids: Ragged) -> np.ndarray:
@@ -155,12 +155,12 @@ class CachingEncoder:
         entries = np.insert(ids.values, ids.offsets[:-1], ids.sizes)
         start, self._used = self._used, self._used + len(entries)
         if self._used > len(self._pool):
-            self._pool = np.resize(self._pool, self._used + self._used // 4)
+            self._pool = np.resize(self._pool, self._used)
         self._pool[start : self._used] = entries
         return start + offsets_of(ids.sizes + 1)[:-1]
 
     def encode(self, texts: pa.Array) -> Ragged:
-        if self._used > self._pool_ids:
+        if self._used + texts.nbytes > self._pool_ids:
             self._clear()
         pieces = self._encoder.split(texts)
         places, missing = self._places.get(pieces.hashes.values)
