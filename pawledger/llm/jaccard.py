@@ -4,7 +4,7 @@ The matrix has a row per distinct set of shingles and a column per shingle, so i
 the overlap of every pair. At threshold t, a row of size n can miss at most n - ceil(t n) of its columns in any
 partner. That bound, its slack, discards most of the product before it is formed, and loses no link:
 
-1. Copies share one row. Rows go if more than their slack of their lowest hashes are theirs alone.
+1. Copies share one row. A row goes if a probe of its lowest hashes finds too many that are its alone.
 2. The columns of the other rows are counted. Columns of one row go, as do rows with too many of those.
 3. Rows are grouped into blocks of bounded size, like with like. Linked rows share a column among the slack + 1
    rarest of each, so a row is sent only to the blocks that have such a column and rows of a fitting size.
@@ -25,12 +25,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pawledger.functions.core import row_of
 from pawledger.llm.frames import packed, text_of, unpacked, with_fields
 from pawledger.llm.ragged import IS_SPACE, Ragged, hashed_words, offsets_of, ranges, scramble, shingle_sets
 from pawledger.llm.workers import Columns, per_text
 from pawledger.operators.dedup import first_per_key
 from pawledger.operators.graph import connected_components
-from pawledger.operators.joins import likely_with_keys_of, look_up
+from pawledger.operators.joins import look_up, with_keys_of
 from pawledger.session import default_setting
 from pawledger.storage import materialize
 
@@ -41,6 +42,12 @@ _EXTRA_PROBE_PERCENT = 10
 _DENSE_SHARE = 1 / 256
 _COLUMNS_AT_ONCE = 2048
 
+# The blocks of a large group have about the root of its rows, but no more than this many times the usual number.
+_MAX_BLOCK_GROWTH = 16
+
+_KEY = "struct<doc_id bigint, variant int>"
+_CAN_LINK = "key.doc_id IS NOT NULL AND n_shingles > 0"
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -75,7 +82,7 @@ class JaccardJoin:
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row of each component, that with the smallest id, with exactly the columns of ``docs``."""
         linked = self._classes(docs).where("n_links > 0")
-        is_first = F.struct("doc_id", "key") == F.col("root")
+        is_first = F.col("key") == F.col("root")
         marks = _stored(linked.where(~is_first | (F.col("repeats") > 1)).select("key", is_first.alias("is_first")))
         marked = look_up(_keyed(docs), marks, ["key"])
         kept = marked.where(F.col("is_first").isNull())
@@ -91,8 +98,8 @@ class JaccardJoin:
         members = self._members(docs)
         schema = "doc_id bigint, other_id bigint, intersection bigint, union bigint"
         between_sets = self._over_tiles(docs, members, _linked_pairs, schema)
-        copies = members.where("n_shingles > 0 AND doc_id > set.doc_id")
-        return between_sets.union(copies.select("set.doc_id", "doc_id", "n_shingles", "n_shingles"))
+        copies = members.where("key.doc_id > set.doc_id")
+        return between_sets.union(copies.select("set.doc_id", "key.doc_id", "n_shingles", "n_shingles"))
 
     def _shingles(self, texts: pa.Array) -> Ragged:
         return shingle_sets(hashed_words(pc.ascii_lower(texts), ~IS_SPACE), self.shingle_words)
@@ -108,21 +115,18 @@ class JaccardJoin:
         content = ["n_shingles", "sum", "other_sum"]
         fields = per_text(docs.sparkSession, describe, ", ".join(f"{name} bigint" for name in content))
         described = with_fields(_keyed(docs), fields)
-        keys = _stored(described.groupBy("key", "doc_id", *content).agg(F.count("*").alias("repeats")))
-        linkable = keys.where("doc_id IS NOT NULL AND n_shingles > 0")
-        member = F.struct("doc_id", "key")
-        sets = linkable.groupBy(*content).agg(F.min(member).alias("set"), F.sum("repeats").alias("n"))
+        keys = _stored(described.groupBy("key", *content).agg(F.count("*").alias("repeats")))
+        sets = keys.where(_CAN_LINK).groupBy(*content).agg(F.min("key").alias("set"), F.sum("repeats").alias("n"))
         members = look_up(keys, sets.where("n > 1"), content)
-        is_copy = F.col("n").isNotNull() & F.col("doc_id").isNotNull()
-        own_set = F.when(is_copy, F.col("set")).otherwise(member).alias("set")
+        is_copy = F.col("n").isNotNull() & F.expr(_CAN_LINK)
+        own_set = F.when(is_copy, F.col("set")).otherwise(F.col("key")).alias("set")
         copies = F.when(is_copy, F.col("n")).otherwise(1).alias("copies")
-        return _stored(members.select("key", "doc_id", "n_shingles", "repeats", own_set, copies))
+        return _stored(members.select("key", "n_shingles", "repeats", own_set, copies))
 
     def _classes(self, docs: DataFrame) -> DataFrame:
         """The ``_members`` with the ``root`` set of their component, its id and their number of links."""
         members = self._members(docs)
-        node = "struct<doc_id bigint, key bigint>"
-        found = _stored(self._over_tiles(docs, members, _link_summary, f"set {node}, root {node}, links bigint"))
+        found = _stored(self._over_tiles(docs, members, _link_summary, f"set {_KEY}, root {_KEY}, links bigint"))
         roots = connected_components(found.select("set", "root")).toDF("set", "root")
         per_set = look_up(found.groupBy("set").agg(F.sum("links").alias("links")), roots, ["set"])
         classes = look_up(members, per_set, ["set"]).withColumn("root", F.coalesce("root", "set"))
@@ -134,7 +138,7 @@ class JaccardJoin:
         return _percent_of(F.col(size), self.min_percent)
 
     def _probed(self, docs: DataFrame, members: DataFrame) -> DataFrame:
-        """The ``key`` and ``copies`` of the first members of the sets that may have a link.
+        """The ``key``, ``copies`` and ``size`` of the first members of the sets that may have a link.
 
         A row's probe is its lowest hashes: its slack and a tenth of its size more. If each of two linked rows has k
         more, their k lowest common columns lie in both probes. So a row is out if fewer of its probe are in other
@@ -152,14 +156,15 @@ class JaccardJoin:
         may_own = probe_size - _percent_of(self._least_overlap("n_shingles"), _EXTRA_PROBE_PERCENT)
 
         probes = with_fields(_keyed(docs), per_text(docs.sparkSession, probe, "probe array<bigint>"))
-        holders = probes.select("doc_id", F.explode("probe").alias("column")).groupBy("column")
+        holders = probes.select("key.doc_id", F.explode("probe").alias("column")).groupBy("column")
         lone = holders.agg(F.count("*").alias("holders"), F.max("doc_id").alias("doc_id")).where("holders = 1")
         owned = lone.groupBy("doc_id").agg(F.count("*").alias("owned"))
         # Probes carry only the id, which is short. An id with several texts is therefore never ruled out.
-        texts_of_id = members.groupBy("doc_id").agg(F.count("*").alias("texts"))
-        firsts = members.where("n_shingles > 0 AND doc_id IS NOT NULL AND key = set.key")
+        texts_of_id = members.groupBy("key.doc_id").agg(F.count("*").alias("texts"))
+        firsts = members.where(_CAN_LINK).where("key = set").select("*", "key.doc_id")
         judged = look_up(firsts, texts_of_id.join(owned, "doc_id").where("texts = 1"), ["doc_id"])
-        return _stored(judged.where(F.coalesce("owned", F.lit(0)) <= may_own).select("key", "copies"))
+        passed = judged.where(F.zeroifnull("owned") <= may_own)
+        return _stored(passed.select("key", "copies", size.alias("size")))
 
     def _matrix_rows(self, docs: DataFrame, probed: DataFrame) -> DataFrame:
         """The rows that may have a link, with their shared ``columns``, rarest first.
@@ -167,24 +172,27 @@ class JaccardJoin:
         The first ``rare`` of them are among the row's slack + 1 rarest. The least of the others is its ``anchor``,
         a minimum hash that similar rows tend to agree on.
         """
-        texts = look_up(likely_with_keys_of(_keyed(docs), probed, ["key"]), probed, ["key"], "inner")
+        texts = first_per_key(with_keys_of(_keyed(docs), probed, ["key"]), ["key"], ["key"])
         row = per_text(docs.sparkSession, lambda part: {"row": self._shingles(part).to_lists()}, "row array<bigint>")
-        whole = with_fields(first_per_key(texts, ["key"], ["key"]), row)
-        identity = ["doc_id", "key", "copies", "size"]
-        entries = whole.withColumn("size", F.size("row")).select(*identity, F.explode("row").alias("column"))
-        shared = entries.groupBy("column").agg(F.count("*").alias("holders")).where("holders > 1")
-        rarest_first = F.sort_array(F.collect_list(F.struct("holders", "column")))["column"]
-        rows = look_up(entries, shared, ["column"], "inner").groupBy(*identity).agg(rarest_first.alias("columns"))
+        entries = with_fields(texts, row).select("key", F.explode("row").alias("column"))
+        counted = entries.groupBy("column").agg(F.count("*").alias("holders")).where("holders > 1")
+        # Under another form of the key the join has shuffles of its own, which Spark can split at frequent columns.
+        shared = counted.select(F.bitwise_not("column").alias("inverse"), "holders")
+        rarest_first = F.sort_array(F.collect_list(F.struct("holders", "column")))["column"].alias("columns")
+        in_order = entries.join(shared, F.bitwise_not("column") == F.col("inverse")).groupBy("key").agg(rarest_first)
+        rows = in_order.join(probed, "key")
         rare = (F.size("columns") - self._least_overlap("size") + 1).cast("int")
         anchor = F.array_min(F.slice("columns", F.col("rare"), F.size("columns")))
         return _stored(rows.withColumn("rare", rare).where("rare > 0").withColumn("anchor", anchor))
 
     def _tiles(self, rows: DataFrame) -> DataFrame:
         """The rows with their own ``block``, once for each tile, from ``low`` to ``high``, that they take part in."""
-        by_size = [F.count("*") / self.block_rows, F.sum("size") / self.block_entries]
+        most_rows = F.lit(_MAX_BLOCK_GROWTH * self.block_rows)
+        rows_per_block = F.least(F.greatest(F.sqrt(F.count("*")), F.lit(self.block_rows)), most_rows)
+        by_size = [F.count("*") / rows_per_block, F.sum("size") / self.block_entries]
         anchors = rows.groupBy("anchor").agg(F.ceil(F.greatest(*by_size)).alias("blocks"))
         heads = rows.select("key", "size", "anchor", F.slice("columns", 1, F.col("rare")).alias("columns"))
-        block = F.xxhash64("anchor", F.pmod("key", "blocks")).alias("block")
+        block = F.xxhash64("anchor", F.pmod(F.xxhash64("key"), "blocks")).alias("block")
         rare = look_up(heads, anchors, ["anchor"]).select("key", "size", block, F.explode("columns").alias("column"))
         hosts = rare.groupBy("column", F.col("block").alias("host")).agg(
             F.count("*").alias("holders"), F.min("size").alias("smallest"), F.max("size").alias("largest")
@@ -202,9 +210,9 @@ class JaccardJoin:
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """The packed rows with a ``key`` that tells apart rows that differ in id or text."""
-    doc_id = F.col("doc_id").cast("bigint")
-    return packed(docs, doc_id=doc_id, text=F.col("text"), key=F.xxhash64(doc_id, text_of()))
+    """The packed rows with a ``key``: their id, and a hash that tells apart different texts under one id."""
+    key = row_of(doc_id=F.col("doc_id").cast("bigint"), variant=F.hash(text_of()))
+    return packed(docs, text=F.col("text"), key=key)
 
 
 def _stored(rows: DataFrame) -> DataFrame:
@@ -269,7 +277,7 @@ def _multiply_tile(min_percent: int, tile: pa.Table) -> tuple[np.ndarray, np.nda
 
 
 def _linked_pairs(tile: pa.Table, one: np.ndarray, other: np.ndarray, overlaps: np.ndarray) -> pa.Table:
-    ids, sizes = tile["doc_id"].to_numpy(), tile["size"].to_numpy().astype(np.int64)
+    ids, sizes = pc.struct_field(tile["key"], "doc_id").to_numpy(), tile["size"].to_numpy().astype(np.int64)
     pair = {"doc_id": np.minimum(ids[one], ids[other]), "other_id": np.maximum(ids[one], ids[other])}
     return pa.table({**pair, "intersection": overlaps, "union": sizes[one] + sizes[other] - overlaps})
 
@@ -279,11 +287,12 @@ def _link_summary(tile: pa.Table, one: np.ndarray, other: np.ndarray, _: np.ndar
     starts, ends = np.concatenate([one, other]), np.concatenate([other, one])
     links = np.zeros(len(tile), np.int64)
     np.add.at(links, starts, tile["copies"].to_numpy()[ends])
-    ascending = np.lexsort([tile["key"].to_numpy(), tile["doc_id"].to_numpy()])
+    ids, variants = tile["key"].combine_chunks().flatten()
+    ascending = np.lexsort([variants.to_numpy(), ids.to_numpy()])
     least = np.argsort(ascending)
     while (least[one] != least[other]).any():
         np.minimum.at(least, starts, least[ends])
         least = least[ascending[least]]
     linked = np.flatnonzero(links)
-    sets = pa.StructArray.from_arrays([tile[name].combine_chunks() for name in ("doc_id", "key")], ["doc_id", "key"])
+    sets = pa.StructArray.from_arrays([ids, variants], ["doc_id", "variant"])
     return pa.table({"set": sets.take(linked), "root": sets.take(ascending[least[linked]]), "links": links[linked]})
