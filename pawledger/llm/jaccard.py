@@ -26,12 +26,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.functions.core import row_of
-from pawledger.llm.frames import packed, text_of, unpacked, with_fields
+from pawledger.llm.frames import attach, packed, text_of, unpacked, with_fields
 from pawledger.llm.ragged import IS_SPACE, Ragged, hashed_words, offsets_of, ranges, scramble, shingle_sets
 from pawledger.llm.workers import Columns, per_text
 from pawledger.operators.dedup import first_per_key
 from pawledger.operators.graph import connected_components
-from pawledger.operators.joins import look_up, with_keys_of
+from pawledger.operators.joins import look_up
 from pawledger.session import default_setting
 from pawledger.storage import materialize
 
@@ -84,7 +84,7 @@ class JaccardJoin:
         linked = self._classes(docs).where("n_links > 0")
         is_first = F.col("key") == F.col("root")
         marks = _stored(linked.where(~is_first | (F.col("repeats") > 1)).select("key", is_first.alias("is_first")))
-        marked = look_up(_keyed(docs), marks, ["key"])
+        marked = attach(_keyed(docs), marks, ["key"], "left")
         kept = marked.where(F.col("is_first").isNull())
         if not marks.where("is_first").isEmpty():
             kept = kept.unionByName(first_per_key(marked.where("is_first"), ["key"], ["key"]))
@@ -172,7 +172,7 @@ class JaccardJoin:
         The first ``rare`` of them are among the row's slack + 1 rarest. The least of the others is its ``anchor``,
         a minimum hash that similar rows tend to agree on.
         """
-        texts = first_per_key(with_keys_of(_keyed(docs), probed, ["key"]), ["key"], ["key"])
+        texts = first_per_key(attach(_keyed(docs), probed, ["key"], "left_semi"), ["key"], ["key"])
         row = per_text(docs.sparkSession, lambda part: {"row": self._shingles(part).to_lists()}, "row array<bigint>")
         entries = with_fields(texts, row).select("key", F.explode("row").alias("column"))
         counted = entries.groupBy("column").agg(F.count("*").alias("holders")).where("holders > 1")
