@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pawledger.functions.core import one_row_each, row_of
+from pawledger.functions.core import computed_once, one_row_each, row_of
 from pawledger.llm.frames import packed, text_of, unpacked, words_of
 
 SYMBOL = r"[#*$%&|<>]"
@@ -43,14 +43,13 @@ def fit_likelihood_ratio(
     """
 
     def tokens_of(rows: DataFrame, is_trusted: bool) -> DataFrame:
-        texts = rows.select(text_of().alias("text"))
-        return texts.select(F.lit(is_trusted).alias("is_trusted"), one_row_each([_tokens(F.col("text"))]))
+        texts = rows.select(F.lit(is_trusted).alias("is_trusted"), text_of().alias("text"))
+        return texts.withColumns(_tokens(F.col("text")))
 
     buckets = 2**bucket_bits
-    side_by_side = F.inline(F.arrays_zip("words", _skip(F.col("words"), 1), "marks")).alias("word", "follower", "mark")
-    of_words = _word_buckets(F.xxhash64("word"), F.xxhash64("follower"), buckets)
-    grams = [F.when(F.isnotnull("word"), bucket) for bucket in of_words]
-    grams.append(F.when(F.isnotnull("mark"), _mark_bucket(F.col("mark"), buckets)))
+    side_by_side = F.inline(F.arrays_zip("words", _skip("words", 1), "marks")).alias("word", "follower", "mark")
+    hashes = {"word": F.hash("word"), "follower": _chain(F.hash("word"), F.hash("follower"), 1), "mark": F.hash("mark")}
+    grams = [F.when(F.isnotnull(last), gram.bitwiseAND(buckets - 1)) for last, gram in hashes.items()]
     counts = (
         tokens_of(trusted, True)
         .union(tokens_of(corpus, False))
@@ -95,87 +94,80 @@ def apply_quality_rules(
     time n log n, so ids may be null or repeated, equal texts get equal verdicts, and no rows give no rows.
     Other columns pass through, unless a result has their name.
     """
-    text, words, n_words = F.col("text"), F.col("words"), F.col("n_words")
-    # Repeats are found on hashes of one, two and then five words, and confirmed on the windows' texts.
+    text, words, n_words = F.col("text"), F.col("words"), F.size("words").cast("bigint")
+    # Repeats are found on hashes of one, two and then five words, and confirmed on the windows' texts. Each array is
+    # used twice or more, which keeps the optimizer from moving its expression into a lambda that indexes it.
     steps = [
-        _tokens(text),
-        row_of(ones=F.transform(words, lambda word: F.xxhash64(word)), lines=F.filter(F.split(text, "\n"), _has_word)),
-        row_of(
-            n_words=F.size(words).cast("bigint"),
-            word_chars=F.length(F.concat_ws("", words)).cast("bigint"),
-            n_symbols=F.regexp_count(F.concat_ws("", "marks"), F.lit(SYMBOL)).cast("bigint"),
-            n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint"),
-            log_ratio=_mean_log_ratio(F.col("ones"), F.col("marks"), model),
-            twos=_joined(F.col("ones"), F.col("ones"), 1),
-        ),
-        row_of(fives=_joined(_joined(F.col("twos"), F.col("twos"), 2), F.col("ones"), 4)),
-        row_of(by_hash=_windows_by_hash(F.col("fives"))),
-        row_of(by_text=_windows_by_text(F.col("by_hash"), words)),
-        row_of(starts=F.sort_array(_twins(F.col("by_text"), lambda window: window["text"])["start"])),
-        row_of(n_repeat_words=_words_covered(F.col("starts"))),
+        {**_tokens(text), "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))},
+        {"ones": _hashes("words")},
+        {"second_ones": _skip("ones", 1), "fifth_ones": _skip("ones", 4)},
+        {"twos": _chains(F.col("ones"), "second_ones", 1)},
+        {"third_twos": _skip("twos", 2), "grams": F.concat("ones", "twos", _hashes("marks"))},
+        {"fives": _chains(_chains(F.col("twos"), "third_twos", 2), "fifth_ones", 4)},
+        {"by_hash": _windows_by_hash(F.col("fives")), "log_ratio": _mean_log_ratio(F.col("grams"), model)},
+        {"by_text": _windows_by_text(F.col("by_hash"), words)},
+        {"starts": F.sort_array(_twins(F.col("by_text"), lambda window: window["text"])["start"])},
     ]
-    measured = packed(docs, text=text_of())
+    # Without a generator, Spark would work out rows held in the plan before it has folded the weights.
+    measured = packed(docs, text=computed_once(text_of()))
     for step in steps:
-        # A generator keeps the optimizer from moving an array's expression into a lambda that indexes it.
-        measured = measured.select("*", one_row_each([step]))
+        measured = measured.withColumns(step)
 
-    base_failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
-    kept = ~base_failed & (F.col("log_ratio") >= min_log_ratio)
-    statistics = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return unpacked(measured, *statistics, base_failed.alias("base_failed"), kept.alias("kept"), "log_ratio")
+    statistics = {
+        "n_words": n_words,
+        "word_chars": F.length(F.concat_ws("", words)).cast("bigint"),
+        "n_symbols": F.regexp_count(F.concat_ws("", "marks"), F.lit(SYMBOL)).cast("bigint"),
+        "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint"),
+        "n_repeat_words": _words_covered(F.col("starts")),
+    }
+    # Behind a generator, a filter on the results cannot copy the expressions that make them.
+    measured = measured.select("*", one_row_each([row_of(**statistics, score="log_ratio")]))
+    too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
+    base_failed = (F.col("n_words") < min_words) | too_repetitive
+    verdict = [base_failed.alias("base_failed"), (~base_failed & (F.col("score") >= min_log_ratio)).alias("kept")]
+    return unpacked(measured, *statistics, *verdict, F.col("score").alias("log_ratio"))
 
 
-def _tokens(text: Column) -> Column:
-    return row_of(words=words_of(text), marks=F.regexp_extract_all(text, F.lit(r"\p{Punct}+"), 0))
+def _tokens(text: Column) -> dict[str, Column]:
+    return {"words": words_of(text), "marks": F.regexp_extract_all(text, F.lit(r"\p{Punct}+"), 0)}
 
 
-def _has_word(line: Column) -> Column:
-    return line.rlike(r"\S")
+def _hashes(texts: str) -> Column:
+    return F.transform(texts, lambda text: F.hash(text))
 
 
-def _skip(values: Column, count: int) -> Column:
+def _skip(values: str, count: int) -> Column:
     return F.slice(values, count + 1, F.size(values))
 
 
-def _word_buckets(word: Column, follower: Column, buckets: int) -> tuple[Column, Column]:
-    """The buckets of a word and of its pair with the next, from their hashes. The last word is followed by a null."""
-    pair = F.shiftright(word, 32).bitwiseXOR(follower)
-    return word.bitwiseAND(buckets - 1), pair.bitwiseAND(buckets - 1)
+def _chain(head: Column, tail: Column, head_words: int) -> Column:
+    """The hash of several words, from that of the first ``head_words`` and that of the rest."""
+    return head.bitwiseXOR(F.shiftleft(tail, head_words))
 
 
-def _mark_bucket(mark: Column, buckets: int) -> Column:
-    return F.xxhash64(mark).bitwiseAND(buckets - 1)
+def _chains(heads: Column, tails: str, head_words: int) -> Column:
+    return F.slice(F.zip_with(heads, tails, lambda head, tail: _chain(head, tail, head_words)), 1, F.size(tails))
 
 
-def _mean_log_ratio(word_hashes: Column, marks: Column, model: LikelihoodRatio) -> Column:
+def _mean_log_ratio(grams: Column, model: LikelihoodRatio) -> Column:
     # One string reaches the JVM in one call, and the optimizer folds it into a constant array.
     weights = F.split(F.lit(",".join(map(str, model.weights))), ",").cast("array<bigint>")
-    buckets = len(model.weights)
+    total = _total(grams, lambda gram: weights[gram.bitwiseAND(len(model.weights) - 1)])
+    return total / F.greatest(F.size(grams), F.lit(1)) / UNITS_PER_NAT
 
-    def word_weight(word: Column, follower: Column) -> Column:
-        alone, paired = _word_buckets(word, F.coalesce(follower, F.xxhash64(F.lit(None))), buckets)
-        return weights[alone] + weights[paired]
 
-    of_words = _total(F.zip_with(word_hashes, _skip(word_hashes, 1), word_weight))
-    of_marks = _total(F.transform(marks, lambda mark: weights[_mark_bucket(mark, buckets)]))
-    return (of_words + of_marks) / F.greatest(2 * F.size(word_hashes) + F.size(marks), F.lit(1)) / UNITS_PER_NAT
+def _total(values: Column, term: Callable[[Column], Column] = lambda value: value) -> Column:
+    return F.aggregate(values, F.lit(0).cast("bigint"), lambda so_far, value: so_far + term(value))
 
 
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda so_far, number: so_far + number)
-
-
-def _joined(heads: Column, tails: Column, head_words: int) -> Column:
-    """The hashes of longer windows, from those of their first ``head_words`` words and those of the rest."""
-    rests = _skip(tails, head_words)
-    starts = F.slice(heads, 1, F.size(rests))
-    return F.zip_with(starts, rests, lambda head, tail: head.bitwiseXOR(F.shiftleft(tail, head_words)))
+def _windows_by_hash(hashes: Column) -> Column:
+    """Per window its start below the 32 bits of its hash, sorted. Null if the hashes show that no window repeats."""
 
+    def key(window: Column, start: Column) -> Column:
+        # Numbers that are known not to be null are sorted far faster.
+        return F.coalesce(F.shiftleft(window.cast("bigint"), 32) + start, F.lit(0))
 
-def _windows_by_hash(hashes: Column) -> Column:
-    """Per window its start below 32 bits of its hash, sorted. Null if the hashes show that no window repeats."""
-    keys = F.transform(hashes, lambda window, start: F.coalesce(window.bitwiseAND(-(2**32)) + start, F.lit(0)))
-    return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), F.sort_array(keys))
+    return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), F.sort_array(F.transform(hashes, key)))
 
 
 def _windows_by_text(by_hash: Column, words: Column) -> Column:

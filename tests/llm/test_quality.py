@@ -48,7 +48,7 @@ def test_the_score_is_the_mean_log_ratio_of_the_two_multinomials(spark):
     trusted, corpus = ["a b, a b c", "b a"], ["a b, a b c", "b a", "c ## c ##", "c ## c ##"]
 
     def grams(*texts: str) -> Counter:
-        of_words = [gram for words in map(str.split, texts) for gram in [*words, *zip(words, [*words[1:], None])]]
+        of_words = [gram for words in map(str.split, texts) for gram in [*words, *zip(words, words[1:])]]
         return Counter([*of_words, *re.findall("[,#]+", " ".join(texts))])
 
     def log_ratio(gram: object) -> float:
@@ -115,3 +115,9 @@ def test_the_classifier_does_not_depend_on_the_layout_of_its_input(spark):
     rows = frame(spark, "text string, quality int", [((junk, prose)[n % 2](n), n % 2) for n in range(30)])
     one, other = (fit_quality_model(layout) for layout in (rows.coalesce(1), rows.repartition(4, F.length("text"))))
     assert np.array_equal(one.weights, other.weights) and one.bias == other.bias
+
+
+def test_a_filter_on_the_verdict_splits_each_text_into_words_only_once(spark, corpus_dirs, capsys):
+    docs = spark.read.parquet(f"{corpus_dirs['awkward']}/documents.parquet")
+    apply_quality_rules(docs, NEUTRAL).where("kept").select("doc_id").explain()
+    assert capsys.readouterr().out.count("array_remove(split(") == 1
