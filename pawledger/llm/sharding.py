@@ -18,10 +18,14 @@ from pyspark.sql import functions as F
 
 from pawledger.functions.core import quoted
 from pawledger.llm.frames import packed, small_table, unpacked
+from pawledger.storage import materialize
 
 # The matrix has no more cells than this. That bounds both broadcasts, its own and that of the segments' first slots.
 MAX_MATRIX_CELLS = 2**22
 
+# A partition with more than this many times its share of the rows holds a hot key, and is dealt out anew.
+_MAX_IMBALANCE = 4
+
 
 def shuffle_into_shards(rows: DataFrame, shards: int, key: Sequence[str] = ("doc_id",), seed: int = 0) -> DataFrame:
     """Every row with its ``shard`` and its ``slot`` there, which counts from 0 without gaps.
@@ -29,19 +33,16 @@ def shuffle_into_shards(rows: DataFrame, shards: int, key: Sequence[str] = ("doc
     Row counts differ by one at most, and the lowest shards are the larger ones. No task holds a whole shard:
     partitions, and the segments in which a shard is permuted, have about the square root of all rows.
 
-    ``key`` spreads the rows over the partitions, so it should have many values. Rows with null or repeated keys,
-    and equal rows, still get independent slots of their own. Texts are carried as they are, be they null, empty or
-    very long. With fewer rows than shards the last shards stay empty, and no rows give no rows. Other columns pass
-    through, unless they are named ``shard`` or ``slot``.
+    ``key`` spreads the rows over the partitions, so that they can be counted without reading their texts. Rows with
+    null or repeated keys, and equal rows, get independent slots of their own, and may be any share of all rows.
+    Texts are carried as they are, be they null, empty or very long. With fewer rows than shards the last shards stay
+    empty, and no rows give no rows. Other columns pass through, unless they are named ``shard`` or ``slot``.
     """
     if not 1 <= shards <= MAX_MATRIX_CELLS:
         raise ValueError(f"shards must lie between 1 and {MAX_MATRIX_CELLS}")
     partitions = min(math.isqrt(rows.count()) + 1, MAX_MATRIX_CELLS // shards)
     segments = math.ceil(partitions / shards)
-    partition = F.pmod(F.xxhash64(F.lit(seed), *map(quoted, key)), F.lit(partitions))
-    placed = packed(rows, partition=partition, content=F.xxhash64(F.lit(seed), F.struct("*").cast("string")))
-
-    counts = sorted(placed.groupBy("partition").count().collect())
+    placed, counts = balanced_partitions(rows, partitions, key, seed)
     matrix = communication_matrix([count for _, count in counts], shards, seed)
     outboxes = small_table(
         rows.sparkSession,
@@ -70,6 +71,36 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def balanced_partitions(
+    rows: DataFrame, partitions: int, key: Sequence[str], seed: int
+) -> tuple[DataFrame, list[tuple[int, int]]]:
+    """The packed rows with their ``partition`` and a hash of their ``content``, and each used partition's size."""
+
+    def sizes_of(placed: DataFrame) -> list[tuple[int, int]]:
+        return sorted(placed.groupBy("partition").count().collect())
+
+    partition = F.pmod(F.xxhash64(F.lit(seed), *map(quoted, key)), F.lit(partitions))
+    placed = packed(rows, partition=partition, content=F.xxhash64(F.lit(seed), F.struct("*").cast("string")))
+    sizes = sizes_of(placed)
+    most_rows = _MAX_IMBALANCE * sum(size for _, size in sizes) / partitions
+    if crowded := [number for number, size in sizes if size > most_rows]:
+        is_crowded = F.col("partition").isin(crowded)
+        placed = placed.where(~is_crowded).union(_dealt_out(placed.where(is_crowded), partitions))
+        sizes = sizes_of(placed)
+    return placed, sizes
+
+
+def _dealt_out(placed: DataFrame, partitions: int) -> DataFrame:
+    """The same rows, in partitions by their content. Equal rows travel as a count, and go round the partitions."""
+    distinct = materialize(placed.groupBy(*map(quoted, placed.columns)).agg(F.count("*").alias("copies")))
+    turns = distinct.withColumn("turn", F.explode(F.sequence(F.lit(0), F.least("copies", F.lit(partitions)) - 1)))
+    moved = turns.withColumn("partition", (F.pmod("content", F.lit(partitions)) + F.col("turn")) % partitions)
+    # With a stated number of tasks, Spark does not merge these few rows into one task before they multiply.
+    spread = moved.repartition(int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions")), "partition")
+    each_copy = F.explode(F.sequence("turn", F.col("copies") - 1, F.lit(partitions).cast("bigint")))
+    return spread.withColumn("copy", each_copy).drop("copies", "turn", "copy")
+
+
 def communication_matrix(partition_sizes: Sequence[int], shards: int, seed: int) -> np.ndarray:
     """How many rows each partition sends to each shard, when it takes random slots among those still free."""
     generator = np.random.default_rng(seed % 2**64)

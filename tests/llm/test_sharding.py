@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pawledger.llm.sharding import communication_matrix, shuffle_into_shards, write_shards
+from pawledger.llm.sharding import balanced_partitions, communication_matrix, shuffle_into_shards, write_shards
 from tests.llm.corpus import documents
 from tests.support import tuples
 
@@ -43,6 +43,18 @@ def test_equal_rows_are_scattered_independently(spark):
     assert together == pytest.approx(250, abs=55)
 
 
+def test_a_hot_key_and_a_crowd_of_equal_rows_overfill_no_partition(spark):
+    rows = spark.range(9000).selectExpr("IF(id % 3 = 0, id, NULL) AS doc_id", "IF(id % 3 = 1, -1, id) AS copies")
+    _, sizes = balanced_partitions(rows, 95, ["doc_id"], seed=0)
+    assert max(size for _, size in sizes) < 2 * 9000 / 95
+    placed = shuffle_into_shards(rows, 4).toArrow()
+    assert tuples(placed, "doc_id", "copies") == tuples(rows)
+    assert tuples(placed, "slot", "shard") == [divmod(place, 4) for place in range(9000)]
+    equal_rows = Counter(shard for copies, shard in tuples(placed, "copies", "shard") if copies == -1)
+    assert list(equal_rows.values()) == pytest.approx(4 * [750], abs=80)
+    assert tuples(shuffle_into_shards(rows.repartition(5), 4).toArrow()) == tuples(placed)
+
+
 @pytest.mark.parametrize(("shards", "places"), [(1, [(0, 0), (0, 1)]), (5, [(0, 0), (1, 0)])])
 def test_written_shards_hold_the_rows(spark, tmp_path, shards, places):
     write_shards(shuffle_into_shards(documents(spark, [None, "é"]), shards), str(tmp_path / "shards"))
