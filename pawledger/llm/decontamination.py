@@ -10,23 +10,28 @@ about that when the document is a thousand times longer, so signatures of one fi
 3. Items with enough matching minimum hashes are candidates. None that is contained can fall short.
 4. Candidates are verified on the words themselves.
 
-The index is broadcast in blocks of bounded size, and the documents are never shuffled.
+The index is broadcast in blocks of bounded size, one at a time. Each block takes one pass over the documents, and all
+but the last leave only their matches behind. With one block, nothing is stored and no document is shuffled.
 """
 
 import math
 import re
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawledger.llm.frames import packed, text_of, unpacked, with_fields
 from pawledger.llm.ragged import IS_WORDLIKE, Ragged, hashed_words, ranges, shingle_sets
 from pawledger.llm.workers import Columns, per_text, slices
+from pawledger.operators.joins import look_up
+from pawledger.storage import materialize
 
 # A signature has this many minimum hashes beyond those that a containing document may lack.
 _SURE_MATCHES = 3
@@ -54,13 +59,26 @@ def find_benchmark_items(
     spark, threshold = docs.sparkSession, Fraction(str(min_containment))
     distinct_items = items.select(F.col("item_id").cast("bigint"), text_of().alias("text")).distinct()
     total_bytes = distinct_items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
-    blocks = math.ceil(total_bytes / block_bytes)
+    blocks = max(math.ceil(total_bytes / block_bytes), 1)
+    texts, digest = packed(docs, text=F.col("text")), F.unhex(F.sha2(text_of(), 256))
 
-    searched = packed(docs, text=F.col("text"), matches=F.array().cast(_MATCHES))
-    for number in range(blocks):
+    def index_of(number: int) -> Broadcast:
         block = distinct_items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
-        found = _search(spark, ContainmentIndex(block, shingle_words, threshold))
-        searched = with_fields(searched, found).withColumn("matches", F.concat("matches", "found"))
+        return spark.sparkContext.broadcast(ContainmentIndex(block, shingle_words, threshold))
+
+    def stored_matches(number: int) -> DataFrame:
+        index = index_of(number)
+        found = with_fields(texts, _search(spark, index)).where(F.size("matches") > 0)
+        stored = materialize(found.select(digest.alias("digest"), "matches").distinct())
+        index.destroy()
+        return stored
+
+    searched = with_fields(texts, _search(spark, index_of(blocks - 1)))
+    if blocks > 1:
+        by_text = reduce(lambda left, right: left.union(right), map(stored_matches, range(blocks - 1)))
+        earlier = materialize(by_text.groupBy("digest").agg(F.flatten(F.collect_list("matches")).alias("earlier")))
+        searched = look_up(searched.withColumn("digest", digest), earlier, ["digest"])
+        searched = searched.withColumn("matches", F.coalesce(F.concat("earlier", "matches"), "matches"))
     return unpacked(searched, F.sort_array("matches").alias("matches"), (F.size("matches") > 0).alias("contaminated"))
 
 
@@ -148,10 +166,8 @@ class ContainmentIndex:
         return matches
 
 
-def _search(spark: SparkSession, index: ContainmentIndex) -> Column:
-    shared = spark.sparkContext.broadcast(index)
-
+def _search(spark: SparkSession, index: Broadcast) -> Column:
     def search(texts: pa.Array) -> Columns:
-        return {"found": shared.value.search(texts)}
+        return {"matches": index.value.search(texts)}
 
-    return per_text(spark, search, f"found {_MATCHES}")
+    return per_text(spark, search, f"matches {_MATCHES}")
