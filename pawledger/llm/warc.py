@@ -9,6 +9,7 @@ and a failed task leaves nothing behind.
 import base64
 import gzip
 import hashlib
+import io
 import re
 import uuid
 import zlib
@@ -17,6 +18,7 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from pawledger.llm.frames import text_of
 from pawledger.llm.workers import Columns, map_batches
 from pawledger.operators.joins import look_up
 from pawledger.storage import materialize
-from pawledger.storage.files import escape_glob, matching, rename
+from pawledger.storage.files import escape_glob, matching, qualified, rename
 
 RECORD_COLUMNS = {
     "archive": "string",
@@ -50,6 +52,9 @@ _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 _READ_BYTES = 2**13
 _BATCH_BYTES = 2**22
 
+# Hadoop's URI schemes that Arrow can read too, each with Arrow's name for it.
+_ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
+
 
 def write_warc(
     pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", min_revisit_bytes: int = 100, level: int = 5
@@ -90,7 +95,9 @@ def write_warc(
         rename(spark, written, written.removesuffix(".txt") + ".warc.gz")
 
 
-def read_warc(spark: SparkSession, path: str, opener: Callable[[str], BinaryIO] | None = None) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, opener: Callable[[str], BinaryIO] | None = None, max_loaded_bytes: int = 2**28
+) -> DataFrame:
     """A row of ``RECORD_COLUMNS`` for each record of the ``.warc.gz`` files at or below a path.
 
     ``offset`` and ``length`` locate the record's gzip member. ``payload`` is the HTTP body, or else the whole block;
@@ -98,20 +105,32 @@ def read_warc(spark: SparkSession, path: str, opener: Callable[[str], BinaryIO]
     ``error`` is null if the framing and the digests hold. Damaged bytes give a row with an error too, and reading
     resumes at the next member. Empty files give no rows.
 
-    Spark hands each archive to its task as one value, which suits files of up to a few hundred megabytes. For larger
-    ones, give an ``opener`` from a URI to a seekable stream: a task then holds one record at a time.
+    Spark hands an archive of up to ``max_loaded_bytes`` to its task as one value. A larger one is streamed, one record
+    at a time, through Arrow's file systems and their credentials. For a store that Arrow does not know, give an
+    ``opener`` from a URI to a seekable stream, which then streams all archives; without one they are all loaded.
     """
     files = spark.read.load(escape_glob(path), "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, object]]:
         for batch in batches:
-            for place, archive in enumerate(batch["path"].to_pylist()):
-                with opener(archive) if opener else pa.BufferReader(batch["content"][place].as_buffer()) as stream:
+            for archive, content in zip(batch["path"].to_pylist(), batch["content"]):
+                with pa.BufferReader(content.as_buffer()) if content.is_valid else (opener or _open)(archive) as stream:
                     yield from ({"archive": archive, **record} for record in read_records(stream))
 
     schema = ", ".join(f"{name} {kind}" for name, kind in RECORD_COLUMNS.items())
-    needed = files.select("path") if opener else files.select("path", "content")
-    return map_batches(needed, lambda batches: _in_batches(records(batches)), schema)
+    is_streamed = F.lit(opener is not None)
+    if qualified(spark, path).partition(":")[0] in _ARROW_SCHEMES:
+        is_streamed |= F.col("length") > max_loaded_bytes
+    # The source applies filters on the length before it opens a file.
+    loaded, streamed = files.where(~is_streamed).select("path", "content"), files.where(is_streamed).select("path")
+    archives = loaded.unionByName(streamed, allowMissingColumns=True)
+    return map_batches(archives, lambda batches: _in_batches(records(batches)), schema)
+
+
+def _open(archive: str) -> BinaryIO:
+    scheme, _, rest = archive.partition(":")
+    file_system, path = FileSystem.from_uri(f"{_ARROW_SCHEMES[scheme]}:{quote(rest, safe='/:@')}")
+    return io.BufferedReader(file_system.open_input_file(path), _BATCH_BYTES)
 
 
 def read_records(stream: BinaryIO) -> Iterator[dict[str, object]]:

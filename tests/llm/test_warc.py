@@ -10,6 +10,7 @@ from urllib.parse import urlparse
 import pytest
 
 from pawledger.llm.warc import read_records, read_warc, write_warc
+from pawledger.session import default_setting
 from tests.support import frame, tuples
 
 PAGES = "page_id bigint, url string, html string"
@@ -55,6 +56,16 @@ def test_archives_of_other_tools_can_be_streamed(spark, tmp_path):
     assert tuples(records, "payload", "record_type", "payload_digest", "error") == expected
 
 
+def test_large_archives_are_streamed_beside_loaded_ones(spark, tmp_path):
+    noise = random.Random(1).randbytes(100_000)
+    (tmp_path / "large #1 100%.warc.gz").write_bytes(record(noise) + b"stray bytes" + record(b"last"))
+    (tmp_path / "small.warc.gz").write_bytes(record(b"only"))
+    mixed, loaded = (read_warc(spark, str(tmp_path), max_loaded_bytes=limit).toArrow() for limit in (1000, 2**20))
+    assert mixed.num_rows == 4 and tuples(mixed) == tuples(loaded)
+    with default_setting(spark, "spark.sql.sources.binaryFile.maxLength", 1000):
+        assert tuples(read_warc(spark, str(tmp_path), max_loaded_bytes=1000).toArrow()) == tuples(loaded)
+
+
 @pytest.mark.parametrize(
     ("damaged", "error"),
     [
