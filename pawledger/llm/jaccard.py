@@ -11,8 +11,9 @@ partner. That bound, its slack, discards most of the product before it is formed
 4. Each pair of blocks is one tile. A task multiplies it, and keeps the overlaps that reach the pair's own bound.
 
 A tile returns a row per document, never its pairs, unless those are asked for. Frequent shingles and large groups
-of copies only ever meet partial aggregates and joins that Spark can split. A group of m different near copies costs
-m² overlaps, as counting its links must, spread over many tiles. Shingles are compared by 64-bit hashes.
+of copies only ever meet partial aggregates and joins that Spark can split. Counting the links among m different near
+copies takes m² overlaps, spread over many tiles. Deduplication needs no counts, so it skips the tiles whose rows it
+has connected already. Shingles are compared by 64-bit hashes.
 """
 
 from collections.abc import Callable
@@ -45,6 +46,9 @@ _COLUMNS_AT_ONCE = 2048
 # The blocks of a large group have about the root of its rows, but no more than this many times the usual number.
 _MAX_BLOCK_GROWTH = 16
 
+# With more blocks of like rows than this, connecting them first saves more tiles than it costs.
+_CROWDED_BLOCKS = 8
+
 _KEY = "struct<doc_id bigint, variant int>"
 _CAN_LINK = "key.doc_id IS NOT NULL AND n_shingles > 0"
 
@@ -76,12 +80,12 @@ class JaccardJoin:
 
         The component is the smallest ``doc_id`` that links lead to, and the links count copies too.
         """
-        classes = self._classes(docs)
+        classes = self._classes(docs, self._all_links)
         return unpacked(look_up(_keyed(docs), classes, ["key"]), "n_shingles", "component_id", "n_links")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row of each component, that with the smallest id, with exactly the columns of ``docs``."""
-        linked = self._classes(docs).where("n_links > 0")
+        linked = self._classes(docs, self._connecting_links).where("n_links > 0")
         is_first = F.col("key") == F.col("root")
         marks = _stored(linked.where(~is_first | (F.col("repeats") > 1)).select("key", is_first.alias("is_first")))
         marked = attach(_keyed(docs), marks, ["key"], "left")
@@ -97,7 +101,7 @@ class JaccardJoin:
         """
         members = self._members(docs)
         schema = "doc_id bigint, other_id bigint, intersection bigint, union bigint"
-        between_sets = self._over_tiles(docs, members, _linked_pairs, schema)
+        between_sets = self._multiplied(self._tiles(self._matrix_rows(docs, members)), _linked_pairs, schema)
         copies = members.where("key.doc_id > set.doc_id")
         return between_sets.union(copies.select("set.doc_id", "key.doc_id", "n_shingles", "n_shingles"))
 
@@ -123,10 +127,10 @@ class JaccardJoin:
         copies = F.when(is_copy, F.col("n")).otherwise(1).alias("copies")
         return _stored(members.select("key", "n_shingles", "repeats", own_set, copies))
 
-    def _classes(self, docs: DataFrame) -> DataFrame:
-        """The ``_members`` with the ``root`` set of their component, its id and their number of links."""
+    def _classes(self, docs: DataFrame, find_links: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The ``_members`` with the ``root`` set of their component, its id and the number of links found."""
         members = self._members(docs)
-        found = _stored(self._over_tiles(docs, members, _link_summary, f"set {_KEY}, root {_KEY}, links bigint"))
+        found = find_links(self._matrix_rows(docs, members))
         roots = connected_components(found.select("set", "root")).toDF("set", "root")
         per_set = look_up(found.groupBy("set").agg(F.sum("links").alias("links")), roots, ["set"])
         classes = look_up(members, per_set, ["set"]).withColumn("root", F.coalesce("root", "set"))
@@ -166,12 +170,13 @@ class JaccardJoin:
         passed = judged.where(F.zeroifnull("owned") <= may_own)
         return _stored(passed.select("key", "copies", size.alias("size")))
 
-    def _matrix_rows(self, docs: DataFrame, probed: DataFrame) -> DataFrame:
+    def _matrix_rows(self, docs: DataFrame, members: DataFrame) -> DataFrame:
         """The rows that may have a link, with their shared ``columns``, rarest first.
 
         The first ``rare`` of them are among the row's slack + 1 rarest. The least of the others is its ``anchor``,
         a minimum hash that similar rows tend to agree on.
         """
+        probed = self._probed(docs, members)
         texts = first_per_key(attach(_keyed(docs), probed, ["key"], "left_semi"), ["key"], ["key"])
         row = per_text(docs.sparkSession, lambda part: {"row": self._shingles(part).to_lists()}, "row array<bigint>")
         entries = with_fields(texts, row).select("key", F.explode("row").alias("column"))
@@ -185,29 +190,83 @@ class JaccardJoin:
         anchor = F.array_min(F.slice("columns", F.col("rare"), F.size("columns")))
         return _stored(rows.withColumn("rare", rare).where("rare > 0").withColumn("anchor", anchor))
 
-    def _tiles(self, rows: DataFrame) -> DataFrame:
-        """The rows with their own ``block``, once for each tile, from ``low`` to ``high``, that they take part in."""
+    def _anchors(self, rows: DataFrame) -> DataFrame:
+        """Each ``anchor`` with the number of ``blocks`` that its rows are dealt into."""
         most_rows = F.lit(_MAX_BLOCK_GROWTH * self.block_rows)
         rows_per_block = F.least(F.greatest(F.sqrt(F.count("*")), F.lit(self.block_rows)), most_rows)
         by_size = [F.count("*") / rows_per_block, F.sum("size") / self.block_entries]
-        anchors = rows.groupBy("anchor").agg(F.ceil(F.greatest(*by_size)).alias("blocks"))
+        return rows.groupBy("anchor").agg(F.ceil(F.greatest(*by_size)).alias("blocks"))
+
+    def _tiles(self, rows: DataFrame, connected: DataFrame | None = None) -> DataFrame:
+        """The rows with their own ``block``, once for each tile, from ``low`` to ``high``, that they take part in.
+
+        No row travels just to meet those that have its own ``group`` in ``connected``.
+        """
         heads = rows.select("key", "size", "anchor", F.slice("columns", 1, F.col("rare")).alias("columns"))
-        block = F.xxhash64("anchor", F.pmod(F.xxhash64("key"), "blocks")).alias("block")
-        rare = look_up(heads, anchors, ["anchor"]).select("key", "size", block, F.explode("columns").alias("column"))
+        heads = heads.withColumn("group", F.lit(0)) if connected is None else look_up(heads, connected, ["key"])
+        place = [_block(_block_number()).alias("block"), F.zeroifnull("group").alias("group")]
+        in_blocks = look_up(heads, self._anchors(rows), ["anchor"])
+        rare = in_blocks.select("key", "size", *place, F.explode("columns").alias("column"))
         hosts = rare.groupBy("column", F.col("block").alias("host")).agg(
-            F.count("*").alias("holders"), F.min("size").alias("smallest"), F.max("size").alias("largest")
+            F.count("*").alias("holders"),
+            F.min("size").alias("smallest"),
+            F.max("size").alias("largest"),
+            F.when(F.min("group") == F.max("group"), F.min("group")).otherwise(0).alias("sole_group"),
         )
+        meet_on = ["column"]
+        if connected is not None:
+            # Hosts are ruled out once per group, not once for each of its rows.
+            guests, meet_on = rare.select("column", "group").distinct(), ["column", "group"]
+            hosts = look_up(hosts, guests, ["column"], "inner").where("group = 0 OR group <> sole_group")
         has_partner = (F.col("host") != F.col("block")) | (F.col("holders") > 1)
         fits = (F.col("largest") >= self._least_overlap("size")) & (F.col("size") >= self._least_overlap("smallest"))
-        visits = look_up(rare, hosts, ["column"], "inner").where(has_partner & fits).select("key", "block", "host")
-        tile = {"low": F.least("block", "host"), "high": F.greatest("block", "host")}
-        return look_up(visits.distinct().withColumns(tile), rows, ["key"], "inner").drop("host", "rare", "anchor")
+        visits = look_up(rare, hosts, meet_on, "inner").where(has_partner & fits).select("key", "block", "host")
+        return _in_tiles(look_up(visits.distinct(), rows, ["key"], "inner"))
 
-    def _over_tiles(self, docs: DataFrame, members: DataFrame, report: Callable, schema: str) -> DataFrame:
-        tiles = self._tiles(self._matrix_rows(docs, self._probed(docs, members)))
+    def _multiplied(self, tiles: DataFrame, report: Callable, schema: str) -> DataFrame:
         multiply = partial(_multiply_tile, self.min_percent)
         return tiles.groupBy("low", "high").applyInArrow(lambda tile: report(tile, *multiply(tile)), schema)
 
+    def _links_in(self, tiles: DataFrame) -> DataFrame:
+        return _stored(self._multiplied(tiles, _link_summary, f"set {_KEY}, root {_KEY}, links bigint"))
+
+    def _all_links(self, rows: DataFrame) -> DataFrame:
+        return self._links_in(self._tiles(rows))
+
+    def _connecting_links(self, rows: DataFrame) -> DataFrame:
+        """Links that give the same components as all links do, without the square of a crowd of near copies.
+
+        The first block of a crowded anchor is its hub. Each of its blocks meets the hub, and the hubs meet each other.
+        The whole product follows, less the parts within the groups that those links have connected.
+        """
+        crowds = _stored(self._anchors(rows).where(F.col("blocks") > _CROWDED_BLOCKS))
+        if crowds.isEmpty():
+            return self._all_links(rows)
+        crowded = look_up(rows, crowds, ["anchor"], "inner")
+        is_hub = _block_number() == 0
+        hosts = F.transform(F.sequence(F.lit(0), F.when(is_hub, F.col("blocks") - 1).otherwise(0)), _block)
+        spokes = crowded.select(*rows.columns, _block(_block_number()).alias("block"), F.explode(hosts).alias("host"))
+        hubs = _stored(crowded.where(is_hub).select(rows.columns))
+        early = self._links_in(_in_tiles(spokes)).union(self._all_links(hubs))
+        stars = connected_components(early.select("set", "root"))
+        each_end = F.explode(F.array("node", "component")).alias("key")
+        connected = _stored(stars.select(each_end, F.xxhash64("component").alias("group")).distinct())
+        return early.union(self._links_in(self._tiles(rows, connected)))
+
+
+def _block_number() -> Column:
+    """Which of its anchor's blocks a row is in."""
+    return F.pmod(F.xxhash64("key"), "blocks")
+
+
+def _block(number: Column) -> Column:
+    return F.xxhash64("anchor", number)
+
+
+def _in_tiles(visits: DataFrame) -> DataFrame:
+    tile = {"low": F.least("block", "host"), "high": F.greatest("block", "host")}
+    return visits.withColumns(tile).drop("host", "rare", "anchor")
+
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """The packed rows with a ``key``: their id, and a hash that tells apart different texts under one id."""

@@ -5,11 +5,12 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pawledger.llm.jaccard import JaccardJoin, overlap_counts
 from pawledger.llm.ragged import Ragged, offsets_of
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, words_of
-from tests.support import frame, tuples
+from tests.support import frame, tuples, values
 
 
 def shingles(text: str | None, width: int) -> frozenset:
@@ -62,6 +63,30 @@ def test_components_and_link_counts_equal_brute_force(spark, join):
     assert tuples(found) == list(zip(range(len(sets)), map(len, sets), component, counts))
 
 
+@pytest.mark.parametrize("join", [JaccardJoin(5, 80, block_rows=1, block_entries=200), JaccardJoin(2, 60, 1, 40)])
+def test_deduplication_of_crowds_keeps_the_first_of_each_brute_force_component(spark, join):
+    sets = [shingles(text, join.shingle_words) for text in hard_texts()]
+    component = list(range(len(sets)))
+    for one, other, _, _ in links(sets, join.min_percent):
+        merged = {component[one], component[other]}
+        component = [min(merged) if label in merged else label for label in component]
+    assert values(join.deduplicate(documents(spark, hard_texts())), "doc_id") == sorted(set(component))
+
+
+def test_deduplication_does_not_compare_all_pairs_of_a_crowd(spark):
+    cells = []
+
+    class CountingJoin(JaccardJoin):
+        def _links_in(self, tiles):
+            sides = F.count_if(F.col("block") == F.col("low")) * F.count_if(F.col("block") == F.col("high"))
+            cells.extend(row[-1] for row in tiles.groupBy("low", "high").agg(sides).collect())
+            return super()._links_in(tiles)
+
+    crowd = [edited(prose(1, 150), [number % 150], f"v{number}_") for number in range(3000)]
+    assert values(CountingJoin(block_rows=2).deduplicate(documents(spark, [*crowd, prose(2)])), "doc_id") == [0, 3000]
+    assert sum(cells) < 100 * len(crowd)
+
+
 def test_pairs_link_all_different_sets_and_each_copy_to_its_first(spark):
     sets = [shingles(text, 5) for text in hard_texts()]
     first = [sets.index(each) for each in sets]
