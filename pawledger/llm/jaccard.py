@@ -46,9 +46,6 @@ _COLUMNS_AT_ONCE = 2048
 # The blocks of a large group have about the root of its rows, but no more than this many times the usual number.
 _MAX_BLOCK_GROWTH = 16
 
-# With more blocks of like rows than this, connecting them first saves more tiles than it costs.
-_CROWDED_BLOCKS = 8
-
 _KEY = "struct<doc_id bigint, variant int>"
 _CAN_LINK = "key.doc_id IS NOT NULL AND n_shingles > 0"
 
@@ -60,7 +57,8 @@ class JaccardJoin:
     A to Z are lower-cased, and words are runs of anything but ASCII white space. A text with fewer than
     ``shingle_words`` words is one shingle. A null or wordless text has an empty set and no links. Texts are used
     whole, and a pair exactly at the threshold links. ``block_rows`` and ``block_entries`` bound the blocks, and
-    with them a task's memory; they change no result.
+    with them a task's memory. Like rows that fill more than ``crowd_blocks`` blocks are a crowd, which deduplication
+    connects in passes of its own; a smaller group is quicker to multiply out. These three change no result.
 
     Repeated rows are copies of each other, and rows that share an id are still judged each by its own text. A row
     with a null id cannot be named, so it has no links and a null component. No rows give no rows.
@@ -70,6 +68,7 @@ class JaccardJoin:
     min_percent: int = 80
     block_rows: int = 128
     block_entries: int = 2**18
+    crowd_blocks: int = 64
 
     def __post_init__(self) -> None:
         if min(self.shingle_words, self.block_rows, self.block_entries) < 1 or not 0 < self.min_percent <= 100:
@@ -239,7 +238,7 @@ class JaccardJoin:
         The first block of a crowded anchor is its hub. Each of its blocks meets the hub, and the hubs meet each other.
         The whole product follows, less the parts within the groups that those links have connected.
         """
-        crowds = _stored(self._anchors(rows).where(F.col("blocks") > _CROWDED_BLOCKS))
+        crowds = _stored(self._anchors(rows).where(F.col("blocks") > self.crowd_blocks))
         if crowds.isEmpty():
             return self._all_links(rows)
         crowded = look_up(rows, crowds, ["anchor"], "inner")

@@ -63,8 +63,9 @@ def test_components_and_link_counts_equal_brute_force(spark, join):
     assert tuples(found) == list(zip(range(len(sets)), map(len, sets), component, counts))
 
 
-@pytest.mark.parametrize("join", [JaccardJoin(5, 80, block_rows=1, block_entries=200), JaccardJoin(2, 60, 1, 40)])
-def test_deduplication_of_crowds_keeps_the_first_of_each_brute_force_component(spark, join):
+@pytest.mark.parametrize(("width", "percent", "entries"), [(5, 80, 200), (2, 60, 40)])
+def test_deduplication_of_crowds_keeps_the_first_of_each_brute_force_component(spark, width, percent, entries):
+    join = JaccardJoin(width, percent, block_rows=1, block_entries=entries, crowd_blocks=8)
     sets = [shingles(text, join.shingle_words) for text in hard_texts()]
     component = list(range(len(sets)))
     for one, other, _, _ in links(sets, join.min_percent):
@@ -83,7 +84,8 @@ def test_deduplication_does_not_compare_all_pairs_of_a_crowd(spark):
             return super()._links_in(tiles)
 
     crowd = [edited(prose(1, 150), [number % 150], f"v{number}_") for number in range(3000)]
-    assert values(CountingJoin(block_rows=2).deduplicate(documents(spark, [*crowd, prose(2)])), "doc_id") == [0, 3000]
+    join = CountingJoin(block_rows=2, crowd_blocks=8)
+    assert values(join.deduplicate(documents(spark, [*crowd, prose(2)])), "doc_id") == [0, 3000]
     assert sum(cells) < 100 * len(crowd)
 
 
