@@ -10,24 +10,30 @@ from pyspark.sql import functions as F
 
 from pawledger.catalog import QUERIES
 from pawledger.definitions import definition
-from pawledger.operators.dedup import first_per_key
-from pawledger.operators.joins import look_up, with_keys_of
+from pawledger.operators.dedup import first_per_key, split_off_repeats
+from pawledger.operators.joins import look_up, near_keys_of, with_keys_of
 from pawledger.operators.versions import merge_latest
-from pawledger.plans.bronze.archive import archive_rows, read_archive
+from pawledger.plans.bronze.archive import archive_rows, read_archive, with_lineage
 from pawledger.plans.history.changes import loaded_invoices
 from pawledger.plans.history.owners import merge_owner_changes
 from pawledger.plans.history.withdrawal import withdraw_deliveries
 from pawledger.plans.identity.matching import owner_pairs
 from pawledger.plans.periods import LOAD_CUTOFFS
-from pawledger.plans.silver.model import INVOICES
+from pawledger.plans.quality.expectations import refresh_quality_records
+from pawledger.plans.silver.key_registry import KeyRegistry
+from pawledger.plans.silver.model import HOSPITALS, INVOICES, PETS
+from pawledger.plans.silver.quarantine import quarantine_batch, quarantine_table
+from pawledger.plans.silver.records import append_new_records
 from pawledger.plans.silver.store import SilverStore, load_silver
 from pawledger.session import default_setting, run_together
 from pawledger.sources.exports import landing_periods, read_exports
 from pawledger.sources.landing import LandingFolder
 from pawledger.storage import Lakehouse, materialize
 from pawledger.streaming import revenue, settlement
+from pawledger.streaming.bronze import load_entities
 from pawledger.streaming.landing import scan_landing
 from pawledger.streaming.runner import backfill
+from pawledger.streaming.silver import track_owner_history
 from tests.support import assert_matches, export_rows, land, run_sql, tuples, values
 
 
@@ -71,13 +77,13 @@ def test_a_merge_filters_the_stored_table_before_any_shuffle(cramped, plan_of):
 
 @pytest.fixture
 def written_plans(cramped, monkeypatch):
-    """The physical plans of all that the cramped session writes from now on."""
+    """The physical plans of all that the cramped session writes from now on, each below a line with its folder."""
     cramped.conf.set("spark.sql.maxMetadataStringLength", 2000)
     plans, write = [], DataFrameWriter.parquet
 
     def note_and_write(writer: DataFrameWriter, path: str, **options: object) -> None:
         if writer._spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
-            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+            plans.append(f"{path}\n{writer._df._jdf.queryExecution().executedPlan().toString()}")
         write(writer, path, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
@@ -144,6 +150,29 @@ class TestASmallBatchMeetsLittleStoredState:
         assert "EqualTo(source_system,hospital_a)" in replayed
 
 
+def plans_into(plans: list[str], table: str) -> list[str]:
+    """The plans of the writes to one table."""
+    return [plan for plan in plans if f"/{table}/" in plan.partition("\n")[0]]
+
+
+def test_records_and_bronze_visits_without_copies_are_stored_without_a_shuffle(cramped, written_plans):
+    lakehouse = Lakehouse.fresh(cramped)
+    rows = materialize(export_rows(cramped, {}, {}, {"visit_id": "V2"}))
+    assert values(append_new_records(lakehouse, rows, 0), "visit_id") == ["V1", "V2"]
+    bronze = load_entities(lakehouse, next(backfill(with_lineage(rows), [])), ["visit"])
+    assert values(bronze["visit"], "visit_id") == ["V1", "V2"]
+    for table in ("export_records", "bronze_visit"):
+        (plan,) = plans_into(written_plans, table)
+        assert "Exchange" not in plan.partition("Scan ")[0]
+
+
+def test_only_rows_with_a_repeated_key_are_split_off(spark):
+    rows = spark.range(1000).withColumn("key", F.when(F.col("id") >= 2, F.least("id", F.lit(998))))
+    single, others = split_off_repeats(rows, ["key"])
+    assert values(single, "id") == list(range(2, 998))
+    assert values(others, "id") == [0, 1, 998, 999]
+
+
 def test_headers_are_found_without_sorting_the_lines(cramped, written_plans, tmp_path):
     land(tmp_path / "hospital_a/one.csv", "pet_id\nP1")
     scan_landing(Lakehouse.fresh(cramped), [LandingFolder("zone", str(tmp_path))])
