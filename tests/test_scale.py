@@ -173,6 +173,22 @@ def test_only_rows_with_a_repeated_key_are_split_off(spark):
     assert values(others, "id") == [0, 1, 998, 999]
 
 
+def test_a_silver_load_keeps_its_generated_methods_short_enough_to_be_compiled(cramped, monkeypatch):
+    setting, limits = "spark.sql.codegen.hugeMethodLimit", []
+    cramped.conf.unset(setting)
+    monkeypatch.setattr(SilverStore, "merge", lambda *_: limits.append(cramped.conf.get(setting)))
+    load_silver(Lakehouse.fresh(cramped), export_rows(cramped, {}), 0)
+    assert [*limits, cramped.conf.get(setting, None)] == ["8000", None]
+
+
+def test_a_key_filter_has_far_fewer_words_than_its_batch_has_keys(spark, plan_of):
+    stored = spark.range(400_000).withColumn("source_system", F.lit("hospital_a"))
+    near = near_keys_of(stored, stored.where("id % 2 = 0"), ["id", "source_system"])
+    assert max(map(int, re.findall(r"pmod\(xxhash64\([^)]*\), (\d+)\)", plan_of(near)))) < 100_000
+    passed = dict(tuples(near.groupBy(F.col("id") % 2).count()))
+    assert passed[0] == 200_000 and passed[1] < 8_000
+
+
 def test_headers_are_found_without_sorting_the_lines(cramped, written_plans, tmp_path):
     land(tmp_path / "hospital_a/one.csv", "pet_id\nP1")
     scan_landing(Lakehouse.fresh(cramped), [LandingFolder("zone", str(tmp_path))])
