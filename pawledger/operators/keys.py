@@ -50,16 +50,16 @@ def natural_ids(rows: DataFrame, ids: Mapping[str, ColumnOrName]) -> DataFrame:
 def issue_keys(ids: DataFrame, issued: DataFrame | None = None, bits: int = KEY_BITS) -> DataFrame:
     """Each of the :func:`natural_ids` that was not ``issued`` a key before, once, with its ``surrogate_key``."""
     home_key = _home_key(_NATURAL_KEY, bits)
-    homed = ids.withColumn("home_key", home_key)
-    claims = homed.distinct().withColumn("surrogate_key", F.lit(None).cast("bigint"))
+    claims = ids.withColumn("surrogate_key", F.lit(None).cast("bigint"))
     if issued is not None:
+        homed = ids.withColumn("home_key", home_key)
         holders = likely_with_keys_of(issued.withColumn("home_key", home_key), homed, _HOME)
         claims = claims.union(holders.select(claims.columns))
-    by_seniority = Window.partitionBy(_HOME).orderBy(F.desc_nulls_last("surrogate_key"), *_NATURAL_KEY)
+    per_id = claims.groupBy(ids.columns).agg(F.max("surrogate_key").alias("held_key")).withColumn("home_key", home_key)
+    by_seniority = Window.partitionBy(_HOME).orderBy(F.desc_nulls_last("held_key"), *_NATURAL_KEY)
     key = F.when(F.row_number().over(by_seniority) == 1, F.col("home_key")).otherwise(_spare_key(_NATURAL_KEY))
-    is_new = F.count("surrogate_key").over(Window.partitionBy(*_HOME, *_NATURAL_KEY)) == 0
-    keyed = claims.select("entity", *_NATURAL_KEY, key.alias("surrogate_key"), is_new.alias("is_new"))
-    return (keyed if issued is None else keyed.where("is_new")).drop("is_new")
+    keyed = per_id.select("entity", *_NATURAL_KEY, key.alias("surrogate_key"), "held_key")
+    return keyed.where("held_key IS NULL").drop("held_key")
 
 
 @dataclass(frozen=True)

@@ -189,6 +189,17 @@ def test_a_key_filter_has_far_fewer_words_than_its_batch_has_keys(spark, plan_of
     assert passed[0] == 200_000 and passed[1] < 8_000
 
 
+def test_a_load_shuffles_no_rejected_record_and_sorts_its_ids_once(cramped, written_plans):
+    lakehouse = Lakehouse.fresh(cramped)
+    rows = materialize(export_rows(cramped, {"owner_email": "invalid"}))
+    quarantine_batch(lakehouse, rows, 0)
+    for batch_id in (0, 1):
+        KeyRegistry(lakehouse).register(rows, batch_id)
+    assert values(quarantine_table(lakehouse).read(), "error_reason") == ["email_invalid"]
+    assert "Exchange" not in plans_into(written_plans, "data_quality_quarantine")[0]
+    assert [plan.count("Window [") for plan in plans_into(written_plans, "key_registry")] == [1, 1]
+
+
 def test_headers_are_found_without_sorting_the_lines(cramped, written_plans, tmp_path):
     land(tmp_path / "hospital_a/one.csv", "pet_id\nP1")
     scan_landing(Lakehouse.fresh(cramped), [LandingFolder("zone", str(tmp_path))])
