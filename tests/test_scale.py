@@ -200,6 +200,31 @@ def test_a_load_shuffles_no_rejected_record_and_sorts_its_ids_once(cramped, writ
     assert [plan.count("Window [") for plan in plans_into(written_plans, "key_registry")] == [1, 1]
 
 
+def test_stored_records_are_tallied_without_being_hashed_again(cramped, written_plans):
+    lakehouse = Lakehouse.fresh(cramped)
+    append_new_records(lakehouse, export_rows(cramped, {}, {}, {"owner_email": "invalid"}), 0)
+    outcomes = refresh_quality_records(lakehouse).where("rule_name = 'email_invalid'")
+    assert tuples(outcomes, "passed_count", "failed_count") == [(1, 1)]
+    assert "sha2" not in plans_into(written_plans, "rule_tallies")[0]
+
+
+def test_the_stream_of_the_owner_history_carries_only_owner_columns(cramped, written_plans):
+    track_owner_history(Lakehouse.fresh(cramped), next(backfill(export_rows(cramped, {}), [])))
+    (scanned,) = re.findall(r"Scan ExistingRDD.*", plans_into(written_plans, "owner_states")[0])
+    assert "owner_id" in scanned and "visit_id" not in scanned
+
+
+def test_a_merge_sorts_no_restated_hospital_and_looks_up_only_absent_parents(cramped, written_plans):
+    store = SilverStore(Lakehouse.fresh(cramped), [HOSPITALS, PETS])
+    renamed = [version(1), version(2, hospital_name="South"), version(3)]
+    orphan = {"pet_id": "P2", "owner_id": "O2", "owner_email": "invalid"}
+    store.merge(materialize(export_rows(cramped, *renamed, {"owner_email": "invalid"}, orphan)), 0)
+    assert values(store.whole(HOSPITALS), "hospital_name") == ["North"]
+    assert values(store.whole(PETS).where("owner_key IS NULL"), "pet_id") == ["P2"]
+    assert "HashAggregate" in plans_into(written_plans, "hospital_master")[0].rpartition("Sort ")[2]
+    assert "email" not in plans_into(written_plans, "pet_master")[0]
+
+
 def test_headers_are_found_without_sorting_the_lines(cramped, written_plans, tmp_path):
     land(tmp_path / "hospital_a/one.csv", "pet_id\nP1")
     scan_landing(Lakehouse.fresh(cramped), [LandingFolder("zone", str(tmp_path))])
