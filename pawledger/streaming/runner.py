@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from pawledger.session import load_settings
 from pawledger.sources.exports import landing_periods
 from pawledger.storage import Lakehouse, files, scratch_folder
 
@@ -39,11 +40,12 @@ def catch_up(
         _log.info("Stream %s stored batch %d", name, batch_id)
 
     writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
-    query = writer.start(outputMode=output_mode, checkpointLocation=lakehouse.checkpoint(name))
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with load_settings(lakehouse.spark):
+        query = writer.start(outputMode=output_mode, checkpointLocation=lakehouse.checkpoint(name))
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
     return handled
 
 
@@ -65,5 +67,6 @@ def backfill(rows: DataFrame, cutoffs: Sequence[date]) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "backfill")
     for period in landing_periods(rows, cutoffs):
-        period.write.mode("append").parquet(folder)
+        with load_settings(spark):
+            period.write.mode("append").parquet(folder, compression=files.PARQUET_CODEC)
         yield spark.readStream.schema(rows.schema).options(**files.EVERY_FILE_ONCE).parquet(folder)

@@ -225,6 +225,16 @@ def test_a_merge_sorts_no_restated_hospital_and_looks_up_only_absent_parents(cra
     assert "email" not in plans_into(written_plans, "pet_master")[0]
 
 
+def test_earlier_copies_are_looked_for_without_hashing_the_batch_and_found_exactly(cramped, written_plans):
+    lakehouse = Lakehouse.fresh(cramped)
+    bare = dict.fromkeys(["visit_id", "treatment_id", "invoice_id", "updated_timestamp"])
+    append_new_records(lakehouse, export_rows(cramped, {}, bare), 0)
+    batch = materialize(export_rows(cramped, {}, bare, {"dosage": "1"}, *[{**bare, "dosage": "2"}] * 2))
+    assert values(append_new_records(lakehouse, batch, 1), "dosage") == ["1", "2"]
+    (search,) = [plan for plan in written_plans if re.search("FileScan.*/export_records/", plan)]
+    assert "sha2" not in search
+
+
 def test_headers_are_found_without_sorting_the_lines(cramped, written_plans, tmp_path):
     land(tmp_path / "hospital_a/one.csv", "pet_id\nP1")
     scan_landing(Lakehouse.fresh(cramped), [LandingFolder("zone", str(tmp_path))])
