@@ -69,6 +69,8 @@ class PieceEncoder:
         text = Ragged.of_utf8(texts)
         data = text.values.tobytes()
         cuts = _CUTS.take((text.values[:-1].astype(np.uint16) << 8) | text.values[1:])
+        # A text's last byte and the next one's first are no pair.
+        cuts[text.offsets[(text.offsets > 0) & (text.offsets < len(data))] - 1] = 0
         is_edge = np.zeros(len(data) + 1, bool)
         is_edge[:-2] = cuts & _BEFORE_PAIR
         is_edge[1:-1] |= cuts >= _WITHIN_PAIR

@@ -48,6 +48,12 @@ def test_encoding_in_pieces_equals_encoding_whole_even_if_the_cache_keeps_overfl
         assert [row.tolist() for row in encoder.encode(pa.array(texts)).rows()] == expected
 
 
+def test_white_space_at_the_end_of_a_text_is_not_cut_by_the_next_text(definition):
+    texts = ["", "\n\n", "'", "a  ", "", "b", ""]
+    encoded = CachingEncoder(definition, slots=8, pool_ids=20).encode(pa.array(texts))
+    assert [row.tolist() for row in encoded.rows()] == [ids_of(definition, text) for text in texts]
+
+
 def test_ordinary_text_is_cut_into_its_pre_tokens(definition):
     pieces = encoder_for(definition).split(pa.array(["Ten cats, 12 dogs.\n\nNo"]))
     assert pieces.spelled(np.arange(9)) == ["Ten", " cats", ",", " 12", " dogs", ".", "\n", "\n", "No"]
