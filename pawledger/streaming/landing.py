@@ -21,6 +21,10 @@ _log = logging.getLogger(__name__)
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# Spark counts 4 MB for opening a file. A task would then get a few dozen small deliveries, and write as small a
+# file to the archive, which every later table has to open.
+_OPEN_COST, _OPEN_COST_BYTES = "spark.sql.files.openCostInBytes", 32 * 1024
+
 FILE_LOG_FIELDS = {
     "file_path": "string",
     "source_system": "string",
@@ -69,7 +73,10 @@ def scan_landing(
         return folder.name, _fill_feed(lakehouse, feed, folder.stream(spark, reach, max_batch_bytes), store)
 
     # Left alone, Spark starts a task for every file and subfolder that it lists.
-    with default_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+    with (
+        default_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism),
+        default_setting(spark, _OPEN_COST, _OPEN_COST_BYTES),
+    ):
         return dict(run_together(spark, [partial(scan, folder) for folder in folders]))
 
 

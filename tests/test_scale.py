@@ -214,6 +214,37 @@ def test_the_stream_of_the_owner_history_carries_only_owner_columns(cramped, wri
     assert "owner_id" in scanned and "visit_id" not in scanned
 
 
+def test_a_merge_sorts_no_restated_hospital_and_looks_up_only_absent_parents(cramped, written_plans):
+    store = SilverStore(Lakehouse.fresh(cramped), [HOSPITALS, PETS])
+    renamed = [version(1), version(2, hospital_name="South"), version(3)]
+    orphan = {"pet_id": "P2", "owner_id": "O2", "owner_email": "invalid"}
+    store.merge(materialize(export_rows(cramped, *renamed, {"owner_email": "invalid"}, orphan)), 0)
+    assert values(store.whole(HOSPITALS), "hospital_name") == ["North"]
+    assert values(store.whole(PETS).where("owner_key IS NULL"), "pet_id") == ["P2"]
+    assert "HashAggregate" in plans_into(written_plans, "hospital_master")[0].rpartition("Sort ")[2]
+    assert "email" not in plans_into(written_plans, "pet_master")[0]
+
+
+def test_earlier_copies_are_looked_for_without_hashing_the_batch_and_found_exactly(cramped, written_plans):
+    lakehouse = Lakehouse.fresh(cramped)
+    bare = dict.fromkeys(["visit_id", "treatment_id", "invoice_id", "updated_timestamp"])
+    append_new_records(lakehouse, export_rows(cramped, {}, bare), 0)
+    batch = materialize(export_rows(cramped, {}, bare, {"dosage": "1"}, *[{**bare, "dosage": "2"}] * 2))
+    assert values(append_new_records(lakehouse, batch, 1), "dosage") == ["1", "2"]
+    (search,) = [plan for plan in written_plans if re.search("FileScan.*/export_records/", plan)]
+    assert "sha2" not in search
+
+
+def test_many_small_deliveries_are_archived_in_few_files(cramped, tmp_path):
+    cramped.conf.set("spark.sql.files.minPartitionNum", 2)
+    for number in range(200):
+        land(tmp_path / f"hospital_a/{number}.csv", f"pet_id\nP{number}")
+    lakehouse = Lakehouse.fresh(cramped)
+    scan_landing(lakehouse, [LandingFolder("zone", str(tmp_path))])
+    archive = read_archive(lakehouse)
+    assert archive.count() == 200 and len(archive.inputFiles()) <= 3
+
+
 def test_headers_are_found_without_sorting_the_lines(cramped, written_plans, tmp_path):
     land(tmp_path / "hospital_a/one.csv", "pet_id\nP1")
     scan_landing(Lakehouse.fresh(cramped), [LandingFolder("zone", str(tmp_path))])
