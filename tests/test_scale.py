@@ -34,7 +34,7 @@ from pawledger.streaming.bronze import load_entities
 from pawledger.streaming.landing import scan_landing
 from pawledger.streaming.runner import backfill
 from pawledger.streaming.silver import track_owner_history
-from tests.support import assert_matches, export_rows, land, run_sql, tuples, values
+from tests.support import assert_matches, export_rows, land, run_sql, tuples, values, version
 
 
 @pytest.fixture
